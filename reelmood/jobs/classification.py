@@ -19,7 +19,7 @@ from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.queries import entity_names, salient_query_stats
 from reelmood.reporting import log_report
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import checkpoint
+from reelmood.scratch import materialize
 from reelmood.sources.stages import Choice, select_scope
 
 
@@ -89,8 +89,8 @@ def index_genres(labels: DataFrame, out: str) -> DataFrame:
 
     Genres that training did not see get no number and are logged as errors.
     """
-    rows = checkpoint(label_genres(labels).select(*REVIEW_KEY, "genre"))
-    fitted = checkpoint(fit_genre_index(training_rows(rows), F.count("*")))
+    rows = materialize(label_genres(labels).select(*REVIEW_KEY, "genre"))
+    fitted = materialize(fit_genre_index(training_rows(rows), F.count("*")))
     path = f"{out}/models/genre_index"
     with ModelFolder(labels.sparkSession, path).saving() as folder:
         folder.write("classes", fitted)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmood import schemas
 from reelmood.operators import labels, reviews
 from reelmood.reporting import log_report
-from reelmood.scratch import checkpoint
+from reelmood.scratch import materialize
 from reelmood.sources.batch_tables import SnapshotTable
 from reelmood.sources.stages import Workspace
 
@@ -43,6 +43,6 @@ def merge_label_formats(label_rows: DataFrame, escaped_lines: DataFrame, out: st
 
 def pair_by_position(files: DataFrame, label_lines: DataFrame) -> DataFrame:
     """Pair files and label lines by position, and warn of each corpus whose two counts differ."""
-    pairs = checkpoint(reviews.pair_with_label_lines(files, label_lines))
+    pairs = materialize(reviews.pair_with_label_lines(files, label_lines))
     log_report("files and label lines differ", reviews.unequal_corpora(pairs), logging.WARNING)
     return pairs

@@ -13,7 +13,7 @@ from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
 from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
 from reelmood.operators.weights import MIN_BAG_PERCENT, is_frequent, with_bag_size
-from reelmood.scratch import Measured, checkpoint, measure
+from reelmood.scratch import Measured, materialize, measure
 
 N_TREES = 20
 MAX_DEPTH = 5
@@ -43,10 +43,10 @@ class BagForest:
         them, so it gets no column. Trees differ in the columns they try but see all examples: with
         one example per genre, resampling would only hide genres from them.
         """
-        sized = checkpoint(with_bag_size(counts.frame, [*MODEL_KEY, "genre"]))
+        sized = materialize(with_bag_size(counts.frame, [*MODEL_KEY, "genre"]))
         frequent = is_frequent(min_percent)
         vocabulary = fit_vocabulary(
-            counts._replace(frame=sized), size=vocabulary_size, counted=frequent
+            counts.view(sized), size=vocabulary_size, counted=frequent
         )
         feature_no = F.row_number().over(Window.partitionBy(*MODEL_KEY).orderBy("vocab_index")) - 1
         columns = measure(
@@ -57,7 +57,7 @@ class BagForest:
         forests = GenreForests.fit(
             _vectors(sized, ["genre"], columns, min_percent),
             ["genre"],
-            checkpoint(fit_genre_index(counts.frame, F.sum("tf"))),
+            materialize(fit_genre_index(counts.frame, F.sum("tf"))),
             numTrees=N_TREES,
             maxDepth=MAX_DEPTH,
             impurity="gini",
@@ -78,7 +78,7 @@ class BagForest:
     def classify_queries(self, names: DataFrame, k: int = 3) -> DataFrame:
         """The `k` best genres per query and orientation. A query's entities count once each."""
         trained = F.lit(list(self.forests.forests)).cast("array<string>")
-        counts = checkpoint(names.distinct()).withColumns(
+        counts = materialize(names.distinct()).withColumns(
             {"tf": F.col("entity").isNotNull().cast("long"), "orientation": F.explode(trained)}
         )
         best = self.predict(counts, ["query_id"], k)
@@ -112,7 +112,7 @@ class BagForest:
 def _vectors(
     sized: DataFrame, keys: Sequence[str], columns: Measured, min_percent: float
 ) -> DataFrame:
-    """One row of `features` per bag, checkpointed because each forest reads it."""
+    """One row of `features` per bag, materialized because each forest reads it."""
     widths = columns.frame.groupBy(*MODEL_KEY).agg(F.count("*").alias("width"))
     kept = F.col("feature_no").isNotNull() & is_frequent(min_percent)
     terms = collect_sorted("feature_no", (F.col("tf") * F.col("idf")).alias("tfidf"), where=kept)
@@ -120,7 +120,7 @@ def _vectors(
         F.coalesce("width", F.lit(1)), F.col("terms.feature_no"), F.col("terms.tfidf")
     )
     bag = [*keys, *MODEL_KEY, "bag_size"]
-    return checkpoint(
+    return materialize(
         sized.join(columns.for_join(), _ENTITY, "left")
         .groupBy(*bag)
         .agg(terms.alias("terms"))

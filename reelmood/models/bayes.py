@@ -75,7 +75,7 @@ class BayesModel:
         """The same models without key columns that are not needed to tell them apart."""
         tables = (getattr(self, name) for name in _TABLES)
         by = tuple(key for key in self.by if key not in keys)
-        return BayesModel(by, *(table._replace(frame=table.frame.drop(*keys)) for table in tables))
+        return BayesModel(by, *(table.view(table.frame.drop(*keys)) for table in tables))
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one in that folder."""

@@ -19,7 +19,7 @@ from reelmood.models.vocabulary import (
 )
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import BAG_KEY, REVIEW_KEY, UNKNOWN_GENRE
-from reelmood.scratch import Measured, checkpoint, measure
+from reelmood.scratch import Measured, materialize, measure
 
 MIN_TF_GRID = (1, 2, 5)
 MIN_DF_GRID = (1, 2)
@@ -91,10 +91,10 @@ def tune(
             for min_tf, min_df in product(min_tfs, min_dfs)
         )
     )
-    results = checkpoint(_cross_validate(counts, grid, n_folds, vocabulary_size))
+    results = materialize(_cross_validate(counts, grid, n_folds, vocabulary_size))
 
     best = measure(results.where("is_best").select(*MODEL_KEY, *_SETTING))
-    with_best = counts._replace(frame=counts.frame.join(best.for_join(), list(MODEL_KEY)))
+    with_best = counts.view(counts.frame.join(best.for_join(), list(MODEL_KEY)))
     by = [*MODEL_KEY, *_SETTING]
     model = BayesModel.fit(with_best, by, vocabulary_size, *map(F.col, _SETTING))
     return results, model.without(*_SETTING)
@@ -108,7 +108,7 @@ def _cross_validate(counts: Measured, grid: Column, n_folds: int, vocabulary_siz
     def bags(tf: Column) -> DataFrame:
         return trials.select(*by, "genre", "entity", tf.alias("tf")).where(F.col("tf") > 0)
 
-    training = counts._replace(frame=bags(F.col("tf") - F.col("held_out")))
+    training = counts.view(bags(F.col("tf") - F.col("held_out")))
     model = BayesModel.fit(training, by, vocabulary_size, *map(F.col, _SETTING))
     above_floor = F.when(F.col("tf") >= F.col("min_tf"), F.col("entity"))
     predictions = classify_bags(model, bags(F.col("held_out")).withColumn("entity", above_floor))

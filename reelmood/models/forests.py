@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmood.models.genre_index import decode_genres, encode_genres
 from reelmood.models.storage import ModelFolder
 from reelmood.operators.ordering import top_k
-from reelmood.scratch import checkpoint
+from reelmood.scratch import materialize
 
 DEFAULT_SEED = 7
 EXAMPLES_PER_TASK = 200_000
@@ -42,7 +42,7 @@ class GenreForests:
         A forest's random draws follow the rows' places in their partitions. The examples are
         therefore laid out by their keys alone, which makes a fit repeatable on any cluster.
         """
-        labelled = checkpoint(encode_genres(examples, classes))
+        labelled = materialize(encode_genres(examples, classes))
         sizes = labelled.groupBy("orientation").agg(F.count("*"), F.max("genre_id") + 1)
         shapes = {orientation: shape for orientation, *shape in sizes.collect()}
 

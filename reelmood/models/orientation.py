@@ -14,7 +14,7 @@ from reelmood.functions.arrays import collect_sorted
 from reelmood.functions.vectors import sparse_vector
 from reelmood.models.vocabulary import held_out_rows, training_rows
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import checkpoint
+from reelmood.scratch import materialize
 
 N_BUCKETS = 2**14
 # Sentiments are summed as whole millionths, so equal mentions give equal features in any order.
@@ -25,7 +25,7 @@ def predict_orientation(
     reviews: DataFrame, n_buckets: int = N_BUCKETS, penalty: float = 1e-3
 ) -> DataFrame:
     """Train on the training reviews, and give each test review `p_pos` and `predicted`."""
-    examples = checkpoint(
+    examples = materialize(
         review_features(reviews, n_buckets).withColumn(
             "label", (F.col("orientation") == "pos").cast("double")
         )

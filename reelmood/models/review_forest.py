@@ -15,7 +15,7 @@ from reelmood.models.forests import DEFAULT_SEED, GenreForests
 from reelmood.models.vocabulary import MODEL_KEY, held_out_rows, training_rows
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, checkpoint, measure
+from reelmood.scratch import broadcast_if_small, materialize, measure
 
 N_FOLDS = 3
 # Evidence is taken relative to the review's best genre. Anything below this is equally hopeless.
@@ -33,7 +33,7 @@ def classify_held_out_reviews(
     classes = classes.select(*MODEL_KEY, "genre", "genre_id")
 
     truth = facts.select(*review, "genre").distinct().groupBy(*review)
-    reviews = checkpoint(
+    reviews = materialize(
         _evidence_vectors(facts, model, classes).join(
             truth.agg(F.collect_list("genre").alias("genres")), review
         )
@@ -68,7 +68,7 @@ def _fit_per_fold(training: DataFrame) -> BayesModel:
         .agg(outside.alias("outside"))
     )
     per_model = counts.frame.select("*", F.posexplode("outside").alias("fold", "tf"))
-    return BayesModel.fit(counts._replace(frame=per_model.where("tf > 0")), [*MODEL_KEY, "fold"])
+    return BayesModel.fit(counts.view(per_model.where("tf > 0")), [*MODEL_KEY, "fold"])
 
 
 def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from reelmood.operators.facts import with_genre
 from reelmood.operators.ordering import fits_one_task
 from reelmood.operators.weights import entity_totals, term_counts, with_vocab_index
 from reelmood.schemas import BAG_KEY
-from reelmood.scratch import Measured, broadcast_if_small, checkpoint, measure
+from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 VOCABULARY_SIZE = 2**18
 # Positive and negative reviews get a model each.
@@ -37,7 +37,7 @@ def training_counts(facts: DataFrame) -> Measured:
 def split_counts(facts: DataFrame) -> tuple[DataFrame, Measured]:
     """The bags of both splits and the training bags among them, from one pass over the facts."""
     counts = measure(term_counts(with_genre(facts)))
-    return counts.frame, counts._replace(frame=training_rows(counts.frame).drop("split"))
+    return counts.frame, counts.view(training_rows(counts.frame).drop("split"))
 
 
 def fit_vocabulary(
@@ -55,7 +55,7 @@ def fit_vocabulary(
     totals = entity_totals(counts.frame, by, counted=counted).where(F.col("n_genres") >= min_df)
     row_bound = counts.n_rows
     if not fits_one_task(row_bound):
-        totals, row_bound = _contenders(checkpoint(totals), by, size)
+        totals, row_bound = _contenders(materialize(totals), by, size)
     kept = with_vocab_index(totals, by, row_bound).where(F.col("vocab_index") < size)
     index = F.col("vocab_index").cast("int")
     return kept.select(*by, "entity", index, "total_count", "n_genres", "idf")

@@ -8,7 +8,7 @@ from reelmood.functions.statistics import highest_first, is_salient
 from reelmood.operators.facts import profile_facts
 from reelmood.operators.ordering import number_rows
 from reelmood.operators.stats import entity_stats
-from reelmood.scratch import checkpoint, measure
+from reelmood.scratch import materialize, measure
 
 
 def genre_similarity(entries: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def genre_similarity(entries: DataFrame) -> DataFrame:
     Genres meet only through an entity they share. An entity has one entry per genre at most, so
     its pairs are bounded by the number of genres and not by how often it is mentioned.
     """
-    entries = checkpoint(entries.select("orientation", "genre", "entity", "tfidf", "sent_hist"))
+    entries = materialize(entries.select("orientation", "genre", "entity", "tfidf", "sent_hist"))
     norms = entries.groupBy("orientation", "genre").agg(
         F.sqrt(F.sum(F.pow("tfidf", 2))).alias("norm")
     )

@@ -7,7 +7,7 @@ from reelmood.functions.mentions import fold_mentions
 from reelmood.operators.folding import fold_in_order
 from reelmood.operators.ordering import first_per_group, top_k
 from reelmood.schemas import CORPUS, ENTRY_KEY, REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, checkpoint
+from reelmood.scratch import broadcast_if_small, materialize
 
 # Lists are unnested with outer generators throughout. Before an inner one Spark puts an emptiness
 # filter, which would compute a derived list, such as decoded genres, a second and third time.
@@ -81,7 +81,7 @@ def upsert_reviews(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     Of several files for one review the newest wins, and it replaces all stored rows of that id.
     """
     newest = first_per_group(fresh, REVIEW_KEY, [F.desc("modified_at"), "file_path"])
-    winners = checkpoint(newest.select(*REVIEW_KEY, "mentions"))
+    winners = materialize(newest.select(*REVIEW_KEY, "mentions"))
     changed = broadcast_if_small(winners.select(*REVIEW_KEY))
     key = list(REVIEW_KEY)
 

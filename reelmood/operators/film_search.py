@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.statistics import highest_first
 from reelmood.operators.ordering import top_k
 from reelmood.operators.profiles import film_idf
-from reelmood.scratch import Measured, checkpoint, measure
+from reelmood.scratch import Measured, materialize, measure
 
 # Weights are grouped in bands that halve; the last band takes everything below.
 _LAST_BAND = 12
@@ -35,7 +35,7 @@ def nearest_films(
     films = films.withColumnRenamed("weight", "film_weight")
     queries = queries.withColumnRenamed("weight", "query_weight")
 
-    candidates = checkpoint(
+    candidates = materialize(
         _candidates(films, queries, _bars(films, queries, k), min_share)
         .join(film_sizes.for_join().select("film_id", F.col("n_terms").alias("n_film")), "film_id")
         .join(query_sizes.for_join(), "query_id")
@@ -62,7 +62,7 @@ def _unit_vectors(terms: DataFrame, key: str) -> tuple[DataFrame, Measured]:
         )
     )
     scaled = (F.col("weight") / F.col("norm")).alias("weight")
-    return checkpoint(terms.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
+    return materialize(terms.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
 
 
 def _bars(films: DataFrame, queries: DataFrame, k: int) -> Measured:

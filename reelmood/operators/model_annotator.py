@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from reelmood.operators.annotation import ANNOTATED, FAILED, MAX_TRIES, Annotator
 from reelmood.schemas import ANSWER_TYPE
-from reelmood.scratch import checkpoint
+from reelmood.scratch import materialize
 
 # This module's functions travel with the tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,7 +36,7 @@ def model_annotator(
 
     A text that fails `max_tries` times, `retry_delay` seconds apart, becomes a failed row instead
     of failing the job. `calls_per_task` calls run at a time, for models that wait on a network.
-    The results are checkpointed at once, so nothing downstream can cause a second call.
+    The results are materialized at once, so nothing downstream can cause a second call.
     """
 
     def annotate(texts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def model_annotator(
                     )
 
         schema = StructType(texts.drop("body").schema.fields + added.fields)
-        return checkpoint(texts.mapInArrow(annotate_partition, schema))
+        return materialize(texts.mapInArrow(annotate_partition, schema))
 
     return annotate
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.scratch import broadcast_if_small, checkpoint
+from reelmood.scratch import broadcast_if_small, materialize
 
 Order = Sequence[Column | str]
 
@@ -46,7 +46,7 @@ def number_rows(
 
     The rows are sorted into range partitions, so a large group spans many tasks. A row's number is
     its place in its partition plus the rows its group has in earlier ones. The sorted rows are
-    checkpointed, because the ranges are sampled and both readings must see the same ones.
+    materialized, because the ranges are sampled and both readings must see the same ones.
 
     `row_bound`, a known limit on the rows of any group, lets small inputs use a plain window.
     """
@@ -54,7 +54,7 @@ def number_rows(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return rows.withColumn(name, place.cast("long") + (start - 1))
 
-    ordered = checkpoint(
+    ordered = materialize(
         rows.repartitionByRange(*keys, *order_by)
         .sortWithinPartitions(*keys, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

@@ -26,7 +26,7 @@ from reelmood.operators.ordering import top_k
 from reelmood.operators.stats import entity_stats
 from reelmood.operators.weights import entity_totals, with_tfidf, with_vocab_index
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
-from reelmood.scratch import Measured, broadcast_if_small, checkpoint, measure
+from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 
 def profile_stats(facts: DataFrame) -> Measured:
@@ -66,7 +66,7 @@ def weighted_entries(
     facts: DataFrame, by: Sequence[str] = CORPUS, histogram: bool = False
 ) -> DataFrame:
     """Profile entries with `tfidf`, without the sort that a vocabulary index takes."""
-    stats = checkpoint(entity_stats(profile_facts(facts), [*by, "genre", "entity"], histogram))
+    stats = materialize(entity_stats(profile_facts(facts), [*by, "genre", "entity"], histogram))
     return with_tfidf(stats, by, count="num_sents").drop("df").where(is_salient())
 
 
@@ -86,7 +86,7 @@ def row_counts(stats: DataFrame, threshold: float = SALIENCE_THRESHOLD) -> DataF
 
 def stage_counts(facts: DataFrame) -> DataFrame:
     """Per genre, the rows that each step from facts to weighted profile entries leaves."""
-    stats = checkpoint(
+    stats = materialize(
         trim_entities(with_genre(facts).withColumn("spelling", F.col("entity")))
         .groupBy(*ENTRY_KEY)
         .agg(
@@ -107,10 +107,10 @@ def stage_counts(facts: DataFrame) -> DataFrame:
 
 
 def film_stats(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """Checkpointed statistics per film and trimmed entity, over all corpora together."""
+    """Materialized statistics per film and trimmed entity, over all corpora together."""
     of_films = attach_labels(reviews, labels.where(F.col("film_id").isNotNull()))
     mentions = trim_entities(flatten_mentions(of_films.select("film_id", "mentions")))
-    return checkpoint(entity_stats(mentions, ["film_id", "entity"]))
+    return materialize(entity_stats(mentions, ["film_id", "entity"]))
 
 
 def film_idf(stats: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.facts import profile_facts
 from reelmood.schemas import CORPUS, REVIEW_KEY, UNKNOWN_GENRE
-from reelmood.scratch import broadcast_if_small, checkpoint
+from reelmood.scratch import broadcast_if_small, materialize
 
 _REVIEW = list(REVIEW_KEY)
 _ENTITY = [*CORPUS, "entity"]
@@ -24,7 +24,7 @@ def propagate_genres(facts: DataFrame, iterations: int = 5) -> DataFrame:
 
     def to_reviews(mass: DataFrame) -> DataFrame:
         linked = mass.join(open_links, _ENTITY)
-        return checkpoint(linked.groupBy(*_REVIEW, "genre").agg(weighted_sum))
+        return materialize(linked.groupBy(*_REVIEW, "genre").agg(weighted_sum))
 
     def to_entities(scores: DataFrame) -> DataFrame:
         returned = scores.join(open_links, _REVIEW).withColumnRenamed("score", "mass")
@@ -49,13 +49,13 @@ def _graph(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .groupBy(*_REVIEW)
         .agg(F.collect_list(known_genre).alias("genres"))
     )
-    links = checkpoint(facts.select(*_REVIEW, "entity").distinct().join(genres, _REVIEW))
-    unlabelled = checkpoint(links.where(F.size("genres") == 0).drop("genres"))
+    links = materialize(facts.select(*_REVIEW, "entity").distinct().join(genres, _REVIEW))
+    unlabelled = materialize(links.where(F.size("genres") == 0).drop("genres"))
     reached = broadcast_if_small(unlabelled.select(*_ENTITY).distinct())
 
     # Every review gives an entity a mass of 1 in all; an unlabelled one gives it to no genre.
     share = 1 / F.greatest(F.size("genres"), F.lit(1))
-    masses = checkpoint(
+    masses = materialize(
         links.join(reached, _ENTITY, "left_semi")
         .select(*_ENTITY, share.alias("share"), F.explode_outer("genres").alias("genre"))
         .groupBy(*_ENTITY, "genre")
@@ -63,7 +63,7 @@ def _graph(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumn("n_reviews", F.rint(F.sum("mass").over(Window.partitionBy(*_ENTITY))))
     )
     entity_degrees = masses.where(F.col("genre").isNull()).select(*_ENTITY, "n_reviews")
-    review_degrees = checkpoint(unlabelled.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities")))
+    review_degrees = materialize(unlabelled.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities")))
     weight = 1 / F.col("n_reviews") / F.col("n_entities")
     open_links = (
         unlabelled.join(entity_degrees, _ENTITY)

@@ -11,7 +11,7 @@ from reelmood.operators.folding import fold_in_order
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.ordering import number_rows
 from reelmood.operators.stats import entity_stats
-from reelmood.scratch import checkpoint, measure
+from reelmood.scratch import materialize, measure
 
 QUERY_ENTITY = ("query_id", "entity")
 MENTION_ORDER = ("text_id", "list_pos")
@@ -71,7 +71,7 @@ def query_distributions(mentions: DataFrame, histogram: bool = False) -> DataFra
 
 def summarize_queries(mentions: DataFrame) -> DataFrame:
     """Count, mean and deviation of each query entity, beside its folded value."""
-    mentions = checkpoint(mentions)
+    mentions = materialize(mentions)
     both = entity_stats(mentions, QUERY_ENTITY).join(fold_queries(mentions), list(QUERY_ENTITY))
     return both.withColumnsRenamed({"num_sents": "n_mentions", "query_sent": "folded_sent"})
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.statistics import inverse_frequency
 from reelmood.operators.ordering import number_rows
 from reelmood.schemas import BAG_KEY, CORPUS
-from reelmood.scratch import broadcast_if_small, checkpoint
+from reelmood.scratch import broadcast_if_small, materialize
 
 MIN_BAG_PERCENT = 1
 HASHED_FEATURES = 1024
@@ -84,7 +84,7 @@ def is_frequent(min_percent: float = MIN_BAG_PERCENT) -> Column:
 
 def frequent_terms(facts: DataFrame, min_percent: float = MIN_BAG_PERCENT) -> DataFrame:
     """The entities above a share of their bag, weighted as if the others did not occur."""
-    counts = checkpoint(term_counts(facts))
+    counts = materialize(term_counts(facts))
     frequent = with_bag_size(counts).where(is_frequent(min_percent))
     return with_tfidf(frequent, all_counts=counts).drop("df")
 
@@ -92,8 +92,8 @@ def frequent_terms(facts: DataFrame, min_percent: float = MIN_BAG_PERCENT) -> Da
 def hashed_tfidf(facts: DataFrame, n_features: int = HASHED_FEATURES) -> DataFrame:
     """Each entity with its hash `bucket` and the count and weight of that bucket in its genre."""
     bucket = F.pmod(F.xxhash64("entity"), n_features).cast("int")
-    counts = checkpoint(term_counts(facts).withColumn("bucket", bucket))
-    buckets = checkpoint(counts.groupBy(*BAG_KEY, "bucket").agg(F.sum("tf").alias("bucket_tf")))
+    counts = materialize(term_counts(facts).withColumn("bucket", bucket))
+    buckets = materialize(counts.groupBy(*BAG_KEY, "bucket").agg(F.sum("tf").alias("bucket_tf")))
     weights = with_tfidf(buckets, term="bucket", count="bucket_tf").drop("df")
     return counts.join(broadcast_if_small(weights), [*BAG_KEY, "bucket"]).select(
         *counts.columns, "bucket_tf", "tfidf"

@@ -7,7 +7,7 @@ from reelmood.models import vocabulary
 from reelmood.operators import weights
 from reelmood.operators.facts import profile_facts, with_genre
 from reelmood.plans import inputs
-from reelmood.scratch import checkpoint, scratch_folder
+from reelmood.scratch import materialize, scratch_folder
 from reelmood.sources.stages import Workspace
 
 
@@ -35,7 +35,7 @@ def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_entity_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -> DataFrame:
     """TF-IDF in which entities of fewer than `min_df` genres weigh nothing."""
-    counts = checkpoint(weights.term_counts(profile_facts(inputs.facts(spark, data_dir))))
+    counts = materialize(weights.term_counts(profile_facts(inputs.facts(spark, data_dir))))
     return weights.with_tfidf(counts, min_df=min_df)
 
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from reelmood.sources.filesystem import FileSystem
 
-BROADCAST_BYTES = 128 * 1024 * 1024
+# A table is broadcast if its rows take no more than this in memory.
+BROADCAST_BYTES = 256 * 1024**2
+# Files of this size are taken to fit without looking inside, as Spark itself does up to 10 MB.
+SURELY_SMALL_BYTES = 8 * 1024**2
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,36 +39,67 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark, parent).make_temporary_folder(parent, f"reelmood-{uuid.uuid4().hex}")
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder and continue from that copy."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute `frame` once into a table in the shared folder and continue from that copy.
+
+    Unlike with `DataFrame.checkpoint`, the copy is columnar: each reader fetches only the columns
+    it needs, and the planner knows its true size.
+    """
+    return measure(frame).frame
+
+
+def measure(frame: DataFrame) -> "Measured":
+    """Materialize `frame` and keep hold of its size."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.mode("append").parquet(folder)
+    stored = spark.read.schema(frame.schema).parquet(folder)
+    return Measured(stored, _Size(stored, folder))
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Measure `frame` and prepare it as a join side."""
+    return measure(frame).for_join()
 
 
-class Measured(NamedTuple):
-    """A checkpointed table with its row count and its size in memory."""
+@dataclass(frozen=True)
+class Measured:
+    """A materialized table, or a view of one, whose size can be asked for."""
 
     frame: DataFrame
-    n_rows: int
-    n_bytes: int
+    size: "_Size"
+
+    @property
+    def n_rows(self) -> int:
+        """The rows of the materialized table, which for a view is an upper bound."""
+        return self.size.n_rows
+
+    def view(self, frame: DataFrame) -> "Measured":
+        """A table derived from this one that the same size still bounds."""
+        return Measured(frame, self.size)
 
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast while it is small, shuffled beyond that."""
-        return F.broadcast(self.frame) if self.n_bytes <= BROADCAST_BYTES else self.frame
+        return F.broadcast(self.frame) if self.size.is_small else self.frame
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Checkpoint `frame`, and count its rows and bytes in the same pass."""
-    watched = frame.observe("size", F.count("*"), F.zeroifnull(F.sum(_row_bytes(frame.schema))))
-    stored = checkpoint(watched)
-    # An `Observation` would wait for a listener event, which a busy cluster may drop.
-    size = watched._jdf.queryExecution().observedMetrics().apply("size")
-    return Measured(stored, size.getLong(0), size.getLong(1))
+@dataclass(frozen=True)
+class _Size:
+    stored: DataFrame
+    folder: str
 
+    @cached_property
+    def n_rows(self) -> int:
+        return self.stored.count()
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Measure `frame` and prepare it as a join side."""
-    return measure(frame).for_join()
+    @cached_property
+    def is_small(self) -> bool:
+        """The files decide the clear cases. In between, the decoded rows are added up."""
+        on_disk = FileSystem(self.stored.sparkSession, self.folder).total_bytes(self.folder)
+        if not SURELY_SMALL_BYTES < on_disk <= BROADCAST_BYTES:
+            return on_disk <= BROADCAST_BYTES
+        return self.stored.agg(F.sum(_row_bytes(self.stored.schema))).first()[0] <= BROADCAST_BYTES
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -24,6 +24,9 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
         return [status.getPath().toString() for status in found or ()]
 
+    def total_bytes(self, folder: str) -> int:
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def read_text(self, path: str) -> str:
         """The content of a small file; empty if there is no such file."""
         if not self.exists(path):

@@ -8,7 +8,7 @@ from reelmood.functions.statistics import is_salient
 from reelmood.operators.facts import attach_labels, profile_facts, to_facts
 from reelmood.operators.stats import entity_stats
 from reelmood.schemas import ENTRY_KEY, REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, checkpoint
+from reelmood.scratch import broadcast_if_small, materialize
 from reelmood.sources.batch_tables import AppendTable, UpsertTable
 from reelmood.streaming.runner import StreamJob, aggregate_into, checkpoint_folder
 
@@ -23,7 +23,7 @@ def append_facts(reviews: DataFrame, labels: DataFrame, out: str) -> StreamJob:
         # Picking the batch's labels first spares each batch a shuffle of the whole label table.
         ids = broadcast_if_small(batch.select(*REVIEW_KEY).distinct())
         own_labels = broadcast_if_small(labels.join(ids, list(REVIEW_KEY), "left_semi"))
-        labelled = checkpoint(attach_labels(batch, own_labels, "left"))
+        labelled = materialize(attach_labels(batch, own_labels, "left"))
         quarantine.append(labelled.where(F.col("genres").isNull()), batch_no)
         facts.append(to_facts(labelled), batch_no)
 
