@@ -28,23 +28,21 @@ _TAIL_DENOMINATOR = (
     793.826512519948,
     440.413735824752,
 )
+# No probability that a double can hold lies further out than this many deviations.
+_FARTHEST = 40.0
 
 
-def normal_cdf(z: str) -> Column:
-    """The standard normal distribution function at the column named `z`."""
-    distance = f"least(abs(`{z}`), 40D)"
+def normal_tail(distance: str) -> Column:
+    """The standard normal probability beyond the column named `distance`, from 0 to 40."""
 
     def polynomial(coefficients: tuple[float, ...]) -> str:
         value = f"{coefficients[0]}D"
         for coefficient in coefficients[1:]:
-            value = f"({value} * {distance} + {coefficient}D)"
+            value = f"({value} * `{distance}` + {coefficient}D)"
         return value
 
-    tail = (
-        f"exp(-{distance} * {distance} / 2)"
-        f" * {polynomial(_TAIL_NUMERATOR)} / {polynomial(_TAIL_DENOMINATOR)}"
-    )
-    return F.expr(f"0.5D + sign(`{z}`) * (0.5D - {tail})")
+    ratio = f"{polynomial(_TAIL_NUMERATOR)} / {polynomial(_TAIL_DENOMINATOR)}"
+    return F.expr(f"exp(-0.5D * `{distance}` * `{distance}`) * {ratio}")
 
 
 def closeness(left: Column | str, right: Column | str) -> Column:
@@ -77,19 +75,29 @@ def with_overlap(
 
     # The wide density is the smaller one between the crossings, the narrow one outside them.
     low, high = F.col("_low"), F.col("_high")
-    intervals = (
-        (F.lit(-LIMIT), low, narrow_mean, narrow_std),
-        (low, high, wide_mean, wide_std),
-        (high, F.lit(LIMIT), narrow_mean, narrow_std),
-    )
-    ends, area = {}, F.lit(0.0)
-    for number, (start, end, mean, std) in enumerate(intervals):
-        ends[f"_start{number}"] = (start - mean) / std
-        ends[f"_end{number}"] = (end - mean) / std
-        area += normal_cdf(f"_end{number}") - normal_cdf(f"_start{number}")
-
-    overlap = F.when(narrow_std.isNull(), closeness(left_mean, right_mean)).otherwise(area)
-    return _with_crossings(oriented).withColumns(ends).select(*pairs.columns, overlap.alias(name))
+    narrow, wide = (narrow_mean, narrow_std), (wide_mean, wide_std)
+    summed = _with_crossings(oriented).withColumn("_area", F.lit(0.0))
+    summed = _add_mass(summed, narrow, F.lit(-LIMIT), low)
+    summed = _add_mass(summed, wide, low, high)
+    summed = _add_mass(summed, narrow, high, F.lit(LIMIT))
+    overlap = F.when(has_density, F.col("_area")).otherwise(closeness(left_mean, right_mean))
+    return summed.select(*pairs.columns, overlap.alias(name))
+
+
+def _add_mass(
+    rows: DataFrame, normal: tuple[Column, Column], start: Column, end: Column
+) -> DataFrame:
+    """Add to `_area` what a distribution, given as (mean, deviation), has between two points."""
+    mean, std = normal
+    for point, sign in ((end, 1), (start, -1)):
+        z = (point - mean) / std
+        from_centre = F.signum(point - mean) * (0.5 - normal_tail("_distance"))
+        rows = (
+            rows.withColumn("_distance", F.least(F.abs(z), F.lit(_FARTHEST)))
+            .withColumn("_area", F.col("_area") + sign * from_centre)
+            .drop("_distance")
+        )
+    return rows
 
 
 def _with_crossings(oriented: DataFrame) -> DataFrame:

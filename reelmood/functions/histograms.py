@@ -31,11 +31,7 @@ def count_bins(bin_no: str) -> Column:
 
 def add_histograms(left: str, right: str) -> Column:
     """The bin-wise sum of two histograms, either of which may be null."""
-    sums = ", ".join(
-        f"coalesce(`{left}`[{place}], 0) + coalesce(`{right}`[{place}], 0)"
-        for place in range(N_BINS)
-    )
-    return F.expr(f"array({sums})")
+    return F.coalesce(F.zip_with(left, right, lambda one, other: one + other), left, right)
 
 
 def histogram_total(histogram: str) -> Column:

@@ -1,5 +1,7 @@
 """Formulas shared by profiles, models and rankings."""
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,6 +27,16 @@ def inverse_frequency(n_documents: Column, n_holding: Column) -> Column:
     return F.log((n_documents + 1) / (n_holding + 1))
 
 
+def comparable(score: Column | str) -> Column:
+    """A score in whole millionths, halves going away from zero.
+
+    `F.round` would pass every value through decimal text. `rint` does not, but sends halves to the
+    even side unless they are nudged outwards.
+    """
+    millionths = F.try_multiply(score, F.lit(10.0**SCORE_DECIMALS))
+    return F.rint(millionths * (1 + sys.float_info.epsilon))
+
+
 def highest_first(score: Column | str) -> Column:
     """Sort order for ranking by a score."""
-    return F.round(score, SCORE_DECIMALS).desc()
+    return comparable(score).desc()

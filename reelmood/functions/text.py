@@ -16,8 +16,9 @@ def clean_name(name: Column | str) -> Column:
 
 def number_or_zero(text: Column) -> Column:
     """Read decimal text as a double. Null and anything that is no finite number count as 0."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number).otherwise(0.0)
+    # The remainder by infinity is the number itself, or NaN if the text overflows a double.
+    finite = F.nanvl(text.try_cast("double") % float("inf"), F.lit(0.0))
+    return F.when(text.rlike(_DECIMAL), finite).otherwise(0.0)
 
 
 def digits_as_integer(text: Column, max_digits: int) -> Column:

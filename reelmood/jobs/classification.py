@@ -19,7 +19,7 @@ from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.queries import entity_names, salient_query_stats
 from reelmood.reporting import log_report
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import materialize
+from reelmood.scratch import materialize, measure
 from reelmood.sources.stages import Choice, select_scope
 
 
@@ -53,8 +53,15 @@ def classify_with_bayes(
     counts = training_counts(select_scope(facts, orientation=orientation))
     model = BayesModel.fit(counts)
     _report_fit(bayes_evaluation.classify_bags(model, counts.frame), "f1")
+    return likeliest_genres(model, texts, lemmatizer, k)
+
+
+def likeliest_genres(
+    model: BayesModel, texts: DataFrame, lemmatizer: Lemmatizer | None, k: int = 9
+) -> DataFrame:
+    """Each annotated query's `k` likeliest genres, judged by its salient entities."""
     salient = salient_query_stats(texts, lemmatizer).select("query_id", "entity")
-    best = model.predict(salient, ["query_id"], k, rank_by="raw")
+    best = model.classify(salient, ["query_id"], k, rank_by="raw")
     return best.select("query_id", "orientation", "genre", "rank", "raw", "probability")
 
 
@@ -90,10 +97,10 @@ def index_genres(labels: DataFrame, out: str) -> DataFrame:
     Genres that training did not see get no number and are logged as errors.
     """
     rows = materialize(label_genres(labels).select(*REVIEW_KEY, "genre"))
-    fitted = materialize(fit_genre_index(training_rows(rows), F.count("*")))
+    fitted = measure(fit_genre_index(training_rows(rows), F.count("*")))
     path = f"{out}/models/genre_index"
     with ModelFolder(labels.sparkSession, path).saving() as folder:
-        folder.write("classes", fitted)
+        folder.write("classes", fitted.frame)
     saved = ModelFolder.open(labels.sparkSession, path).read("classes")
 
     encoded = encode_genres(rows, fitted)

@@ -40,10 +40,10 @@ def build_profiles(
 ) -> DataFrame:
     """Stage 3: store one profile per corpus and genre, and report how many rows each step kept."""
     scope = {"split": split, "orientation": orientation}
-    stats = profiles.profile_stats(select_scope(facts, **scope))
-    log_report("profile rows", profiles.row_counts(stats.frame, threshold))
+    stats = profiles.profile_stats(select_scope(facts, **scope), threshold=threshold)
+    log_report("profile rows", profiles.row_counts(stats.frame))
     stage = Workspace(facts.sparkSession, out).profiles
-    return stage.write(profiles.genre_profiles(stats, threshold), **scope)
+    return stage.write(profiles.genre_profiles(stats), **scope)
 
 
 def run_all_stages(

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
@@ -57,7 +57,7 @@ class BagForest:
         forests = GenreForests.fit(
             _vectors(sized, ["genre"], columns, min_percent),
             ["genre"],
-            materialize(fit_genre_index(counts.frame, F.sum("tf"))),
+            measure(fit_genre_index(counts.frame, F.sum("tf"))),
             numTrees=N_TREES,
             maxDepth=MAX_DEPTH,
             impurity="gini",
@@ -106,7 +106,7 @@ class BagForest:
     def load(cls, spark: SparkSession, path: str) -> "BagForest":
         folder = ModelFolder.open(spark, path)
         forests = GenreForests.read_from(folder, folder.settings["orientations"])
-        return cls(forests, measure(folder.read("columns")), folder.settings["min_percent"])
+        return cls(forests, folder.read("columns"), folder.settings["min_percent"])
 
 
 def _vectors(
@@ -115,9 +115,10 @@ def _vectors(
     """One row of `features` per bag, materialized because each forest reads it."""
     widths = columns.frame.groupBy(*MODEL_KEY).agg(F.count("*").alias("width"))
     kept = F.col("feature_no").isNotNull() & is_frequent(min_percent)
-    terms = collect_sorted("feature_no", (F.col("tf") * F.col("idf")).alias("tfidf"), where=kept)
+    value = _saturate(F.col("tf") * F.col("idf")).alias("value")
+    terms = collect_sorted("feature_no", value, where=kept)
     features = sparse_vector(
-        F.coalesce("width", F.lit(1)), F.col("terms.feature_no"), F.col("terms.tfidf")
+        F.coalesce("width", F.lit(1)), F.col("terms.feature_no"), F.col("terms.value")
     )
     bag = [*keys, *MODEL_KEY, "bag_size"]
     return materialize(
@@ -127,3 +128,12 @@ def _vectors(
         .join(F.broadcast(widths), list(MODEL_KEY), "left")
         .select(*bag, features.alias("features"))
     )
+
+
+def _saturate(tfidf: Column) -> Column:
+    """Put weights on a scale that keeps their order, and so the splits that trees choose.
+
+    A tree sets its threshold halfway between two training values. Halfway from 0 to a whole genre's
+    weight is more than any smaller bag reaches; on this scale it is just above 0.
+    """
+    return tfidf / (tfidf + 0.01)

@@ -2,35 +2,34 @@
 
 With V entities, w an entity's TF-IDF in a genre and W the genre's total, the log likelihood is
 `theta = ln((w + s) / (W + s V))` for smoothing s. It is stored as the sum of two parts: the genre's
-`theta_absent = ln(s / (W + s V))` and a `lift = ln(1 + w / s)` that exists only where the genre
-holds the entity. The model is thus three sparse tables, fitted by aggregation and applied by joins.
+`theta_absent = ln(s / (W + s V))`, and a lift of `ln(1 + w / s)` that exists only where the genre
+holds the entity. The model is thus two sparse tables, fitted by aggregation and applied by joins.
 It gives the same numbers as MLlib's `NaiveBayes`, for any number of models in one pass.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.statistics import highest_first
+from reelmood.functions.arrays import array_sum, collect_sorted
+from reelmood.functions.statistics import comparable, highest_first, inverse_frequency
 from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
-from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
+from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, keep_most_frequent
 from reelmood.operators.ordering import top_k
-from reelmood.scratch import Measured, measure
-
-_TABLES = ("vocabulary", "weights", "classes")
+from reelmood.schemas import ORIENTATIONS
+from reelmood.scratch import Measured, materialize, measure
 
 
 @dataclass(frozen=True)
 class BayesModel:
-    """One fitted classifier per value of the columns `by`."""
+    """One fitted classifier per value of the columns `by`, with up to `n_classes` genres each."""
 
     by: tuple[str, ...]
-    vocabulary: Measured  # entity, vocab_index, idf
-    weights: Measured  # entity, genre, tfidf, lift
+    n_classes: int
+    vocabulary: Measured  # entity, vocab_index, idf, and lifts by genre_id
     classes: Measured  # genre, genre_id, theta_absent, log_prior
 
     @classmethod
@@ -43,165 +42,208 @@ class BayesModel:
         min_df: int | Column = 1,
         smoothing: float = 1.0,
     ) -> "BayesModel":
-        """Fit on rows of (genre, entity, tf).
+        """Fit on rows of (genre, entity, tf). The floors may be columns among `by`.
 
         Entities in fewer than `min_df` genres stay out of the vocabulary. After that, counts
         below `min_tf` are taken as 0.
         """
-        counted = F.col("tf") >= min_tf
-        fitted = fit_vocabulary(counts, by, vocabulary_size, min_df, counted)
-        vocabulary = measure(fitted.select(*by, "entity", "vocab_index", "idf"))
-        weights = measure(
-            counts.frame.where(counted)
-            .join(vocabulary.for_join(), [*by, "entity"])
-            .select(*by, "entity", "genre", (F.col("tf") * F.col("idf")).alias("tfidf"))
-            .withColumn("lift", F.log1p(F.col("tfidf") / smoothing))
+        index = fit_genre_index(counts.frame, F.sum("tf"), by)
+        genres = measure(index.withColumn("n_bags", F.count("*").over(Window.partitionBy(*by))))
+        counted = F.when(F.col("tf") >= min_tf, F.struct("genre_id", "tf"))
+        entities = (
+            counts.frame.join(genres.for_join(), [*by, "genre"])
+            .repartition(*by, "entity")
+            .groupBy("entity", *by, "n_bags")
+            .agg(
+                F.sum("tf").alias("total_count"),
+                F.count("*").alias("n_genres"),
+                F.map_from_entries(F.collect_list(counted)).alias("tfs"),
+            )
+            .where(F.col("n_genres") >= min_df)
         )
-
-        totals = weights.frame.groupBy(*by, "genre").agg(F.sum("tfidf").alias("total"))
-        sizes = vocabulary.frame.groupBy(*by).agg(F.count("*").alias("size"))
-        theta_absent = -F.log(F.zeroifnull("total") / smoothing + F.col("size"))
-        classes = (
-            fit_genre_index(counts.frame, F.sum("tf"), by)
-            .withColumn("log_prior", -F.log(F.count("*").over(Window.partitionBy(*by))))
-            .join(totals, [*by, "genre"], "left")
-            .join(sizes, list(by), "left")
-            .withColumn("theta_absent", F.zeroifnull(theta_absent))
-            .drop("total", "size")
+        lifts = F.transform_values("tfs", lambda _, tf: F.log1p(tf * F.col("idf") / smoothing))
+        vocabulary = measure(
+            keep_most_frequent(entities, by, vocabulary_size, counts.n_rows)
+            .withColumn("idf", inverse_frequency(F.col("n_bags"), F.size("tfs")))
+            .select(*by, "entity", "vocab_index", "idf", lifts.alias("lifts"))
         )
-        return cls(tuple(by), vocabulary, weights, measure(classes))
+        n_classes = genres.frame.agg(F.max("n_bags")).first()[0] or 1
+        return cls(tuple(by), n_classes, vocabulary, _fit_classes(genres, vocabulary, by))
 
     def without(self, *keys: str) -> "BayesModel":
         """The same models without key columns that are not needed to tell them apart."""
-        tables = (getattr(self, name) for name in _TABLES)
-        by = tuple(key for key in self.by if key not in keys)
-        return BayesModel(by, *(table.view(table.frame.drop(*keys)) for table in tables))
+        return replace(
+            self,
+            by=tuple(key for key in self.by if key not in keys),
+            vocabulary=self.vocabulary.view(self.vocabulary.frame.drop(*keys)),
+            classes=self.classes.view(self.classes.frame.drop(*keys)),
+        )
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one in that folder."""
-        with ModelFolder(self.classes.frame.sparkSession, path).saving(by=self.by) as folder:
-            for name in _TABLES:
-                folder.write(name, getattr(self, name).frame)
+        folder = ModelFolder(self.classes.frame.sparkSession, path)
+        with folder.saving(by=self.by, n_classes=self.n_classes):
+            folder.write("vocabulary", self.vocabulary.frame)
+            folder.write("classes", self.classes.frame)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BayesModel":
-        """A saved model. It stays usable if the folder is overwritten later."""
+        """A saved model, which needs none of the training data."""
         folder = ModelFolder.open(spark, path)
-        return cls(tuple(folder.settings["by"]), *(measure(folder.read(name)) for name in _TABLES))
+        by, n_classes = tuple(folder.settings["by"]), folder.settings["n_classes"]
+        return cls(by, n_classes, folder.read("vocabulary"), folder.read("classes"))
 
     def parameters(self) -> DataFrame:
         """One row per genre and entity it holds: `idf`, `theta`, `theta_absent`, `log_prior`."""
         theta = (F.col("theta_absent") + F.col("lift")).alias("theta")
         return (
-            self.weights.frame.join(self.vocabulary.for_join(), [*self.by, "entity"])
-            .join(self.classes.for_join(), [*self.by, "genre"])
+            self.vocabulary.frame.select("*", F.explode("lifts").alias("genre_id", "lift"))
+            .join(self.classes.for_join(), [*self.by, "genre_id"])
             .select(*self.by, "genre", "entity", "idf", theta, "theta_absent", "log_prior")
         )
 
-    def features(self, mentions: DataFrame, keys: Sequence[str], use_idf: bool = True) -> DataFrame:
-        """The `value` of each vocabulary entity in each bag, where `keys` identify a bag.
+    def entity_sets(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Bags, identified by `keys`, in which every vocabulary entity has a `tf` of 1.
 
-        Rows with a column `tf` are counts; without it, an entity counts once however often it
-        occurs. Rows without an orientation go to every model. Unknown entities collapse into one
-        null row, which keeps a bag that has no others.
+        Mentions without an orientation go to every model. Unknown entities collapse into one null
+        row, which keeps a bag that has no others. A bag is then no longer than the vocabulary, and
+        is brought to one task while its rows are still narrow.
         """
         if "orientation" not in mentions.columns:
-            trained = F.lit(self._orientations).cast("array<string>")
-            mentions = mentions.withColumn("orientation", F.explode(trained))
-        looked_up = mentions.join(self.vocabulary.for_join(), [*self.by, "entity"], "left")
-        known = F.col("idf").isNotNull()
-        scale = F.col("idf") if use_idf else F.when(known, 1.0)
-        columns = [*keys, *self.by, F.when(known, F.col("entity")).alias("entity")]
-        if "tf" not in mentions.columns:
-            return looked_up.select(*columns, scale.alias("value")).distinct()
-        return looked_up.groupBy(*columns).agg(F.sum(F.col("tf") * scale).alias("value"))
-
-    def score(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """One row per bag and trained genre: the bag's `evidence`, and `raw` with the prior added.
-
-        A bag is no longer than the vocabulary, so it is brought to one task before it is multiplied
-        by the genres. The sums, and any ranking after them, then need no further shuffle.
+            mentions = mentions.withColumn("orientation", F.explode(F.lit(list(ORIENTATIONS))))
+        known = self.vocabulary.for_join().select(*self.by, "entity", F.col("entity").alias("known"))
+        return (
+            mentions.join(known, [*self.by, "entity"], "left")
+            .select(*keys, *self.by, F.col("known").alias("entity"))
+            .distinct()
+            .repartition(*keys, *self.by)
+            .withColumn("tf", F.lit(1))
+        )
+
+    def score(self, bags: DataFrame, keys: Sequence[str], use_idf: bool = True) -> DataFrame:
+        """One row per bag in rows of (keys, entity, tf): its `n_entities` and its `scores`.
+
+        `scores` lists the classes by id, each with the bag's `evidence` and with `raw`, which is
+        the evidence plus the prior. The genres are summed side by side as columns, so a bag is
+        never multiplied into one row per entity and genre.
         """
-        bag = [*keys, *self.by]
-        whole_bag = Window.partitionBy(*bag)
-        sized = features.withColumns(
-            {
-                "mass": F.zeroifnull(F.sum("value").over(whole_bag)),
-                "n_entities": F.count("value").over(whole_bag).cast("int"),
-            }
+        value = F.col("tf") * (F.col("idf") if use_idf else F.when(F.col("idf").isNotNull(), 1.0))
+        gains = (f"sum(value * try_element_at(lifts, {no}))" for no in range(self.n_classes))
+        sums = (
+            bags.join(self.vocabulary.for_join(), [*self.by, "entity"], "left")
+            .withColumn("value", value)
+            .groupBy(*keys, *self.by)
+            .agg(
+                F.count("value").cast("int").alias("n_entities"),
+                F.zeroifnull(F.sum("value")).alias("mass"),
+                F.expr(f"array({', '.join(gains)})").alias("gains"),
+            )
         )
-        lifts = self.weights.for_join().where(F.col("lift") > 0)
-        sizes = [F.max(name).alias(name) for name in ("mass", "n_entities")]
-        gain = F.when(F.col("genre").isNotNull(), F.struct("genre", "gain"))
-        gains = (
-            sized.join(lifts, [*self.by, "entity"], "left")
-            .groupBy(*bag, "genre")
-            .agg(*sizes, F.sum(F.col("value") * F.col("lift")).alias("gain"))
-            .groupBy(*bag)
-            .agg(*sizes, F.map_from_entries(F.collect_list(gain)).alias("gains"))
+
+        def scored(genre: Column, genre_id: Column) -> Column:
+            gain = F.zeroifnull(F.col("gains")[genre_id])
+            evidence = F.col("mass") * genre["theta_absent"] + gain
+            raw = genre["log_prior"] + evidence
+            kept = (genre[name].alias(name) for name in ("genre_id", "genre", "theta_absent"))
+            return F.struct(*kept, evidence.alias("evidence"), raw.alias("raw"))
+
+        listed = self.classes.frame.groupBy(*self.by).agg(
+            collect_sorted("genre_id", "genre", "theta_absent", "log_prior").alias("classes")
         )
-        own_gain = F.zeroifnull(F.try_element_at("gains", "genre"))
-        evidence = F.col("mass") * F.col("theta_absent") + own_gain
-        return (
-            gains.join(self.classes.for_join(), list(self.by))
-            .select(*bag, "genre", "n_entities", evidence.alias("evidence"), "log_prior")
-            .withColumn("raw", F.col("log_prior") + F.col("evidence"))
-            .drop("log_prior")
+        return sums.join(self.classes.view(listed).for_join(), list(self.by)).select(
+            *keys, *self.by, "n_entities", F.transform("classes", scored).alias("scores")
         )
 
     def predict(
-        self, mentions: DataFrame, keys: Sequence[str], k: int = 1, rank_by: str = "evidence"
+        self, bags: DataFrame, keys: Sequence[str], k: int = 1, rank_by: str = "evidence"
     ) -> DataFrame:
         """Each bag's `k` likeliest genres, with `rank`, `raw` and `probability`."""
-        return self._rank(self.features(mentions, keys), keys, k, rank_by)
+
+        def odds(raw: Column) -> Column:
+            return F.exp(raw - F.col("highest"))
+
+        ranked = (
+            self.score(bags, keys)
+            .withColumn("highest", F.array_max("scores.raw"))
+            .withColumn("all_odds", array_sum(F.transform("scores.raw", odds)))
+            .select("*", F.posexplode(_best(k, rank_by)).alias("place", "best"))
+        )
+        return ranked.select(
+            *keys,
+            *self.by,
+            "n_entities",
+            "best.genre",
+            (F.col("place") + 1).alias("rank"),
+            "best.raw",
+            (odds(F.col("best.raw")) / F.col("all_odds")).alias("probability"),
+        )
+
+    def classify(
+        self, mentions: DataFrame, keys: Sequence[str], k: int = 1, rank_by: str = "evidence"
+    ) -> DataFrame:
+        """`predict` from the distinct entities in rows of (keys, entity)."""
+        return self.predict(self.entity_sets(mentions, keys), keys, k, rank_by)
 
     def score_shares(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Scores on plain counts, each with its `share`: 1 minus its part of the bag's total.
+        """Scores without IDF, each with its `share`: 1 minus its part of the bag's total.
 
         Over K genres the shares add up to K - 1, so they are not probabilities.
         """
-        scores = self.score(self.features(mentions, keys, use_idf=False), keys)
-        total = F.sum("raw").over(Window.partitionBy(*keys, *self.by))
-        share = (1 - F.try_divide("raw", total)).alias("share")
-        return scores.select(*keys, *self.by, "genre", "raw", share)
+        scores = self.score(self.entity_sets(mentions, keys), keys, use_idf=False)
+        share = (1 - F.try_divide("raw", "total")).alias("share")
+        return (
+            scores.withColumn("total", array_sum(F.col("scores.raw")))
+            .select("*", F.inline_outer("scores"))
+            .select(*keys, *self.by, "genre", "raw", share)
+        )
 
     def explain(self, mentions: DataFrame, keys: Sequence[str], k: int = 5) -> DataFrame:
         """The `k` entities of each bag with the largest `margin` for its genre over the next."""
         bag = [*keys, *self.by]
-        features = measure(self.features(mentions, keys)).frame
-        finalists = (
-            self._rank(features, keys, 2, "evidence")
-            .select(*bag, "genre", "rank")
-            .join(self.classes.for_join(), [*self.by, "genre"])
-        )
-        won = F.col("rank") == 1
-        term = F.col("value") * (F.col("theta_absent") + F.zeroifnull("lift"))
+        bags = materialize(self.entity_sets(mentions, keys))
+        finalists = self.score(bags, keys).select(*bag, _best(2, "evidence").alias("finalists"))
+        winner, runner_up = F.get("finalists", 0), F.get("finalists", 1)
+
+        def theta(genre: Column) -> Column:
+            lift = F.try_element_at("lifts", genre["genre_id"])
+            return genre["theta_absent"] + F.zeroifnull(lift)
+
         margins = (
-            features.dropna(subset="entity")
-            .join(finalists, bag)
-            .join(self.weights.for_join(), [*self.by, "entity", "genre"], "left")
-            .groupBy(*bag, "entity")
-            .agg(
-                F.max(F.when(won, F.col("genre"))).alias("genre"),
-                F.max(F.when(~won, F.col("genre"))).alias("runner_up"),
-                F.sum(F.when(won, term).otherwise(-term)).alias("margin"),
+            bags.join(measure(finalists).for_join().where(runner_up.isNotNull()), bag)
+            .join(self.vocabulary.for_join(), [*self.by, "entity"])
+            .select(
+                *bag,
+                "entity",
+                winner["genre"].alias("genre"),
+                runner_up["genre"].alias("runner_up"),
+                (F.col("idf") * (theta(winner) - theta(runner_up))).alias("margin"),
             )
-            .dropna(subset="runner_up")
         )
         best = top_k(margins, bag, [highest_first("margin"), "entity"], k)
         return best.select(*bag, "entity", "rank", "genre", "runner_up", "margin")
 
-    def _rank(self, features: DataFrame, keys: Sequence[str], k: int, rank_by: str) -> DataFrame:
-        bag = [*keys, *self.by]
-        genres = Window.partitionBy(*bag)
-        softmax = (
-            self.score(features, keys)
-            .withColumn("odds", F.exp(F.col("raw") - F.max("raw").over(genres)))
-            .withColumn("probability", F.col("odds") / F.sum("odds").over(genres))
-            .drop("odds")
-        )
-        return top_k(softmax, bag, [highest_first(rank_by), "genre"], k)
 
-    @cached_property
-    def _orientations(self) -> list[str]:
-        return sorted(self.classes.frame.agg(F.collect_set("orientation")).first()[0])
+def _fit_classes(genres: Measured, vocabulary: Measured, by: Sequence[str]) -> Measured:
+    """Add each genre's prior, and the `theta_absent` that makes its likelihoods sum to 1."""
+    totals = (
+        vocabulary.frame.select(*by, F.explode("lifts").alias("genre_id", "lift"))
+        .groupBy(*by, "genre_id")
+        .agg(F.sum(F.expm1("lift")).alias("total"))
+    )
+    sizes = vocabulary.frame.groupBy(*by).agg(F.count("*").alias("size"))
+    theta_absent = F.zeroifnull(-F.log(F.zeroifnull("total") + F.col("size"))).alias("theta_absent")
+    return measure(
+        genres.frame.join(totals, [*by, "genre_id"], "left")
+        .join(sizes, list(by), "left")
+        .select(*by, "genre", "genre_id", theta_absent, (-F.log("n_bags")).alias("log_prior"))
+    )
+
+
+def _best(k: int, rank_by: str) -> Column:
+    """The `k` elements of `scores` with the highest `rank_by`, ties going by genre."""
+
+    def sort_key(score: Column) -> Column:
+        descending = -comparable(score[rank_by])
+        return F.struct(descending.alias("key"), score["genre"].alias("genre"), score.alias("score"))
+
+    return F.slice(F.sort_array(F.transform("scores", sort_key)), 1, k)["score"]

@@ -51,7 +51,7 @@ def evaluate_on_reviews(facts: DataFrame) -> DataFrame:
     review = [*MODEL_KEY, "review_id"]
     truth = held_out.select(*review, "genre").distinct().groupBy(*review)
     predictions = (
-        model.predict(held_out.select(*review, "entity"), ["review_id"])
+        model.classify(held_out, ["review_id"])
         .select(*review, F.col("genre").alias("predicted_genre"))
         .join(truth.agg(F.collect_list("genre").alias("genres")), review)
     )
@@ -62,7 +62,7 @@ def impute_genres(facts: DataFrame) -> DataFrame:
     """The likeliest genre of each review of unknown genre, by a model fitted without those."""
     unknown = F.col("genre") == UNKNOWN_GENRE
     model = BayesModel.fit(training_counts(facts.where(~unknown)))
-    best = model.predict(facts.where(unknown).select(*REVIEW_KEY, "entity"), ["split", "review_id"])
+    best = model.classify(facts.where(unknown), ["split", "review_id"])
     return best.select(*REVIEW_KEY, "n_entities", "genre", "probability")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelmood.models.genre_index import decode_genres, encode_genres
 from reelmood.models.storage import ModelFolder
 from reelmood.operators.ordering import top_k
-from reelmood.scratch import materialize
+from reelmood.scratch import Measured, materialize
 
 DEFAULT_SEED = 7
 EXAMPLES_PER_TASK = 200_000
@@ -26,14 +26,14 @@ class GenreForests:
     """The forests by orientation, and the genre index that names their classes."""
 
     forests: dict[str, RandomForestClassificationModel]
-    classes: DataFrame
+    classes: Measured
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         keys: Sequence[str],
-        classes: DataFrame,
+        classes: Measured,
         min_tasks: int = 1,
         **settings: object,
     ) -> "GenreForests":
@@ -83,7 +83,7 @@ class GenreForests:
         def write_one(orientation: str) -> None:
             self.forests[orientation].write().overwrite().save(f"{folder.path}/{orientation}")
 
-        folder.write("classes", self.classes)
+        folder.write("classes", self.classes.frame)
         _side_by_side(folder.spark, write_one, self.forests)
 
     @classmethod
@@ -91,7 +91,8 @@ class GenreForests:
         def read_one(orientation: str) -> RandomForestClassificationModel:
             return RandomForestClassificationModel.load(f"{folder.path}/{orientation}")
 
-        return cls(_side_by_side(folder.spark, read_one, orientations), folder.read("classes"))
+        forests = _side_by_side(folder.spark, read_one, orientations)
+        return cls(forests, folder.read("classes"))
 
 
 def _side_by_side(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.models.vocabulary import MODEL_KEY
-from reelmood.scratch import broadcast_if_small
+from reelmood.scratch import Measured
 
 
 def fit_genre_index(rows: DataFrame, frequency: Column, by: Sequence[str] = MODEL_KEY) -> DataFrame:
@@ -16,12 +16,12 @@ def fit_genre_index(rows: DataFrame, frequency: Column, by: Sequence[str] = MODE
     return genres.select(*by, "genre", (F.row_number().over(ranked) - 1).alias("genre_id"))
 
 
-def encode_genres(rows: DataFrame, index: DataFrame) -> DataFrame:
+def encode_genres(rows: DataFrame, index: Measured) -> DataFrame:
     """Add `genre_id`, which is null for a genre that training did not see."""
-    return rows.join(broadcast_if_small(index), [*MODEL_KEY, "genre"], "left")
+    return rows.join(index.for_join(), [*MODEL_KEY, "genre"], "left")
 
 
-def decode_genres(rows: DataFrame, index: DataFrame, name: str = "genre") -> DataFrame:
+def decode_genres(rows: DataFrame, index: Measured, name: str = "genre") -> DataFrame:
     """Add the name that `genre_id` stands for."""
-    names = index.select(*MODEL_KEY, "genre_id", F.col("genre").alias(name))
-    return rows.join(broadcast_if_small(names), [*MODEL_KEY, "genre_id"], "left")
+    names = index.for_join().select(*MODEL_KEY, "genre_id", F.col("genre").alias(name))
+    return rows.join(names, [*MODEL_KEY, "genre_id"], "left")

@@ -7,7 +7,7 @@ otherwise its own rare entities would give its genres away and the forest would
 """
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.models.bayes import BayesModel
@@ -15,7 +15,7 @@ from reelmood.models.forests import DEFAULT_SEED, GenreForests
 from reelmood.models.vocabulary import MODEL_KEY, held_out_rows, training_rows
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, materialize, measure
+from reelmood.scratch import Measured, materialize, measure
 
 N_FOLDS = 3
 # Evidence is taken relative to the review's best genre. Anything below this is equally hopeless.
@@ -29,8 +29,8 @@ def classify_held_out_reviews(
     facts = with_genre(facts)
     review = list(REVIEW_KEY)
     model = _fit_per_fold(training_rows(facts))
-    classes = model.classes.frame.where(F.col("fold") == N_FOLDS)
-    classes = classes.select(*MODEL_KEY, "genre", "genre_id")
+    of_all_reviews = model.classes.frame.where(F.col("fold") == N_FOLDS)
+    classes = model.classes.view(of_all_reviews.select(*MODEL_KEY, "genre", "genre_id"))
 
     truth = facts.select(*review, "genre").distinct().groupBy(*review)
     reviews = materialize(
@@ -59,8 +59,7 @@ def classify_held_out_reviews(
 
 def _fit_per_fold(training: DataFrame) -> BayesModel:
     """One model without each fold, and one more, numbered `N_FOLDS`, with all reviews."""
-    fold = F.pmod(F.xxhash64("review_id"), N_FOLDS)
-    outside = F.array(*(F.count_if(fold != number) for number in range(N_FOLDS + 1)))
+    outside = F.array(*(F.count_if(_own_fold() != number) for number in range(N_FOLDS + 1)))
     counts = measure(
         training.select(*MODEL_KEY, "review_id", "genre", "entity")
         .distinct()
@@ -71,29 +70,28 @@ def _fit_per_fold(training: DataFrame) -> BayesModel:
     return BayesModel.fit(counts.view(per_model.where("tf > 0")), [*MODEL_KEY, "fold"])
 
 
-def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: DataFrame) -> DataFrame:
-    own_fold = F.pmod(F.xxhash64("review_id"), N_FOLDS).cast("int")
-    fold = F.when(F.col("split") == "train", own_fold).otherwise(N_FOLDS)
-    mentions = facts.select(*REVIEW_KEY, fold.alias("fold"), "entity")
+def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) -> DataFrame:
+    """Each review's evidence for every genre, in one order whichever fold's model gave it."""
+    fold = F.when(F.col("split") == "train", _own_fold()).otherwise(N_FOLDS)
     keys = ["split", "review_id"]
-    evidence = (
-        model.score(model.features(mentions, keys), keys)
-        .groupBy(*REVIEW_KEY, "fold")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("genre", "evidence"))).alias("evidence"),
-            F.max("evidence").alias("best"),
-        )
+    scores = model.score(model.entity_sets(facts.withColumn("fold", fold), keys), keys)
+    evidence = scores.select(
+        *REVIEW_KEY,
+        F.map_from_arrays("scores.genre", "scores.evidence").alias("evidence"),
+        F.array_max("scores.evidence").alias("best"),
     )
-    genre_order = classes.groupBy(*MODEL_KEY).agg(F.sort_array(F.collect_list("genre")).alias("all"))
+    names = F.sort_array(F.collect_list("genre")).alias("names")
+    genre_order = classes.view(classes.frame.groupBy(*MODEL_KEY).agg(names))
 
-    # Two decimals hide the order in which the evidence was summed.
-    relative = F.transform(
-        "all",
-        lambda genre: F.greatest(
-            F.rint(100 * (F.try_element_at("evidence", genre) - F.col("best"))) / 100,
-            F.lit(_LOWEST_EVIDENCE),
-        ),
-    )
-    return evidence.join(broadcast_if_small(genre_order), list(MODEL_KEY)).select(
-        *REVIEW_KEY, array_to_vector(relative).alias("features")
+    def relative(genre: Column) -> Column:
+        # Two decimals hide the order in which the evidence was summed.
+        below_best = F.try_element_at("evidence", genre) - F.col("best")
+        return F.greatest(F.rint(100 * below_best) / 100, F.lit(_LOWEST_EVIDENCE))
+
+    return evidence.join(genre_order.for_join(), list(MODEL_KEY)).select(
+        *REVIEW_KEY, array_to_vector(F.transform("names", relative)).alias("features")
     )
+
+
+def _own_fold() -> Column:
+    return F.pmod(F.xxhash64("review_id"), N_FOLDS).cast("int")

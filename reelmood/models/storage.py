@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmood.scratch import Measured, read_measured
 from reelmood.sources.filesystem import FileSystem
 
 
@@ -43,6 +44,6 @@ class ModelFolder:
         table.write.mode("overwrite").parquet(f"{self.path}/{name}")
         self._schemas[name] = table.schema.jsonValue()
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str) -> Measured:
         schema = StructType.fromJson(self._schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+        return read_measured(self.spark, f"{self.path}/{name}", schema)

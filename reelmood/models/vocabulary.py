@@ -12,7 +12,7 @@ from reelmood.operators.facts import with_genre
 from reelmood.operators.ordering import fits_one_task
 from reelmood.operators.weights import entity_totals, term_counts, with_vocab_index
 from reelmood.schemas import BAG_KEY
-from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
+from reelmood.scratch import Measured, materialize, measure
 
 VOCABULARY_SIZE = 2**18
 # Positive and negative reviews get a model each.
@@ -41,24 +41,24 @@ def split_counts(facts: DataFrame) -> tuple[DataFrame, Measured]:
 
 
 def fit_vocabulary(
-    counts: Measured,
-    by: Sequence[str] = MODEL_KEY,
-    size: int = VOCABULARY_SIZE,
-    min_df: int | Column = 1,
-    counted: Column | None = None,
+    counts: Measured, size: int = VOCABULARY_SIZE, counted: Column | None = None
 ) -> DataFrame:
-    """Per model, the `size` most frequent entities among those in `min_df` genres or more.
+    """Each orientation's `size` most frequent entities, with index, counts and `idf`.
 
-    Gives `vocab_index`, `total_count`, `n_genres` and `idf`. `counted` is a condition on the rows
-    of `counts`, such as a floor on `tf`; genres that fail it do not lower the IDF.
+    `counted` is a condition on the rows of `counts`, such as a floor on `tf`. Genres that fail it
+    do not lower an entity's IDF.
     """
-    totals = entity_totals(counts.frame, by, counted=counted).where(F.col("n_genres") >= min_df)
-    row_bound = counts.n_rows
+    totals = entity_totals(counts.frame, MODEL_KEY, counted=counted)
+    kept = keep_most_frequent(totals, MODEL_KEY, size, counts.n_rows)
+    return kept.select(*MODEL_KEY, "entity", "vocab_index", "total_count", "n_genres", "idf")
+
+
+def keep_most_frequent(totals: DataFrame, by: Sequence[str], size: int, row_bound: int) -> DataFrame:
+    """Per model, the `size` entities of the highest `total_count`, with their `vocab_index`."""
     if not fits_one_task(row_bound):
         totals, row_bound = _contenders(materialize(totals), by, size)
     kept = with_vocab_index(totals, by, row_bound).where(F.col("vocab_index") < size)
-    index = F.col("vocab_index").cast("int")
-    return kept.select(*by, "entity", index, "total_count", "n_genres", "idf")
+    return kept.withColumn("vocab_index", F.col("vocab_index").cast("int"))
 
 
 def _contenders(totals: DataFrame, by: Sequence[str], size: int) -> tuple[DataFrame, int]:

@@ -68,9 +68,18 @@ def fold_by_genre(reviews: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def most_positive(facts: DataFrame, k: int = 20) -> DataFrame:
-    """Each corpus's `k` most positive facts."""
+    """Each corpus's `k` most positive facts.
+
+    To avoid sorting all facts, a first pass deals the reviews into buckets. If `k` buckets reach
+    some sentiment, then so do `k` facts, and nothing below it needs to be ranked.
+    """
+    bucket = F.pmod(F.xxhash64("review_id"), 50 * k).alias("bucket")
+    peaks = facts.groupBy(*CORPUS, bucket).agg(F.max("sentiment").alias("floor"))
+    floors = top_k(peaks, CORPUS, [F.desc("floor")], k).where(F.col("rank") == k)
+    contenders = facts.join(F.broadcast(floors.select(*CORPUS, "floor")), list(CORPUS), "left")
+    in_reach = F.col("floor").isNull() | (F.col("sentiment") >= F.col("floor"))
     order = [F.desc("sentiment"), "review_id", "entity", F.asc_nulls_last("genre")]
-    return top_k(facts, CORPUS, order, k).select(
+    return top_k(contenders.where(in_reach), CORPUS, order, k).select(
         *CORPUS, "rank", "review_id", "genre", "entity", "sentiment"
     )
 

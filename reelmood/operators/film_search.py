@@ -29,24 +29,22 @@ def nearest_films(
     """
     idf = film_idf(film_stats).where(F.col("idf") > 0)
     film_terms = film_stats.join(idf, "entity").withColumn("weight", F.expr("num_sents * idf"))
-    query_terms = names.distinct().join(idf, "entity").withColumnRenamed("idf", "weight")
-    films, film_sizes = _unit_vectors(film_terms, "film_id")
-    queries, query_sizes = _unit_vectors(query_terms, "query_id")
-    films = films.withColumnRenamed("weight", "film_weight")
-    queries = queries.withColumnRenamed("weight", "query_weight")
-
+    query_terms = materialize(names.distinct()).join(idf, "entity").withColumnRenamed("idf", "weight")
+    films, film_sizes = _unit_vectors(film_terms, "film")
+    queries, query_sizes = _unit_vectors(query_terms, "query")
     candidates = materialize(
         _candidates(films, queries, _bars(films, queries, k), min_share)
-        .join(film_sizes.for_join().select("film_id", F.col("n_terms").alias("n_film")), "film_id")
+        .join(film_sizes.for_join(), "film_id")
         .join(query_sizes.for_join(), "query_id")
-        .select("query_id", "film_id", (F.col("n_film") < F.col("n_terms")).alias("short_film"))
+        .select("query_id", "film_id", F.expr("film_terms < query_terms").alias("short_film"))
     )
+
     # Each pair walks its shorter vector, so neither a huge query nor a huge film multiplies.
-    from_film = candidates.where("short_film").join(films, "film_id")
-    from_query = candidates.where("not short_film").join(queries, "query_id")
+    from_film = candidates.where("short_film").join(films.for_join(), "film_id")
+    from_query = candidates.where("not short_film").join(queries.for_join(), "query_id")
     cosines = (
-        from_film.join(queries, ["query_id", "entity"])
-        .unionByName(from_query.join(films, ["film_id", "entity"]))
+        from_film.join(queries.for_join(), ["query_id", "entity"])
+        .unionByName(from_query.join(films.for_join(), ["film_id", "entity"]))
         .groupBy("query_id", "film_id")
         .agg(F.sum(_contribution()).alias("cosine"))
     )
@@ -54,22 +52,23 @@ def nearest_films(
     return best.select("query_id", "film_id", "rank", "cosine")
 
 
-def _unit_vectors(terms: DataFrame, key: str) -> tuple[DataFrame, Measured]:
-    """Terms scaled to vectors of length 1, and each vector's number of terms."""
+def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
+    """The terms of films or queries scaled to vectors of length 1, and each vector's size."""
+    key = f"{side}_id"
     sizes = measure(
         terms.groupBy(key).agg(
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias("n_terms")
+            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias(f"{side}_terms")
         )
     )
-    scaled = (F.col("weight") / F.col("norm")).alias("weight")
-    return materialize(terms.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
+    scaled = (F.col("weight") / F.col("norm")).alias(f"{side}_weight")
+    return measure(terms.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
 
 
-def _bars(films: DataFrame, queries: DataFrame, k: int) -> Measured:
+def _bars(films: Measured, queries: Measured, k: int) -> Measured:
     """A lower bound on each query's k-th best cosine; 0 if it shares entities with fewer films."""
-    heaviest = top_k(films, ["entity"], [F.desc("film_weight"), "film_id"], k).drop("rank")
+    heaviest = top_k(films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k).drop("rank")
     partial = (
-        queries.join(measure(heaviest).for_join(), "entity")
+        queries.frame.join(measure(heaviest).for_join(), "entity")
         .groupBy("query_id", "film_id")
         .agg(F.sum(_contribution()).alias("at_least"))
     )
@@ -78,18 +77,16 @@ def _bars(films: DataFrame, queries: DataFrame, k: int) -> Measured:
     return measure(leaders.groupBy("query_id").agg(bar.alias("bar")))
 
 
-def _candidates(
-    films: DataFrame, queries: DataFrame, bars: Measured, min_share: float
-) -> DataFrame:
+def _candidates(films: Measured, queries: Measured, bars: Measured, min_share: float) -> DataFrame:
     """Joining on the band as well keeps a query away from films that are too light for it."""
     needed = F.col("needed")
     probes = (
-        queries.join(bars.for_join(), "query_id")
+        queries.frame.join(bars.for_join(), "query_id")
         .withColumn("needed", min_share * F.col("bar") / F.col("query_weight"))
         .where(needed <= 1)
         .withColumn("band", F.explode(F.sequence(F.lit(0), _band(needed))))
     )
-    banded = films.withColumn("band", _band(F.col("film_weight")))
+    banded = films.frame.withColumn("band", _band(F.col("film_weight")))
     reached = probes.join(banded, ["entity", "band"]).where(F.col("film_weight") >= needed)
     return reached.select("query_id", "film_id").distinct()
 

@@ -29,14 +29,26 @@ from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
 from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 
-def profile_stats(facts: DataFrame) -> Measured:
-    """The statistics of every corpus, genre and trimmed entity: the only pass over the facts."""
-    return measure(entity_stats(profile_facts(facts), histogram=True))
+def profile_stats(
+    facts: DataFrame,
+    by: Sequence[str] = CORPUS,
+    histogram: bool = True,
+    threshold: float = SALIENCE_THRESHOLD,
+) -> Measured:
+    """The one pass over the facts: statistics per genre and trimmed entity, flagged `salient`.
+
+    The other groups are needed only for their counts, so their histograms are not stored.
+    """
+    stats = entity_stats(profile_facts(facts), [*by, "genre", "entity"], histogram)
+    stats = stats.withColumn("salient", is_salient(threshold=threshold))
+    if histogram:
+        stats = stats.withColumn("sent_hist", F.when(F.col("salient"), F.col("sent_hist")))
+    return measure(stats)
 
 
-def genre_profiles(stats: Measured, threshold: float = SALIENCE_THRESHOLD) -> DataFrame:
+def genre_profiles(stats: Measured) -> DataFrame:
     """The published profiles, from `profile_stats`: salient entries with weight and index."""
-    return _with_vocabulary(stats.frame.where(is_salient(threshold=threshold)), stats).select(
+    return _with_vocabulary(stats.frame.where("salient"), stats).select(
         *ENTRY_KEY, "tfidf", "vocab_index", "avg_sent", "std_sent", "sent_hist"
     )
 
@@ -66,8 +78,8 @@ def weighted_entries(
     facts: DataFrame, by: Sequence[str] = CORPUS, histogram: bool = False
 ) -> DataFrame:
     """Profile entries with `tfidf`, without the sort that a vocabulary index takes."""
-    stats = materialize(entity_stats(profile_facts(facts), [*by, "genre", "entity"], histogram))
-    return with_tfidf(stats, by, count="num_sents").drop("df").where(is_salient())
+    stats = profile_stats(facts, by, histogram).frame
+    return with_tfidf(stats, by, count="num_sents").where("salient").drop("df", "salient")
 
 
 def most_distinctive(entries: DataFrame, k: int, profile: Sequence[str] = BAG_KEY) -> DataFrame:
@@ -75,12 +87,12 @@ def most_distinctive(entries: DataFrame, k: int, profile: Sequence[str] = BAG_KE
     return top_k(entries, profile, [highest_first("tfidf"), "entity"], k)
 
 
-def row_counts(stats: DataFrame, threshold: float = SALIENCE_THRESHOLD) -> DataFrame:
+def row_counts(stats: DataFrame) -> DataFrame:
     """Per corpus, the rows before grouping, after grouping and after the salience filter."""
     return stats.groupBy(*CORPUS).agg(
         F.sum("num_sents").alias("n_facts"),
         F.count("*").alias("n_groups"),
-        F.count_if(is_salient(threshold=threshold)).alias("n_entries"),
+        F.count_if("salient").alias("n_entries"),
     )
 
 

@@ -41,7 +41,7 @@ def with_tfidf(
     `counts` has one row per genre and term, so the window over a term has one row per genre at
     most, however hot the term is. The genres are counted in `all_counts`, if `counts` is filtered.
     """
-    df = F.count("*").over(Window.partitionBy(*by, term)).cast("int")
+    df = F.count("*").over(Window.partitionBy(term, *by)).cast("int")
     weight = F.col(count) * inverse_frequency(F.col("n_bags"), F.col("df"))
     tfidf = F.when(F.col("df") >= min_df, weight).otherwise(0.0)
     corpus = counts if all_counts is None else all_counts

@@ -36,15 +36,14 @@ def named_queries() -> dict[str, Query]:
 
 
 def sql_for(query: Query) -> str | None:
-    """DuckDB SQL over the input tables that gives the same rows as `query`, if there is any.
-
-    A line `-- uses: a, b` in a file makes the statements `shared/a.sql` and `shared/b.sql`
-    available to it as tables of those names.
-    """
+    """DuckDB SQL over the input tables that gives the same rows as `query`, if there is any."""
     file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement, shared = file.read_text(), {}
+    return with_shared_tables(file.read_text()) if file.is_file() else None
+
+
+def with_shared_tables(statement: str) -> str:
+    """Put `shared/a.sql` and `shared/b.sql` before a statement with the line `-- uses: a, b`."""
+    shared = {}
     _gather_shared(statement, shared)
     tables = ",\n".join(f"{name} AS (\n{text})" for name, text in shared.items())
     return f"WITH {tables}\nSELECT * FROM (\n{statement})" if shared else statement

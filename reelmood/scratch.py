@@ -1,7 +1,9 @@
 """Intermediate results that outlive an executor, and broadcasts of a measured size."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,6 +18,8 @@ BROADCAST_BYTES = 256 * 1024**2
 # Files of this size are taken to fit without looking inside, as Spark itself does up to 10 MB.
 SURELY_SMALL_BYTES = 8 * 1024**2
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
@@ -34,9 +38,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the shared one. It is removed when the application ends."""
+    """Make a new folder inside the shared one. It lasts as long as the application or the scope."""
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).make_temporary_folder(parent, f"reelmood-{uuid.uuid4().hex}")
+    folder = FileSystem(spark, parent).make_temporary_folder(parent)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, as after a stream's batch."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -50,11 +65,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def measure(frame: DataFrame) -> "Measured":
     """Materialize `frame` and keep hold of its size."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
+    folder = scratch_folder(frame.sparkSession)
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.mode("append").parquet(folder)
-    stored = spark.read.schema(frame.schema).parquet(folder)
+    return read_measured(frame.sparkSession, folder, frame.schema)
+
+
+def read_measured(spark: SparkSession, folder: str, schema: StructType) -> "Measured":
+    """A Parquet table that is stored already, with its size."""
+    stored = spark.read.schema(schema).parquet(folder)
     return Measured(stored, _Size(stored, folder))
 
 

@@ -1,8 +1,19 @@
 """The few file operations that DataFrames lack, on whichever file system Spark uses for a path."""
 
+import uuid
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder(NamedTuple):
+    """A folder that this run made, and the only kind that it can remove."""
+
+    path: str
+    remove: Callable[[], None]
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly `path`."""
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
@@ -44,11 +55,14 @@ class FileSystem:
         finally:
             stream.close()
 
-    def make_temporary_folder(self, parent: str, name: str) -> str:
-        """Make a folder that did not exist before, to be removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{name}"
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
+    def make_temporary_folder(self, parent: str) -> TemporaryFolder:
+        """Make a folder with a new name. It is removed when the application ends, if not before."""
+        folder = self._path(f"{parent}/reelmood-{uuid.uuid4().hex}")
+        self._hadoop.mkdirs(folder)
+        self._hadoop.deleteOnExit(folder)
+
+        def remove() -> None:
+            self._hadoop.delete(folder, True)
+            self._hadoop.cancelDeleteOnExit(folder)
+
+        return TemporaryFolder(folder.toString(), remove)

@@ -18,6 +18,8 @@ from reelmood.sources.tables import empty_table
 
 # What a key column is narrowed to: one value, several, or None for all.
 Choice = str | Collection[str] | None
+# How Spark spells an empty value in a folder name.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def select_scope(rows: DataFrame, **scope: Choice) -> DataFrame:
@@ -69,7 +71,8 @@ class Stage:
         datasets = {}
         for dataset in self._files.find(self.path, pattern):
             folders = dataset.split("/")[-len(self.keys) :]
-            values = dict(unquote(folder).split("=", 1) for folder in folders)
+            names = (unquote(folder).removesuffix(_EMPTY_VALUE) for folder in folders)
+            values = dict(name.split("=", 1) for name in names)
             if all(values[name] in allowed for name, allowed in chosen.items()):
                 for file in self._files.find(dataset, "*.parquet")[:1]:
                     datasets[dataset] = file

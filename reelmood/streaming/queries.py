@@ -44,6 +44,6 @@ def label_texts(texts: DataFrame, model: BayesModel, out: str) -> StreamJob:
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         names = trim_entities(entity_names(batch, "text_id"))
-        table.append(model.predict(names, ["text_id"]), batch_no)
+        table.append(model.classify(names, ["text_id"]), batch_no)
 
     return StreamJob(texts.drop("body"), checkpoint_folder(table.path), apply_batch, table.read)

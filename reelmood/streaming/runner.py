@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmood.scratch import scratch_scope
 from reelmood.sources.batch_tables import UpsertTable
 
 
@@ -29,7 +30,7 @@ class StreamJob:
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint_folder)
-            .foreachBatch(self.apply_batch)
+            .foreachBatch(scratch_scope()(self.apply_batch))
             .trigger(**trigger)
             .start()
         )

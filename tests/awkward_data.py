@@ -28,7 +28,8 @@ def base64_payload(names: list[str], protocol: int = 3) -> str:
 
 
 def escaped_payload(names: list[str], protocol: int = 2) -> str:
-    return str(dump(names, protocol))
+    """Always in single quotes, which Python would swap for double ones around an apostrophe."""
+    return f"b'{str(dump(names, protocol))[2:-1]}'"
 
 
 def dump(names: list[str], protocol: int) -> bytes:

@@ -9,12 +9,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reelmood.plans.catalog import named_queries, sql_for
 from reelmood.schemas import INPUT_TABLES
 
+_STOP = "stopped by the test"
+
 
 def sample_data(scale: str) -> str:
     """The folder with the sample tables of one scale, such as `sf0.001`."""
@@ -32,14 +37,36 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_file(path: Path, rows: Iterable[Sequence], table: str) -> None:
+    """One Parquet file with rows of an input table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, INPUT_TABLES[table]), path)
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder with the given rows. Input tables that are not named are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, ()), schema), folder / f"{name}.parquet")
+    for name in INPUT_TABLES:
+        write_file(folder / f"{name}.parquet", tables.get(name, ()), name)
     return str(folder)
 
 
+def files_under(folder: str) -> dict[Path, int]:
+    """The Parquet files in a folder tree, with the times they were written."""
+    files = {file: file.stat().st_mtime_ns for file in Path(folder).rglob("*.parquet")}
+    assert files
+    return files
+
+
+def breaks_midway(rows: DataFrame) -> DataFrame:
+    """The same table, except that any task that reads it fails."""
+    return rows.where(F.assert_true(F.rand() + F.spark_partition_id() < 0, _STOP).isNull())
+
+
+def stopped():
+    """Expects the failure that `breaks_midway` causes."""
+    return pytest.raises(Exception, match=_STOP)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -48,6 +75,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def expected_rows(data_dir: str, query_name: str) -> pa.Table:
+    """What the SQL of a named query gives."""
+    return run_sql(data_dir, sql_for(named_queries()[query_name]))
+
+
 def records(table: DataFrame | pa.Table) -> list[dict]:
     return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
 
