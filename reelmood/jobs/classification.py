@@ -25,8 +25,7 @@ from reelmood.sources.stages import Choice, select_scope
 
 def train_bayes(facts: DataFrame, out: str, orientation: Choice = None) -> BayesModel:
     """Fit Naive Bayes on the training facts, save it, and return the saved copy."""
-    counts = training_counts(select_scope(facts, orientation=orientation))
-    BayesModel.fit(counts).save(bayes_folder(out))
+    BayesModel.from_facts(select_scope(facts, orientation=orientation)).save(bayes_folder(out))
     return BayesModel.load(facts.sparkSession, bayes_folder(out))
 
 
@@ -50,9 +49,9 @@ def classify_with_bayes(
     k: int = 9,
 ) -> DataFrame:
     """Train on the facts, report the fit, and name each annotated query's `k` likeliest genres."""
-    counts = training_counts(select_scope(facts, orientation=orientation))
+    counts = training_counts(select_scope(facts, orientation=orientation)).frame
     model = BayesModel.fit(counts)
-    _report_fit(bayes_evaluation.classify_bags(model, counts.frame), "f1")
+    _report_fit(bayes_evaluation.classify_bags(model, counts), "f1")
     return likeliest_genres(model, texts, lemmatizer, k)
 
 

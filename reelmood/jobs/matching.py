@@ -1,11 +1,13 @@
 """Match annotated queries against stored profiles."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmood.operators import matching
 from reelmood.operators.lemmas import Lemmatizer
+from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.queries import query_mentions
-from reelmood.sources.stages import Choice, Workspace
+from reelmood.sources.stages import Choice, Workspace, select_scope
 
 METRICS = {
     "gaussian": matching.match_gaussian,
@@ -15,6 +17,13 @@ METRICS = {
 }
 
 
+def store_training_profiles(facts: DataFrame, out: str) -> DataFrame:
+    """Store the training profiles for matching alone, which has no use for a `vocab_index`."""
+    entries = weighted_entries(select_scope(facts, split="train"), histogram=True)
+    unindexed = entries.withColumn("vocab_index", F.lit(None).cast("bigint"))
+    return Workspace(facts.sparkSession, out).profiles.write(unindexed, split="train")
+
+
 def match_queries(
     texts: DataFrame,
     out: str,

@@ -15,6 +15,7 @@ from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.reviews import numbered_files
 from reelmood.reporting import LOGGER, log_report
 from reelmood.schemas import CORPUS
+from reelmood.scratch import measure
 from reelmood.sources.stages import Choice, RestartableStage, Workspace, corpora, select_scope
 
 
@@ -40,7 +41,8 @@ def build_profiles(
 ) -> DataFrame:
     """Stage 3: store one profile per corpus and genre, and report how many rows each step kept."""
     scope = {"split": split, "orientation": orientation}
-    stats = profiles.profile_stats(select_scope(facts, **scope), threshold=threshold)
+    chosen = select_scope(facts, **scope)
+    stats = measure(profiles.profile_stats(chosen, histogram=True, threshold=threshold))
     log_report("profile rows", profiles.row_counts(stats.frame))
     stage = Workspace(facts.sparkSession, out).profiles
     return stage.write(profiles.genre_profiles(stats), **scope)

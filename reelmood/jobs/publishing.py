@@ -11,7 +11,6 @@ from reelmood.operators.matching import PROFILE
 from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.stats import entity_stats, merge_stats
 from reelmood.operators.weights import with_tfidf
-from reelmood.scratch import materialize
 from reelmood.sources.batch_tables import SnapshotTable
 from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.stages import Stage
@@ -37,7 +36,7 @@ def publish_edition(
 def store_profile_versions(facts: DataFrame, out: str) -> None:
     """Store the profiles under both schemas: version 1, unfiltered means, and version 3."""
     means = entity_stats(with_genre(facts), [*PROFILE, "entity"]).drop("std_sent")
-    unfiltered = with_tfidf(materialize(means), ["orientation"], count="num_sents")
+    unfiltered = with_tfidf(means, ["orientation"], count="num_sents")
     spark = facts.sparkSession
     _version_store(spark, out, 1).write(unfiltered.withColumnRenamed("avg_sent", "sentiment"))
     _version_store(spark, out, 3).write(weighted_entries(facts, by=["orientation"]))
@@ -60,7 +59,6 @@ def _version_store(spark: SparkSession, out: str, version: int) -> Stage:
 
 def export_profiles(entries: DataFrame, collection: DocumentCollection) -> DataFrame:
     """Append profile entries to a document collection, one batch per orientation."""
-    entries = materialize(entries)
     for orientation in schemas.ORIENTATIONS:
         collection.append(entries.where(F.col("orientation") == orientation))
     return collection.read(entries.sparkSession)

@@ -12,8 +12,8 @@ from reelmood.models.forests import DEFAULT_SEED, GenreForests
 from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
 from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
-from reelmood.operators.weights import MIN_BAG_PERCENT, is_frequent, with_bag_size
-from reelmood.scratch import Measured, materialize, measure
+from reelmood.operators.weights import MIN_BAG_PERCENT, is_frequent
+from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 N_TREES = 20
 MAX_DEPTH = 5
@@ -43,7 +43,7 @@ class BagForest:
         them, so it gets no column. Trees differ in the columns they try but see all examples: with
         one example per genre, resampling would only hide genres from them.
         """
-        sized = materialize(with_bag_size(counts.frame, [*MODEL_KEY, "genre"]))
+        sized = _with_bag_size(counts.frame, [*MODEL_KEY, "genre"])
         frequent = is_frequent(min_percent)
         vocabulary = fit_vocabulary(
             counts.view(sized), size=vocabulary_size, counted=frequent
@@ -71,7 +71,7 @@ class BagForest:
 
         Gives `bag_size`, `rank`, `raw`, and `share`, which is 1 minus the genre's part of the vote.
         """
-        sized = with_bag_size(counts, [*keys, *MODEL_KEY])
+        sized = _with_bag_size(counts, [*keys, *MODEL_KEY])
         best = self.forests.predict(_vectors(sized, keys, self.columns, self.min_percent), keys, k)
         return best.withColumn("share", 1 - F.col("raw") / N_TREES)
 
@@ -109,6 +109,11 @@ class BagForest:
         return cls(forests, folder.read("columns"), folder.settings["min_percent"])
 
 
+def _with_bag_size(counts: DataFrame, bag: Sequence[str]) -> DataFrame:
+    sizes = counts.groupBy(*bag).agg(F.sum("tf").alias("bag_size"))
+    return counts.join(broadcast_if_small(sizes), list(bag))
+
+
 def _vectors(
     sized: DataFrame, keys: Sequence[str], columns: Measured, min_percent: float
 ) -> DataFrame:

@@ -7,21 +7,28 @@ holds the entity. The model is thus two sparse tables, fitted by aggregation and
 It gives the same numbers as MLlib's `NaiveBayes`, for any number of models in one pass.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import array_sum, collect_sorted
 from reelmood.functions.statistics import comparable, highest_first, inverse_frequency
-from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
-from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, keep_most_frequent
+from reelmood.models.vocabulary import (
+    MODEL_KEY,
+    VOCABULARY_SIZE,
+    keep_most_frequent,
+    training_counts,
+)
 from reelmood.operators.ordering import top_k
 from reelmood.schemas import ORIENTATIONS
 from reelmood.scratch import Measured, materialize, measure
 
+FLOORS = ("min_tf", "min_df")
+
 
 @dataclass(frozen=True)
 class BayesModel:
@@ -29,55 +36,60 @@ class BayesModel:
 
     by: tuple[str, ...]
     n_classes: int
-    vocabulary: Measured  # entity, vocab_index, idf, and lifts by genre_id
+    vocabulary: Measured  # entity, idf, and lifts by genre_id
     classes: Measured  # genre, genre_id, theta_absent, log_prior
 
+    @classmethod
+    def from_facts(cls, facts: DataFrame) -> "BayesModel":
+        """Fit one model per orientation on the training split of `facts`."""
+        return cls.fit(training_counts(facts).frame)
+
     @classmethod
     def fit(
         cls,
-        counts: Measured,
+        counts: DataFrame,
         by: Sequence[str] = MODEL_KEY,
         vocabulary_size: int = VOCABULARY_SIZE,
         min_tf: int | Column = 1,
         min_df: int | Column = 1,
         smoothing: float = 1.0,
     ) -> "BayesModel":
-        """Fit on rows of (genre, entity, tf). The floors may be columns among `by`.
+        """Fit on stored rows of (genre, entity, tf). The floors may depend on the columns `by`.
 
         Entities in fewer than `min_df` genres stay out of the vocabulary. After that, counts
         below `min_tf` are taken as 0.
         """
-        index = fit_genre_index(counts.frame, F.sum("tf"), by)
-        genres = measure(index.withColumn("n_bags", F.count("*").over(Window.partitionBy(*by))))
-        counted = F.when(F.col("tf") >= min_tf, F.struct("genre_id", "tf"))
-        entities = (
-            counts.frame.join(genres.for_join(), [*by, "genre"])
-            .repartition(*by, "entity")
-            .groupBy("entity", *by, "n_bags")
-            .agg(
-                F.sum("tf").alias("total_count"),
-                F.count("*").alias("n_genres"),
-                F.map_from_entries(F.collect_list(counted)).alias("tfs"),
-            )
-            .where(F.col("n_genres") >= min_df)
-        )
+        model = cls.fit_grid(counts, floor_grid([min_tf], [min_df]), by, vocabulary_size, smoothing)
+        tables = (model.vocabulary, model.classes)
+        return cls(tuple(by), model.n_classes, *(t.view(t.frame.drop(*FLOORS)) for t in tables))
+
+    @classmethod
+    def fit_grid(
+        cls,
+        counts: DataFrame,
+        grid: Column,
+        by: Sequence[str] = MODEL_KEY,
+        vocabulary_size: int = VOCABULARY_SIZE,
+        smoothing: float = 1.0,
+    ) -> "BayesModel":
+        """Fit once for each pair of floors in a `floor_grid`. The floors join the model's key."""
+        genres = measure(_index_genres(counts, by))
+        n_classes, row_bound = genres.frame.agg(F.max("n_bags"), F.max("n_rows")).first()
+        n_classes, row_bound = n_classes or 1, row_bound or 0
+
+        key = (*by, *FLOORS)
+        entities = _entity_counts(counts, genres, by).select("*", F.inline(grid))
+        entities = entities.where(F.size("tfs") >= F.col("min_df"))
+        if row_bound > vocabulary_size:
+            entities = keep_most_frequent(entities, key, vocabulary_size, row_bound)
         lifts = F.transform_values("tfs", lambda _, tf: F.log1p(tf * F.col("idf") / smoothing))
         vocabulary = measure(
-            keep_most_frequent(entities, by, vocabulary_size, counts.n_rows)
+            entities.withColumn("tfs", F.map_filter("tfs", lambda _, tf: tf >= F.col("min_tf")))
             .withColumn("idf", inverse_frequency(F.col("n_bags"), F.size("tfs")))
-            .select(*by, "entity", "vocab_index", "idf", lifts.alias("lifts"))
-        )
-        n_classes = genres.frame.agg(F.max("n_bags")).first()[0] or 1
-        return cls(tuple(by), n_classes, vocabulary, _fit_classes(genres, vocabulary, by))
-
-    def without(self, *keys: str) -> "BayesModel":
-        """The same models without key columns that are not needed to tell them apart."""
-        return replace(
-            self,
-            by=tuple(key for key in self.by if key not in keys),
-            vocabulary=self.vocabulary.view(self.vocabulary.frame.drop(*keys)),
-            classes=self.classes.view(self.classes.frame.drop(*keys)),
+            .select(*key, "entity", "idf", lifts.alias("lifts"))
         )
+        classes = _fit_classes(genres.frame.select("*", F.inline(grid)), vocabulary.frame, key)
+        return cls(key, n_classes, vocabulary, measure(classes))
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one in that folder."""
@@ -223,27 +235,62 @@ class BayesModel:
         return best.select(*bag, "entity", "rank", "genre", "runner_up", "margin")
 
 
-def _fit_classes(genres: Measured, vocabulary: Measured, by: Sequence[str]) -> Measured:
+def floor_grid(min_tfs: Iterable[int | Column], min_dfs: Iterable[int | Column]) -> Column:
+    """Every pair of a term frequency floor and a genre frequency floor."""
+    pairs = [
+        F.struct(F.lit(min_tf).alias("min_tf"), F.lit(min_df).alias("min_df"))
+        for min_tf, min_df in product(min_tfs, min_dfs)
+    ]
+    return F.array(*pairs)
+
+
+def _index_genres(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Number each model's genres by name, and count the model's genres and rows."""
+    model = Window.partitionBy(*by)
+    per_genre = counts.groupBy(*by, "genre").count()
+    return per_genre.select(
+        *by,
+        "genre",
+        (F.row_number().over(model.orderBy("genre")) - 1).alias("genre_id"),
+        F.count("*").over(model).alias("n_bags"),
+        F.sum("count").over(model).alias("n_rows"),
+    )
+
+
+def _entity_counts(counts: DataFrame, genres: Measured, by: Sequence[str]) -> DataFrame:
+    """One row per entity, with its counts by genre id as `tfs`.
+
+    An entity has one row per genre at most, so there is nothing to combine before the shuffle.
+    """
+    tfs = F.map_from_entries(F.collect_list(F.struct("genre_id", "tf")))
+    return (
+        counts.repartition(*by, "entity")
+        .join(genres.for_join(), [*by, "genre"])
+        .groupBy("entity", *by, "n_bags")
+        .agg(F.sum("tf").alias("total_count"), tfs.alias("tfs"))
+    )
+
+
+def _fit_classes(genres: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each genre's prior, and the `theta_absent` that makes its likelihoods sum to 1."""
     totals = (
-        vocabulary.frame.select(*by, F.explode("lifts").alias("genre_id", "lift"))
+        vocabulary.select(*by, F.explode("lifts").alias("genre_id", "lift"))
         .groupBy(*by, "genre_id")
         .agg(F.sum(F.expm1("lift")).alias("total"))
     )
-    sizes = vocabulary.frame.groupBy(*by).agg(F.count("*").alias("size"))
+    sizes = vocabulary.groupBy(*by).agg(F.count("*").alias("size"))
     theta_absent = F.zeroifnull(-F.log(F.zeroifnull("total") + F.col("size"))).alias("theta_absent")
-    return measure(
-        genres.frame.join(totals, [*by, "genre_id"], "left")
+    return (
+        genres.join(totals, [*by, "genre_id"], "left")
         .join(sizes, list(by), "left")
         .select(*by, "genre", "genre_id", theta_absent, (-F.log("n_bags")).alias("log_prior"))
     )
 
 
 def _best(k: int, rank_by: str) -> Column:
-    """The `k` elements of `scores` with the highest `rank_by`, ties going by genre."""
+    """The `k` elements of `scores` with the highest `rank_by`, ties going by id and so by name."""
 
     def sort_key(score: Column) -> Column:
-        descending = -comparable(score[rank_by])
-        return F.struct(descending.alias("key"), score["genre"].alias("genre"), score.alias("score"))
+        return F.struct((-comparable(score[rank_by])).alias("key"), score.alias("score"))
 
     return F.slice(F.sort_array(F.transform("scores", sort_key)), 1, k)["score"]

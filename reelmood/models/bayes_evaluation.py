@@ -1,32 +1,28 @@
 """Measuring and tuning the Naive Bayes genre model, and using it on the archive itself."""
 
 from collections.abc import Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.statistics import MEAN_DECIMALS
-from reelmood.models.bayes import BayesModel
+from reelmood.models.bayes import FLOORS, BayesModel, floor_grid
 from reelmood.models.metrics import precision_and_recall, with_bag_metrics
 from reelmood.models.vocabulary import (
     MODEL_KEY,
     VOCABULARY_SIZE,
     held_out_rows,
     split_counts,
-    training_counts,
     training_rows,
 )
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import BAG_KEY, REVIEW_KEY, UNKNOWN_GENRE
-from reelmood.scratch import Measured, materialize, measure
+from reelmood.scratch import materialize
 
 MIN_TF_GRID = (1, 2, 5)
 MIN_DF_GRID = (1, 2)
 N_FOLDS = 3
 
-_SETTING = ("min_tf", "min_df")
-
 
 def classify_bags(model: BayesModel, counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The `predicted_genre` and `raw` score of each genre bag in rows of (genre, entity, tf)."""
@@ -40,13 +36,13 @@ def classify_bags(model: BayesModel, counts: DataFrame, keys: Sequence[str] = ()
 def evaluate_on_bags(facts: DataFrame) -> DataFrame:
     """Fit on the training bags, then classify the bags of both splits and measure each corpus."""
     counts, training = split_counts(facts)
-    predictions = classify_bags(BayesModel.fit(training), counts, ["split"])
+    predictions = classify_bags(BayesModel.fit(training.frame), counts, ["split"])
     return with_bag_metrics(predictions).select(*BAG_KEY, "predicted_genre", "raw", "accuracy", "f1")
 
 
 def evaluate_on_reviews(facts: DataFrame) -> DataFrame:
     """Fit on the training bags, and give precision and recall per genre on single test reviews."""
-    model = BayesModel.fit(training_counts(facts))
+    model = BayesModel.from_facts(facts)
     held_out = with_genre(held_out_rows(facts))
     review = [*MODEL_KEY, "review_id"]
     truth = held_out.select(*review, "genre").distinct().groupBy(*review)
@@ -61,7 +57,7 @@ def evaluate_on_reviews(facts: DataFrame) -> DataFrame:
 def impute_genres(facts: DataFrame) -> DataFrame:
     """The likeliest genre of each review of unknown genre, by a model fitted without those."""
     unknown = F.col("genre") == UNKNOWN_GENRE
-    model = BayesModel.fit(training_counts(facts.where(~unknown)))
+    model = BayesModel.from_facts(facts.where(~unknown))
     best = model.classify(facts.where(unknown), ["split", "review_id"])
     return best.select(*REVIEW_KEY, "n_entities", "genre", "probability")
 
@@ -80,52 +76,46 @@ def tune(
     """
     fold = F.pmod("review_id", n_folds)
     per_fold = F.array(*(F.count_if(fold == number) for number in range(n_folds)))
-    counts = measure(
+    counts = materialize(
         with_genre(training_rows(facts))
         .groupBy(*MODEL_KEY, "genre", "entity")
         .agg(F.count("*").alias("tf"), per_fold.alias("per_fold"))
     )
-    grid = F.array(
-        *(
-            F.struct(F.lit(min_tf).alias("min_tf"), F.lit(min_df).alias("min_df"))
-            for min_tf, min_df in product(min_tfs, min_dfs)
-        )
-    )
+    grid = floor_grid(min_tfs, min_dfs)
     results = materialize(_cross_validate(counts, grid, n_folds, vocabulary_size))
 
-    best = measure(results.where("is_best").select(*MODEL_KEY, *_SETTING))
-    with_best = counts.view(counts.frame.join(best.for_join(), list(MODEL_KEY)))
-    by = [*MODEL_KEY, *_SETTING]
-    model = BayesModel.fit(with_best, by, vocabulary_size, *map(F.col, _SETTING))
-    return results, model.without(*_SETTING)
+    best = dict.fromkeys(FLOORS, F.lit(1))
+    for winner in results.where("is_best").collect():
+        own = F.col("orientation") == winner.orientation
+        best = {name: F.when(own, winner[name]).otherwise(best[name]) for name in FLOORS}
+    return results, BayesModel.fit(counts, MODEL_KEY, vocabulary_size, **best)
 
 
-def _cross_validate(counts: Measured, grid: Column, n_folds: int, vocabulary_size: int) -> DataFrame:
-    by = [*MODEL_KEY, *_SETTING, "fold"]
-    trials = counts.frame.select("*", F.posexplode("per_fold").alias("fold", "held_out"))
-    trials = trials.select("*", F.inline(grid))
+def _cross_validate(counts: DataFrame, grid: Column, n_folds: int, vocabulary_size: int) -> DataFrame:
+    folds = counts.select("*", F.posexplode("per_fold").alias("fold", "held_out"))
 
     def bags(tf: Column) -> DataFrame:
-        return trials.select(*by, "genre", "entity", tf.alias("tf")).where(F.col("tf") > 0)
+        return folds.select(*MODEL_KEY, "fold", "genre", "entity", tf.alias("tf")).where("tf > 0")
 
-    training = counts.view(bags(F.col("tf") - F.col("held_out")))
-    model = BayesModel.fit(training, by, vocabulary_size, *map(F.col, _SETTING))
+    training = bags(F.col("tf") - F.col("held_out"))
+    model = BayesModel.fit_grid(training, grid, [*MODEL_KEY, "fold"], vocabulary_size)
     above_floor = F.when(F.col("tf") >= F.col("min_tf"), F.col("entity"))
-    predictions = classify_bags(model, bags(F.col("held_out")).withColumn("entity", above_floor))
+    held_out = bags(F.col("held_out")).select("*", F.inline(grid)).withColumn("entity", above_floor)
+    predictions = classify_bags(model, held_out)
 
-    setting = [*MODEL_KEY, *_SETTING]
+    setting = [*MODEL_KEY, *FLOORS]
     right = (F.col("genre") == F.col("predicted_genre")).cast("int")
     accuracies = (
-        predictions.groupBy(*by)
+        predictions.groupBy(*model.by)
         .agg(F.avg(right).alias("share"))
         .groupBy(*setting)
         .agg((F.sum("share") / n_folds).alias("accuracy"))
     )
     preferred = Window.partitionBy(*MODEL_KEY).orderBy(
-        F.round("accuracy", MEAN_DECIMALS).desc(), *_SETTING
+        F.round("accuracy", MEAN_DECIMALS).desc(), *FLOORS
     )
     return (
-        counts.frame.select(*MODEL_KEY)
+        counts.select(*MODEL_KEY)
         .distinct()
         .select("*", F.inline(grid))
         .join(accuracies, setting, "left")

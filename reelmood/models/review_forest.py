@@ -15,7 +15,7 @@ from reelmood.models.forests import DEFAULT_SEED, GenreForests
 from reelmood.models.vocabulary import MODEL_KEY, held_out_rows, training_rows
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import Measured, materialize, measure
+from reelmood.scratch import Measured, materialize
 
 N_FOLDS = 3
 # Evidence is taken relative to the review's best genre. Anything below this is equally hopeless.
@@ -60,14 +60,14 @@ def classify_held_out_reviews(
 def _fit_per_fold(training: DataFrame) -> BayesModel:
     """One model without each fold, and one more, numbered `N_FOLDS`, with all reviews."""
     outside = F.array(*(F.count_if(_own_fold() != number) for number in range(N_FOLDS + 1)))
-    counts = measure(
+    counts = materialize(
         training.select(*MODEL_KEY, "review_id", "genre", "entity")
         .distinct()
         .groupBy(*MODEL_KEY, "genre", "entity")
         .agg(outside.alias("outside"))
     )
-    per_model = counts.frame.select("*", F.posexplode("outside").alias("fold", "tf"))
-    return BayesModel.fit(counts.view(per_model.where("tf > 0")), [*MODEL_KEY, "fold"])
+    per_model = counts.select("*", F.posexplode("outside").alias("fold", "tf"))
+    return BayesModel.fit(per_model.where("tf > 0"), [*MODEL_KEY, "fold"])
 
 
 def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) -> DataFrame:

@@ -95,7 +95,7 @@ def upsert_reviews(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     key = list(REVIEW_KEY)
 
     kept = stored.join(changed, key, "left_anti").select(*key, "mentions")
-    replaced = stored.join(changed, key, "left_semi").select(*key).distinct()
+    replaced = stored.select(*key).distinct().join(changed, key, "left_semi")
     written = winners.join(replaced.withColumn("action", F.lit("replaced")), key, "left")
     return kept.withColumn("action", F.lit("kept")).unionByName(
         written.fillna("inserted", ["action"])

@@ -24,7 +24,7 @@ from reelmood.operators.facts import (
 )
 from reelmood.operators.ordering import top_k
 from reelmood.operators.stats import entity_stats
-from reelmood.operators.weights import entity_totals, with_tfidf, with_vocab_index
+from reelmood.operators.weights import with_tfidf, with_weight_and_index
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
 from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
@@ -32,56 +32,51 @@ from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 def profile_stats(
     facts: DataFrame,
     by: Sequence[str] = CORPUS,
-    histogram: bool = True,
+    histogram: bool = False,
     threshold: float = SALIENCE_THRESHOLD,
-) -> Measured:
-    """The one pass over the facts: statistics per genre and trimmed entity, flagged `salient`.
+) -> DataFrame:
+    """Statistics per genre and trimmed entity, flagged `salient` where they make an entry.
 
-    The other groups are needed only for their counts, so their histograms are not stored.
+    The other groups are needed only for their counts, so their histograms are not carried along.
     """
     stats = entity_stats(profile_facts(facts), [*by, "genre", "entity"], histogram)
     stats = stats.withColumn("salient", is_salient(threshold=threshold))
     if histogram:
         stats = stats.withColumn("sent_hist", F.when(F.col("salient"), F.col("sent_hist")))
-    return measure(stats)
-
-
-def genre_profiles(stats: Measured) -> DataFrame:
-    """The published profiles, from `profile_stats`: salient entries with weight and index."""
-    return _with_vocabulary(stats.frame.where("salient"), stats).select(
-        *ENTRY_KEY, "tfidf", "vocab_index", "avg_sent", "std_sent", "sent_hist"
-    )
-
-
-def mean_profiles(facts: DataFrame) -> DataFrame:
-    """The older profiles: every untrimmed entity with its weight, index and mean `sentiment`."""
-    stats = measure(entity_stats(with_genre(facts)).drop("std_sent"))
-    return _with_vocabulary(stats.frame, stats).select(
-        *ENTRY_KEY, "tfidf", "vocab_index", F.col("avg_sent").alias("sentiment")
-    )
-
-
-def _with_vocabulary(entries: DataFrame, stats: Measured) -> DataFrame:
-    totals = entity_totals(stats.frame, CORPUS, "num_sents")
-    vocabulary = with_vocab_index(totals, CORPUS, stats.n_rows)
-    return entries.join(vocabulary, [*CORPUS, "entity"]).withColumn(
-        "tfidf", F.col("num_sents") * F.col("idf")
-    )
+    return stats
 
 
 def salient_entries(facts: DataFrame, histogram: bool = False) -> DataFrame:
     """Profile entries without weights, for uses that only compare sentiment."""
-    return entity_stats(profile_facts(facts), histogram=histogram).where(is_salient())
+    return profile_stats(facts, histogram=histogram).where("salient").drop("salient")
 
 
 def weighted_entries(
     facts: DataFrame, by: Sequence[str] = CORPUS, histogram: bool = False
 ) -> DataFrame:
-    """Profile entries with `tfidf`, without the sort that a vocabulary index takes."""
-    stats = profile_stats(facts, by, histogram).frame
+    """Profile entries of stored facts with `tfidf`, without the sort that an index takes."""
+    return weigh(profile_stats(facts, by, histogram), by)
+
+
+def weigh(stats: DataFrame, by: Sequence[str] = CORPUS) -> DataFrame:
+    """The salient rows of `profile_stats`, with `tfidf`."""
     return with_tfidf(stats, by, count="num_sents").where("salient").drop("df", "salient")
 
 
+def genre_profiles(stats: Measured) -> DataFrame:
+    """The published profiles: the salient rows of `profile_stats` with weight and index."""
+    entries = with_weight_and_index(stats, "num_sents").where("salient")
+    return entries.select(*ENTRY_KEY, "tfidf", "vocab_index", "avg_sent", "std_sent", "sent_hist")
+
+
+def mean_profiles(facts: DataFrame) -> DataFrame:
+    """The older profiles: every untrimmed entity with its weight, index and mean `sentiment`."""
+    stats = measure(entity_stats(with_genre(facts)).drop("std_sent"))
+    return with_weight_and_index(stats, "num_sents").select(
+        *ENTRY_KEY, "tfidf", "vocab_index", F.col("avg_sent").alias("sentiment")
+    )
+
+
 def most_distinctive(entries: DataFrame, k: int, profile: Sequence[str] = BAG_KEY) -> DataFrame:
     """Each profile's `k` heaviest entries, with their `rank`."""
     return top_k(entries, profile, [highest_first("tfidf"), "entity"], k)
@@ -98,13 +93,17 @@ def row_counts(stats: DataFrame) -> DataFrame:
 
 def stage_counts(facts: DataFrame) -> DataFrame:
     """Per genre, the rows that each step from facts to weighted profile entries leaves."""
-    stats = materialize(
-        trim_entities(with_genre(facts).withColumn("spelling", F.col("entity")))
+    spellings = with_genre(facts).groupBy(*ENTRY_KEY)
+    spellings = spellings.agg(F.count("*").alias("n"), F.sum("sentiment").alias("total"))
+    # One shuffle by entity serves both the merging of spellings and the counting of genres.
+    stats = (
+        trim_entities(spellings)
+        .repartition("entity", *CORPUS)
         .groupBy(*ENTRY_KEY)
         .agg(
-            F.count("*").alias("tf"),
-            F.count_distinct("spelling").alias("n_spellings"),
-            is_salient(F.avg("sentiment")).alias("salient"),
+            F.sum("n").alias("tf"),
+            F.count("*").alias("n_spellings"),
+            is_salient(F.sum("total") / F.sum("n")).alias("salient"),
         )
     )
     stages = {
@@ -114,8 +113,12 @@ def stage_counts(facts: DataFrame) -> DataFrame:
         "full_profile": F.count_if("salient"),
         "weighted": F.count_if(F.col("salient") & (F.col("tfidf") > 0)),
     }
-    wide = with_tfidf(stats).groupBy(*BAG_KEY).agg(*(n.alias(stage) for stage, n in stages.items()))
-    return wide.unpivot(list(BAG_KEY), list(stages), "stage", "n_rows")
+    return (
+        with_tfidf(stats, genres=with_genre(facts))
+        .groupBy(*BAG_KEY)
+        .agg(*(n_rows.alias(stage) for stage, n_rows in stages.items()))
+        .unpivot(list(BAG_KEY), list(stages), "stage", "n_rows")
+    )
 
 
 def film_stats(reviews: DataFrame, labels: DataFrame) -> DataFrame:

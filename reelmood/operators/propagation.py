@@ -1,11 +1,11 @@
 """Genres spread from labelled to unlabelled reviews through the entities they share."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.operators.facts import profile_facts
-from reelmood.schemas import CORPUS, REVIEW_KEY, UNKNOWN_GENRE
-from reelmood.scratch import broadcast_if_small, materialize
+from reelmood.schemas import BAG_KEY, CORPUS, REVIEW_KEY, UNKNOWN_GENRE
+from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 _REVIEW = list(REVIEW_KEY)
 _ENTITY = [*CORPUS, "entity"]
@@ -17,58 +17,86 @@ def propagate_genres(facts: DataFrame, iterations: int = 5) -> DataFrame:
     A labelled review is split evenly among its genres and never changes. In each iteration every
     entity takes the mean of all its reviews, and then every unlabelled review the mean of its
     entities. What the labelled reviews give is the same each time, so it is summed once and the
-    iterations touch only the links of unlabelled reviews.
+    iterations touch only the links of unlabelled reviews. Genres travel together as one vector.
     """
-    seeds, open_links = _graph(profile_facts(facts))
-    weighted_sum = F.sum(F.col("mass") * F.col("weight")).alias("score")
+    facts = profile_facts(facts)
+    review_genres = materialize(facts.select(*_REVIEW, "genre").distinct())
+    genres = _number_genres(review_genres)
+    width = genres.frame.agg(F.max("genre_no") + 1).first()[0] or 1
+    seeds, links = _graph(facts, _label_vectors(review_genres, genres, width), width)
 
-    def to_reviews(mass: DataFrame) -> DataFrame:
-        linked = mass.join(open_links, _ENTITY)
-        return materialize(linked.groupBy(*_REVIEW, "genre").agg(weighted_sum))
+    def to_reviews(entities: DataFrame) -> DataFrame:
+        linked = entities.join(links, _ENTITY)
+        return materialize(linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight")))
 
-    def to_entities(scores: DataFrame) -> DataFrame:
-        returned = scores.join(open_links, _REVIEW).withColumnRenamed("score", "mass")
-        together = returned.select(*seeds.columns).unionByName(seeds)
-        return together.groupBy(*_ENTITY, "genre").agg(F.sum("mass").alias("mass"))
+    def to_entities(reviews: DataFrame) -> DataFrame:
+        together = reviews.join(links, _REVIEW).select(*seeds.columns).unionByName(seeds)
+        return materialize(together.groupBy(*_ENTITY).agg(_sum_vectors(width)))
 
-    scores = to_reviews(seeds)
+    reviews = to_reviews(seeds)
     for _ in range(iterations - 1):
-        scores = to_reviews(to_entities(scores))
-    return scores
+        reviews = to_reviews(to_entities(reviews))
+    return (
+        reviews.select(*_REVIEW, F.posexplode("vector").alias("genre_no", "score"))
+        .where(F.col("score") > 0)
+        .join(genres.for_join(), [*CORPUS, "genre_no"])
+        .select(*_REVIEW, "genre", "score")
+    )
+
+
+def _number_genres(review_genres: DataFrame) -> Measured:
+    """Each known genre's place in its corpus's vectors."""
+    known = review_genres.where(F.col("genre") != UNKNOWN_GENRE).select(*BAG_KEY).distinct()
+    place = F.row_number().over(Window.partitionBy(*CORPUS).orderBy("genre")) - 1
+    return measure(known.withColumn("genre_no", place))
+
 
+def _label_vectors(review_genres: DataFrame, genres: Measured, width: int) -> Measured:
+    """Every review's fixed `vector`, which is null for an unlabelled one."""
+    places = F.col("places")
+    vector = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda place: F.array_contains(places, place).cast("int") / F.size(places),
+    )
+    return measure(
+        review_genres.join(genres.for_join(), list(BAG_KEY), "left")
+        .groupBy(*_REVIEW)
+        .agg(F.collect_list("genre_no").alias("places"))
+        .select(*_REVIEW, F.when(F.size(places) > 0, vector).alias("vector"))
+    )
 
-def _graph(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The genre `mass` that labelled reviews give each entity, and the unlabelled reviews' links.
+
+def _graph(facts: DataFrame, labels: Measured, width: int) -> tuple[DataFrame, DataFrame]:
+    """What labelled reviews give each entity of an unlabelled one, and the unlabelled links.
 
     A link's `weight` divides by the degrees of both its ends, which turns both sums into means.
     """
-    known_genre = F.nullif("genre", F.lit(UNKNOWN_GENRE))
-    genres = broadcast_if_small(
-        facts.select(*_REVIEW, "genre")
+    unlabelled = materialize(
+        facts.where(F.col("genre") == UNKNOWN_GENRE)
+        .select(*_REVIEW, "entity")
         .distinct()
-        .groupBy(*_REVIEW)
-        .agg(F.collect_list(known_genre).alias("genres"))
+        .join(labels.for_join().where(F.col("vector").isNull()), _REVIEW, "left_semi")
     )
-    links = materialize(facts.select(*_REVIEW, "entity").distinct().join(genres, _REVIEW))
-    unlabelled = materialize(links.where(F.size("genres") == 0).drop("genres"))
     reached = broadcast_if_small(unlabelled.select(*_ENTITY).distinct())
-
-    # Every review gives an entity a mass of 1 in all; an unlabelled one gives it to no genre.
-    share = 1 / F.greatest(F.size("genres"), F.lit(1))
-    masses = materialize(
-        links.join(reached, _ENTITY, "left_semi")
-        .select(*_ENTITY, share.alias("share"), F.explode_outer("genres").alias("genre"))
-        .groupBy(*_ENTITY, "genre")
-        .agg(F.sum("share").alias("mass"))
-        .withColumn("n_reviews", F.rint(F.sum("mass").over(Window.partitionBy(*_ENTITY))))
+    entities = measure(
+        facts.select(*_REVIEW, "entity")
+        .distinct()
+        .join(reached, _ENTITY, "left_semi")
+        .join(labels.for_join(), _REVIEW)
+        .groupBy(*_ENTITY)
+        .agg(_sum_vectors(width), F.count("*").alias("n_reviews"))
     )
-    entity_degrees = masses.where(F.col("genre").isNull()).select(*_ENTITY, "n_reviews")
-    review_degrees = materialize(unlabelled.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities")))
+    sizes = broadcast_if_small(unlabelled.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities")))
     weight = 1 / F.col("n_reviews") / F.col("n_entities")
-    open_links = (
-        unlabelled.join(entity_degrees, _ENTITY)
-        .join(review_degrees, _REVIEW)
+    links = (
+        unlabelled.join(entities.for_join(), _ENTITY)
+        .join(sizes, _REVIEW)
         .select(*_REVIEW, "entity", weight.alias("weight"))
     )
-    seeds = masses.where(F.col("genre").isNotNull()).drop("n_reviews")
-    return seeds, broadcast_if_small(open_links)
+    return entities.frame.drop("n_reviews"), broadcast_if_small(links)
+
+
+def _sum_vectors(width: int, weight: str = "1") -> Column:
+    """Aggregate the column `vector` element by element, with fixed-size state."""
+    sums = ", ".join(f"sum(vector[{place}] * {weight})" for place in range(width))
+    return F.expr(f"array({sums})").alias("vector")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelmood.functions.statistics import inverse_frequency
 from reelmood.operators.ordering import number_rows
 from reelmood.schemas import BAG_KEY, CORPUS
-from reelmood.scratch import broadcast_if_small, materialize
+from reelmood.scratch import Measured, measure
 
 MIN_BAG_PERCENT = 1
 HASHED_FEATURES = 1024
@@ -19,13 +19,13 @@ def term_counts(facts: DataFrame, by: Sequence[str] = CORPUS) -> DataFrame:
     return facts.groupBy(*by, "genre", "entity").agg(F.count("*").alias("tf"))
 
 
-def with_genre_total(rows: DataFrame, counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `n_bags`, the number of genres that `counts` has for the row's corpus or model.
+def genre_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`n_bags`, the number of genres per corpus: at most four rows, ready to be joined.
 
-    `by` only ever names corpora and model settings, so the broadcast is a handful of rows.
+    Only the genre column is read, so on a stored table this is cheaper than keeping a copy of the
+    counts just to count their genres.
     """
-    totals = counts.groupBy(*by).agg(F.count_distinct("genre").alias("n_bags"))
-    return rows.join(F.broadcast(totals), list(by))
+    return F.broadcast(rows.groupBy(*by).agg(F.count_distinct("genre").alias("n_bags")))
 
 
 def with_tfidf(
@@ -34,19 +34,20 @@ def with_tfidf(
     term: str = "entity",
     count: str = "tf",
     min_df: int = 1,
-    all_counts: DataFrame | None = None,
+    genres: DataFrame | None = None,
 ) -> DataFrame:
     """Add `df`, the number of genres holding the term, and `tfidf`, which is 0 below `min_df`.
 
     `counts` has one row per genre and term, so the window over a term has one row per genre at
-    most, however hot the term is. The genres are counted in `all_counts`, if `counts` is filtered.
+    most, however hot the term is. If `counts` is filtered, `genres` is a table with all the genres.
     """
     df = F.count("*").over(Window.partitionBy(term, *by)).cast("int")
     weight = F.col(count) * inverse_frequency(F.col("n_bags"), F.col("df"))
     tfidf = F.when(F.col("df") >= min_df, weight).otherwise(0.0)
-    corpus = counts if all_counts is None else all_counts
-    return with_genre_total(counts.withColumn("df", df), corpus, by).select(
-        *counts.columns, "df", tfidf.alias("tfidf")
+    return (
+        counts.withColumn("df", df)
+        .join(genre_totals(counts if genres is None else genres, by), list(by))
+        .select(*counts.columns, "df", tfidf.alias("tfidf"))
     )
 
 
@@ -57,13 +58,17 @@ def entity_totals(
 
     With `counted`, a condition on the rows of `counts`, only the genres that meet it lower the IDF.
     """
-    totals = counts.groupBy(*by, "entity").agg(
-        F.sum(count).alias("total_count"),
-        F.count("*").cast("int").alias("n_genres"),
-        F.count_if(F.lit(True) if counted is None else counted).alias("df"),
+    return (
+        counts.groupBy(*by, "entity")
+        .agg(
+            F.sum(count).alias("total_count"),
+            F.count("*").cast("int").alias("n_genres"),
+            F.count_if(F.lit(True) if counted is None else counted).alias("df"),
+        )
+        .join(genre_totals(counts, by), list(by))
+        .withColumn("idf", inverse_frequency(F.col("n_bags"), F.col("df")))
+        .drop("n_bags", "df")
     )
-    idf = inverse_frequency(F.col("n_bags"), F.col("df"))
-    return with_genre_total(totals, counts, by).withColumn("idf", idf).drop("n_bags", "df")
 
 
 def with_vocab_index(totals: DataFrame, by: Sequence[str], row_bound: int | None) -> DataFrame:
@@ -71,10 +76,13 @@ def with_vocab_index(totals: DataFrame, by: Sequence[str], row_bound: int | None
     return number_rows(totals, by, [F.desc("total_count"), "entity"], "vocab_index", 0, row_bound)
 
 
-def with_bag_size(counts: DataFrame, bag: Sequence[str] = BAG_KEY) -> DataFrame:
-    """Add `bag_size`, the sum of `tf` over the row's bag."""
-    sizes = counts.groupBy(*bag).agg(F.sum("tf").alias("bag_size"))
-    return counts.join(broadcast_if_small(sizes), list(bag))
+def with_weight_and_index(counts: Measured, count: str = "tf") -> DataFrame:
+    """Add `tfidf` and the entity's `vocab_index` in its corpus. No entity is cut off."""
+    totals = entity_totals(counts.frame, CORPUS, count)
+    vocabulary = with_vocab_index(totals, CORPUS, counts.n_rows)
+    return counts.frame.join(vocabulary, [*CORPUS, "entity"]).select(
+        *counts.frame.columns, (F.col(count) * F.col("idf")).alias("tfidf"), "vocab_index"
+    )
 
 
 def is_frequent(min_percent: float = MIN_BAG_PERCENT) -> Column:
@@ -84,17 +92,17 @@ def is_frequent(min_percent: float = MIN_BAG_PERCENT) -> Column:
 
 def frequent_terms(facts: DataFrame, min_percent: float = MIN_BAG_PERCENT) -> DataFrame:
     """The entities above a share of their bag, weighted as if the others did not occur."""
-    counts = materialize(term_counts(facts))
-    frequent = with_bag_size(counts).where(is_frequent(min_percent))
-    return with_tfidf(frequent, all_counts=counts).drop("df")
+    bags = measure(facts.groupBy(*BAG_KEY).agg(F.count("*").alias("bag_size")))
+    sized = term_counts(facts).join(bags.for_join(), list(BAG_KEY))
+    return with_tfidf(sized.where(is_frequent(min_percent)), genres=bags.frame).drop("df")
 
 
 def hashed_tfidf(facts: DataFrame, n_features: int = HASHED_FEATURES) -> DataFrame:
     """Each entity with its hash `bucket` and the count and weight of that bucket in its genre."""
-    bucket = F.pmod(F.xxhash64("entity"), n_features).cast("int")
-    counts = materialize(term_counts(facts).withColumn("bucket", bucket))
-    buckets = materialize(counts.groupBy(*BAG_KEY, "bucket").agg(F.sum("tf").alias("bucket_tf")))
-    weights = with_tfidf(buckets, term="bucket", count="bucket_tf").drop("df")
-    return counts.join(broadcast_if_small(weights), [*BAG_KEY, "bucket"]).select(
+    bucket = F.pmod(F.xxhash64("entity"), n_features).cast("int").alias("bucket")
+    buckets = measure(facts.groupBy(*BAG_KEY, bucket).agg(F.count("*").alias("bucket_tf")))
+    weights = buckets.view(with_tfidf(buckets.frame, term="bucket", count="bucket_tf"))
+    counts = term_counts(facts).select("*", bucket)
+    return counts.join(weights.for_join(), [*BAG_KEY, "bucket"]).select(
         *counts.columns, "bucket_tf", "tfidf"
     )

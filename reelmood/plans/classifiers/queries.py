@@ -7,7 +7,6 @@ from reelmood.models import bayes_evaluation
 from reelmood.models.bayes import BayesModel
 from reelmood.models.orientation import predict_orientation
 from reelmood.models.review_forest import classify_held_out_reviews
-from reelmood.models.vocabulary import training_counts
 from reelmood.operators.facts import trim_entities
 from reelmood.operators.queries import entity_names
 from reelmood.plans import inputs
@@ -47,14 +46,14 @@ def tune_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_queries_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's score and share for every genre, with its entities not weighted by IDF."""
-    model = BayesModel.fit(training_counts(inputs.facts(spark, data_dir)))
+    model = BayesModel.from_facts(inputs.facts(spark, data_dir))
     names = entity_names(read_table(spark, data_dir, "query_texts"))
     return model.score_shares(names, ["query_id"])
 
 
 def explain_genre_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The `k` entities that most favour each query's genre over the runner-up."""
-    model = BayesModel.fit(training_counts(inputs.facts(spark, data_dir)))
+    model = BayesModel.from_facts(inputs.facts(spark, data_dir))
     names = trim_entities(entity_names(read_table(spark, data_dir, "query_texts")))
     return model.explain(names, ["query_id"], k)
 

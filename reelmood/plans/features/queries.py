@@ -7,7 +7,7 @@ from reelmood.models import vocabulary
 from reelmood.operators import weights
 from reelmood.operators.facts import profile_facts, with_genre
 from reelmood.plans import inputs
-from reelmood.scratch import materialize, scratch_folder
+from reelmood.scratch import measure, scratch_folder
 from reelmood.sources.stages import Workspace
 
 
@@ -33,9 +33,15 @@ def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.frequent_terms(with_genre(inputs.facts(spark, data_dir)))
 
 
+def entity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, TF-IDF and vocabulary index of every genre and entity, salient or not."""
+    counts = weights.term_counts(profile_facts(inputs.facts(spark, data_dir)))
+    return weights.with_weight_and_index(measure(counts))
+
+
 def shared_entity_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -> DataFrame:
     """TF-IDF in which entities of fewer than `min_df` genres weigh nothing."""
-    counts = materialize(weights.term_counts(profile_facts(inputs.facts(spark, data_dir))))
+    counts = weights.term_counts(profile_facts(inputs.facts(spark, data_dir)))
     return weights.with_tfidf(counts, min_df=min_df)
 
 

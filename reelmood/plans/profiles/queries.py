@@ -10,7 +10,7 @@ from reelmood.operators.facts import attach_labels, profile_facts, to_facts
 from reelmood.operators.reviews import numbered_files
 from reelmood.plans import inputs
 from reelmood.schemas import ENTRY_KEY, PROFILE_DOCUMENTS
-from reelmood.scratch import scratch_folder
+from reelmood.scratch import materialize, scratch_folder
 from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.tables import read_table
 
@@ -63,7 +63,8 @@ def lexicon_top_entities(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     files = numbered_files(inputs.review_texts(spark, data_dir))
     labelled = attach_labels(files, inputs.labels(spark, data_dir))
     facts = to_facts(inputs.lexicon(spark, data_dir).with_mentions(labelled))
-    best = profiles.most_distinctive(profiles.weighted_entries(facts), k)
+    entries = profiles.weigh(materialize(profiles.profile_stats(facts)))
+    best = profiles.most_distinctive(entries, k)
     return best.select(*ENTRY_KEY, "rank", "num_sents", "tfidf", "avg_sent")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.jobs.classification import train_bayes
-from reelmood.jobs.profiling import build_profiles
+from reelmood.jobs.matching import store_training_profiles
 from reelmood.plans import inputs
 from reelmood.scratch import scratch_folder
 from reelmood.sources.tables import stream_table
@@ -45,7 +45,7 @@ def stream_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_query_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each query's best stored profile, kept current as its texts arrive in any order."""
     out = scratch_folder(spark)
-    profiles = build_profiles(inputs.facts(spark, data_dir), out, split="train")
+    profiles = store_training_profiles(inputs.facts(spark, data_dir), out)
     texts = stream_table(spark, data_dir, "query_texts")
     return queries.track_best_matches(texts, profiles, out).run()
 

@@ -28,9 +28,13 @@ def random_bags(seed: int) -> dict[str, list[str]]:
     }
 
 
-def counts_of(spark, bags):
+def facts_of(spark, bags):
     rows = [("train", "pos", 1, genre, entity, 0.0) for genre in bags for entity in bags[genre]]
-    return training_counts(frame(spark, rows, "genre_mentions"))
+    return frame(spark, rows, "genre_mentions")
+
+
+def counts_of(spark, bags):
+    return training_counts(facts_of(spark, bags)).frame
 
 
 @pytest.mark.parametrize("min_tf, min_df, smoothing", [(1, 1, 1.0), (3, 2, 0.5)])
@@ -54,7 +58,7 @@ def test_scores_equal_those_of_mllib(spark, min_tf, min_df, smoothing):
     model = BayesModel.fit(
         counts_of(spark, training), min_tf=min_tf, min_df=min_df, smoothing=smoothing
     )
-    bags = counts_of(spark, unseen).frame.withColumnRenamed("genre", "bag")
+    bags = counts_of(spark, unseen).withColumnRenamed("genre", "bag")
     actual = model.predict(bags.where(F.col("tf") >= min_tf), ["bag"], k=5)
     assert_same_rows(actual.select("bag", "genre", "raw", "probability"), expected)
 
@@ -66,7 +70,7 @@ def test_the_vocabulary_is_cut_by_count_and_then_by_name(spark, monkeypatch, max
     bags = random_bags(1)
     totals = Counter(entity for entities in bags.values() for entity in entities)
     expected = sorted(totals, key=lambda entity: (-totals[entity], entity))[:size]
-    vocabulary = fit_vocabulary(counts_of(spark, bags), size)
+    vocabulary = fit_vocabulary(training_counts(facts_of(spark, bags)), size)
     assert_same_rows(vocabulary.select("vocab_index", "entity"), enumerate(expected))
 
 
@@ -95,7 +99,8 @@ def test_a_save_that_broke_off_cannot_be_loaded(spark, out):
 def test_tuning_saves_the_best_setting_refitted_on_all_training_rows(spark, awkward_dir, out):
     facts = read_table(spark, awkward_dir, "genre_mentions").where("orientation = 'neg'")
     best = tune_bayes(facts, out).where("is_best").first()
-    refitted = BayesModel.fit(training_counts(facts), min_tf=best.min_tf, min_df=best.min_df)
+    counts = training_counts(facts).frame
+    refitted = BayesModel.fit(counts, min_tf=best.min_tf, min_df=best.min_df)
     saved = BayesModel.load(spark, bayes_folder(out))
     assert_same_rows(saved.parameters(), refitted.parameters())
 

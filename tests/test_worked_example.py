@@ -5,7 +5,6 @@ import pytest
 from reelmood.jobs.matching import match_queries
 from reelmood.jobs.profiling import build_profiles
 from reelmood.models.bayes import BayesModel
-from reelmood.models.vocabulary import training_counts
 from reelmood.operators.queries import entity_names
 from reelmood.operators.stats import bag_pages, entity_stats, genre_bags, merge_stats, unpack_bags
 from tests.awkward_data import START
@@ -69,7 +68,7 @@ def test_matches_against_stored_profiles(facts, texts, out, metric, scores):
 
 
 def test_genre_probabilities(facts, texts):
-    best = BayesModel.fit(training_counts(facts)).classify(entity_names(texts), ["query_id"], k=9)
+    best = BayesModel.from_facts(facts).classify(entity_names(texts), ["query_id"], k=9)
     expected = [
         (1, "Horror", -2.236646, 0.414479),
         (2, "NA", -2.458330, 0.332067),
