@@ -13,7 +13,6 @@ from reelmood.jobs import classification, extraction, ingestion, matching, profi
 from reelmood.models.bayes import BayesModel
 from reelmood.models.forests import DEFAULT_SEED
 from reelmood.operators.annotation import Annotator
-from reelmood.operators.labels import decode_labels
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.model_annotator import model_annotator
 from reelmood.plans import inputs
@@ -22,7 +21,7 @@ from reelmood.reporting import LOGGER
 from reelmood.session import build_session
 from reelmood.sources.stages import Workspace, select_scope
 from reelmood.sources.tables import read_table, stream_table
-from reelmood.sources.text_files import queries_from_texts, read_label_files, read_review_folders
+from reelmood.sources.text_files import queries_from_texts, read_review_folders
 from reelmood.streaming import annotation as annotation_streams
 from reelmood.streaming import profiling as profiling_streams
 from reelmood.streaming import queries as query_streams
@@ -54,11 +53,9 @@ class Run:
         return self.table("review_files")
 
     def labels(self) -> DataFrame:
-        if not self.args.label_file:
-            return inputs.labels(self.spark, self.args.data)
-        lines = read_label_files(self.spark, self.args.label_file)
-        parsed = ingestion.ingest_label_lines(lines, self.args.out)
-        return decode_labels(select_scope(parsed, verdict="ok"))
+        if self.args.label_file:
+            return ingestion.ingest_label_files(self.spark, self.args.label_file, self.args.out)
+        return inputs.labels(self.spark, self.args.data)
 
     def reviews(self) -> DataFrame:
         if self.args.from_stages:
@@ -151,7 +148,9 @@ def ingest(run: Run) -> DataFrame:
 @command(*_STAGE, *_FILES)
 def extract(run: Run) -> DataFrame:
     """Stage 1: annotate review files."""
-    return extraction.extract_entities(run.files(), run.annotator(), run.lemmatizer(), *run.target())
+    return extraction.extract_entities(
+        run.files(), run.annotator(), run.lemmatizer(), *run.target()
+    )
 
 
 @command(*_STAGE, "--label-file", "--from-stages")
@@ -265,7 +264,8 @@ def stream_health(run: Run) -> DataFrame:
 @command(*_STREAM, "--label-file")
 def stream_facts(run: Run) -> DataFrame:
     """Append the facts of annotated reviews as they arrive."""
-    job = profiling_streams.append_facts(run.stream("annotated_reviews"), run.labels(), run.args.out)
+    reviews = run.stream("annotated_reviews")
+    job = profiling_streams.append_facts(reviews, run.labels(), run.args.out)
     return job.run(run.args.interval)
 
 

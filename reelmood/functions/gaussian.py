@@ -51,12 +51,13 @@ def closeness(left: Column | str, right: Column | str) -> Column:
 
 
 def with_overlap(
-    pairs: DataFrame, left: tuple[str, str], right: tuple[str, str], name: str = "similarity"
+    pairs: DataFrame, left: tuple[str, str], right: tuple[str, str], identical: float | None = None
 ) -> DataFrame:
-    """Add the area under the smaller of two normal densities, each named as (mean, deviation).
+    """Add `similarity`, the area under the smaller of two densities named as (mean, deviation).
 
     Where either has no deviation there is no density, and the result is the means' `closeness`.
-    The steps are separate projections, so that each intermediate value is computed once.
+    Equal densities overlap fully, unless `identical` gives them another score. The steps are
+    separate projections, so that each value is computed once and the generated methods stay small.
     """
     (left_mean, left_std), (right_mean, right_std) = left, right
     left_is_narrow = F.col(left_std) <= F.col(right_std)
@@ -80,8 +81,11 @@ def with_overlap(
     summed = _add_mass(summed, narrow, F.lit(-LIMIT), low)
     summed = _add_mass(summed, wide, low, high)
     summed = _add_mass(summed, narrow, high, F.lit(LIMIT))
-    overlap = F.when(has_density, F.col("_area")).otherwise(closeness(left_mean, right_mean))
-    return summed.select(*pairs.columns, overlap.alias(name))
+    area = F.col("_area")
+    if identical is not None:
+        area = F.when(F.array(*left) == F.array(*right), identical).otherwise(area)
+    overlap = F.when(has_density, area).otherwise(closeness(left_mean, right_mean))
+    return summed.select(*pairs.columns, overlap.alias("similarity"))
 
 
 def _add_mass(

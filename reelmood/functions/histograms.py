@@ -4,28 +4,43 @@ The per-bin terms are spelled out instead of using array lambdas, which keeps th
 code and lets a histogram be aggregated with fixed-size state. Arguments are column names.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-N_BINS = 20
-LOWEST, HIGHEST = -5.0, 5.0
-BIN_WIDTH = (HIGHEST - LOWEST) / N_BINS
 
+class Bins(NamedTuple):
+    """Equal bins that are closed on the left. The last one also holds the upper limit."""
+
+    n_bins: int
+    lowest: float
+    highest: float
+
+    def each(self, template: str, separator: str) -> str:
+        """SQL text with one term per bin, whose number takes the place of `{0}`."""
+        return separator.join(template.format(place) for place in range(self.n_bins))
+
+
+PROFILE_BINS = Bins(20, -5.0, 5.0)
 
-def sentiment_bin(value: str) -> Column:
+
+def sentiment_bin(value: str, bins: Bins = PROFILE_BINS) -> Column:
     """The bin of a value, from 0; null outside the range.
 
-    Bins are closed on the left and the last one also holds the upper limit. The value is floored
-    before it is shifted, since adding 5 to a tiny negative value would carry it across an edge.
+    Bins are counted from the edge nearest to 0, since adding 5 to a tiny negative value would
+    carry it across that edge.
     """
-    shifted = F.floor(F.col(value) / BIN_WIDTH) - int(LOWEST / BIN_WIDTH)
-    place = F.least(shifted, F.lit(N_BINS - 1))
-    return F.when(F.col(value).between(LOWEST, HIGHEST), place.cast("int"))
+    width = (bins.highest - bins.lowest) / bins.n_bins
+    origin = round(-bins.lowest / width)
+    place = F.floor((F.col(value) - (bins.lowest + origin * width)) / width) + origin
+    clamped = F.greatest(F.least(place, F.lit(bins.n_bins - 1)), F.lit(0))
+    return F.when(F.col(value).between(bins.lowest, bins.highest), clamped.cast("int"))
 
 
-def count_bins(bin_no: str) -> Column:
+def count_bins(bin_no: str, bins: Bins = PROFILE_BINS) -> Column:
     """Aggregate a column of bins into a histogram."""
-    counts = ", ".join(f"count(if(`{bin_no}` = {place}, 1, null))" for place in range(N_BINS))
+    counts = bins.each(f"count(if(`{bin_no}` = {{0}}, 1, null))", ", ")
     return F.expr(f"array({counts})")
 
 
@@ -34,23 +49,26 @@ def add_histograms(left: str, right: str) -> Column:
     return F.coalesce(F.zip_with(left, right, lambda one, other: one + other), left, right)
 
 
-def histogram_total(histogram: str) -> Column:
+def histogram_total(histogram: str, bins: Bins = PROFILE_BINS) -> Column:
     """The number of values in a histogram."""
-    return F.expr(" + ".join(f"`{histogram}`[{place}]" for place in range(N_BINS)))
-
+    return F.expr(bins.each(f"`{histogram}`[{{0}}]", " + "))
 
-def histogram_jaccard(left: str, right: str) -> Column:
-    """(1 + sum of bin minima) / (1 + sum of bin maxima). Two empty histograms score 1."""
-    minima = " + ".join(f"least(`{left}`[{place}], `{right}`[{place}])" for place in range(N_BINS))
-    return _jaccard(F.expr(minima), histogram_total(left) + histogram_total(right))
 
+def histogram_jaccard(left: str, right: str, bins: Bins = PROFILE_BINS) -> Column:
+    """(1 + sum of bin minima) / (1 + sum of bin maxima), over the bins that both sides have.
 
-def single_value_jaccard(histogram: str, value: str) -> Column:
-    """`histogram_jaccard` against the histogram of one value, without building that histogram."""
-    bin_no = sentiment_bin(value)
-    shared = F.when(F.get(histogram, bin_no) > 0, 1).otherwise(0)
-    return _jaccard(shared, histogram_total(histogram) + bin_no.isNotNull().cast("int"))
+    Two empty histograms score 1. A minimum is half of sum minus distance, and a maximum half of
+    sum plus distance; in that form a bin that one side lacks drops out by itself.
+    """
+    one, other = f"get(`{left}`, {{0}})", f"get(`{right}`, {{0}})"
+    total = F.expr(bins.each(f"coalesce({one} + {other}, 0)", " + "))
+    distance = F.expr(bins.each(f"coalesce(abs({one} - {other}), 0)", " + "))
+    return (2 + total - distance) / (2 + total + distance)
 
 
-def _jaccard(minima: Column, both_totals: Column) -> Column:
-    return (1 + minima) / (1 + both_totals - minima)
+def single_value_jaccard(histogram: str, value: str, bins: Bins = PROFILE_BINS) -> Column:
+    """`histogram_jaccard` against the histogram of one value, without building that histogram."""
+    bin_no = sentiment_bin(value, bins)
+    minima = F.when(F.get(histogram, bin_no) > 0, 1).otherwise(0)
+    maxima = histogram_total(histogram, bins) + bin_no.isNotNull().cast("int") - minima
+    return (1 + minima) / (1 + maxima)

@@ -1,5 +1,7 @@
 """Expressions over an annotator's answer and over one review's list of mentions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +20,17 @@ def sentiment_value(raw: Column) -> Column:
     return (number_or_zero(raw["score"]) * number_or_zero(raw["magnitude"])).cast("float")
 
 
-def answer_mentions(answer: Column | str) -> Column:
-    """The named entities of a raw answer as cleaned mentions, in order. Never null."""
+def answer_mentions(answer: Column | str, drop_empty: bool = False) -> Column:
+    """The named entities of a raw answer as cleaned mentions, in order. Never null.
+
+    A name without letters, such as `1979`, becomes the empty entity unless `drop_empty` is set.
+    """
     named = F.filter(answer, lambda found: found["name"].isNotNull())
     mentions = F.transform(
         named, lambda found: mention(clean_name(found["name"]), sentiment_value(found["sentiment"]))
     )
+    if drop_empty:
+        mentions = F.filter(mentions, lambda item: F.trim(item["entity"]) != "")
     return F.coalesce(mentions, F.array().cast(MENTIONS_TYPE))
 
 
@@ -51,7 +58,9 @@ def plain_average(values: Column) -> Column:
     return array_sum(values) / F.size(values)
 
 
-def fold_mentions(mentions: Column | str, average=pairwise_average) -> Column:
+def fold_mentions(
+    mentions: Column | str, average: Callable[[Column], Column] = pairwise_average
+) -> Column:
     """One mention per entity, ordered by entity, whose sentiment is the `average` of its values.
 
     The list is sorted once and cut where the entity changes, so long lists stay cheap.

@@ -5,12 +5,16 @@ are matched against the one layout such a list can have and are never unpickled.
 as Latin-1 text, one character per byte.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import bind
 from reelmood.schemas import UNKNOWN_GENRE
 
+UNKNOWN = (UNKNOWN_GENRE,)
+
 _BASE64_LITERAL = r"\Ab'([A-Za-z0-9+/]*={0,2})'\z"
 _ESCAPED_LITERAL = r"\Ab'([ -~]*)'\z"
 _ESCAPE_OR_TEXT = r"\\x[0-9a-fA-F]{2}|\\[tnr'\\]|[^\\]+|\\"
@@ -47,10 +51,12 @@ def payload_state(payload: Column, names: Column) -> Column:
     )
 
 
-def genres_or_unknown(names: Column, keep_empty: bool = False) -> Column:
-    """Replace unreadable names, and by default an empty list, by the unknown genre."""
-    usable = names.isNotNull() if keep_empty else F.array_size(names) > 0
-    return F.when(usable, names).otherwise(F.array(F.lit(UNKNOWN_GENRE)))
+def genres_or_fallback(
+    names: Column, on_empty: Sequence[str] = UNKNOWN, on_error: Sequence[str] = UNKNOWN
+) -> Column:
+    """The names, or the genres that stand in for an empty list and for an unreadable payload."""
+    for_empty, for_error = (F.lit(list(genres)) for genres in (on_empty, on_error))
+    return F.when(names.isNull(), for_error).when(F.size(names) == 0, for_empty).otherwise(names)
 
 
 def _unescape(piece: Column) -> Column:

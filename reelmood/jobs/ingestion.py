@@ -1,8 +1,9 @@
 """Bring review files and label files in, setting aside what cannot be used."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood import schemas
@@ -11,6 +12,7 @@ from reelmood.reporting import log_report
 from reelmood.scratch import materialize
 from reelmood.sources.batch_tables import SnapshotTable
 from reelmood.sources.stages import Workspace
+from reelmood.sources.text_files import read_label_files
 
 
 def ingest_reviews(files: DataFrame, out: str) -> DataFrame:
@@ -29,6 +31,14 @@ def ingest_label_lines(lines: DataFrame, out: str) -> DataFrame:
     return parsed
 
 
+def ingest_label_files(
+    spark: SparkSession, files: Iterable[tuple[str, str, str]], out: str
+) -> DataFrame:
+    """Decoded labels from tab-separated files with a header, each as (split, orientation, path)."""
+    parsed = ingest_label_lines(read_label_files(spark, files), out)
+    return labels.decode_labels(parsed.where(F.col("verdict") == "ok"))
+
+
 def merge_label_formats(label_rows: DataFrame, escaped_lines: DataFrame, out: str) -> DataFrame:
     """Store the labels of the newer format, then fill their gaps from the older format.
 

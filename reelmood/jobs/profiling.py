@@ -108,7 +108,7 @@ def mean_profiles_by_position(
     files: DataFrame, escaped_lines: DataFrame, annotator: Annotator
 ) -> DataFrame:
     """Mean profiles for label files whose ids cannot be trusted, pairing by position instead."""
-    labels = decode_escaped_lines(escaped_lines, keep_empty=True)
+    labels = decode_escaped_lines(escaped_lines, on_empty=())
     pairs = pair_by_position(files, labels.select(*CORPUS, "line_offset", "genres"))
     reviews = _folded_reviews(files, annotator)
     return profiles.mean_profiles(

@@ -123,7 +123,7 @@ class BayesModel:
         """
         if "orientation" not in mentions.columns:
             mentions = mentions.withColumn("orientation", F.explode(F.lit(list(ORIENTATIONS))))
-        known = self.vocabulary.for_join().select(*self.by, "entity", F.col("entity").alias("known"))
+        known = self.vocabulary.for_join().withColumn("known", F.col("entity"))
         return (
             mentions.join(known, [*self.by, "entity"], "left")
             .select(*keys, *self.by, F.col("known").alias("entity"))

@@ -16,7 +16,7 @@ from reelmood.models.vocabulary import (
     training_rows,
 )
 from reelmood.operators.facts import with_genre
-from reelmood.schemas import BAG_KEY, REVIEW_KEY, UNKNOWN_GENRE
+from reelmood.schemas import REVIEW_KEY, UNKNOWN_GENRE
 from reelmood.scratch import materialize
 
 MIN_TF_GRID = (1, 2, 5)
@@ -28,16 +28,15 @@ def classify_bags(model: BayesModel, counts: DataFrame, keys: Sequence[str] = ()
     """The `predicted_genre` and `raw` score of each genre bag in rows of (genre, entity, tf)."""
     bags = counts.withColumnRenamed("genre", "bag")
     best = model.predict(bags, [*keys, "bag"], rank_by="raw")
-    return best.select(
-        *keys, *model.by, F.col("bag").alias("genre"), F.col("genre").alias("predicted_genre"), "raw"
-    )
+    genres = (F.col("bag").alias("genre"), F.col("genre").alias("predicted_genre"))
+    return best.select(*keys, *model.by, *genres, "raw")
 
 
 def evaluate_on_bags(facts: DataFrame) -> DataFrame:
     """Fit on the training bags, then classify the bags of both splits and measure each corpus."""
     counts, training = split_counts(facts)
     predictions = classify_bags(BayesModel.fit(training.frame), counts, ["split"])
-    return with_bag_metrics(predictions).select(*BAG_KEY, "predicted_genre", "raw", "accuracy", "f1")
+    return with_bag_metrics(predictions)
 
 
 def evaluate_on_reviews(facts: DataFrame) -> DataFrame:
@@ -91,7 +90,9 @@ def tune(
     return results, BayesModel.fit(counts, MODEL_KEY, vocabulary_size, **best)
 
 
-def _cross_validate(counts: DataFrame, grid: Column, n_folds: int, vocabulary_size: int) -> DataFrame:
+def _cross_validate(
+    counts: DataFrame, grid: Column, n_folds: int, vocabulary_size: int
+) -> DataFrame:
     folds = counts.select("*", F.posexplode("per_fold").alias("fold", "held_out"))
 
     def bags(tf: Column) -> DataFrame:

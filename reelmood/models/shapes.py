@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import array_sum
-from reelmood.functions.histograms import N_BINS, histogram_total
+from reelmood.functions.histograms import PROFILE_BINS, histogram_total
 from reelmood.schemas import ENTRY_KEY
 from reelmood.scratch import measure
 
@@ -26,13 +26,13 @@ def cluster_shapes(
         .drop("sent_hist")
     )
     if shapes.n_rows == 0:
-        assigned = shapes.frame.withColumn("cluster_id", F.lit(0))
-    else:
-        points = shapes.frame.withColumn("features", array_to_vector(F.col("shape")))
-        kmeans = KMeans(k=k, predictionCol="cluster_id", tol=tolerance, maxIter=300, seed=seed)
-        assigned = kmeans.fit(points).transform(points)
+        unassigned = {"cluster_id": F.lit(0), "distance": F.lit(0.0)}
+        return shapes.frame.drop("shape").withColumns(unassigned)
 
-    mean_shape = F.array(*(F.avg(F.col("shape")[place]) for place in range(N_BINS)))
+    points = shapes.frame.withColumn("features", array_to_vector(F.col("shape")))
+    kmeans = KMeans(k=k, predictionCol="cluster_id", tol=tolerance, maxIter=300, seed=seed)
+    assigned = kmeans.fit(points).transform(points)
+    mean_shape = F.array(*(F.avg(F.col("shape")[place]) for place in range(PROFILE_BINS.n_bins)))
     centres = assigned.groupBy("cluster_id").agg(mean_shape.alias("centre"))
     squares = F.zip_with("shape", "centre", lambda share, mean: F.pow(share - mean, 2))
     return assigned.join(F.broadcast(centres), "cluster_id").select(

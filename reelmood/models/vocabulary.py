@@ -53,7 +53,9 @@ def fit_vocabulary(
     return kept.select(*MODEL_KEY, "entity", "vocab_index", "total_count", "n_genres", "idf")
 
 
-def keep_most_frequent(totals: DataFrame, by: Sequence[str], size: int, row_bound: int) -> DataFrame:
+def keep_most_frequent(
+    totals: DataFrame, by: Sequence[str], size: int, row_bound: int
+) -> DataFrame:
     """Per model, the `size` entities of the highest `total_count`, with their `vocab_index`."""
     if not fits_one_task(row_bound):
         totals, row_bound = _contenders(materialize(totals), by, size)

@@ -19,11 +19,13 @@ ANNOTATED, FAILED, PENDING = "annotated", "failed", "pending"
 MAX_TRIES = 4
 
 
-def answered(results: DataFrame, lemmatizer: Lemmatizer | None = None) -> DataFrame:
+def answered(
+    results: DataFrame, lemmatizer: Lemmatizer | None = None, drop_empty: bool = False
+) -> DataFrame:
     """An annotator's successful rows, with the raw answer turned into `mentions`."""
     reviews = (
         results.where(F.col("state") == ANNOTATED)
-        .withColumn("mentions", answer_mentions("entities"))
+        .withColumn("mentions", answer_mentions("entities", drop_empty))
         .drop("entities", "state", "attempts", "last_error")
     )
     return lemmatizer.lemmatize_mentions(reviews) if lemmatizer else reviews

@@ -29,7 +29,8 @@ def nearest_films(
     """
     idf = film_idf(film_stats).where(F.col("idf") > 0)
     film_terms = film_stats.join(idf, "entity").withColumn("weight", F.expr("num_sents * idf"))
-    query_terms = materialize(names.distinct()).join(idf, "entity").withColumnRenamed("idf", "weight")
+    asked = materialize(names.distinct())
+    query_terms = asked.join(idf, "entity").withColumnRenamed("idf", "weight")
     films, film_sizes = _unit_vectors(film_terms, "film")
     queries, query_sizes = _unit_vectors(query_terms, "query")
     candidates = materialize(

@@ -1,13 +1,16 @@
 """Genre labels: parsing, decoding, merging and checking them against the reviews."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import size_or_zero
 from reelmood.functions.payloads import (
+    UNKNOWN,
     base64_names,
     escaped_names,
-    genres_or_unknown,
+    genres_or_fallback,
     payload_state,
 )
 from reelmood.functions.text import digits_as_integer, film_number
@@ -55,31 +58,33 @@ def data_rows(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("verdict") == "ok").drop("verdict", "raw_line")
 
 
-def decode_labels(label_rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+def decode_labels(
+    label_rows: DataFrame, on_empty: Sequence[str] = UNKNOWN, on_error: Sequence[str] = UNKNOWN
+) -> DataFrame:
     """Each review's film, payload state and genres, from rows with base64 payloads.
 
-    A payload without genres gives the unknown genre. With `keep_empty`, an empty list stays empty.
+    An empty list gives the genres `on_empty`; a missing or unreadable payload those `on_error`.
     """
     named = label_rows.withColumn("names", base64_names(F.col("genre_payload")))
-    return _as_labels(named, keep_empty)
+    return named.select(*CORPUS, *_label_columns(on_empty, on_error))
 
 
-def decode_escaped_lines(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+def decode_escaped_lines(
+    lines: DataFrame, on_empty: Sequence[str] = UNKNOWN, on_error: Sequence[str] = UNKNOWN
+) -> DataFrame:
     """The same from raw lines of the older format, one row per line with its `line_offset`."""
     named = data_rows(lines).withColumn("names", escaped_names(F.col("genre_payload")))
-    return _as_labels(named, keep_empty, "line_offset")
+    return named.select(*CORPUS, "line_offset", *_label_columns(on_empty, on_error))
 
 
-def _as_labels(named: DataFrame, keep_empty: bool, *extra: str) -> DataFrame:
+def _label_columns(on_empty: Sequence[str], on_error: Sequence[str]) -> list[Column]:
     names = F.col("names")
-    return named.select(
-        *CORPUS,
-        *extra,
+    return [
         F.col("row_index").alias("review_id"),
         film_number(F.col("film_id")).alias("film_id"),
         payload_state(F.col("genre_payload"), names).alias("payload_state"),
-        genres_or_unknown(names, keep_empty).alias("genres"),
-    )
+        genres_or_fallback(names, on_empty, on_error).alias("genres"),
+    ]
 
 
 def merge_labels(stored: DataFrame, labels: DataFrame, origin: str) -> DataFrame:

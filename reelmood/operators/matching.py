@@ -5,7 +5,8 @@ that only one side has is left out. A batch of queries is broadcast while it is
 profiles are only scanned. A larger one is shuffled, and adaptive execution splits hot entities.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,20 +24,29 @@ PROFILE = ("orientation", "genre")
 MATCH_KEY = ("query_id", *PROFILE, "entity")
 
 
-def match_by_closeness(queries: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Score rows of (entity, `query_sent`) by how near that value is to each entry's mean.
+class Metric(NamedTuple):
+    """How a query's one folded value is scored against one column of a profile entry."""
 
-    This is the Gaussian overlap of a query that has one value, and so no deviation, per entity.
-    """
+    column: str
+    score: Callable[[str, str], Column]
+
+
+# One value has no deviation, so its Gaussian overlap is its closeness to the entry's mean.
+GAUSSIAN = Metric("avg_sent", closeness)
+JACCARD = Metric("sent_hist", single_value_jaccard)
+
+
+def match_folded(queries: DataFrame, profiles: DataFrame, metric: Metric) -> DataFrame:
+    """Pair rows of (entity, query_sent) with the entries of that entity, and add `similarity`."""
     matches = profiles.join(queries, "entity")
-    return matches.withColumn("similarity", closeness("avg_sent", "query_sent"))
+    return matches.withColumn("similarity", metric.score(metric.column, "query_sent"))
 
 
 def match_gaussian(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Match folded queries, and rank each query's matches in a profile by their weight."""
     queries = measure(fold_queries(mentions))
     measures = ("tfidf", "avg_sent", "query_sent", "similarity")
-    matches = match_by_closeness(queries.for_join(), profiles).select(*MATCH_KEY, *measures)
+    matches = match_folded(queries.for_join(), profiles, GAUSSIAN).select(*MATCH_KEY, *measures)
 
     largest_query = queries.frame.groupBy("query_id").count().agg(F.max("count")).first()[0]
     order = [highest_first("tfidf"), "entity"]
@@ -46,9 +56,8 @@ def match_gaussian(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def match_jaccard(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Match folded queries by the overlap of their one value with each entry's histogram."""
-    matches = profiles.join(broadcast_if_small(fold_queries(mentions)), "entity")
-    similarity = single_value_jaccard("sent_hist", "query_sent")
-    return matches.select(*MATCH_KEY, "tfidf", "query_sent", similarity.alias("similarity"))
+    matches = match_folded(broadcast_if_small(fold_queries(mentions)), profiles, JACCARD)
+    return matches.select(*MATCH_KEY, "tfidf", "query_sent", "similarity")
 
 
 def match_gaussian_unfolded(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -69,30 +78,38 @@ def match_jaccard_unfolded(mentions: DataFrame, profiles: DataFrame) -> DataFram
     return profiles.join(queries, "entity").select(*MATCH_KEY, "n_query", *sizes, similarity)
 
 
-def compare_orientations(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each query entity's closeness to a genre's positive and negative entry, null without one."""
-    means = profiles.groupBy("genre", "entity").agg(
-        *(
-            F.max(F.when(F.col("orientation") == side, F.col("avg_sent"))).alias(side)
-            for side in ORIENTATIONS
-        )
-    )
-    return means.join(broadcast_if_small(fold_queries(mentions)), "entity").select(
+def compare_orientations(
+    mentions: DataFrame, profiles: DataFrame, metric: Metric = GAUSSIAN
+) -> DataFrame:
+    """Each query entity's similarity to a genre's positive and negative entry, null without one.
+
+    The two entries are put side by side before the join, which multiplies them by the queries.
+    """
+
+    def entry(side: str) -> Column:
+        own = F.when(F.col("orientation") == side, F.col(metric.column))
+        return F.any_value(own, ignoreNulls=True).alias(side)
+
+    entries = profiles.groupBy("genre", "entity").agg(*map(entry, ORIENTATIONS))
+    return entries.join(broadcast_if_small(fold_queries(mentions)), "entity").select(
         "query_id",
         "genre",
         "entity",
         "query_sent",
-        *(closeness(side, "query_sent").alias(f"{side}_similarity") for side in ORIENTATIONS),
+        *(metric.score(side, "query_sent").alias(f"{side}_similarity") for side in ORIENTATIONS),
     )
 
 
 def profile_scores(
-    queries: DataFrame, profiles: DataFrame, keys: Sequence[str] = ("query_id",)
+    queries: DataFrame,
+    profiles: DataFrame,
+    keys: Sequence[str] = ("query_id",),
+    metric: Metric = GAUSSIAN,
 ) -> DataFrame:
-    """Per query and profile, the `n_shared` entities and the `score`, their weighted closeness."""
-    weights = profiles.select(*PROFILE, "entity", "tfidf", "avg_sent")
+    """Per query and profile, the `n_shared` entities and the `score`, their weighted similarity."""
+    weights = profiles.select(*PROFILE, "entity", "tfidf", metric.column)
     return (
-        match_by_closeness(broadcast_if_small(queries), weights)
+        match_folded(broadcast_if_small(queries), weights, metric)
         .groupBy(*keys, *PROFILE)
         .agg(
             F.count("*").alias("n_shared"),

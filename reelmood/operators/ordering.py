@@ -62,7 +62,8 @@ def number_rows(
     stretches = ordered.groupBy(*keys, "_range").agg(
         F.count("*").alias("n_rows"), F.min("_serial").alias("first_serial")
     )
-    rows_before = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("_range")) - F.col("n_rows")
+    rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("_range"))
+    rows_before = rows_so_far - F.col("n_rows")
     offsets = stretches.select(
         *keys, "_range", (rows_before - F.col("first_serial") + start).alias("_offset")
     )

@@ -1,4 +1,4 @@
-"""Profiles: what a genre's or a film's reviewers talk about, and how they feel about it.
+"""Profiles: what the reviews of a genre or a film talk about, and how they feel about it.
 
 Weights always come from all facts. The salience filter is applied after them, since applying it
 first would change how many genres an entity seems to occur in.

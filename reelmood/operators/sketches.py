@@ -58,8 +58,8 @@ def dominant_entities(facts: DataFrame, share: float = 0.01, error: float = 0.00
     half the allowed error, and the cut is made halfway between the two shares.
     """
     counters = math.ceil(3.5 / (error / 2))
-    most_that_fit = math.ceil(1 / (share - error))
-    leaders = F.call_function("approx_top_k", F.col("entity"), F.lit(most_that_fit), F.lit(counters))
+    most_found = math.ceil(1 / (share - error))
+    leaders = F.call_function("approx_top_k", F.col("entity"), F.lit(most_found), F.lit(counters))
     return (
         facts.groupBy(*BAG_KEY)
         .agg(F.count("*").alias("bag_size"), leaders.alias("leaders"))

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
-from reelmood.functions.histograms import add_histograms, count_bins, sentiment_bin
+from reelmood.functions.histograms import (
+    PROFILE_BINS,
+    Bins,
+    add_histograms,
+    count_bins,
+    sentiment_bin,
+)
 from reelmood.functions.statistics import is_salient, sample_deviation
 from reelmood.operators.ordering import number_rows
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
@@ -32,6 +38,17 @@ def entity_stats(
     return mentions.groupBy(*keys).agg(*measures)
 
 
+def sentiment_histograms(
+    mentions: DataFrame, keys: Sequence[str] = BAG_KEY, bins: Bins = PROFILE_BINS
+) -> DataFrame:
+    """Each group's `sent_hist` over any bins, and `n_outside`, the values that are in no bin."""
+    binned = mentions.withColumn("bin_no", sentiment_bin("sentiment", bins))
+    return binned.groupBy(*keys).agg(
+        count_bins("bin_no", bins).alias("sent_hist"),
+        F.count_if(F.col("bin_no").isNull()).alias("n_outside"),
+    )
+
+
 def merge_stats(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ENTRY_KEY) -> DataFrame:
     """The statistics of two sets of facts together, from their statistics alone.
 

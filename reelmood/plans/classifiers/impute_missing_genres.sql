@@ -18,7 +18,8 @@ WITH counts AS (
     SELECT split, orientation, review_id, count(term)::INT AS n_entities, genre,
            coalesce(sum(term), 0) AS score,
            exp(score - max(score) OVER (PARTITION BY split, orientation, review_id)) AS odds
-    FROM (SELECT DISTINCT split, orientation, review_id, entity FROM genre_mentions WHERE genre = 'NA')
+    FROM (SELECT DISTINCT split, orientation, review_id, entity
+          FROM genre_mentions WHERE genre = 'NA')
     JOIN classes USING (orientation)
     LEFT JOIN model USING (orientation, genre, entity)
     GROUP BY split, orientation, review_id, genre

@@ -43,7 +43,8 @@ WITH counts AS (
     GROUP BY trial
 )
 SELECT *, row_number() OVER (
-              PARTITION BY orientation ORDER BY round(accuracy, 9) DESC, min_tf, min_df) = 1 AS is_best
+              PARTITION BY orientation ORDER BY round(accuracy, 9) DESC, min_tf, min_df
+          ) = 1 AS is_best
 FROM (
     SELECT trial.orientation, trial.min_tf, trial.min_df, coalesce(sum(share), 0) / 3 AS accuracy
     FROM (SELECT DISTINCT trial FROM trials)

@@ -21,7 +21,7 @@ def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of sentiment per genre, to judge the threshold and histogram range."""
+    """Estimated percentiles of sentiment per genre, to check the threshold and histogram range."""
     return sketches.sentiment_quantiles(with_genre(inputs.facts(spark, data_dir)))
 
 

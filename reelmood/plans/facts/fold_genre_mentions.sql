@@ -4,7 +4,8 @@ WITH flat AS (
     FROM (SELECT *, row_number() OVER () AS stored_row FROM annotated_reviews)
 ), per_review AS (
     SELECT split, orientation, review_id, item.entity AS entity,
-           list_reduce(list(item.sentiment::DOUBLE ORDER BY place), lambda a, b: (a + b) / 2) AS value
+           list_reduce(list(item.sentiment::DOUBLE ORDER BY place), lambda a, b: (a + b) / 2)
+               AS value
     FROM flat
     GROUP BY split, orientation, review_id, stored_row, entity
 )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmood.functions.histograms import PROFILE_BINS, Bins
 from reelmood.functions.mentions import fold_mentions, sort_mentions
 from reelmood.jobs import profiling
 from reelmood.operators import facts, stats
@@ -65,3 +66,10 @@ def genre_bag_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -
 def genre_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's exact distribution of sentiment, as distinct values with their counts."""
     return stats.genre_sentiments(facts.with_genre(inputs.facts(spark, data_dir)))
+
+
+def sentiment_histograms(
+    spark: SparkSession, data_dir: str, bins: Bins = PROFILE_BINS
+) -> DataFrame:
+    """Each genre's distribution of sentiment in a row of fixed size, and what the bins miss."""
+    return stats.sentiment_histograms(facts.with_genre(inputs.facts(spark, data_dir)), bins=bins)

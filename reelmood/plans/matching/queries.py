@@ -6,9 +6,9 @@ from reelmood.jobs.matching import match_queries, store_training_profiles
 from reelmood.models.vocabulary import held_out_rows
 from reelmood.operators import comparisons, matching
 from reelmood.operators.profiles import salient_entries, weighted_entries
-from reelmood.operators.queries import fold_queries
+from reelmood.operators.queries import fold_queries, query_mentions
 from reelmood.plans import inputs
-from reelmood.scratch import scratch_folder
+from reelmood.scratch import materialize, scratch_folder
 from reelmood.sources.tables import read_table
 
 
@@ -46,6 +46,13 @@ def compare_orientations(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.compare_orientations(inputs.submitted_mentions(spark, data_dir), entries)
 
 
+def compare_orientations_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same side-by-side view, by overlap with the histograms instead of by the means."""
+    entries = salient_entries(inputs.training_facts(spark, data_dir), histogram=True)
+    mentions = inputs.submitted_mentions(spark, data_dir)
+    return matching.compare_orientations(mentions, entries, matching.JACCARD)
+
+
 def rank_genres_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weighted score per query and profile, with the profiles ranked for each query."""
     entries = weighted_entries(inputs.training_facts(spark, data_dir))
@@ -53,6 +60,21 @@ def rank_genres_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.rank_profiles(matching.profile_scores(folded, entries))
 
 
+def rank_genres_by_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles ranked for each query by weighted histogram overlap, which is never negative."""
+    entries = weighted_entries(inputs.training_facts(spark, data_dir), histogram=True)
+    folded = fold_queries(inputs.submitted_mentions(spark, data_dir))
+    return matching.rank_profiles(matching.profile_scores(folded, entries, metric=matching.JACCARD))
+
+
+def match_texts_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each query's best profile from raw text on both sides, with no outside service."""
+    entries = inputs.lexicon_entries(spark, data_dir, split="train")
+    annotate = inputs.lexicon(spark, data_dir, "text_id").annotator()
+    mentions = materialize(query_mentions(annotate(read_table(spark, data_dir, "query_texts"))))
+    return matching.best_profiles(matching.profile_scores(fold_queries(mentions), entries))
+
+
 def evaluate_profile_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out review's best profile, and whether its genre and verdict are the review's."""
     return matching.evaluate_matching(

@@ -1,17 +1,6 @@
--- uses: lexicon_mentions, listed_files, review_labels
-WITH weighted AS (
-    SELECT split, orientation, genre, entity, count(*) AS num_sents,
-           avg(sentiment::DOUBLE) AS avg_sent,
-           count(*) * ln((count(DISTINCT genre) OVER (PARTITION BY split, orientation) + 1)
-                         / (count(*) OVER (PARTITION BY split, orientation, entity) + 1)) AS tfidf
-    FROM lexicon_mentions
-    JOIN listed_files USING (file_path)
-    JOIN review_labels USING (split, orientation, review_id), unnest(genres) AS listed(genre)
-    GROUP BY split, orientation, genre, entity
-)
+-- uses: lexicon_entries
 SELECT split, orientation, genre, entity, row_number() OVER profile::INT AS rank,
        num_sents, tfidf, avg_sent
-FROM weighted
-WHERE round(abs(avg_sent), 9) > 0.3
+FROM lexicon_entries
 WINDOW profile AS (PARTITION BY split, orientation, genre ORDER BY round(tfidf, 6) DESC, entity)
 QUALIFY rank <= 10

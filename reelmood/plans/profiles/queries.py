@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmood.jobs import profiling, publishing
 from reelmood.operators import profiles, stats
 from reelmood.operators.facts import attach_labels, profile_facts, to_facts
-from reelmood.operators.reviews import numbered_files
 from reelmood.plans import inputs
 from reelmood.schemas import ENTRY_KEY, PROFILE_DOCUMENTS
-from reelmood.scratch import materialize, scratch_folder
+from reelmood.scratch import scratch_folder
 from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.tables import read_table
 
@@ -53,18 +52,14 @@ def mean_profiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities_by_genre(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Each genre's `k` most distinctive entities among those reviewers feel strongly about."""
+    """Each genre's `k` most distinctive entities among the strongly felt ones."""
     best = profiles.most_distinctive(profiles.weighted_entries(inputs.facts(spark, data_dir)), k)
     return best.select(*ENTRY_KEY, "rank", "tfidf", "avg_sent", "std_sent", "num_sents")
 
 
 def lexicon_top_entities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each genre's `k` most distinctive salient words, from raw text and the lexicon alone."""
-    files = numbered_files(inputs.review_texts(spark, data_dir))
-    labelled = attach_labels(files, inputs.labels(spark, data_dir))
-    facts = to_facts(inputs.lexicon(spark, data_dir).with_mentions(labelled))
-    entries = profiles.weigh(materialize(profiles.profile_stats(facts)))
-    best = profiles.most_distinctive(entries, k)
+    best = profiles.most_distinctive(inputs.lexicon_entries(spark, data_dir), k)
     return best.select(*ENTRY_KEY, "rank", "num_sents", "tfidf", "avg_sent")
 
 

@@ -1,6 +1,7 @@
 -- Statistics and IDF of every film and trimmed entity.
 -- uses: review_labels
-SELECT *, ln((count(DISTINCT film_id) OVER () + 1) / (count(*) OVER (PARTITION BY entity) + 1)) AS idf
+SELECT *, ln((count(DISTINCT film_id) OVER () + 1)
+             / (count(*) OVER (PARTITION BY entity) + 1)) AS idf
 FROM (
     SELECT film_id, trim(item.entity) AS entity, count(*) AS num_sents,
            avg(item.sentiment::DOUBLE) AS avg_sent,

@@ -36,6 +36,9 @@ class BatchTable:
             labels[int(folder.removeprefix("batch="))] = unquote(name.removeprefix(_MARKER))
         return dict(sorted(labels.items()))
 
+    def has(self, batch_no: int) -> bool:
+        return bool(self._files.find(self._folder(batch_no), f"{_MARKER}*"))
+
     def next_batch_no(self) -> int:
         return max(self.batches(), default=-1) + 1
 
@@ -61,7 +64,7 @@ class AppendTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store `rows` as batch `batch_no` unless it is there already; return it as stored."""
-        if batch_no not in self.batches():
+        if not self.has(batch_no):
             self._write(rows, batch_no)
         return self._read([batch_no]).drop("batch")
 
@@ -107,7 +110,7 @@ class UpsertTable(BatchTable):
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Apply `rows`, one per key, as batch `batch_no` unless it is there already."""
-        if batch_no in self.batches():
+        if self.has(batch_no):
             return
         live = self._live_batches()
         if len(live) < self.compact_after:

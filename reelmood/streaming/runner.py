@@ -47,7 +47,7 @@ def aggregate_into(
     """A job that upserts the groups of a streaming aggregate as they change."""
 
     def apply_batch(changed: DataFrame, batch_no: int) -> None:
-        if batch_no in table.batches():
+        if table.has(batch_no):
             # The table has this batch, but the aggregate's state only advances if it is read.
             changed.write.format("noop").mode("overwrite").save()
         else:

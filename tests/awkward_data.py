@@ -11,6 +11,7 @@ from datetime import UTC, datetime, timedelta
 import numpy as np
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+HEADER = "\tindex\tID\tGENRE"
 CORPORA = [("train", "pos"), ("train", "neg"), ("test", "pos"), ("test", "neg")]
 GENRES = ["Farce", "Chiller", "Space-Saga", "Panel Debates", "Burlesque", "farce", "NA"]
 ENTITIES = ["movie", " movie", "movie ", "", " ", "ghost", "wolf", "old house", "plot", "z" * 300]
@@ -103,7 +104,7 @@ def _calls(dice: random.Random, paths: list[str]) -> list[tuple]:
 
 
 def _film(dice: random.Random) -> str:
-    return dice.choice(["0271829", "271829", "1", "2", "3", "4", "5", "6", "f1", "1234567890", " 7"])
+    return dice.choice(["0271829", "271829", *"123456", "f1", "1234567890", " 7"])
 
 
 def _payload(dice: random.Random, encode) -> str:
@@ -126,8 +127,9 @@ def _label_lines(dice: random.Random) -> list[tuple]:
     rows = []
     for corpus, length in zip(CORPORA, [40, 12, 25, 0]):
         for place in range(length):
-            line = f"{place}\t{dice.randrange(35)}\t{_film(dice)}\t{_payload(dice, escaped_payload)}"
-            damaged = ["", "\tindex\tID\tGENRE", f"#{line}", f"{line}\t", "1\t2\t3", "1\t2\t3\t", " "]
+            index, film, payload = dice.randrange(35), _film(dice), _payload(dice, escaped_payload)
+            line = f"{place}\t{index}\t{film}\t{payload}"
+            damaged = ["", HEADER, f"#{line}", f"{line}\t", "1\t2\t3", "1\t2\t3\t", " "]
             rows.append((7 * place, *corpus, dice.choice(14 * [line] + damaged)))
     dice.shuffle(rows)
     return rows
@@ -146,7 +148,8 @@ def _annotated_reviews(dice: random.Random) -> list[tuple]:
 
 
 def _facts(dice: random.Random) -> list[tuple]:
-    rows = [("test", "pos", 99, "Unseen", "nowhere else", 1.0), ("train", "pos", 98, "", "baon", 1.0)]
+    rows = [("test", "pos", 99, "Unseen", "nowhere else", 1.0)]
+    rows.append(("train", "pos", 98, "", "baon", 1.0))
     for corpus in CORPORA:
         for review_id in range(-3, 22):
             entities = dice.choices(ENTITIES, k=dice.choice([1, 3, 6])) + ["movie"]

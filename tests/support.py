@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -97,6 +98,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected)
 
 
+def side_by_side(work: Callable[[str], object], names: Iterable[str]) -> dict:
+    """Run small Spark jobs several at a time, since each alone keeps few cores busy."""
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(names, pool.map(work, names)))
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     result.collect()

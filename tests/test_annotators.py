@@ -30,7 +30,7 @@ def test_a_model_gets_four_tries_and_no_text_is_sent_again(spark, tmp_path, call
             tries[text] += 1
             if tries[text] <= int(text):
                 raise TimeoutError(f"try {tries[text]}")
-            return [("Ghosts!", -0.5, 3), (None, 1, 1), ("plot", "n/a", None)]
+            return [("Ghosts!", -0.5, 3), (None, 1, 1), (1979, 1, 1), ("plot", "n/a", None)]
 
         return model
 
@@ -45,8 +45,9 @@ def test_a_model_gets_four_tries_and_no_text_is_sent_again(spark, tmp_path, call
             ("fails 4 times", "failed", 4, "TimeoutError: try 4"),
         ],
     )
-    mentions = [("ghosts", -1.5), ("plot", 0.0)]
+    mentions = [("ghosts", -1.5), ("", 1.0), ("plot", 0.0)]
     assert_same_rows(answered(results).select("mentions"), [(mentions,)] * 3)
+    assert_same_rows(answered(results, drop_empty=True).select("mentions"), [(mentions[::2],)] * 3)
     assert Counter(log.read_text()) == {"0": 1, "1": 2, "3": 4, "4": 4}
 
 

@@ -49,10 +49,11 @@ def test_scores_equal_those_of_mllib(spark, min_tf, min_df, smoothing):
             NaiveBayes(smoothing=smoothing),
         ]
     ).fit(frame(spark, training.items(), schema))
+    genres = fitted.stages[0].labels
     expected = [
         (row.genre, genre, float(raw), float(probability))
         for row in fitted.transform(frame(spark, unseen.items(), schema)).collect()
-        for genre, raw, probability in zip(fitted.stages[0].labels, row.rawPrediction, row.probability)
+        for genre, raw, probability in zip(genres, row.rawPrediction, row.probability)
     ]
 
     model = BayesModel.fit(

@@ -56,9 +56,10 @@ def test_from_text_files_to_genres_for_a_pasted_text(run, tmp_path, out):
     )
 
     matches = run("match", "--out", out, "--lemmas", "--text", "Good ghosts.")
-    assert_same_rows(matches.select("genre", "entity", "similarity"), [("Chiller", "ghost", 0.6875)])
+    expected = [("Chiller", "ghost", 0.6875)]
+    assert_same_rows(matches.select("genre", "entity", "similarity"), expected)
 
     run("train", "--out", out, "--from-stages")
-    own_model = "reelmood.operators.model_annotator:load_phrase_model"
-    genres = run("predict", "--out", out, "--annotator", own_model, "--text", "The wolves were awful")
+    model = "reelmood.operators.model_annotator:load_phrase_model"
+    genres = run("predict", "--out", out, "--annotator", model, "--text", "The wolves were awful")
     assert_same_rows(genres.select("rank", "genre"), [(1, "Fable"), (2, "Chiller")])

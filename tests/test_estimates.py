@@ -112,18 +112,20 @@ def test_hashed_weights_follow_from_evenly_spread_buckets(spark, data, facts):
         by_genre[corpus, bucket_of[entity]][genre] += tf
     expected = []
     for (corpus, genre, entity), tf in counts.items():
-        held = by_genre[corpus, bucket_of[entity]]
+        bucket = bucket_of[entity]
+        held = by_genre[corpus, bucket]
         idf = math.log((len(genres[corpus]) + 1) / (len(held) + 1))
-        expected.append((*corpus, genre, entity, tf, bucket_of[entity], held[genre], held[genre] * idf))
+        expected.append((*corpus, genre, entity, tf, bucket, held[genre], held[genre] * idf))
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_film_search_finds_nearly_all_best_films_with_exact_cosines(spark, scale):
-    exact = rows_of(run_sql(sample_data(scale), with_shared_tables(ALL_COSINES)))
+    data = sample_data(scale)
+    exact = rows_of(run_sql(data, with_shared_tables(ALL_COSINES)))
     cosines = {row[:2]: row[3] for row in exact}
     best = {row[:2] for row in exact if row[2] <= 5}
-    found = {row[:2]: row[3] for row in rows_of(queries.approx_query_films(spark, sample_data(scale)))}
+    found = {row[:2]: row[3] for row in rows_of(queries.approx_query_films(spark, data))}
     assert found == pytest.approx({pair: cosines[pair] for pair in found})
     assert len(best & set(found)) >= 0.95 * len(best)
 

@@ -19,7 +19,12 @@ from tests.support import assert_same_rows, breaks_midway, expected_rows, files_
 @pytest.fixture(scope="module")
 def given(spark, awkward_dir):
     return SimpleNamespace(
-        **{name: read_table(spark, awkward_dir, name) for name in schemas.INPUT_TABLES},
+        files=read_table(spark, awkward_dir, "review_files"),
+        calls=read_table(spark, awkward_dir, "annotator_calls"),
+        label_rows=read_table(spark, awkward_dir, "label_rows"),
+        lines=read_table(spark, awkward_dir, "escaped_label_lines"),
+        reviews=read_table(spark, awkward_dir, "annotated_reviews"),
+        facts=inputs.facts(spark, awkward_dir),
         labels=inputs.labels(spark, awkward_dir),
         service=inputs.service(spark, awkward_dir),
         lemmatizer=inputs.lemmatizer(spark, awkward_dir),
@@ -33,37 +38,39 @@ def never_called(_):
 
 def test_unusable_files_and_malformed_lines_are_quarantined_unchanged(spark, given, out):
     workspace = Workspace(spark, out)
-    scanned = ingestion.ingest_reviews(given.review_files, out)
+    scanned = ingestion.ingest_reviews(given.files, out)
     assert_same_rows(workspace.quarantined_reviews.read(), scanned.dropna(subset="problem"))
 
-    malformed = ingestion.ingest_label_lines(given.escaped_label_lines, out).where("verdict <> 'ok'")
-    originals = given.escaped_label_lines.join(malformed, ["line_offset", *schemas.CORPUS], "semi")
+    parsed = ingestion.ingest_label_lines(given.lines, out)
+    malformed = parsed.where("verdict <> 'ok'")
+    originals = given.lines.join(malformed, ["line_offset", *schemas.CORPUS], "semi")
     assert originals.count() > 0
     assert_same_rows(workspace.quarantined_label_lines.read(), originals)
 
 
 def test_merging_labels_again_changes_nothing(given, out):
     for _ in range(2):
-        merged = ingestion.merge_label_formats(given.label_rows, given.escaped_label_lines, out)
+        merged = ingestion.merge_label_formats(given.label_rows, given.lines, out)
         assert_same_rows(merged, given.expected("merge_label_files"))
 
 
 def test_pairing_by_position_warns_of_unequal_counts(given, caplog):
-    ingestion.pair_by_position(given.review_files, data_rows(given.escaped_label_lines))
+    ingestion.pair_by_position(given.files, data_rows(given.lines))
     assert "split=test orientation=neg n_files=16 n_label_lines=0" in caplog.text
 
 
 def test_extraction_stores_every_file_as_answered_or_failed_corpus_by_corpus(spark, given, out):
     workspace = Workspace(spark, out)
     for scope in [("train", "pos"), ("train", "neg"), ("test", None), ("train", "pos")]:
-        extraction.extract_entities(given.review_files, given.service, given.lemmatizer, out, *scope)
+        extraction.extract_entities(given.files, given.service, given.lemmatizer, out, *scope)
     assert_same_rows(workspace.annotations.read(), given.expected("extract_review_entities"))
-    paths = [stage.read().select("file_path") for stage in (workspace.annotations, workspace.failures)]
-    assert_same_rows(paths[0].union(paths[1]), given.review_files.select("file_path"))
+    answered = workspace.annotations.read().select("file_path")
+    failed = workspace.failures.read().select("file_path")
+    assert_same_rows(answered.union(failed), given.files.select("file_path"))
 
 
 def test_the_retry_report_logs_the_failed_files(spark, given, out):
-    report = extraction.report_retries(given.review_files, given.annotator_calls, out)
+    report = extraction.report_retries(given.files, given.calls, out)
     failed = report.where("state = 'failed'").select("file_path", "last_error")
     assert failed.count() > 0
     assert_same_rows(Workspace(spark, out).failures.read().select(*failed.columns), failed)
@@ -71,7 +78,7 @@ def test_the_retry_report_logs_the_failed_files(spark, given, out):
 
 def test_all_stages_resume_without_annotating_again(spark, given, out, caplog):
     def run(labels, annotator):
-        return profiling.run_all_stages(given.review_files, labels, annotator, given.lemmatizer, out)
+        return profiling.run_all_stages(given.files, labels, annotator, given.lemmatizer, out)
 
     with stopped():
         run(breaks_midway(given.labels), given.service)
@@ -85,7 +92,7 @@ def test_all_stages_resume_without_annotating_again(spark, given, out, caplog):
 
     # A rewrite of the facts that stops after the old files are gone must not pass for finished.
     with stopped():
-        profiling.build_facts(breaks_midway(given.annotated_reviews), given.labels, out, "test", "pos")
+        profiling.build_facts(breaks_midway(given.reviews), given.labels, out, "test", "pos")
     for file in Path(out).glob("facts/split=test/orientation=pos/*.parquet"):
         file.write_text("half written")
     untouched = files_under(f"{out}/profiles/split=train")
@@ -101,24 +108,24 @@ def test_resuming_appends_each_owed_review_once(spark, given, out):
         return given.service(files)
 
     def resume(annotator):
-        stored = given.annotated_reviews
-        return extraction.resume_extraction(given.review_files, stored, annotator, given.lemmatizer, out)
+        stored = given.reviews
+        return extraction.resume_extraction(given.files, stored, annotator, given.lemmatizer, out)
 
     with stopped():
         resume(lambda files: breaks_midway(given.service(files)))
     appended = resume(watched_service)
     assert_same_rows(appended, given.expected("resume_annotation"))
-    assert asked[0].join(given.annotated_reviews, list(schemas.REVIEW_KEY)).isEmpty()
+    assert asked[0].join(given.reviews, list(schemas.REVIEW_KEY)).isEmpty()
     assert resume(given.service).isEmpty()
 
     table = AppendTable(spark, f"{out}/resumed_annotations", schemas.ANNOTATED_FILES).read()
-    assert_same_rows(table.drop("file_path"), given.annotated_reviews.union(appended.drop("file_path")))
+    assert_same_rows(table.drop("file_path"), given.reviews.union(appended.drop("file_path")))
 
 
 def test_upserting_survives_a_stop_and_can_be_repeated(given, out):
     def upsert(annotator):
-        stored = given.annotated_reviews
-        return extraction.upsert_annotations(given.review_files, stored, annotator, given.lemmatizer, out)
+        stored = given.reviews
+        return extraction.upsert_annotations(given.files, stored, annotator, given.lemmatizer, out)
 
     with stopped():
         upsert(lambda files: breaks_midway(given.service(files)))
@@ -128,10 +135,10 @@ def test_upserting_survives_a_stop_and_can_be_repeated(given, out):
 
 
 def test_republishing_touches_only_the_chosen_genres_and_can_empty_them(given, out):
-    first = publishing.publish_edition(given.genre_mentions, 1, out).toArrow()
+    first = publishing.publish_edition(given.facts, 1, out).toArrow()
     others = [row for row in first.to_pylist() if row["genre"] not in ("Farce", "Chiller")]
     untouched = files_under(f"{out}/profile_editions/orientation=pos/genre=NA")
-    without_farce = given.genre_mentions.where("genre <> 'Farce'")
+    without_farce = given.facts.where("genre <> 'Farce'")
     for _ in range(2):
         store = publishing.publish_edition(without_farce, 2, out, ["Farce", "Chiller"])
         assert_same_rows(store.where("edition = 1"), others)
@@ -141,7 +148,7 @@ def test_republishing_touches_only_the_chosen_genres_and_can_empty_them(given, o
 
 def test_statistics_merged_batch_by_batch_equal_those_of_all_facts(given, out):
     def add(part, spoil=lambda facts: facts):
-        batch = given.genre_mentions.where(F.pmod("review_id", 3) == part)
+        batch = given.facts.where(F.pmod("review_id", 3) == part)
         return publishing.add_to_stats(spoil(batch), f"part {part}", out)
 
     add(0)

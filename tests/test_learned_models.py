@@ -94,7 +94,8 @@ def opinionated_reviews() -> list[tuple]:
 def test_orientation_model_beats_the_sign_of_the_sum_and_sees_only_mentions(spark):
     reviews = opinionated_reviews()
     same = [("e1", 0.25), ("e2", -0.5)]
-    reviews += [("test", "pos", -1, same), ("test", "neg", -2, same[1:]), ("test", "neg", -2, same[:1])]
+    reviews += [("test", "pos", -1, same)]
+    reviews += [("test", "neg", -2, same[1:]), ("test", "neg", -2, same[:1])]
     reviews += [("test", "pos", -3, None), ("test", "neg", -4, [])]
     result = predict_orientation(frame(spark, reviews, "annotated_reviews"))
     scored = {row["review_id"]: row for row in records(result)}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions import gaussian, histograms
 from reelmood.functions.statistics import comparable, is_salient
-from reelmood.operators.stats import entity_stats
+from reelmood.operators.stats import entity_stats, sentiment_histograms
 from reelmood.plans.catalog import with_shared_tables
 from reelmood.plans.matching.queries import match_gaussian_unfolded
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -45,6 +45,12 @@ def test_overlap_of_known_pairs(spark):
     assert_same_rows(overlaps(spark, [row[:4] for row in known]), known, tolerance=1e-6)
 
 
+def test_equal_densities_can_be_given_another_score(spark):
+    pairs = frame(spark, [(0.0, 1.0, 0.0, 1.0), (0.0, 0.0, 0.0, 0.0)], PAIR)
+    scored = gaussian.with_overlap(pairs, ("m1", "s1"), ("m2", "s2"), identical=0.0)
+    assert_same_rows(scored.select("s1", "similarity"), [(1.0, 0.0), (0.0, 1.0)])
+
+
 def test_overlap_equals_the_integral_even_for_extreme_pairs(spark):
     means, deviations = [-11.0, -0.3, 0.0, 1e-7, 9.9], [1e-6, 0.2, 1.0, 1 + 1e-13, 30.0]
     normals = list(itertools.product(means, deviations))
@@ -78,6 +84,20 @@ def test_histogram_equals_numpy_on_every_edge(spark):
     assert_same_rows(actual, enumerate(expected))
 
 
+@pytest.mark.parametrize("bins", [(8, -1.0, 1.0), (3, 0.25, 4.0)])
+def test_histograms_over_other_bins_equal_numpy(spark, bins):
+    values = np.arange(-2, 5, 0.125)
+    rows = frame(spark, [("k", float(value)) for value in values], "key string, sentiment double")
+    counts = np.histogram(values, bins[0], bins[1:])[0].tolist()
+    actual = sentiment_histograms(rows, ["key"], histograms.Bins(*bins))
+    assert_same_rows(actual, [("k", counts, len(values) - sum(counts))])
+
+
+def test_jaccard_of_unequal_lengths_uses_the_shared_bins(spark):
+    rows = frame(spark, [([2, 0, 5], [1, 1, 5, 9])], "a array<bigint>, b array<bigint>")
+    assert_same_rows(rows.select(histograms.histogram_jaccard("a", "b")), [(7 / 9,)])
+
+
 def test_jaccard_is_the_smoothed_ratio_of_minima_to_maxima(spark):
     dice = random.Random(0)
     pairs = [(dice.choices(range(4), k=20), dice.choices(range(9), k=20)) for _ in range(30)]

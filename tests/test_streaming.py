@@ -1,5 +1,6 @@
 """Each stream ends at the batch result, whatever the order, the batches and the restarts."""
 
+import itertools
 import random
 from dataclasses import replace
 
@@ -48,16 +49,27 @@ STREAMS = {
 }
 
 
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add a file of rows to an input table, and give the table's stream, one file per batch."""
+    numbers = itertools.count()
+
+    def add_file(table, rows):
+        write_file(tmp_path / f"{table}.parquet" / f"{next(numbers)}.parquet", rows, table)
+        return stream_table(spark, str(tmp_path), table, max_batch_bytes=1)
+
+    return add_file
+
+
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_input_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_path, out, name):
+def test_shuffled_input_and_a_replay_change_nothing(spark, awkward_dir, arrive, out, name):
     table, make_job, side_inputs = STREAMS[name]
     fixed = side_inputs(spark, awkward_dir, out)
     rows = awkward_tables()[table]
     random.Random(9).shuffle(rows)
 
     def deliver(part):
-        write_file(tmp_path / f"{table}.parquet" / f"{part}.parquet", rows[part::3], table)
-        return make_job(stream_table(spark, str(tmp_path), table, max_batch_bytes=1), *fixed, out)
+        return make_job(arrive(table, rows[part::3]), *fixed, out)
 
     def store_and_stop(batch, batch_no):
         job.apply_batch(batch, batch_no)
@@ -70,11 +82,10 @@ def test_shuffled_input_and_a_replayed_batch_change_nothing(spark, awkward_dir,
     assert_same_rows(deliver(2).run(), expected_rows(awkward_dir, name))
 
 
-def test_a_profile_entry_is_withdrawn_and_comes_back_whole(spark, tmp_path, out):
-    for part, (sentiment, entries) in enumerate([(1.0, [(1, 1.0)]), (-1.0, []), (-3.0, [(3, -1.0)])]):
-        fact = ("train", "pos", part, "Farce", "plot", sentiment)
-        write_file(tmp_path / "genre_mentions.parquet" / f"{part}.parquet", [fact], "genre_mentions")
-        job = profiling.maintain_profiles(stream_table(spark, str(tmp_path), "genre_mentions"), out)
+def test_a_profile_entry_is_withdrawn_and_comes_back_whole(arrive, out):
+    for sentiment, entries in [(1.0, [(1, 1.0)]), (-1.0, []), (-3.0, [(3, -1.0)])]:
+        fact = ("train", "pos", 1, "Farce", "plot", sentiment)
+        job = profiling.maintain_profiles(arrive("genre_mentions", [fact]), out)
         assert_same_rows(job.run().select("num_sents", "avg_sent"), entries)
 
 
@@ -88,12 +99,11 @@ def test_unlabelled_reviews_are_quarantined(spark, awkward_dir, out):
     assert_same_rows(quarantine.read(), unlabelled)
 
 
-def test_a_maximum_delay_ignores_only_rows_later_than_that(spark, tmp_path, out):
+def test_a_maximum_delay_ignores_only_rows_later_than_that(arrive, out):
     for call_id, day in enumerate([20, 19, 2]):
         called_at = START.replace(day=day)
         calls = [(call_id, "1_1.txt", called_at, called_at, "ok", None)] * 2
-        write_file(tmp_path / "annotator_calls.parquet" / f"{day}.parquet", calls, "annotator_calls")
-        stream = stream_table(spark, str(tmp_path), "annotator_calls")
+        stream = arrive("annotator_calls", calls)
         hours = annotation.watch_health(stream, out, max_delay="3 days").run()
     expected = [(START.replace(day=19), 1), (START.replace(day=20), 1)]
     assert_same_rows(hours.select("hour_start", "n_calls"), expected)

@@ -73,9 +73,11 @@ def test_damaged_payloads_are_unreadable(spark):
     check(spark, payloads.base64_names, dict.fromkeys([None, "b'", "b'g==='", "b'a'", "text"]))
 
 
-def test_payloads_without_names_give_the_unknown_genre(spark):
-    def genres(keep_empty):
-        return lambda value: payloads.genres_or_unknown(payloads.base64_names(value), keep_empty)
-
-    check(spark, genres(False), {None: ["NA"], "b''": ["NA"], base64_payload([]): ["NA"]})
-    check(spark, genres(True), {None: ["NA"], "b''": ["NA"], base64_payload([]): []})
+def test_payloads_without_names_give_the_fallback_genres(spark):
+    def genres(**fallbacks):
+        return lambda value: payloads.genres_or_fallback(payloads.base64_names(value), **fallbacks)
+
+    empty = base64_payload([])
+    check(spark, genres(), {None: ["NA"], "b''": ["NA"], empty: ["NA"]})
+    check(spark, genres(on_empty=()), {None: ["NA"], "b''": ["NA"], empty: []})
+    check(spark, genres(on_error=()), {None: [], "b''": [], empty: ["NA"]})

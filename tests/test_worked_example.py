@@ -23,7 +23,7 @@ SENTIMENTS = {
 
 @pytest.fixture
 def facts(spark):
-    rows = [("train", "pos", 1, *key, value) for key, values in SENTIMENTS.items() for value in values]
+    rows = [("train", "pos", 1, *key, value) for key in SENTIMENTS for value in SENTIMENTS[key]]
     return frame(spark, rows, "genre_mentions")
 
 
