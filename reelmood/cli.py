@@ -310,7 +310,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.function is None:
         for name, named_query in named_queries().items():
-            print(f"{name:28}{inspect.getdoc(named_query).splitlines()[0]}")
+            print(f"{name:28} {inspect.getdoc(named_query).splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

@@ -72,4 +72,6 @@ def add_to_stats(facts: DataFrame, batch_name: str, out: str) -> DataFrame:
     schema = f"{schemas.ENTITY_STATS}, action string"
     table = SnapshotTable(facts.sparkSession, f"{out}/entity_stats", schema)
     batch = entity_stats(profile_facts(facts), histogram=True)
-    return table.apply(lambda stored: merge_stats(stored, batch), label=batch_name)
+    if not table.batches():
+        return table.apply(lambda _: batch.withColumn("action", F.lit("inserted")), batch_name)
+    return table.apply(lambda stored: merge_stats(stored, batch), batch_name)

@@ -17,19 +17,15 @@ from reelmood.scratch import broadcast_if_small
 
 def word_forms(index: DataFrame, exceptions: DataFrame, rules: DataFrame) -> DataFrame:
     """Every string that an exception or a rule covers: `word_form`, `lemma` and `via`."""
-    lemma = F.col("lemma")
-    longest = rules.select(F.max(F.length("new_suffix"))).scalar()
-    endings = (
-        index.withColumn("longest", F.least(F.length(lemma), longest))
-        .select(lemma, F.explode(F.sequence(F.lit(0), "longest")).alias("length"))
-        .select(
-            lemma,
-            F.left(lemma, F.length(lemma) - F.col("length")).alias("stem"),
-            F.right(lemma, "length").alias("new_suffix"),
-        )
-    )
-    regular = endings.join(rules, "new_suffix").select(
-        F.concat("stem", "old_suffix").alias("word_form"), lemma, "rule_no"
+    lemma, new_suffix = F.col("lemma"), F.col("new_suffix")
+    # A noun meets the rules that end in its last letter, and those that only cut letters off.
+    last_letters = F.array_distinct(F.array(F.substring(lemma, -1, 1), F.lit("")))
+    stem = F.left(lemma, F.length(lemma) - F.length(new_suffix))
+    regular = (
+        index.withColumn("last_letter", F.explode(last_letters))
+        .join(rules.withColumn("last_letter", F.substring(new_suffix, -1, 1)), "last_letter")
+        .where(lemma.endswith(new_suffix))
+        .select(F.concat(stem, "old_suffix").alias("word_form"), lemma, "rule_no")
     )
     candidates = exceptions.unionByName(regular, allowMissingColumns=True)
     via = F.when(F.col("rule_no").isNull(), "exception").otherwise("rule")

@@ -70,14 +70,15 @@ def as_single_lines(files: DataFrame) -> DataFrame:
 def first_files(files: DataFrame, labels: DataFrame, n: int = 10) -> DataFrame:
     """Each corpus's first `n` files with their genres, which are null without a label.
 
-    The files are chosen by name. Bodies and labels are then fetched for those few alone.
+    The files are chosen by name. Their few paths and ids then become filters, which let Parquet
+    skip nearly all bodies and labels.
     """
     names = numbered_files(files.select("file_path", *CORPUS))
-    chosen = broadcast_if_small(top_k(names, CORPUS, FILE_ORDER, n, "list_pos"))
-    their_labels = labels.join(chosen, list(REVIEW_KEY), "left_semi")
+    chosen = top_k(names, CORPUS, FILE_ORDER, n).collect()
+    their_files = files.where(F.col("file_path").isin([row.file_path for row in chosen]))
+    their_labels = labels.where(F.col("review_id").isin([row.review_id for row in chosen]))
     return (
-        files.select("file_path", "body")
-        .join(chosen, "file_path")
+        top_k(with_review_id(their_files), CORPUS, FILE_ORDER, n, "list_pos")
         .join(their_labels, list(REVIEW_KEY), "left")
         .select(*CORPUS, "list_pos", "file_path", "review_id", "body", "genres")
     )

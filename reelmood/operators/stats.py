@@ -52,8 +52,21 @@ def sentiment_histograms(
 def merge_stats(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ENTRY_KEY) -> DataFrame:
     """The statistics of two sets of facts together, from their statistics alone.
 
-    `action` says whether the batch kept, updated or inserted a group. Deviations are pooled as in
-    Chan, Golub and LeVeque (1979), which loses no precision to cancellation.
+    `action` says whether the batch kept, updated or inserted a group. While the batch is small
+    enough to broadcast, the groups that it keeps are not shuffled.
+    """
+    changes = measure(batch)
+    changed_keys = changes.for_join().select(*keys)
+    stored = stored.select(*batch.columns)
+    kept = stored.join(changed_keys, list(keys), "left_anti").withColumn("action", F.lit("kept"))
+    touched = stored.join(changed_keys, list(keys), "left_semi")
+    return kept.unionByName(_pool(touched, changes.frame, keys))
+
+
+def _pool(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's groups with their stored statistics added in.
+
+    Deviations are pooled as in Chan, Golub and LeVeque (1979), which avoids cancellation.
     """
 
     def side(stats: DataFrame, name: str) -> DataFrame:
@@ -65,20 +78,18 @@ def merge_stats(stored: DataFrame, batch: DataFrame, keys: Sequence[str] = ENTRY
             F.col("sent_hist").alias(f"{name}_hist"),
         )
 
-    old_n, new_n = F.zeroifnull("old_n"), F.zeroifnull("new_n")
+    old_n, new_n = F.zeroifnull("old_n"), F.col("new_n")
     n = old_n + new_n
-    gap = F.zeroifnull(F.col("new_mean") - F.col("old_mean"))
-    within = F.zeroifnull("old_squares") + F.zeroifnull("new_squares")
-    squares = within + gap * gap * old_n * new_n / n
-    action = F.when(new_n == 0, "kept").when(old_n == 0, "inserted").otherwise("updated")
-    both = side(stored, "old").join(side(batch, "new"), list(keys), "full")
+    gap = F.zeroifnull(F.col("old_mean") - F.col("new_mean"))
+    squares = F.zeroifnull("old_squares") + F.col("new_squares") + gap * gap * old_n * new_n / n
+    both = side(batch, "new").join(side(stored, "old"), list(keys), "left")
     return both.select(
         *keys,
         n.alias("num_sents"),
-        (F.coalesce("old_mean", "new_mean") + gap * new_n / n).alias("avg_sent"),
+        (F.col("new_mean") + gap * old_n / n).alias("avg_sent"),
         F.sqrt(squares / F.greatest(n - 1, F.lit(1))).alias("std_sent"),
         add_histograms("old_hist", "new_hist").alias("sent_hist"),
-        action.alias("action"),
+        F.when(old_n == 0, "inserted").otherwise("updated").alias("action"),
     )
 
 

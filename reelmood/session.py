@@ -13,6 +13,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per corpus and genre; the default of 128 groups would make them sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the vocabulary, so it has to live off the heap.

@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "3",
         # The tables are tiny, so quick compilation matters more than fast compiled code.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = local_session(min(8, os.cpu_count()), settings=settings)
     session.sparkContext.setLogLevel("ERROR")

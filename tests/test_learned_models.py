@@ -14,7 +14,8 @@ from reelmood.models.themes import Themes
 from reelmood.plans.catalog import with_shared_tables
 from reelmood.plans.classifiers.queries import classify_queries_forest
 from reelmood.plans.exploration.queries import cluster_sentiment_shapes
-from tests.support import assert_same_rows, frame, records, rows_of, run_sql, sample_data
+from tests.awkward_data import START, awkward_tables, base64_payload
+from tests.support import assert_same_rows, frame, records, rows_of, run_sql, write_tables
 
 GENRES = ["Caper", "Fable", "Farce", "Quiz"]
 
@@ -54,6 +55,27 @@ def test_forest_ranks_three_distinct_genres_for_every_query(spark, awkward_dir):
     assert_same_rows(classify_queries_forest(spark, awkward_dir), result, tolerance=0)
 
 
+def test_forest_names_the_genre_whose_entities_a_query_mentions(spark, tmp_path):
+    def entities(genre):
+        return [f"{genre.lower()} {letter}" for letter in "abcdef"]
+
+    numbered = list(enumerate(GENRES))
+    data = write_tables(
+        tmp_path,
+        annotated_reviews=[
+            ("train", "pos", number, [(entity, 0.0) for entity in entities(genre)] * 50)
+            for number, genre in numbered
+        ],
+        label_rows=[(n, "train", "pos", n, None, base64_payload([genre])) for n, genre in numbered],
+        query_texts=[
+            (number, number, START, None, [(entity.upper(), None) for entity in entities(genre)])
+            for number, genre in numbered
+        ],
+    )
+    best = classify_queries_forest(spark, data).where("rank = 1")
+    assert_same_rows(best.select("query_id", "genre"), numbered)
+
+
 def test_a_reloaded_forest_recognises_held_out_bags(spark, out):
     facts = genre_facts()
     rows = records(evaluate_forest(frame(spark, facts, "genre_mentions"), out))
@@ -114,8 +136,14 @@ def test_orientation_model_with_fewer_than_two_classes(spark, seen, p_pos):
     assert predict_orientation(frame(spark, rows, "annotated_reviews")).first().p_pos == p_pos
 
 
-def test_shape_clusters_are_a_fixed_point_of_k_means(spark):
-    data = sample_data("sf0.01")
+def test_shape_clusters_are_a_fixed_point_of_k_means(spark, tmp_path):
+    dice = random.Random(2)
+    groups = {"too few": [1.0] * 19, "mostly outside": [1.0] * 19 + [9.0] * 9, "": [5.0] * 20}
+    for number in range(300):
+        centre, spread = dice.uniform(-2, 2), dice.choice([0.1, 0.5, 2.0])
+        groups[f"e{number}"] = [dice.gauss(centre, spread) for _ in range(30)]
+    facts = [("train", "pos", 1, "Farce", e, value) for e in groups for value in groups[e]]
+    data = write_tables(tmp_path, genre_mentions=facts + awkward_tables()["genre_mentions"])
     histograms = """-- uses: archive_stats
         SELECT split, orientation, genre, entity, sent_hist
         FROM archive_stats WHERE list_sum(sent_hist) >= 20"""
