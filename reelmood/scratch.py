@@ -32,7 +32,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="reelmood-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 

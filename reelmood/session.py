@@ -26,6 +26,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+    "-XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +45,11 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.buffer.pageSize": "2m",
     }
     return build_session({**local, **(settings or {})})

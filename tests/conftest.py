@@ -11,8 +11,8 @@ from tests.support import write_tables
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "3",
-        # The tables are tiny, so quick compilation matters more than fast compiled code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        # Lets streams reuse the code that other tests have compiled.
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = local_session(min(8, os.cpu_count()), settings=settings)
