@@ -9,7 +9,7 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.jobs import classification, extraction, ingestion, matching, profiling
+from reelmood.jobs import classification, extraction, ingestion, matching, profiling, publishing
 from reelmood.models.bayes import BayesModel
 from reelmood.models.forests import DEFAULT_SEED
 from reelmood.operators.annotation import Annotator
@@ -18,10 +18,16 @@ from reelmood.operators.model_annotator import model_annotator
 from reelmood.plans import inputs
 from reelmood.plans.catalog import named_queries
 from reelmood.reporting import LOGGER
+from reelmood.schemas import ORIENTATIONS, PROFILE_DOCUMENTS, SPLITS
 from reelmood.session import build_session
+from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.stages import Workspace, select_scope
 from reelmood.sources.tables import read_table, stream_table
-from reelmood.sources.text_files import queries_from_texts, read_review_folders
+from reelmood.sources.text_files import (
+    queries_from_texts,
+    read_review_folders,
+    stream_review_folders,
+)
 from reelmood.streaming import annotation as annotation_streams
 from reelmood.streaming import profiling as profiling_streams
 from reelmood.streaming import queries as query_streams
@@ -92,8 +98,8 @@ class Run:
 
 _OPTIONS = {
     "--out": {"required": True, "help": "folder for stored stages and models"},
-    "--split": {"choices": ["train", "test"], "help": "only this split"},
-    "--orientation": {"choices": ["pos", "neg"], "help": "only this orientation"},
+    "--split": {"choices": SPLITS, "help": "only this split"},
+    "--orientation": {"choices": ORIENTATIONS, "help": "only this orientation"},
     "--review-folders": {"metavar": "ROOT", "help": "read text files instead of review_files"},
     "--label-file": {
         "nargs": 3,
@@ -112,6 +118,15 @@ _OPTIONS = {
     "--metric": {"choices": list(matching.METRICS), "default": "gaussian"},
     "--genre": {"action": "append", "help": "only this genre's profiles; may be repeated"},
     "--lemmas": {"action": "store_true", "help": "lemmatize the queries' entities"},
+    "--batch-name": {"required": True, "help": "a batch of this name is applied only once"},
+    "--format": {"default": "json", "help": "the Spark connector of the store"},
+    "--option": {
+        "nargs": 2,
+        "action": "append",
+        "required": True,
+        "metavar": ("KEY", "VALUE"),
+        "help": "an option of the connector, such as `path`; may be repeated",
+    },
     "--interval": {"help": "keep running, as in '1 minute'; by default stop when caught up"},
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see `list`"},
 }
@@ -195,6 +210,27 @@ def upsert(run: Run) -> DataFrame:
     )
 
 
+@command("--out")
+def merge_labels(run: Run) -> DataFrame:
+    """Merge the labels of both formats into one stored table."""
+    tables = run.table("label_rows"), run.table("escaped_label_lines")
+    return ingestion.merge_label_formats(*tables, run.args.out)
+
+
+@command("--out", "--from-stages", "--batch-name")
+def add_stats(run: Run) -> DataFrame:
+    """Merge a batch of facts into the stored entity statistics, once."""
+    return publishing.add_to_stats(run.facts(), run.args.batch_name, run.args.out)
+
+
+@command("--out", "--genre", "--format", "--option")
+def export_profiles(run: Run) -> DataFrame:
+    """Append the stored training profiles to a document store."""
+    collection = DocumentCollection(run.args.format, dict(run.args.option), PROFILE_DOCUMENTS)
+    entries = run.workspace().profiles.read(split="train", genre=run.args.genre)
+    return publishing.export_profiles(entries, collection)
+
+
 @command("--out", "--orientation", "--from-stages")
 def train(run: Run) -> DataFrame:
     """Train and save the Naive Bayes model."""
@@ -239,12 +275,13 @@ def match(run: Run) -> DataFrame:
     )
 
 
-@command(*_STREAM)
+@command(*_STREAM, "--review-folders")
 def stream_annotations(run: Run) -> DataFrame:
     """Annotate review files with the lexicon as they arrive."""
     lexicon = inputs.lexicon(run.spark, run.args.data)
-    job = annotation_streams.annotate_reviews(run.stream("review_files"), lexicon, run.args.out)
-    return job.run(run.args.interval)
+    root = run.args.review_folders
+    files = stream_review_folders(run.spark, root) if root else run.stream("review_files")
+    return annotation_streams.annotate_reviews(files, lexicon, run.args.out).run(run.args.interval)
 
 
 @command(*_STREAM)

@@ -7,12 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
+from reelmood.functions.statistics import inverse_frequency
 from reelmood.functions.vectors import sparse_vector
 from reelmood.models.forests import DEFAULT_SEED, GenreForests
 from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
 from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
-from reelmood.operators.weights import MIN_BAG_PERCENT, is_frequent
+from reelmood.operators.weights import MIN_BAG_PERCENT, genre_totals, is_frequent
 from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 N_TREES = 20
@@ -40,24 +41,28 @@ class BagForest:
         """Fit on rows of (orientation, genre, entity, tf), ignoring entities rare in their bag.
 
         A vocabulary entity that is rare in every bag is 0 in all examples and can never split
-        them, so it gets no column. Trees differ in the columns they try but see all examples: with
-        one example per genre, resampling would only hide genres from them.
+        them, so it gets no column. That leaves at most `100 / min_percent` columns per genre.
+
+        Trees differ in the columns they try but see all examples: with one example per genre,
+        resampling would only hide genres from them.
         """
         sized = _with_bag_size(counts.frame, [*MODEL_KEY, "genre"])
-        frequent = is_frequent(min_percent)
-        vocabulary = fit_vocabulary(
-            counts.view(sized), size=vocabulary_size, counted=frequent
-        )
-        feature_no = F.row_number().over(Window.partitionBy(*MODEL_KEY).orderBy("vocab_index")) - 1
+        frequent = sized.where(is_frequent(min_percent))
+        if counts.n_rows > vocabulary_size:
+            frequent = frequent.join(fit_vocabulary(counts, vocabulary_size), _ENTITY, "left_semi")
+        classes = measure(fit_genre_index(counts.frame, F.sum("tf")))
+        feature_no = F.row_number().over(Window.partitionBy(*MODEL_KEY).orderBy("entity")) - 1
+        idf = inverse_frequency(F.col("n_bags"), F.col("count"))
         columns = measure(
-            vocabulary.join(sized.where(frequent), _ENTITY, "left_semi").select(
-                *_ENTITY, "idf", feature_no.alias("feature_no")
-            )
+            frequent.groupBy(*_ENTITY)
+            .count()
+            .join(genre_totals(classes.frame, MODEL_KEY), list(MODEL_KEY))
+            .select(*_ENTITY, idf.alias("idf"), feature_no.alias("feature_no"))
         )
         forests = GenreForests.fit(
             _vectors(sized, ["genre"], columns, min_percent),
             ["genre"],
-            measure(fit_genre_index(counts.frame, F.sum("tf"))),
+            classes,
             numTrees=N_TREES,
             maxDepth=MAX_DEPTH,
             impurity="gini",

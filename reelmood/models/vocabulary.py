@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
@@ -40,15 +40,9 @@ def split_counts(facts: DataFrame) -> tuple[DataFrame, Measured]:
     return counts.frame, counts.view(training_rows(counts.frame).drop("split"))
 
 
-def fit_vocabulary(
-    counts: Measured, size: int = VOCABULARY_SIZE, counted: Column | None = None
-) -> DataFrame:
-    """Each orientation's `size` most frequent entities, with index, counts and `idf`.
-
-    `counted` is a condition on the rows of `counts`, such as a floor on `tf`. Genres that fail it
-    do not lower an entity's IDF.
-    """
-    totals = entity_totals(counts.frame, MODEL_KEY, counted=counted)
+def fit_vocabulary(counts: Measured, size: int = VOCABULARY_SIZE) -> DataFrame:
+    """Each orientation's `size` most frequent entities, with index, counts and `idf`."""
+    totals = entity_totals(counts.frame, MODEL_KEY)
     kept = keep_most_frequent(totals, MODEL_KEY, size, counts.n_rows)
     return kept.select(*MODEL_KEY, "entity", "vocab_index", "total_count", "n_genres", "idf")
 

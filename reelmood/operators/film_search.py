@@ -1,11 +1,14 @@
 """The films that a query most likely talks about, by cosine of TF-IDF vectors.
 
-Common entities link nearly every query to nearly every film, so the pairs are never listed.
+Common entities link nearly every query to nearly every film, so the pairs are never listed. A
+film's strongest link to a query is the shared entity that adds most to their cosine.
 
-1. Each entity's k heaviest films give every query a bar that its k-th best film is sure to reach.
-2. A film is a candidate if a single shared entity gives it `min_share` of that bar. Candidates are
-   not limited in number. A film is missed only if all its shared entities are that faint.
+1. Each entity's k heaviest films give every query a bar: the k-th strongest link of any film.
+2. Every film with a link of `min_share` of that bar is a candidate, however many there are.
 3. Candidates are scored exactly.
+
+A film is missed only if its cosine is a sum of links that are all fainter than that, which happens
+mostly to queries with hundreds of entities.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +24,7 @@ _LAST_BAND = 12
 
 
 def nearest_films(
-    film_stats: DataFrame, names: DataFrame, k: int = 5, min_share: float = 0.3
+    film_stats: DataFrame, names: DataFrame, k: int = 5, min_share: float = 0.45
 ) -> DataFrame:
     """Up to `k` films per query with their `rank` and exact `cosine`.
 
@@ -66,15 +69,15 @@ def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
 
 
 def _bars(films: Measured, queries: Measured, k: int) -> Measured:
-    """A lower bound on each query's k-th best cosine; 0 if it shares entities with fewer films."""
+    """Each query's k-th strongest link; 0 if it shares entities with fewer films."""
     heaviest = top_k(films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k).drop("rank")
-    partial = (
+    links = (
         queries.frame.join(measure(heaviest).for_join(), "entity")
         .groupBy("query_id", "film_id")
-        .agg(F.sum(_contribution()).alias("at_least"))
+        .agg(F.max(_contribution()).alias("link"))
     )
-    leaders = top_k(partial, ["query_id"], [F.desc("at_least")], k)
-    bar = F.max(F.when(F.col("rank") == k, F.col("at_least")).otherwise(0.0))
+    leaders = top_k(links, ["query_id"], [F.desc("link")], k)
+    bar = F.max(F.when(F.col("rank") == k, F.col("link")).otherwise(0.0))
     return measure(leaders.groupBy("query_id").agg(bar.alias("bar")))
 
 

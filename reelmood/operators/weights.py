@@ -51,23 +51,14 @@ def with_tfidf(
     )
 
 
-def entity_totals(
-    counts: DataFrame, by: Sequence[str], count: str = "tf", counted: Column | None = None
-) -> DataFrame:
-    """Each entity's `total_count`, `n_genres` and `idf`.
-
-    With `counted`, a condition on the rows of `counts`, only the genres that meet it lower the IDF.
-    """
+def entity_totals(counts: DataFrame, by: Sequence[str], count: str = "tf") -> DataFrame:
+    """Each entity's `total_count`, `n_genres` and `idf`."""
     return (
         counts.groupBy(*by, "entity")
-        .agg(
-            F.sum(count).alias("total_count"),
-            F.count("*").cast("int").alias("n_genres"),
-            F.count_if(F.lit(True) if counted is None else counted).alias("df"),
-        )
+        .agg(F.sum(count).alias("total_count"), F.count("*").cast("int").alias("n_genres"))
         .join(genre_totals(counts, by), list(by))
-        .withColumn("idf", inverse_frequency(F.col("n_bags"), F.col("df")))
-        .drop("n_bags", "df")
+        .withColumn("idf", inverse_frequency(F.col("n_bags"), F.col("n_genres")))
+        .drop("n_bags")
     )
 
 

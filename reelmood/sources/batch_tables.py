@@ -1,11 +1,14 @@
 """Parquet tables that change batch by batch and survive a stop at any point.
 
-Each batch is written to a numbered folder and counts only once a marker has been put there. So
-readers never see half a batch, and a batch that is applied again is recognised. A table has one
-writer at a time. Superseded folders are left for the storage's retention rules to expire.
+Each try at a batch is written to a new folder and counts only once a marker has been put there. So
+readers never see half a batch, a batch that is applied again is recognised, and nothing is ever
+overwritten. A table has one writer at a time. Superseded and abandoned folders are left for the
+storage's retention rules to expire.
 """
 
+import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,43 +23,47 @@ _MARKER = "_done_"
 _WHOLE_TABLE = "whole"
 
 
+class Batch(NamedTuple):
+    number: int
+    folder: str
+    label: str
+
+
 class BatchTable:
-    """The numbered folders of one table."""
+    """The batch folders of one table."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark, self.path, self.schema = spark, path, schema
         self._columns = StructType.fromDDL(schema).fieldNames()
         self._files = FileSystem(spark, path)
 
-    def batches(self) -> dict[int, str]:
-        """The finished batches in order, each with the label it was written under."""
-        labels = {}
-        for marker in self._files.find(self.path, f"batch=*/{_MARKER}*"):
-            folder, name = marker.split("/")[-2:]
-            labels[int(folder.removeprefix("batch="))] = unquote(name.removeprefix(_MARKER))
-        return dict(sorted(labels.items()))
+    def batches(self, number: int | str = "*") -> list[Batch]:
+        """The finished batches in order, or only the one with a given number."""
+        found = []
+        for marker in self._files.find(self.path, f"batch={number}/attempt=*/{_MARKER}*"):
+            folder, name = marker.rsplit("/", 1)
+            batch_no = int(folder.split("/")[-2].removeprefix("batch="))
+            found.append(Batch(batch_no, folder, unquote(name.removeprefix(_MARKER))))
+        return sorted(found)
 
     def has(self, batch_no: int) -> bool:
-        return bool(self._files.find(self._folder(batch_no), f"{_MARKER}*"))
+        return bool(self.batches(batch_no))
 
     def next_batch_no(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return max((batch.number for batch in self.batches()), default=-1) + 1
 
     def _write(self, rows: DataFrame, batch_no: int, label: str = "") -> None:
-        folder = self._folder(batch_no)
-        rows.select(*self._columns).write.mode("overwrite").parquet(folder)
+        folder = f"{self.path}/batch={batch_no}/attempt={uuid.uuid4()}"
+        rows.select(*self._columns).write.parquet(folder)
         self._files.write_text(f"{folder}/{_MARKER}{quote(label, safe='')}", "")
 
-    def _read(self, batch_nos: Sequence[int]) -> DataFrame:
+    def _read(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with their number in the column `batch`."""
         schema = f"{self.schema}, batch bigint"
-        if not batch_nos:
+        if not batches:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_nos))
-
-    def _folder(self, batch_no: int) -> str:
-        return f"{self.path}/batch={batch_no}"
+        reader = self.spark.read.schema(f"{schema}, attempt string").option("basePath", self.path)
+        return reader.parquet(*(batch.folder for batch in batches)).drop("attempt")
 
 
 class AppendTable(BatchTable):
@@ -66,10 +73,10 @@ class AppendTable(BatchTable):
         """Store `rows` as batch `batch_no` unless it is there already; return it as stored."""
         if not self.has(batch_no):
             self._write(rows, batch_no)
-        return self._read([batch_no]).drop("batch")
+        return self._read(self.batches(batch_no)).drop("batch")
 
     def read(self) -> DataFrame:
-        return self._read(list(self.batches())).drop("batch")
+        return self._read(self.batches()).drop("batch")
 
 
 class SnapshotTable(BatchTable):
@@ -80,12 +87,12 @@ class SnapshotTable(BatchTable):
 
         A change with a label is applied at most once.
         """
-        if not label or label not in self.batches().values():
+        if not label or all(batch.label != label for batch in self.batches()):
             self._write(change(self.read()), self.next_batch_no(), label)
         return self.read()
 
     def read(self) -> DataFrame:
-        return self._read(list(self.batches())[-1:]).drop("batch")
+        return self._read(self.batches()[-1:]).drop("batch")
 
 
 class UpsertTable(BatchTable):
@@ -124,10 +131,10 @@ class UpsertTable(BatchTable):
         rows = self._read(live)
         return (self._newest(rows) if len(live) > 1 else rows).drop("batch")
 
-    def _live_batches(self) -> list[int]:
+    def _live_batches(self) -> list[Batch]:
         batches = self.batches()
-        start = max((no for no, label in batches.items() if label == _WHOLE_TABLE), default=0)
-        return [no for no in batches if no >= start]
+        start = max((batch.number for batch in batches if batch.label == _WHOLE_TABLE), default=0)
+        return [batch for batch in batches if batch.number >= start]
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.keys, [F.desc(self.version)])

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 
 def write_json_lines(rows: DataFrame, folder: str) -> None:
-    """Write a folder of text files with one JSON object per row, nulls spelled out."""
+    """Write a new folder of text files with one JSON object per row, nulls spelled out."""
     lines = rows.select(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}))
-    lines.write.mode("overwrite").text(folder)
+    lines.write.text(folder)
 
 
 def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -92,7 +92,7 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, out):
     table.append(rows, 0)
     with stopped():
         table.append(breaks_midway(rows), 1)
-    rows.write.mode("append").parquet(f"{out}/batch=1")
+    rows.write.parquet(f"{out}/batch=1/attempt=unmarked")
     assert table.read().count() == 2
     for _ in range(2):
         table.append(rows, 1)
@@ -121,7 +121,8 @@ def test_upserts_keep_the_newest_row_through_compactions(spark, out, version, ne
     table.upsert(frame(spark, [("hot", 99)], PAIR), 5)
     others = [(f"own{batch_no}", value) for batch_no, value in enumerate(values)]
     assert_same_rows(table.read(), [("hot", newest), *others])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=4", "batch=5"}
+    opened = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert opened == {"batch=4", "batch=5"}
 
 
 def test_json_lines_hold_one_object_per_row(spark, out):

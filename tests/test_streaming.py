@@ -13,6 +13,7 @@ from reelmood.jobs.profiling import build_profiles
 from reelmood.plans import inputs
 from reelmood.sources.batch_tables import AppendTable
 from reelmood.sources.tables import read_table, stream_table
+from reelmood.sources.text_files import stream_review_folders
 from reelmood.streaming import annotation, profiling, queries
 from tests.awkward_data import START, awkward_tables
 from tests.support import assert_same_rows, expected_rows, write_file
@@ -107,3 +108,14 @@ def test_a_maximum_delay_ignores_only_rows_later_than_that(arrive, out):
         hours = annotation.watch_health(stream, out, max_delay="3 days").run()
     expected = [(START.replace(day=19), 1), (START.replace(day=20), 1)]
     assert_same_rows(hours.select("hour_start", "n_calls"), expected)
+
+
+def test_text_files_are_annotated_as_they_land_in_their_folders(spark, awkward_dir, tmp_path, out):
+    for name, body in [("reviews/pos/4_8.txt", "Good ghosts"), ("test_reviews/neg/0_1.txt", "Hm")]:
+        file = tmp_path / "corpus" / name
+        file.parent.mkdir(parents=True)
+        file.write_text(body)
+        files = stream_review_folders(spark, str(tmp_path / "corpus"))
+        stored = annotation.annotate_reviews(files, inputs.lexicon(spark, awkward_dir), out).run()
+    expected = [("train", "pos", 5, [("ghosts", 0.25)]), ("test", "neg", 1, [])]
+    assert_same_rows(stored.drop("file_path"), expected)

@@ -32,10 +32,10 @@ def test_anything_but_a_finite_number_counts_as_zero(spark):
 
 
 def test_review_id_comes_from_the_file_name(spark):
-    numbered = {"a/pos/3467_7.txt": 3468, "007_9.txt": 8, "a/0_.txt": 1, f"{'9' * 18}_.txt": 10**18}
+    numbered = {"a/pos/812_9.txt": 813, "007_9.txt": 8, "a/0_.txt": 1, f"{'9' * 18}_.txt": 10**18}
     others = ["notes.txt", "5.txt", "5_1.TXT", "5_1.txt\n", "5_1/a.txt", f"{'9' * 19}_1.txt"]
     check(spark, text.review_id, numbered | dict.fromkeys(others, 0))
-    check(spark, lambda path: text.review_id(path, offset=0), {"a/pos/3467_7.txt": 3467})
+    check(spark, lambda path: text.review_id(path, offset=0), {"a/pos/812_9.txt": 812})
 
 
 def test_film_ids_ignore_leading_zeros(spark):
