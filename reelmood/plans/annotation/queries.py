@@ -18,7 +18,11 @@ from reelmood.sources.tables import read_table
 
 
 def extract_review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 1: each answered review file with its cleaned, lemmatized mentions."""
+    """Stage 1: each answered review file with its cleaned, lemmatized mentions.
+
+    A file's answer is its first successful call within four; files without one go to a failure log.
+    Mentions keep their order and repeats, and are not trimmed.
+    """
     return extraction.extract_entities(
         read_table(spark, data_dir, "review_files"),
         inputs.service(spark, data_dir),
@@ -28,7 +32,11 @@ def extract_review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per mention that the opinion lexicon finds, for when there is no service."""
+    """One row per mention that the opinion lexicon finds, for when there is no service.
+
+    Every word of five or more letters is a mention with the sentiment of its sentence. `pos` counts
+    a file's mentions from 0.
+    """
     texts = inputs.review_texts(spark, data_dir).select("file_path", "body")
     return flatten_mentions(inputs.lexicon(spark, data_dir).with_mentions(texts), position="pos")
 
@@ -53,7 +61,10 @@ def annotate_with_model(
 
 
 def annotation_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files were annotated within four tries, which failed, and which are owed a try."""
+    """Which files were annotated within four tries, which failed, and which are owed a try.
+
+    One row per file. `extra_calls` counts calls that were made after the file was already settled.
+    """
     return extraction.report_retries(
         read_table(spark, data_dir, "review_files"),
         read_table(spark, data_dir, "annotator_calls"),
@@ -62,7 +73,11 @@ def annotation_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotations that a restarted extraction adds to those already stored."""
+    """The annotations that a restarted extraction adds to those already stored.
+
+    A numbered file is owed if its corpus has no stored row with its id. Only those files reach the
+    annotator.
+    """
     return extraction.resume_extraction(
         read_table(spark, data_dir, "review_files"),
         read_table(spark, data_dir, "annotated_reviews"),
@@ -73,7 +88,11 @@ def resume_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_annotated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored annotations after newer review files have replaced or joined them."""
+    """The stored annotations after newer review files have replaced or joined them.
+
+    Of several answered files for one review, the most recently modified wins. `action` is `kept`,
+    `replaced` or `inserted`.
+    """
     return extraction.upsert_annotations(
         read_table(spark, data_dir, "review_files"),
         read_table(spark, data_dir, "annotated_reviews"),
@@ -84,26 +103,41 @@ def upsert_annotated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_lemma_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each raw name from the service is cleaned and lemmatized, and how often it occurs."""
+    """How each raw name from the service is cleaned and lemmatized, and how often it occurs.
+
+    One row per distinct raw name, for checking the noun tables. `via` is `exception`, `rule` or
+    `none`.
+    """
     names = name_counts(read_table(spark, data_dir, "annotator_calls"))
     traced = inputs.lemmatizer(spark, data_dir).trace(names)
     return traced.select("raw_name", "cleaned", "lemma", "via", "entity", "n_mentions")
 
 
 def annotate_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lemmatized mentions of each query, numbered across all its texts."""
+    """The lemmatized mentions of each query, numbered across all its texts.
+
+    `pos` counts from 0, by text id and then by place in the text. Entities are trimmed after their
+    lemma is looked up.
+    """
     texts = read_table(spark, data_dir, "query_texts")
     mentions = queries.query_mentions(texts, inputs.lemmatizer(spark, data_dir))
     return queries.number_mentions(mentions)
 
 
 def query_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query entity's count, mean and deviation, beside its order-dependent folded value."""
+    """Each query entity's count, mean and deviation, beside its order-dependent folded value.
+
+    Shows how far folding, which the matchers use by default, is from the plain mean.
+    """
     return queries.summarize_queries(inputs.submitted_mentions(spark, data_dir))
 
 
 def query_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's classifier input: its salient entities, and their means and deviations."""
+    """Each query's classifier input: its salient entities, and their means and deviations.
+
+    One row per query, with three sorted sets that are each deduplicated on their own and so need
+    not line up.
+    """
     texts = read_table(spark, data_dir, "query_texts")
     stats = queries.salient_query_stats(texts, inputs.lemmatizer(spark, data_dir))
     return queries.feature_rows(stats)

@@ -15,7 +15,11 @@ from reelmood.sources.tables import read_table
 
 
 def classify_queries_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's nine likeliest genres by Naive Bayes, from its salient entities."""
+    """Each query's nine likeliest genres by Naive Bayes, from its salient entities.
+
+    There is one model per orientation, trained on one bag per genre. A query without known entities
+    gets the prior. The fit on the training bags is logged.
+    """
     return classification.classify_with_bayes(
         inputs.facts(spark, data_dir),
         read_table(spark, data_dir, "query_texts"),
@@ -24,47 +28,77 @@ def classify_queries_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_bayes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parameters of the Naive Bayes model after it has been saved and loaded again."""
+    """The parameters of the Naive Bayes model after it has been saved and loaded again.
+
+    One row per genre and entity it holds. All other vocabulary entities have the genre's
+    `theta_absent`.
+    """
     model = classification.train_bayes(inputs.facts(spark, data_dir), scratch_folder(spark))
     return model.parameters()
 
 
 def evaluate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genre that Naive Bayes gives each bag, with accuracy and weighted F1 per corpus."""
+    """The genre that Naive Bayes gives each bag, with accuracy and weighted F1 per corpus.
+
+    Only the test corpora measure anything new; the training corpora show whether the genres can be
+    told apart at all.
+    """
     return bayes_evaluation.evaluate_on_bags(inputs.facts(spark, data_dir))
 
 
 def bayes_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision and recall per genre when Naive Bayes classifies single held-out reviews."""
+    """Precision and recall per genre when Naive Bayes classifies single held-out reviews.
+
+    A prediction is correct if it is any one of the review's genres.
+    """
     return bayes_evaluation.evaluate_on_reviews(inputs.facts(spark, data_dir))
 
 
 def tune_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of each pair of frequency floors, with the best one marked."""
+    """The cross-validated accuracy of each pair of frequency floors, with the best one marked.
+
+    Reviews are dealt into three folds by id. The best setting is refitted on all training facts and
+    saved.
+    """
     return classification.tune_bayes(inputs.facts(spark, data_dir), scratch_folder(spark))
 
 
 def score_queries_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's score and share for every genre, with its entities not weighted by IDF."""
+    """Each query's score and share for every genre, with its entities not weighted by IDF.
+
+    Entities are taken as cleaned, without lemmas, trimming or a salience filter.
+    """
     model = BayesModel.from_facts(inputs.facts(spark, data_dir))
     names = entity_names(read_table(spark, data_dir, "query_texts"))
     return model.score_shares(names, ["query_id"])
 
 
 def explain_genre_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The `k` entities that most favour each query's genre over the runner-up."""
+    """The `k` entities that most favour each query's genre over the runner-up.
+
+    An entity's `margin` is what it adds to the winner's lead. Queries without known entities have
+    no rows.
+    """
     model = BayesModel.from_facts(inputs.facts(spark, data_dir))
     names = trim_entities(entity_names(read_table(spark, data_dir, "query_texts")))
     return model.explain(names, ["query_id"], k)
 
 
 def impute_missing_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A suggested genre for every archived review whose label lookup failed."""
+    """A suggested genre for every archived review whose label lookup failed.
+
+    The model is fitted without the genre `NA`. `n_entities` says how many known entities the
+    suggestion rests on.
+    """
     return bayes_evaluation.impute_genres(inputs.facts(spark, data_dir))
 
 
 def classify_queries_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query's three best genres by a forest trained on one bag per genre."""
+    """Each query's three best genres by a forest trained on one bag per genre.
+
+    The bags are rebuilt from the stored annotations and labels. `raw` is the genre's vote out of 20
+    trees.
+    """
     return classification.classify_with_forest(
         read_table(spark, data_dir, "annotated_reviews"),
         inputs.labels(spark, data_dir),
@@ -78,7 +112,10 @@ def evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A genre for each held-out review from a forest trained on single reviews."""
+    """A genre for each held-out review from a forest trained on single reviews.
+
+    `hit` says whether it is one of the review's own genres.
+    """
     return classify_held_out_reviews(inputs.facts(spark, data_dir))
 
 

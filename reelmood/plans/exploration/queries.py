@@ -16,7 +16,10 @@ from reelmood.sources.tables import read_table
 
 
 def approx_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct entities and reviews per genre and corpus, to size a build beforehand."""
+    """Estimated distinct entities and reviews per genre and corpus, to size a build beforehand.
+
+    The standard error is under 1%. A corpus as a whole has the genre `*`.
+    """
     return sketches.distinct_counts(profile_facts(inputs.facts(spark, data_dir)))
 
 
@@ -26,28 +29,45 @@ def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities with 1% of a bag or more, found without counting the long tail."""
+    """The entities with 1% of a bag or more, found without counting the long tail.
+
+    None below 0.9% is returned, and a count is off by 0.1% of the bag at most.
+    """
     return sketches.dominant_entities(profile_facts(inputs.facts(spark, data_dir)))
 
 
 def approx_query_films(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The `k` films that each query most likely talks about, allowing a few misses."""
+    """The `k` films that each query most likely talks about, allowing a few misses.
+
+    The cosines are exact; only the choice of candidates is approximate.
+    """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     names = trim_entities(entity_names(read_table(spark, data_dir, "query_texts")))
     return nearest_films(film_stats(reviews, inputs.labels(spark, data_dir)), names, k)
 
 
 def propagate_genre_labels(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:
-    """Genre scores for reviews of unknown genre, spread from others through shared entities."""
+    """Genre scores for reviews of unknown genre, spread from others through shared entities.
+
+    One row per such review and genre that reaches it. A review's scores sum to 1 at most.
+    """
     return propagate_genres(inputs.facts(spark, data_dir), iterations)
 
 
 def cluster_sentiment_shapes(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Well-attested genre entities in `k` clusters by the shape of their sentiment histogram."""
+    """Well-attested genre entities in `k` clusters by the shape of their sentiment histogram.
+
+    An entity takes part with 20 binned values or more. All corpora and genres are clustered
+    together.
+    """
     stats = entity_stats(profile_facts(inputs.facts(spark, data_dir)), histogram=True)
     return cluster_shapes(stats, k)
 
 
 def discover_review_themes(spark: SparkSession, data_dir: str, n_themes: int = 12) -> DataFrame:
-    """Every review's mix of themes that are learned from entities, regardless of genre."""
+    """Every review's mix of themes that are learned from entities, regardless of genre.
+
+    One row per review id, with its shares of all themes, its main theme, and the entities that lead
+    that theme.
+    """
     return Themes.fit(read_table(spark, data_dir, "annotated_reviews"), n_themes).mixes()

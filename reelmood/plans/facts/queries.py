@@ -14,20 +14,30 @@ from reelmood.sources.tables import read_table
 
 
 def build_genre_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 2: one fact per stored mention and genre of the review's film."""
+    """Stage 2: one fact per stored mention and genre of the review's film.
+
+    Reviews meet labels by id inside their corpus, and rows without a partner are dropped. Repeated
+    reviews, mentions and genres all multiply.
+    """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     return profiling.build_facts(reviews, inputs.labels(spark, data_dir), scratch_folder(spark))
 
 
 def reviews_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled review filed under each of its genres, with its mentions intact."""
+    """Every labelled review filed under each of its genres, with its mentions intact.
+
+    Unlike the facts, this keeps reviews that have no mentions.
+    """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     filed = facts.fan_out_genres(facts.attach_labels(reviews, inputs.labels(spark, data_dir)))
     return filed.select(*BAG_KEY, "review_id", "film_id", "mentions")
 
 
 def fold_review_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's mentions sorted by entity, and with an entity's repeats folded into one."""
+    """Each review's mentions sorted by entity, and with an entity's repeats folded into one.
+
+    One row per stored row. Repeats are folded in text order by the running pairwise average.
+    """
     return read_table(spark, data_dir, "annotated_reviews").select(
         *REVIEW_KEY,
         sort_mentions("mentions").alias("sorted_mentions"),
@@ -36,7 +46,11 @@ def fold_review_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_genre_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's sentiment folded across a genre's reviews, so that later ones weigh most."""
+    """Each entity's sentiment folded across a genre's reviews, so that later ones weigh most.
+
+    Each review first gives one folded value per entity. Those go by review id and then by value;
+    `n_values` counts them.
+    """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     return facts.fold_by_genre(reviews, inputs.labels(spark, data_dir))
 
@@ -49,12 +63,19 @@ def export_mentions_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_mentions(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The `k` most positive facts of each corpus."""
+    """The `k` most positive facts of each corpus.
+
+    Ties go by review id, entity and genre. Equal rows each take a place, and facts without a genre
+    take part.
+    """
     return facts.most_positive(inputs.facts(spark, data_dir), k)
 
 
 def genre_bags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genre's entities with their counts: the document that weights and models see."""
+    """Each genre's entities with their counts: the document that weights and models see.
+
+    One row per corpus and genre, listing trimmed entities in order.
+    """
     return stats.genre_bags(facts.profile_facts(inputs.facts(spark, data_dir)))
 
 

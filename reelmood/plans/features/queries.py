@@ -12,12 +12,19 @@ from reelmood.sources.stages import Workspace
 
 
 def entity_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each orientation's model vocabulary, with index, total count and inverse genre frequency."""
+    """Each orientation's model vocabulary, with index, total count and inverse genre frequency.
+
+    The 262,144 most frequent untrimmed entities of the training facts, ties by name.
+    """
     return vocabulary.fit_vocabulary(vocabulary.training_counts(inputs.facts(spark, data_dir)))
 
 
 def genre_tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bags of both splits as stored sparse vectors over the training vocabulary."""
+    """The bags of both splits as stored sparse vectors over the training vocabulary.
+
+    One row per corpus and genre, with ascending `indices` and their counts and weights. Test facts
+    never change an index or an IDF.
+    """
     stage = Workspace(spark, scratch_folder(spark)).genre_vectors
     return stage.write(vocabulary.genre_vectors(inputs.facts(spark, data_dir)))
 
@@ -29,7 +36,10 @@ def dense_genre_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entities that make up 1% of their bag or more, with the weights a forest sees."""
+    """The entities that make up 1% of their bag or more, with the weights a forest sees.
+
+    An entity's IDF counts only the genres in which it reaches that share.
+    """
     return weights.frequent_terms(with_genre(inputs.facts(spark, data_dir)))
 
 
@@ -46,10 +56,17 @@ def shared_entity_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -
 
 
 def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's weight by way of its hash bucket, which needs no vocabulary."""
+    """Each entity's weight by way of its hash bucket, which needs no vocabulary.
+
+    There are 1,024 buckets, and entities that fall into one share its count and weight.
+    """
     return weights.hashed_tfidf(with_genre(inputs.facts(spark, data_dir)))
 
 
 def index_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label's genres as class numbers fitted on the training labels, and mapped back."""
+    """Every label's genres as class numbers fitted on the training labels, and mapped back.
+
+    The most frequent genre is 0. A genre that training did not see gets no number and is logged as
+    an error.
+    """
     return classification.index_genres(inputs.labels(spark, data_dir), scratch_folder(spark))

@@ -13,29 +13,48 @@ from reelmood.sources.tables import read_table
 
 
 def scan_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every review file with the id in its name, flagged if misnamed, empty or a repeated id."""
+    """Every review file with the id in its name, flagged if misnamed, empty or a repeated id.
+
+    One row per file. A file without a number has id 0. Flagged files are stored like the others and
+    also copied to a quarantine, so a stray file never stops an ingestion.
+    """
     files = read_table(spark, data_dir, "review_files")
     return ingestion.ingest_reviews(files, scratch_folder(spark))
 
 
 def review_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each corpus's files in numeric order, with the gaps that show where files went missing."""
+    """Each corpus's files in numeric order, with the gaps that show where files went missing.
+
+    One row per numbered file: its `file_no`, its `list_pos` from 1, and `missing_before`, the
+    unused numbers since the file before it.
+    """
     return reviews.manifest(read_table(spark, data_dir, "review_files"))
 
 
 def join_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review as a single line, for tools that read one text per line."""
+    """Each review as a single line, for tools that read one text per line.
+
+    One row per file. Only CR, LF and CRLF end a line; each becomes one space, except at the very
+    end.
+    """
     return reviews.as_single_lines(read_table(spark, data_dir, "review_files"))
 
 
 def first_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """A repeatable trial set: the first `n` files of each corpus with their genres."""
+    """A repeatable trial set: the first `n` files of each corpus with their genres.
+
+    Files go by number and then by path. `genres` is null for a file without a label.
+    """
     files = read_table(spark, data_dir, "review_files")
     return reviews.first_files(files, inputs.labels(spark, data_dir), n)
 
 
 def parse_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw label lines as typed rows, each with a verdict on whether it is well formed."""
+    """Raw label lines as typed rows, each with a verdict on whether it is well formed.
+
+    One row per line that is neither a header nor empty. The verdict is `ok`, `field_count` or
+    `bad_number`; lines that are not `ok` have null fields and are copied to a quarantine.
+    """
     lines = read_table(spark, data_dir, "escaped_label_lines")
     payload = F.coalesce("genre_payload", F.lit(labels.EMPTY_PAYLOAD))
     return ingestion.ingest_label_lines(lines, scratch_folder(spark)).select(
@@ -50,18 +69,29 @@ def parse_label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_genre_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's film and genres from the base64 payloads, with why a payload gave none."""
+    """Each review's film and genres from the base64 payloads, with why a payload gave none.
+
+    One row per label. A payload that is missing, unreadable or an empty list gives the genre `NA`.
+    """
     return inputs.labels(spark, data_dir)
 
 
 def decode_escaped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The film and genres on each data line of the older, backslash-escaped label files."""
+    """The film and genres on each data line of the older, backslash-escaped label files.
+
+    One row per well-formed line, even if two lines label the same review. A payload without genres
+    gives `NA`.
+    """
     lines = read_table(spark, data_dir, "escaped_label_lines")
     return labels.decode_escaped_lines(lines).drop("payload_state")
 
 
 def merge_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One label per review from both formats, the older files filling in what the newer lack."""
+    """One label per review from both formats, the older files filling in what the newer lack.
+
+    A label with genres beats one without; after that the newer format wins, and then the later
+    line. `origin` says which format a label came from.
+    """
     return ingestion.merge_label_formats(
         read_table(spark, data_dir, "label_rows"),
         read_table(spark, data_dir, "escaped_label_lines"),
@@ -70,12 +100,20 @@ def merge_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_label_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each label's row number in its file, and how far lost rows shift it from the review id."""
+    """Each label's row number in its file, and how far lost rows shift it from the review id.
+
+    A `shift` other than 0 means that pairing labels with reviews by row number would go wrong
+    there.
+    """
     return labels.row_shifts(read_table(spark, data_dir, "label_rows"))
 
 
 def pair_reviews_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The n-th file beside the n-th label line, and whether their ids agree."""
+    """The n-th file beside the n-th label line, and whether their ids agree.
+
+    One row per place up to the longer side of each corpus. Corpora whose sides differ in length are
+    logged.
+    """
     lines = labels.data_rows(read_table(spark, data_dir, "escaped_label_lines"))
     pairs = ingestion.pair_by_position(
         read_table(spark, data_dir, "review_files"),
@@ -86,7 +124,11 @@ def pair_reviews_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per corpus, how many reviews and labels would be lost or doubled by joining the two."""
+    """Per corpus, how many reviews and labels would be lost or doubled by joining the two.
+
+    Run it before building facts, whose inner join drops unpaired rows without a word. Reviews are
+    the stored annotations and the numbered files together.
+    """
     return labels.audit_coverage(
         read_table(spark, data_dir, "review_files"),
         read_table(spark, data_dir, "annotated_reviews"),
@@ -97,10 +139,16 @@ def audit_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_film_labels(
     spark: SparkSession, data_dir: str, film_id: int | None = 271829, genre: str | None = "Farce"
 ) -> DataFrame:
-    """The labels that belong to one film or list one genre."""
+    """The labels that belong to one film or list one genre.
+
+    `by_film` and `by_genre` say which of the two a label matched. Genre names are compared exactly.
+    """
     return labels.find_labels(inputs.labels(spark, data_dir), film_id, genre)
 
 
 def genre_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genres in use, with how many reviews, films and corpora each has."""
+    """The genres in use, with how many reviews, films and corpora each has.
+
+    All corpora are taken together. `n_only` counts the reviews that have no other genre.
+    """
     return labels.genre_catalog(inputs.labels(spark, data_dir))

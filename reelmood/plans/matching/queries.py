@@ -13,12 +13,20 @@ from reelmood.sources.tables import read_table
 
 
 def match_queries_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each folded query entity is to its mean in every stored profile that has it."""
+    """How close each folded query entity is to its mean in every stored profile that has it.
+
+    One row per query, training profile and shared entity, ranked inside the profile by weight. The
+    similarity is 1 minus the distance, and can be negative.
+    """
     return _match_stored_profiles(spark, data_dir, "gaussian")
 
 
 def match_queries_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each folded query entity overlaps with its histogram in every stored profile."""
+    """How each folded query entity overlaps with its histogram in every stored profile.
+
+    One row per query, training profile and shared entity. Counts are compared as they are, so a
+    much-mentioned entity scores low against a single value.
+    """
     return _match_stored_profiles(spark, data_dir, "jaccard")
 
 
@@ -29,7 +37,11 @@ def _match_stored_profiles(spark: SparkSession, data_dir: str, metric: str) -> D
 
 
 def match_gaussian_unfolded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overlap of the normal distributions of an entity in a query and in each profile."""
+    """The overlap of the normal distributions of an entity in a query and in each profile.
+
+    All of a query's mentions are used. Where either side has no deviation, the similarity is 1
+    minus the distance of the means.
+    """
     entries = salient_entries(inputs.training_facts(spark, data_dir))
     return matching.match_gaussian_unfolded(inputs.submitted_mentions(spark, data_dir), entries)
 
@@ -41,7 +53,10 @@ def match_jaccard_unfolded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_orientations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each query entity against a genre's positive and negative profile, side by side."""
+    """Each query entity against a genre's positive and negative profile, side by side.
+
+    A side whose profile lacks the entity is null, not 0.
+    """
     entries = salient_entries(inputs.training_facts(spark, data_dir))
     return matching.compare_orientations(inputs.submitted_mentions(spark, data_dir), entries)
 
@@ -54,7 +69,11 @@ def compare_orientations_jaccard(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def rank_genres_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One weighted score per query and profile, with the profiles ranked for each query."""
+    """One weighted score per query and profile, with the profiles ranked for each query.
+
+    The score sums TF-IDF times closeness over the shared entities, so disagreement counts against a
+    profile.
+    """
     entries = weighted_entries(inputs.training_facts(spark, data_dir))
     folded = fold_queries(inputs.submitted_mentions(spark, data_dir))
     return matching.rank_profiles(matching.profile_scores(folded, entries))
@@ -76,7 +95,11 @@ def match_texts_with_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_profile_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each held-out review's best profile, and whether its genre and verdict are the review's."""
+    """Each held-out review's best profile, and whether its genre and verdict are the review's.
+
+    Measures whether matching works. Reviews without a label, or without an entity in any profile,
+    are left out.
+    """
     return matching.evaluate_matching(
         held_out_rows(read_table(spark, data_dir, "annotated_reviews")),
         inputs.labels(spark, data_dir),
@@ -85,13 +108,21 @@ def evaluate_profile_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_profile_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which genres talk about the same things, and how alike they feel about them."""
+    """Which genres talk about the same things, and how alike they feel about them.
+
+    One row per orientation and pair of genres that share an entry: the cosine of their weights and
+    the mean overlap of their histograms.
+    """
     entries = weighted_entries(inputs.training_facts(spark, data_dir), histogram=True)
     return comparisons.genre_similarity(entries)
 
 
 def entity_polarity_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per genre, the entities on which positive and negative reviews disagree most."""
+    """Per genre, the entities on which positive and negative reviews disagree most.
+
+    One row per entity that is salient in both orientations, ranked by the size of the `gap` between
+    its means.
+    """
     return comparisons.polarity_contrast(inputs.training_facts(spark, data_dir))
 
 

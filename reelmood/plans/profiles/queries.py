@@ -17,12 +17,20 @@ DEFAULT_GENRES = ("Chiller", "Chronicle", "Farce", "Reportage")
 
 
 def build_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage 3: each genre's salient entities with their weight and distribution of sentiment."""
+    """Stage 3: each genre's salient entities with their weight and distribution of sentiment.
+
+    One row per corpus, genre and trimmed entity whose mean sentiment is beyond 0.3 either way.
+    `tfidf` and `vocab_index` are taken from all facts, before that filter.
+    """
     return profiling.build_profiles(inputs.facts(spark, data_dir), scratch_folder(spark))
 
 
 def reviews_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stages 1 to 3 in one restartable run, from review files to stored profiles."""
+    """Stages 1 to 3 in one restartable run, from review files to stored profiles.
+
+    Each stage is stored and read by the next. Files without a number, an answer or a label add
+    nothing.
+    """
     return profiling.run_all_stages(
         read_table(spark, data_dir, "review_files"),
         inputs.labels(spark, data_dir),
@@ -33,7 +41,11 @@ def reviews_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unfiltered profiles of weight and mean sentiment, an entity counting once per review."""
+    """Unfiltered profiles of weight and mean sentiment, an entity counting once per review.
+
+    The older kind of profile, from review files: entities are neither lemmatized nor trimmed, and
+    their repeats inside a review are folded first.
+    """
     return profiling.build_mean_profiles(
         read_table(spark, data_dir, "review_files"),
         inputs.labels(spark, data_dir),
@@ -43,7 +55,11 @@ def build_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mean_profiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean profiles with files and label lines paired by position instead of by id."""
+    """Mean profiles with files and label lines paired by position instead of by id.
+
+    For label files whose ids cannot be trusted. A file without an answer still takes its place, and
+    a label with an empty list gives no genre.
+    """
     return profiling.mean_profiles_by_position(
         read_table(spark, data_dir, "review_files"),
         read_table(spark, data_dir, "escaped_label_lines"),
@@ -52,7 +68,10 @@ def mean_profiles_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_entities_by_genre(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """Each genre's `k` most distinctive entities among the strongly felt ones."""
+    """Each genre's `k` most distinctive entities among the strongly felt ones.
+
+    The quickest view of a profile: its entries ranked by TF-IDF, ties by entity.
+    """
     best = profiles.most_distinctive(profiles.weighted_entries(inputs.facts(spark, data_dir)), k)
     return best.select(*ENTRY_KEY, "rank", "tfidf", "avg_sent", "std_sent", "num_sents")
 
@@ -64,13 +83,21 @@ def lexicon_top_entities(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 
 
 def film_profiles(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each film's `k` most distinctive salient entities, with films as the documents."""
+    """Each film's `k` most distinctive salient entities, with films as the documents.
+
+    All corpora are pooled, and a mention counts once whatever the film's genres. Reviews without a
+    valid film id are left out.
+    """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     return profiles.film_profiles(reviews, inputs.labels(spark, data_dir), k)
 
 
 def entity_sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean and deviation of every genre and entity, numbered in report order."""
+    """Count, mean and deviation of every genre and entity, numbered in report order.
+
+    Nothing is filtered; `salient` marks the rows that a profile would keep. A corpus's rows go by
+    genre and entity, both descending.
+    """
     return stats.stats_report(stats.entity_stats(profile_facts(inputs.facts(spark, data_dir))))
 
 
@@ -80,12 +107,20 @@ def genre_stat_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each genre are left after each step of building a profile."""
+    """How many rows of each genre are left after each step of building a profile.
+
+    Five rows per corpus and genre: `facts`, `mean_profile` (spellings), `entity_stats` (trimmed
+    entities), `full_profile` (salient ones) and `weighted` (those with a weight above 0).
+    """
     return profiles.stage_counts(inputs.facts(spark, data_dir))
 
 
 def merge_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's stored statistics after the annotated reviews are merged in as a new batch."""
+    """The archive's stored statistics after the annotated reviews are merged in as a new batch.
+
+    The merge reads only the stored statistics, never the archived facts. `action` is `kept`,
+    `updated` or `inserted`.
+    """
     out = scratch_folder(spark)
     publishing.add_to_stats(inputs.facts(spark, data_dir), "archive", out)
     reviews = read_table(spark, data_dir, "annotated_reviews")
@@ -94,7 +129,10 @@ def merge_entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training profiles as read back from a collection of JSON documents."""
+    """The training profiles as read back from a collection of JSON documents.
+
+    One document per entry. Any store with a Spark connector can take the place of the JSON folder.
+    """
     entries = profiles.weighted_entries(inputs.training_facts(spark, data_dir), histogram=True)
     options = {"path": f"{scratch_folder(spark)}/profile_documents"}
     collection = DocumentCollection("json", options, PROFILE_DOCUMENTS)
@@ -104,7 +142,11 @@ def export_profile_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def replace_genre_profiles(
     spark: SparkSession, data_dir: str, genres: Collection[str] = DEFAULT_GENRES
 ) -> DataFrame:
-    """A store of training profiles in which `genres` are republished from both splits."""
+    """A store of training profiles in which `genres` are republished from both splits.
+
+    Returns the whole store. The chosen genres have `edition` 2, and the files of all others are
+    left untouched.
+    """
     out = scratch_folder(spark)
     publishing.publish_edition(inputs.training_facts(spark, data_dir), 1, out)
     return publishing.publish_edition(inputs.facts(spark, data_dir), 2, out, genres)
@@ -113,7 +155,11 @@ def replace_genre_profiles(
 def load_profile_versions(
     spark: SparkSession, data_dir: str, genres: Collection[str] = DEFAULT_GENRES
 ) -> DataFrame:
-    """The profiles of `genres` from a store with an older and a newer schema, as one table."""
+    """The profiles of `genres` from a store with an older and a newer schema, as one table.
+
+    Version 1 is unfiltered and untrimmed and has no deviation; version 3 holds the salient entries.
+    Only the chosen genres' files are read.
+    """
     out = scratch_folder(spark)
     publishing.store_profile_versions(inputs.training_facts(spark, data_dir), out)
     return publishing.read_profile_versions(spark, out, genres)

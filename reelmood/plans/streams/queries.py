@@ -18,26 +18,39 @@ def stream_review_annotation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's latest successful annotation, despite repeated and late log rows."""
+    """Each file's latest successful annotation, despite repeated and late log rows.
+
+    Latest means the highest call id, so an older call that arrives late replaces nothing.
+    """
     calls = stream_table(spark, data_dir, "annotator_calls")
     return annotation.track_latest_answers(calls, scratch_folder(spark)).run()
 
 
 def stream_annotator_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotation service's calls, failures and late log rows, hour by hour."""
+    """The annotation service's calls, failures and late log rows, hour by hour.
+
+    Each call counts once, in the UTC hour in which it was made. It is late if it was logged over an
+    hour after that.
+    """
     calls = stream_table(spark, data_dir, "annotator_calls")
     return annotation.watch_health(calls, scratch_folder(spark)).run()
 
 
 def stream_genre_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of annotated reviews, appended as the reviews arrive."""
+    """The facts of annotated reviews, appended as the reviews arrive.
+
+    Reviews without a label go to a quarantine.
+    """
     reviews = stream_table(spark, data_dir, "annotated_reviews")
     labels = inputs.labels(spark, data_dir)
     return profiling.append_facts(reviews, labels, scratch_folder(spark)).run()
 
 
 def stream_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile statistics whose entries come and go as arriving facts move their means."""
+    """Profile statistics whose entries come and go as arriving facts move their means.
+
+    There are no weights here, since every new fact can change the weight of entries in all genres.
+    """
     facts = stream_table(spark, data_dir, "genre_mentions")
     return profiling.maintain_profiles(facts, scratch_folder(spark)).run()
 
@@ -51,7 +64,10 @@ def stream_query_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_text_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each arriving text's likeliest genre by a saved Naive Bayes model."""
+    """Each arriving text's likeliest genre by a saved Naive Bayes model.
+
+    One row per text and orientation. Texts are classified on their own, not pooled by query.
+    """
     out = scratch_folder(spark)
     model = train_bayes(inputs.facts(spark, data_dir), out)
     return queries.label_texts(stream_table(spark, data_dir, "query_texts"), model, out).run()
