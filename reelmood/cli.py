@@ -343,7 +343,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.function is None:
         for name, named_query in named_queries().items():
@@ -352,7 +352,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     LOGGER.setLevel(logging.INFO)
-    result = args.function(Run(SparkSession.getActiveSession() or build_session(), args))
+    result = args.function(Run(spark or build_session(), args))
     if args.save:
         result.write.parquet(args.save)
     else:

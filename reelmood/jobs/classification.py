@@ -77,7 +77,7 @@ def classify_with_forest(
     facts = to_facts(attach_labels(select_scope(reviews, orientation=orientation), once_per_genre))
     counts = training_counts(facts)
     forest = BagForest.fit(counts, seed)
-    _report_fit(forest.classify_bags(counts.frame), "accuracy")
+    _report_fit(forest.classify_bags(counts), "accuracy")
     return forest.classify_queries(entity_names(texts), k)
 
 

@@ -14,7 +14,7 @@ from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
 from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
 from reelmood.operators.weights import MIN_BAG_PERCENT, genre_totals, is_frequent
-from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
+from reelmood.scratch import Measured, materialize, measure
 
 N_TREES = 20
 MAX_DEPTH = 5
@@ -46,7 +46,7 @@ class BagForest:
         Trees differ in the columns they try but see all examples: with one example per genre,
         resampling would only hide genres from them.
         """
-        sized = _with_bag_size(counts.frame, [*MODEL_KEY, "genre"])
+        sized = _with_bag_size(counts, [*MODEL_KEY, "genre"])
         frequent = sized.where(is_frequent(min_percent))
         if counts.n_rows > vocabulary_size:
             frequent = frequent.join(fit_vocabulary(counts, vocabulary_size), _ENTITY, "left_semi")
@@ -71,27 +71,29 @@ class BagForest:
         )
         return cls(forests, columns, min_percent)
 
-    def predict(self, counts: DataFrame, keys: Sequence[str], k: int = 1) -> DataFrame:
+    def predict(self, counts: Measured, keys: Sequence[str], k: int = 1) -> DataFrame:
         """The `k` best genres of each bag in rows of (keys, orientation, entity, tf).
 
         Gives `bag_size`, `rank`, `raw`, and `share`, which is 1 minus the genre's part of the vote.
         """
         sized = _with_bag_size(counts, [*keys, *MODEL_KEY])
-        best = self.forests.predict(_vectors(sized, keys, self.columns, self.min_percent), keys, k)
+        vectors = materialize(_vectors(sized, keys, self.columns, self.min_percent))
+        best = self.forests.predict(vectors, keys, k)
         return best.withColumn("share", 1 - F.col("raw") / N_TREES)
 
     def classify_queries(self, names: DataFrame, k: int = 3) -> DataFrame:
         """The `k` best genres per query and orientation. A query's entities count once each."""
         trained = F.lit(list(self.forests.forests)).cast("array<string>")
-        counts = materialize(names.distinct()).withColumns(
+        counts = names.distinct().withColumns(
             {"tf": F.col("entity").isNotNull().cast("long"), "orientation": F.explode(trained)}
         )
-        best = self.predict(counts, ["query_id"], k)
+        best = self.predict(measure(counts), ["query_id"], k)
         return best.select("query_id", "orientation", "rank", "genre", "raw", "share")
 
-    def classify_bags(self, counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    def classify_bags(self, counts: Measured, keys: Sequence[str] = ()) -> DataFrame:
         """The `bag_size` and `predicted_genre` of each genre bag."""
-        best = self.predict(counts.withColumnRenamed("genre", "bag"), [*keys, "bag"])
+        bags = counts.view(counts.frame.withColumnRenamed("genre", "bag"))
+        best = self.predict(bags, [*keys, "bag"])
         return best.select(
             *keys,
             *MODEL_KEY,
@@ -114,15 +116,15 @@ class BagForest:
         return cls(forests, folder.read("columns"), folder.settings["min_percent"])
 
 
-def _with_bag_size(counts: DataFrame, bag: Sequence[str]) -> DataFrame:
-    sizes = counts.groupBy(*bag).agg(F.sum("tf").alias("bag_size"))
-    return counts.join(broadcast_if_small(sizes), list(bag))
+def _with_bag_size(counts: Measured, bag: Sequence[str]) -> DataFrame:
+    sizes = counts.reduced_to(counts.frame.groupBy(*bag).agg(F.sum("tf").alias("bag_size")))
+    return counts.frame.join(sizes.for_join(), list(bag))
 
 
 def _vectors(
     sized: DataFrame, keys: Sequence[str], columns: Measured, min_percent: float
 ) -> DataFrame:
-    """One row of `features` per bag, materialized because each forest reads it."""
+    """One row of `features` per bag, as wide as its orientation has columns."""
     widths = columns.frame.groupBy(*MODEL_KEY).agg(F.count("*").alias("width"))
     kept = F.col("feature_no").isNotNull() & is_frequent(min_percent)
     value = _saturate(F.col("tf") * F.col("idf")).alias("value")
@@ -131,7 +133,7 @@ def _vectors(
         F.coalesce("width", F.lit(1)), F.col("terms.feature_no"), F.col("terms.value")
     )
     bag = [*keys, *MODEL_KEY, "bag_size"]
-    return materialize(
+    return (
         sized.join(columns.for_join(), _ENTITY, "left")
         .groupBy(*bag)
         .agg(terms.alias("terms"))

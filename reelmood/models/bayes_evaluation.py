@@ -35,7 +35,7 @@ def classify_bags(model: BayesModel, counts: DataFrame, keys: Sequence[str] = ()
 def evaluate_on_bags(facts: DataFrame) -> DataFrame:
     """Fit on the training bags, then classify the bags of both splits and measure each corpus."""
     counts, training = split_counts(facts)
-    predictions = classify_bags(BayesModel.fit(training.frame), counts, ["split"])
+    predictions = classify_bags(BayesModel.fit(training.frame), counts.frame, ["split"])
     return with_bag_metrics(predictions)
 
 

@@ -34,10 +34,10 @@ def training_counts(facts: DataFrame) -> Measured:
     return measure(term_counts(with_genre(training_rows(facts)), MODEL_KEY))
 
 
-def split_counts(facts: DataFrame) -> tuple[DataFrame, Measured]:
+def split_counts(facts: DataFrame) -> tuple[Measured, Measured]:
     """The bags of both splits and the training bags among them, from one pass over the facts."""
     counts = measure(term_counts(with_genre(facts)))
-    return counts.frame, counts.view(training_rows(counts.frame).drop("split"))
+    return counts, counts.view(training_rows(counts.frame).drop("split"))
 
 
 def fit_vocabulary(counts: Measured, size: int = VOCABULARY_SIZE) -> DataFrame:
@@ -84,7 +84,7 @@ def genre_vectors(facts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     tfidf = (F.col("tf") * F.col("idf")).alias("tfidf")
     terms = collect_sorted("vocab_index", "tf", tfidf, where=F.col("vocab_index").isNotNull())
     return (
-        counts.join(vocabulary.for_join(), [*MODEL_KEY, "entity"], "left")
+        counts.frame.join(vocabulary.for_join(), [*MODEL_KEY, "entity"], "left")
         .groupBy(*BAG_KEY)
         .agg(terms.alias("terms"))
         .join(F.broadcast(sizes), list(MODEL_KEY), "left")

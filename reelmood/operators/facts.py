@@ -7,7 +7,7 @@ from reelmood.functions.mentions import fold_mentions
 from reelmood.operators.folding import fold_in_order
 from reelmood.operators.ordering import first_per_group, top_k
 from reelmood.schemas import CORPUS, ENTRY_KEY, REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, materialize
+from reelmood.scratch import measure
 
 # Lists are unnested with outer generators throughout. Before an inner one Spark puts an emptiness
 # filter, which would compute a derived list, such as decoded genres, a second and third time.
@@ -90,13 +90,13 @@ def upsert_reviews(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     Of several files for one review the newest wins, and it replaces all stored rows of that id.
     """
     newest = first_per_group(fresh, REVIEW_KEY, [F.desc("modified_at"), "file_path"])
-    winners = materialize(newest.select(*REVIEW_KEY, "mentions"))
-    changed = broadcast_if_small(winners.select(*REVIEW_KEY))
+    winners = measure(newest.select(*REVIEW_KEY, "mentions"))
+    changed = winners.reduced_to(winners.frame.select(*REVIEW_KEY)).for_join()
     key = list(REVIEW_KEY)
 
     kept = stored.join(changed, key, "left_anti").select(*key, "mentions")
     replaced = stored.select(*key).distinct().join(changed, key, "left_semi")
-    written = winners.join(replaced.withColumn("action", F.lit("replaced")), key, "left")
+    written = winners.frame.join(replaced.withColumn("action", F.lit("replaced")), key, "left")
     return kept.withColumn("action", F.lit("kept")).unionByName(
         written.fillna("inserted", ["action"])
     )

@@ -24,16 +24,16 @@ _LAST_BAND = 12
 
 
 def nearest_films(
-    film_stats: DataFrame, names: DataFrame, k: int = 5, min_share: float = 0.45
+    film_stats: Measured, names: DataFrame, k: int = 5, min_share: float = 0.45
 ) -> DataFrame:
     """Up to `k` films per query with their `rank` and exact `cosine`.
 
     `names` has rows of (query_id, entity). A `min_share` of 0 makes the search exhaustive.
     """
     idf = film_idf(film_stats).where(F.col("idf") > 0)
-    film_terms = film_stats.join(idf, "entity").withColumn("weight", F.expr("num_sents * idf"))
-    asked = materialize(names.distinct())
-    query_terms = asked.join(idf, "entity").withColumnRenamed("idf", "weight")
+    tfidf = F.col("num_sents") * F.col("idf")
+    film_terms = film_stats.frame.join(idf, "entity").withColumn("weight", tfidf)
+    query_terms = names.distinct().join(idf, "entity").withColumnRenamed("idf", "weight")
     films, film_sizes = _unit_vectors(film_terms, "film")
     queries, query_sizes = _unit_vectors(query_terms, "query")
     candidates = materialize(
@@ -59,26 +59,27 @@ def nearest_films(
 def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
     """The terms of films or queries scaled to vectors of length 1, and each vector's size."""
     key = f"{side}_id"
-    sizes = measure(
-        terms.groupBy(key).agg(
+    raw = measure(terms.select(key, "entity", "weight"))
+    sizes = raw.reduced_to(
+        raw.frame.groupBy(key).agg(
             F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias(f"{side}_terms")
         )
     )
     scaled = (F.col("weight") / F.col("norm")).alias(f"{side}_weight")
-    return measure(terms.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
+    return measure(raw.frame.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
 
 
 def _bars(films: Measured, queries: Measured, k: int) -> Measured:
     """Each query's k-th strongest link; 0 if it shares entities with fewer films."""
     heaviest = top_k(films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k).drop("rank")
     links = (
-        queries.frame.join(measure(heaviest).for_join(), "entity")
+        queries.frame.join(films.reduced_to(heaviest).for_join(), "entity")
         .groupBy("query_id", "film_id")
         .agg(F.max(_contribution()).alias("link"))
     )
     leaders = top_k(links, ["query_id"], [F.desc("link")], k)
     bar = F.max(F.when(F.col("rank") == k, F.col("link")).otherwise(0.0))
-    return measure(leaders.groupBy("query_id").agg(bar.alias("bar")))
+    return queries.reduced_to(leaders.groupBy("query_id").agg(bar.alias("bar")))
 
 
 def _candidates(films: Measured, queries: Measured, bars: Measured, min_share: float) -> DataFrame:

@@ -48,6 +48,7 @@ def match_gaussian(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     measures = ("tfidf", "avg_sent", "query_sent", "similarity")
     matches = match_folded(queries.for_join(), profiles, GAUSSIAN).select(*MATCH_KEY, *measures)
 
+    # A query has no more matches in one profile than it has entities.
     largest_query = queries.frame.groupBy("query_id").count().agg(F.max("count")).first()[0]
     order = [highest_first("tfidf"), "entity"]
     ranked = number_rows(matches, ["query_id", *PROFILE], order, "rank", 1, largest_query or 0)

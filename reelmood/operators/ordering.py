@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.scratch import broadcast_if_small, materialize
+from reelmood.scratch import measure
 
 Order = Sequence[Column | str]
 
@@ -54,12 +54,12 @@ def number_rows(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return rows.withColumn(name, place.cast("long") + (start - 1))
 
-    ordered = materialize(
+    ordered = measure(
         rows.repartitionByRange(*keys, *order_by)
         .sortWithinPartitions(*keys, *order_by)
         .withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    stretches = ordered.groupBy(*keys, "_range").agg(
+    stretches = ordered.frame.groupBy(*keys, "_range").agg(
         F.count("*").alias("n_rows"), F.min("_serial").alias("first_serial")
     )
     rows_so_far = F.sum("n_rows").over(Window.partitionBy(*keys).orderBy("_range"))
@@ -67,7 +67,7 @@ def number_rows(
     offsets = stretches.select(
         *keys, "_range", (rows_before - F.col("first_serial") + start).alias("_offset")
     )
-    return ordered.join(broadcast_if_small(offsets), [*keys, "_range"]).select(
+    return ordered.frame.join(ordered.reduced_to(offsets).for_join(), [*keys, "_range"]).select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias(name)
     )
 

@@ -26,7 +26,7 @@ from reelmood.operators.ordering import top_k
 from reelmood.operators.stats import entity_stats
 from reelmood.operators.weights import with_tfidf, with_weight_and_index
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
-from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
+from reelmood.scratch import Measured, measure
 
 
 def profile_stats(
@@ -121,27 +121,27 @@ def stage_counts(facts: DataFrame) -> DataFrame:
     )
 
 
-def film_stats(reviews: DataFrame, labels: DataFrame) -> DataFrame:
-    """Materialized statistics per film and trimmed entity, over all corpora together."""
+def film_stats(reviews: DataFrame, labels: DataFrame) -> Measured:
+    """Statistics per film and trimmed entity, over all corpora together."""
     of_films = attach_labels(reviews, labels.where(F.col("film_id").isNotNull()))
     mentions = trim_entities(flatten_mentions(of_films.select("film_id", "mentions")))
-    return materialize(entity_stats(mentions, ["film_id", "entity"]))
+    return measure(entity_stats(mentions, ["film_id", "entity"]))
 
 
-def film_idf(stats: DataFrame) -> DataFrame:
+def film_idf(stats: Measured) -> DataFrame:
     """Each entity's `idf` with films as the documents, ready to be joined.
 
     Unlike genres, films have no limit, so they are counted by an aggregate and not in a window.
     """
-    n_films = F.lit(stats.select("film_id").distinct().count())
-    idf = inverse_frequency(n_films, F.count("*"))
-    return broadcast_if_small(stats.groupBy("entity").agg(idf.alias("idf")))
+    n_films = F.lit(stats.frame.select("film_id").distinct().count())
+    idf = inverse_frequency(n_films, F.count("*")).alias("idf")
+    return stats.reduced_to(stats.frame.groupBy("entity").agg(idf)).for_join()
 
 
 def film_profiles(reviews: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:
     """Each film's `k` most distinctive salient entities."""
     stats = film_stats(reviews, labels)
-    entries = stats.where(is_salient()).join(film_idf(stats), "entity")
+    entries = stats.frame.where(is_salient()).join(film_idf(stats), "entity")
     weighted = entries.withColumn("tfidf", F.col("num_sents") * F.col("idf"))
     return most_distinctive(weighted, k, ["film_id"]).select(
         "film_id", "entity", "rank", "num_sents", "tfidf", "avg_sent", "std_sent"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmood.operators.facts import profile_facts
 from reelmood.schemas import BAG_KEY, CORPUS, REVIEW_KEY, UNKNOWN_GENRE
-from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
+from reelmood.scratch import Measured, materialize, measure
 
 _REVIEW = list(REVIEW_KEY)
 _ENTITY = [*CORPUS, "entity"]
@@ -25,19 +25,20 @@ def propagate_genres(facts: DataFrame, iterations: int = 5) -> DataFrame:
     width = genres.frame.agg(F.max("genre_no") + 1).first()[0] or 1
     seeds, links = _graph(facts, _label_vectors(review_genres, genres, width), width)
 
-    def to_reviews(entities: DataFrame) -> DataFrame:
-        linked = entities.join(links, _ENTITY)
-        return materialize(linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight")))
+    def to_reviews(entities: Measured) -> Measured:
+        linked = links.join(entities.for_join(), _ENTITY)
+        return measure(linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight")))
 
-    def to_entities(reviews: DataFrame) -> DataFrame:
-        together = reviews.join(links, _REVIEW).select(*seeds.columns).unionByName(seeds)
-        return materialize(together.groupBy(*_ENTITY).agg(_sum_vectors(width)))
+    def to_entities(reviews: Measured) -> Measured:
+        returned = links.join(reviews.for_join(), _REVIEW).select(*_ENTITY, "vector")
+        together = returned.unionByName(seeds.frame)
+        return seeds.reduced_to(together.groupBy(*_ENTITY).agg(_sum_vectors(width)))
 
     reviews = to_reviews(seeds)
     for _ in range(iterations - 1):
         reviews = to_reviews(to_entities(reviews))
     return (
-        reviews.select(*_REVIEW, F.posexplode("vector").alias("genre_no", "score"))
+        reviews.frame.select(*_REVIEW, F.posexplode("vector").alias("genre_no", "score"))
         .where(F.col("score") > 0)
         .join(genres.for_join(), [*CORPUS, "genre_no"])
         .select(*_REVIEW, "genre", "score")
@@ -66,34 +67,34 @@ def _label_vectors(review_genres: DataFrame, genres: Measured, width: int) -> Me
     )
 
 
-def _graph(facts: DataFrame, labels: Measured, width: int) -> tuple[DataFrame, DataFrame]:
+def _graph(facts: DataFrame, labels: Measured, width: int) -> tuple[Measured, DataFrame]:
     """What labelled reviews give each entity of an unlabelled one, and the unlabelled links.
 
     A link's `weight` divides by the degrees of both its ends, which turns both sums into means.
     """
-    unlabelled = materialize(
+    unlabelled = measure(
         facts.where(F.col("genre") == UNKNOWN_GENRE)
         .select(*_REVIEW, "entity")
         .distinct()
         .join(labels.for_join().where(F.col("vector").isNull()), _REVIEW, "left_semi")
     )
-    reached = broadcast_if_small(unlabelled.select(*_ENTITY).distinct())
+    reached = unlabelled.reduced_to(unlabelled.frame.select(*_ENTITY).distinct())
     entities = measure(
         facts.select(*_REVIEW, "entity")
         .distinct()
-        .join(reached, _ENTITY, "left_semi")
+        .join(reached.for_join(), _ENTITY, "left_semi")
         .join(labels.for_join(), _REVIEW)
         .groupBy(*_ENTITY)
         .agg(_sum_vectors(width), F.count("*").alias("n_reviews"))
     )
-    sizes = broadcast_if_small(unlabelled.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities")))
+    sizes = unlabelled.frame.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities"))
     weight = 1 / F.col("n_reviews") / F.col("n_entities")
     links = (
-        unlabelled.join(entities.for_join(), _ENTITY)
-        .join(sizes, _REVIEW)
+        unlabelled.frame.join(entities.for_join(), _ENTITY)
+        .join(unlabelled.reduced_to(sizes).for_join(), _REVIEW)
         .select(*_REVIEW, "entity", weight.alias("weight"))
     )
-    return entities.frame.drop("n_reviews"), broadcast_if_small(links)
+    return entities.view(entities.frame.drop("n_reviews")), materialize(links)
 
 
 def _sum_vectors(width: int, weight: str = "1") -> Column:

@@ -97,6 +97,10 @@ class Measured:
         """A table derived from this one that the same size still bounds."""
         return Measured(frame, self.size)
 
+    def reduced_to(self, frame: DataFrame) -> "Measured":
+        """A table no larger than this one. It is measured only if this one is not small anyway."""
+        return self.view(frame) if self.size.is_small else measure(frame)
+
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast while it is small, shuffled beyond that."""
         return F.broadcast(self.frame) if self.size.is_small else self.frame

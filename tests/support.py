@@ -2,8 +2,9 @@
 
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -104,6 +105,25 @@ def side_by_side(work: Callable[[str], object], names: Iterable[str]) -> dict:
         return dict(zip(names, pool.map(work, names)))
 
 
+@contextmanager
+def started_cases(request: pytest.FixtureRequest, work: Callable) -> Iterator[Callable]:
+    """Start `work` for each selected case that uses the requesting fixture, several at a time.
+
+    Gives a function of a case's parameters that waits for its result.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.path == request.path and request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    futures = [pool.submit(work, **case) for case in cases]
+    try:
+        yield lambda **case: futures[cases.index(case)].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan after adaptive execution has had its say."""
     result.collect()

@@ -1,18 +1,20 @@
 """The command line, from text files to matches. The reviews are made up for the test."""
 
+import uuid
+
 import pytest
 
 from reelmood.cli import main
 from reelmood.plans.catalog import named_queries
 from tests.awkward_data import base64_payload
-from tests.support import assert_same_rows, expected_rows
+from tests.support import assert_same_rows, expected_rows, side_by_side
 
 
 @pytest.fixture
-def run(spark, awkward_dir, tmp_path_factory):
+def run(spark, awkward_dir, tmp_path):
     def run_command(*args):
-        result = str(tmp_path_factory.mktemp("cli") / "result")
-        main([*map(str, args), "--data", awkward_dir, "--save", result])
+        result = str(tmp_path / f"result-{uuid.uuid4()}")
+        main([*map(str, args), "--data", awkward_dir, "--save", result], spark)
         return spark.read.parquet(result)
 
     return run_command
@@ -63,3 +65,20 @@ def test_from_text_files_to_genres_for_a_pasted_text(run, tmp_path, out):
     model = "reelmood.operators.model_annotator:load_phrase_model"
     genres = run("predict", "--out", out, "--annotator", model, "--text", "The wolves were awful")
     assert_same_rows(genres.select("rank", "genre"), [(1, "Fable"), (2, "Chiller")])
+
+
+def test_the_maintenance_commands_share_one_output_folder(run, awkward_dir, tmp_path, out):
+    run("profiles", "--out", out, "--split", "train")
+    commands = {
+        "export_profile_documents": ["export-profiles", "--option", "path", tmp_path / "documents"],
+        "merge_label_files": ["merge-labels"],
+        "scan_review_files": ["ingest"],
+        "resume_annotation": ["resume"],
+        "upsert_annotated_reviews": ["upsert"],
+        "build_mean_profiles": ["mean-profiles"],
+        "stream_query_matches": ["stream-matches"],
+        "stream_genre_facts": ["stream-facts"],
+    }
+    results = side_by_side(lambda name: run(*commands[name], "--out", out), commands)
+    for name, result in results.items():
+        assert_same_rows(result, expected_rows(awkward_dir, name))

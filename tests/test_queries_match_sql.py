@@ -1,12 +1,10 @@
 """Every named query that has SQL gives that SQL's columns, types and rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmood.plans.catalog import named_queries, sql_for
-from tests.support import assert_same_rows, run_sql, sample_data
+from tests.support import assert_same_rows, run_sql, sample_data, started_cases
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_for(query)}
 
@@ -17,23 +15,19 @@ def folders(awkward_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected queries, run side by side, since each alone keeps few cores busy."""
-
+def result_of(request, spark, folders):
     def run(name, data):
         return QUERIES[name](spark, folders[data]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with started_cases(request, run) as wait_for:
+        yield wait_for
 
 
 @pytest.mark.parametrize("data", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(results, folders, name, data):
+def test_query_equals_its_sql(result_of, folders, name, data):
     expected = run_sql(folders[data], sql_for(QUERIES[name]))
-    actual = results[name, data].result()
+    actual = result_of(name=name, data=data)
     assert expected.num_rows > 0
     assert (
         from_arrow_schema(actual.schema).simpleString()

@@ -61,11 +61,13 @@ def test_pasted_texts_are_pooled_by_query(spark):
 
 
 def test_a_stage_keeps_any_genre_name(spark, out):
-    rows = [("pos", genre, 1) for genre in ("NA", "", "007", "Panel Debates", "a/b=c%20", "null")]
+    kept = ["NA", "007", "null"]
+    emptied = ["", " ", "Panel Debates", "a/b=c%20", "Café 映画", "{a}*"]
+    rows = [("pos", genre, 1) for genre in kept + emptied]
     stage = Stage(spark, out, ENTRY, ["orientation", "genre"])
     assert_same_rows(stage.write(frame(spark, rows, ENTRY)), rows)
-    stage.write(frame(spark, [], ENTRY), genre=["", "a/b=c%20", "Panel Debates"])
-    assert_same_rows(stage.read(), [rows[0], rows[2], rows[5]])
+    stage.write(frame(spark, [], ENTRY), genre=emptied)
+    assert_same_rows(stage.read(), rows[: len(kept)])
 
 
 def test_a_stage_replaces_its_scope_and_nothing_else(spark, out):

@@ -1,7 +1,7 @@
 """Each stream ends at the batch result, whatever the order, the batches and the restarts."""
 
-import itertools
 import random
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -16,7 +16,7 @@ from reelmood.sources.tables import read_table, stream_table
 from reelmood.sources.text_files import stream_review_folders
 from reelmood.streaming import annotation, profiling, queries
 from tests.awkward_data import START, awkward_tables
-from tests.support import assert_same_rows, expected_rows, write_file
+from tests.support import assert_same_rows, expected_rows, started_cases, write_file
 
 
 def lexicon(spark, data, out):
@@ -50,43 +50,50 @@ STREAMS = {
 }
 
 
-@pytest.fixture
-def arrive(spark, tmp_path):
+def arrive(spark, folder, table, rows):
     """Add a file of rows to an input table, and give the table's stream, one file per batch."""
-    numbers = itertools.count()
+    write_file(folder / f"{table}.parquet" / f"{uuid.uuid4()}.parquet", rows, table)
+    return stream_table(spark, str(folder), table, max_batch_bytes=1)
 
-    def add_file(table, rows):
-        write_file(tmp_path / f"{table}.parquet" / f"{next(numbers)}.parquet", rows, table)
-        return stream_table(spark, str(tmp_path), table, max_batch_bytes=1)
 
-    return add_file
+@pytest.fixture(scope="module")
+def final_result(request, spark, awkward_dir, tmp_path_factory):
+    """A stream's table after its rows came shuffled in three parts, with a stop in the second."""
+    root = tmp_path_factory.mktemp("streams")
 
+    def run(name):
+        table, make_job, side_inputs = STREAMS[name]
+        out = str(root / name / "out")
+        fixed = side_inputs(spark, awkward_dir, out)
+        rows = awkward_tables()[table]
+        random.Random(9).shuffle(rows)
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_input_and_a_replay_change_nothing(spark, awkward_dir, arrive, out, name):
-    table, make_job, side_inputs = STREAMS[name]
-    fixed = side_inputs(spark, awkward_dir, out)
-    rows = awkward_tables()[table]
-    random.Random(9).shuffle(rows)
+        def deliver(part):
+            return make_job(arrive(spark, root / name, table, rows[part::3]), *fixed, out)
+
+        def store_and_stop(batch, batch_no):
+            job.apply_batch(batch, batch_no)
+            raise RuntimeError("stopped before the stream recorded the batch")
 
-    def deliver(part):
-        return make_job(arrive(table, rows[part::3]), *fixed, out)
+        assert not deliver(0).run().isEmpty()
+        job = deliver(1)
+        with pytest.raises(StreamingQueryException, match="stopped before"):
+            replace(job, apply_batch=store_and_stop).run()
+        return deliver(2).run().toArrow()
 
-    def store_and_stop(batch, batch_no):
-        job.apply_batch(batch, batch_no)
-        raise RuntimeError("stopped before the stream recorded the batch")
+    with started_cases(request, run) as wait_for:
+        yield wait_for
 
-    assert not deliver(0).run().isEmpty()
-    job = deliver(1)
-    with pytest.raises(StreamingQueryException, match="stopped before"):
-        replace(job, apply_batch=store_and_stop).run()
-    assert_same_rows(deliver(2).run(), expected_rows(awkward_dir, name))
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_input_and_a_replayed_batch_change_nothing(final_result, awkward_dir, name):
+    assert_same_rows(final_result(name=name), expected_rows(awkward_dir, name))
 
 
-def test_a_profile_entry_is_withdrawn_and_comes_back_whole(arrive, out):
+def test_a_profile_entry_is_withdrawn_and_comes_back_whole(spark, tmp_path, out):
     for sentiment, entries in [(1.0, [(1, 1.0)]), (-1.0, []), (-3.0, [(3, -1.0)])]:
         fact = ("train", "pos", 1, "Farce", "plot", sentiment)
-        job = profiling.maintain_profiles(arrive("genre_mentions", [fact]), out)
+        job = profiling.maintain_profiles(arrive(spark, tmp_path, "genre_mentions", [fact]), out)
         assert_same_rows(job.run().select("num_sents", "avg_sent"), entries)
 
 
@@ -100,11 +107,11 @@ def test_unlabelled_reviews_are_quarantined(spark, awkward_dir, out):
     assert_same_rows(quarantine.read(), unlabelled)
 
 
-def test_a_maximum_delay_ignores_only_rows_later_than_that(arrive, out):
+def test_a_maximum_delay_ignores_only_rows_later_than_that(spark, tmp_path, out):
     for call_id, day in enumerate([20, 19, 2]):
         called_at = START.replace(day=day)
         calls = [(call_id, "1_1.txt", called_at, called_at, "ok", None)] * 2
-        stream = arrive("annotator_calls", calls)
+        stream = arrive(spark, tmp_path, "annotator_calls", calls)
         hours = annotation.watch_health(stream, out, max_delay="3 days").run()
     expected = [(START.replace(day=19), 1), (START.replace(day=20), 1)]
     assert_same_rows(hours.select("hour_start", "n_calls"), expected)
