@@ -7,13 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Applied where neither the cluster nor the caller has chosen a value.
+DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per corpus and genre; the default of 128 groups would make them sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Streaming state grows with the vocabulary, so it has to live off the heap.
@@ -21,7 +21,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# These can only be set before the session starts.
+_AT_START = {
+    "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,8 +37,13 @@ _LOCAL_JVM_OPTIONS = (
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whichever master `spark-submit` names."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("reelmood").config(map=merged).getOrCreate()
+    at_start = {**_AT_START, **(settings or {})}
+    spark = SparkSession.builder.appName("reelmood").config(map=at_start).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in DEFAULTS.items():
+        if key not in at_start and not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(
