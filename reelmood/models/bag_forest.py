@@ -125,6 +125,7 @@ def _vectors(
     sized: DataFrame, keys: Sequence[str], columns: Measured, min_percent: float
 ) -> DataFrame:
     """One row of `features` per bag, as wide as its orientation has columns."""
+    # Two rows at most, one per orientation.
     widths = columns.frame.groupBy(*MODEL_KEY).agg(F.count("*").alias("width"))
     kept = F.col("feature_no").isNotNull() & is_frequent(min_percent)
     value = _saturate(F.col("tf") * F.col("idf")).alias("value")

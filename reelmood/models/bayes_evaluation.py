@@ -100,9 +100,11 @@ def _cross_validate(
 
     training = bags(F.col("tf") - F.col("held_out"))
     model = BayesModel.fit_grid(training, grid, [*MODEL_KEY, "fold"], vocabulary_size)
-    above_floor = F.when(F.col("tf") >= F.col("min_tf"), F.col("entity"))
-    held_out = bags(F.col("held_out")).select("*", F.inline(grid)).withColumn("entity", above_floor)
-    predictions = classify_bags(model, held_out)
+    held_out = bags(F.col("held_out"))
+    above_floor = held_out.select("*", F.inline(grid)).where(F.col("tf") >= F.col("min_tf"))
+    # A bag whose counts are all below the floor is still classified, through a row without entity.
+    blank = held_out.select(*MODEL_KEY, "fold", "genre").distinct().select("*", F.inline(grid))
+    predictions = classify_bags(model, above_floor.unionByName(blank, allowMissingColumns=True))
 
     setting = [*MODEL_KEY, *FLOORS]
     right = (F.col("genre") == F.col("predicted_genre")).cast("int")

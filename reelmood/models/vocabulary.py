@@ -80,6 +80,7 @@ def genre_vectors(facts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Every bag as sparse counts and weights over its orientation's training vocabulary."""
     counts, training = split_counts(facts)
     vocabulary = measure(fit_vocabulary(training, size=size).drop("total_count", "n_genres"))
+    # Two rows at most, one per orientation.
     sizes = vocabulary.frame.groupBy(*MODEL_KEY).agg(F.count("*").cast("int").alias("vector_size"))
     tfidf = (F.col("tf") * F.col("idf")).alias("tfidf")
     terms = collect_sorted("vocab_index", "tf", tfidf, where=F.col("vocab_index").isNotNull())

@@ -71,7 +71,8 @@ def most_positive(facts: DataFrame, k: int = 20) -> DataFrame:
     """Each corpus's `k` most positive facts.
 
     To avoid sorting all facts, a first pass deals the reviews into buckets. If `k` buckets reach
-    some sentiment, then so do `k` facts, and nothing below it needs to be ranked.
+    some sentiment, then so do `k` facts, and nothing below it needs to be ranked. That floor
+    is one row per corpus.
     """
     bucket = F.pmod(F.xxhash64("review_id"), 50 * k).alias("bucket")
     peaks = facts.groupBy(*CORPUS, bucket).agg(F.max("sentiment").alias("floor"))

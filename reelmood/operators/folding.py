@@ -28,21 +28,24 @@ def fold_in_order(
 
     `repeats` names a column that says how many times in a row a value counts.
     """
-    number = F.col(value).cast("double")
+    # A hash in front of the keys lets the sorts compare numbers instead of long, similar strings.
+    group = ["key_hash", *keys]
     single_rows = values.select(
+        F.xxhash64(*keys).alias("key_hash"),
         *keys,
         F.struct(*order_by).alias("place"),
         (F.col(repeats) if repeats else F.lit(1)).cast("long").alias("n_values"),
-        number.alias("first"),
+        F.col(value).cast("double").alias("first"),
     )
+    # Ids are drawn after the sort, so a task that runs again cuts the very same runs.
     cut_into_runs = (
-        single_rows.repartitionByRange(*keys, "place")
-        .sortWithinPartitions(*keys, "place")
+        single_rows.repartitionByRange(*group, "place")
+        .sortWithinPartitions(*group, "place")
         .withColumn("run", F.shiftright(F.monotonically_increasing_id(), RUN_BITS))
         .withColumn("folded", F.col("first"))
     )
-    runs = _chain(cut_into_runs, [*keys, "run"], "place")
-    return _chain(runs, keys, "run").select(*keys, "n_values", F.col("folded").alias(value))
+    runs = _chain(cut_into_runs, [*group, "run"], "place")
+    return _chain(runs, group, "run").select(*keys, "n_values", F.col("folded").alias(value))
 
 
 def _chain(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
