@@ -45,6 +45,7 @@ def classify_held_out_reviews(
         min_tasks=4,
         numTrees=n_trees,
         maxDepth=max_depth,
+        impurity="entropy",
         minInstancesPerNode=5,
         seed=seed,
     )
@@ -88,8 +89,12 @@ def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) ->
         below_best = F.try_element_at("evidence", genre) - F.col("best")
         return F.greatest(F.rint(100 * below_best) / 100, F.lit(_LOWEST_EVIDENCE))
 
-    return evidence.join(genre_order.for_join(), list(MODEL_KEY)).select(
-        *REVIEW_KEY, array_to_vector(F.transform("names", relative)).alias("features")
+    # The place of the leading genre lets a shallow tree tell many genres apart in a few splits.
+    leader = F.array_position("relative", F.array_max("relative")).cast("double")
+    return (
+        evidence.join(genre_order.for_join(), list(MODEL_KEY))
+        .withColumn("relative", F.transform("names", relative))
+        .select(*REVIEW_KEY, array_to_vector(F.array_append("relative", leader)).alias("features"))
     )
 
 
