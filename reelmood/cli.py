@@ -21,13 +21,14 @@ from reelmood.reporting import LOGGER
 from reelmood.schemas import ORIENTATIONS, PROFILE_DOCUMENTS, SPLITS
 from reelmood.session import build_session
 from reelmood.sources.documents import DocumentCollection
-from reelmood.sources.stages import Workspace, select_scope
+from reelmood.sources.stages import select_scope
 from reelmood.sources.tables import read_table, stream_table
 from reelmood.sources.text_files import (
     queries_from_texts,
     read_review_folders,
     stream_review_folders,
 )
+from reelmood.sources.workspace import Workspace
 from reelmood.streaming import annotation as annotation_streams
 from reelmood.streaming import profiling as profiling_streams
 from reelmood.streaming import queries as query_streams
@@ -64,14 +65,15 @@ class Run:
         return inputs.labels(self.spark, self.args.data)
 
     def reviews(self) -> DataFrame:
-        if self.args.from_stages:
-            return self.workspace().annotations.read()
-        return self.table("annotated_reviews")
+        return self._stored_or_input("annotations", "annotated_reviews")
 
     def facts(self) -> DataFrame:
-        if self.args.from_stages:
-            return self.workspace().facts.read()
-        return self.table("genre_mentions")
+        return self._stored_or_input("facts", "genre_mentions")
+
+    def _stored_or_input(self, previous_stage: str, input_table: str) -> DataFrame:
+        if self.args.from_stages is None:
+            return self.table(input_table)
+        return getattr(self.workspace(), self.args.from_stages or previous_stage).read()
 
     def texts(self) -> DataFrame:
         """Annotated queries. Pasted texts have no recorded answers and default to the lexicon."""
@@ -108,7 +110,12 @@ _OPTIONS = {
         "help": "read tab-separated files instead of label_rows; once per corpus",
     },
     "--annotator": {"help": "`lexicon`, or `module:load_model`; by default the recorded answers"},
-    "--from-stages": {"action": "store_true", "help": "read the previous stage from --out"},
+    "--from-stages": {
+        "nargs": "?",
+        "const": "",
+        "metavar": "TABLE",
+        "help": "read the previous stage from --out, or a table there such as resumed_annotations",
+    },
     "--text": {
         "nargs": "+",
         "action": "append",

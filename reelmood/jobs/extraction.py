@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood import schemas
 from reelmood.operators.annotation import FAILED, Annotator, answered, unanswered
 from reelmood.operators.calls import retry_report
 from reelmood.operators.facts import upsert_reviews
@@ -11,8 +10,8 @@ from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.reviews import numbered_files, with_review_id
 from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import broadcast_if_small
-from reelmood.sources.batch_tables import AppendTable, SnapshotTable
-from reelmood.sources.stages import Choice, Workspace, select_scope
+from reelmood.sources.stages import Choice, select_scope
+from reelmood.sources.workspace import Workspace
 
 
 def extract_entities(
@@ -54,7 +53,7 @@ def resume_extraction(
 
     The first run copies `stored` into the output folder; later runs go on from that copy.
     """
-    table = AppendTable(files.sparkSession, f"{out}/resumed_annotations", schemas.ANNOTATED_FILES)
+    table = Workspace(files.sparkSession, out).resumed_annotations
     table.append(stored.withColumn("file_path", F.lit(None).cast("string")), batch_no=0)
     done = broadcast_if_small(table.read().select(*REVIEW_KEY).distinct())
     owed = numbered_files(files).drop("modified_at").join(done, list(REVIEW_KEY), "left_anti")
@@ -72,8 +71,7 @@ def upsert_annotations(
 
     The first run copies `stored` into the output folder; later runs go on from that copy.
     """
-    schema = f"{schemas.ANNOTATED_REVIEWS}, action string"
-    table = SnapshotTable(files.sparkSession, f"{out}/merged_annotations", schema)
+    table = Workspace(files.sparkSession, out).merged_annotations
     table.apply(lambda _: stored.withColumn("action", F.lit("kept")), label="copy")
     fresh = answered(annotator(numbered_files(files)), lemmatizer)
     return table.apply(lambda current: upsert_reviews(current, fresh))

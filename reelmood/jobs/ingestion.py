@@ -6,13 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood import schemas
 from reelmood.operators import labels, reviews
 from reelmood.reporting import log_report
 from reelmood.scratch import materialize
-from reelmood.sources.batch_tables import SnapshotTable
-from reelmood.sources.stages import Workspace
 from reelmood.sources.text_files import read_label_files
+from reelmood.sources.workspace import Workspace
 
 
 def ingest_reviews(files: DataFrame, out: str) -> DataFrame:
@@ -44,7 +42,7 @@ def merge_label_formats(label_rows: DataFrame, escaped_lines: DataFrame, out: st
 
     Running it again with the same files leaves the table's rows as they are.
     """
-    table = SnapshotTable(label_rows.sparkSession, f"{out}/labels", schemas.MERGED_LABELS)
+    table = Workspace(label_rows.sparkSession, out).labels
     newer, older = labels.decode_labels(label_rows), labels.decode_escaped_lines(escaped_lines)
     table.apply(lambda stored: labels.merge_labels(stored, newer, "base64"))
     merged = table.apply(lambda stored: labels.merge_labels(stored, older, "escaped"))

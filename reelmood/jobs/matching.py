@@ -7,7 +7,8 @@ from reelmood.operators import matching
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.queries import query_mentions
-from reelmood.sources.stages import Choice, Workspace, select_scope
+from reelmood.sources.stages import Choice, select_scope
+from reelmood.sources.workspace import Workspace
 
 METRICS = {
     "gaussian": matching.match_gaussian,

@@ -16,7 +16,8 @@ from reelmood.operators.reviews import numbered_files
 from reelmood.reporting import LOGGER, log_report
 from reelmood.schemas import CORPUS
 from reelmood.scratch import measure
-from reelmood.sources.stages import Choice, RestartableStage, Workspace, corpora, select_scope
+from reelmood.sources.stages import Choice, RestartableStage, corpora, select_scope
+from reelmood.sources.workspace import Workspace
 
 
 def build_facts(

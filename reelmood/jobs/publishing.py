@@ -11,9 +11,9 @@ from reelmood.operators.matching import PROFILE
 from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.stats import entity_stats, merge_stats
 from reelmood.operators.weights import with_tfidf
-from reelmood.sources.batch_tables import SnapshotTable
 from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.stages import Stage
+from reelmood.sources.workspace import Workspace
 
 _ENTRY = "orientation string, genre string, entity string, tfidf double"
 _EDITION = f"{_ENTRY}, edition int, avg_sent double"
@@ -69,8 +69,7 @@ def add_to_stats(facts: DataFrame, batch_name: str, out: str) -> DataFrame:
 
     A batch whose name the table has seen is not applied again.
     """
-    schema = f"{schemas.ENTITY_STATS}, action string"
-    table = SnapshotTable(facts.sparkSession, f"{out}/entity_stats", schema)
+    table = Workspace(facts.sparkSession, out).entity_stats
     batch = entity_stats(profile_facts(facts), histogram=True)
     if not table.batches():
         return table.apply(lambda _: batch.withColumn("action", F.lit("inserted")), batch_name)

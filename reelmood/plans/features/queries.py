@@ -8,7 +8,7 @@ from reelmood.operators import weights
 from reelmood.operators.facts import profile_facts, with_genre
 from reelmood.plans import inputs
 from reelmood.scratch import measure, scratch_folder
-from reelmood.sources.stages import Workspace
+from reelmood.sources.workspace import Workspace
 
 
 def entity_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

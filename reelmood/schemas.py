@@ -50,12 +50,14 @@ MERGED_LABELS = (
     "line_offset bigint"
 )
 ANNOTATED_REVIEWS = INPUT_TABLES["annotated_reviews"]
+MERGED_REVIEWS = f"{ANNOTATED_REVIEWS}, action string"
 ANNOTATED_FILES = f"file_path string, {ANNOTATED_REVIEWS}"
 FOLDED_FILES = f"file_path string, {_REVIEW}, mentions {FOLDED_MENTIONS_TYPE}"
 ANNOTATION_FAILURES = f"file_path string, {_CORPUS}, attempts int, state string, last_error string"
 ANSWERS = f"{ANNOTATION_FAILURES}, review_id bigint, entities {ANSWER_TYPE}"
 FACTS = INPUT_TABLES["genre_mentions"]
 ENTITY_STATS = f"{_ENTRY}, num_sents bigint, {_SENTIMENT_SUMMARY}"
+MERGED_STATS = f"{ENTITY_STATS}, action string"
 PROFILES = f"{_ENTRY}, tfidf double, vocab_index bigint, {_SENTIMENT_SUMMARY}"
 MEAN_PROFILES = f"{_ENTRY}, tfidf double, vocab_index bigint, sentiment double"
 PROFILE_DOCUMENTS = (
@@ -66,3 +68,9 @@ GENRE_VECTORS = (
     "tfidf array<double>"
 )
 QUERY_MENTIONS = "query_id bigint, text_id bigint, list_pos int, entity string, sentiment float"
+LATEST_ANSWERS = f"file_path string, call_id bigint, mentions {MENTIONS_TYPE}"
+HOURLY_HEALTH = (
+    "hour_start timestamp, n_calls bigint, n_failed bigint, n_late bigint, failure_rate double"
+)
+BEST_MATCHES = "query_id bigint, orientation string, genre string, n_shared bigint, score double"
+TEXT_GENRES = "text_id bigint, orientation string, genre string, probability double"

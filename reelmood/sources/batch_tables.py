@@ -13,11 +13,9 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from reelmood.operators.ordering import first_per_group
-from reelmood.sources.filesystem import FileSystem
-from reelmood.sources.tables import empty_table
+from reelmood.sources.tables import StoredTable, empty_table
 
 _MARKER = "_done_"
 _WHOLE_TABLE = "whole"
@@ -29,14 +27,9 @@ class Batch(NamedTuple):
     label: str
 
 
-class BatchTable:
+class BatchTable(StoredTable):
     """The batch folders of one table."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
-        self._columns = StructType.fromDDL(schema).fieldNames()
-        self._files = FileSystem(spark, path)
-
     def batches(self, number: int | str = "*") -> list[Batch]:
         """The finished batches in order, or only the one with a given number."""
         found = []

@@ -9,12 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from reelmood import schemas
-from reelmood.schemas import BAG_KEY, CORPUS, ORIENTATIONS, SPLITS
-from reelmood.sources.filesystem import FileSystem
-from reelmood.sources.tables import empty_table
+from reelmood.schemas import CORPUS, ORIENTATIONS, SPLITS
+from reelmood.sources.tables import StoredTable, empty_table
 
 # What a key column is narrowed to: one value, several, or None for all.
 Choice = str | Collection[str] | None
@@ -28,13 +25,12 @@ def select_scope(rows: DataFrame, **scope: Choice) -> DataFrame:
     return rows.where(reduce(and_, conditions)) if conditions else rows
 
 
-class Stage:
-    """A table with a declared schema, stored as one Parquet dataset per value of its keys."""
+class Stage(StoredTable):
+    """A table that is stored as one Parquet dataset per value of its keys."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = CORPUS):
-        self.spark, self.path, self.schema, self.keys = spark, path, schema, tuple(keys)
-        self._columns = StructType.fromDDL(schema).fieldNames()
-        self._files = FileSystem(spark, path)
+        super().__init__(spark, path, schema)
+        self.keys = tuple(keys)
 
     def read(self, **scope: Choice) -> DataFrame:
         """The stored rows. Only the datasets inside `scope` are opened."""
@@ -111,61 +107,6 @@ def corpora(split: Choice = None, orientation: Choice = None) -> list[tuple[str,
     return list(product(chosen.get("split", SPLITS), chosen.get("orientation", ORIENTATIONS)))
 
 
-class Workspace:
-    """The stages inside one output folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    @property
-    def reviews(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/reviews", schemas.SCANNED_REVIEWS)
-
-    @property
-    def quarantined_reviews(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/quarantine/reviews", schemas.SCANNED_REVIEWS)
-
-    @property
-    def quarantined_label_lines(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/quarantine/label_lines", schemas.LABEL_LINES)
-
-    @property
-    def answers(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/answers", schemas.ANSWERS)
-
-    @property
-    def failures(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/annotation_failures", schemas.ANNOTATION_FAILURES)
-
-    @property
-    def annotations(self) -> RestartableStage:
-        return RestartableStage(self.spark, f"{self.root}/annotations", schemas.ANNOTATED_FILES)
-
-    @property
-    def facts(self) -> RestartableStage:
-        return RestartableStage(self.spark, f"{self.root}/facts", schemas.FACTS)
-
-    @property
-    def profiles(self) -> RestartableStage:
-        return RestartableStage(self.spark, f"{self.root}/profiles", schemas.PROFILES, BAG_KEY)
-
-    @property
-    def folded_annotations(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/folded_annotations", schemas.FOLDED_FILES)
-
-    @property
-    def folded_facts(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/folded_facts", schemas.FACTS)
-
-    @property
-    def mean_profiles(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/mean_profiles", schemas.MEAN_PROFILES, BAG_KEY)
-
-    @property
-    def genre_vectors(self) -> Stage:
-        return Stage(self.spark, f"{self.root}/genre_vectors", schemas.GENRE_VECTORS)
-
-
 def _chosen(scope: dict[str, Choice]) -> dict[str, list[str]]:
     return {
         name: [choice] if isinstance(choice, str) else list(choice)

@@ -1,16 +1,33 @@
-"""The input tables of a data folder, each stored as `<name>.parquet`."""
+"""Tables with a declared schema. A data folder holds each input table as `<name>.parquet`."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmood.schemas import INPUT_TABLES
-from reelmood.sources.filesystem import escape_glob
+from reelmood.sources.filesystem import FileSystem, escape_glob
 
 # Bounds a micro-batch, and with it what one hot key can put into one task.
 MAX_BATCH_BYTES = 16 * 1024**3
 
 
+class StoredTable:
+    """A folder that a job writes under a declared schema. Naming one touches no files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path, schema
+
+    @cached_property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).fieldNames()
+
+    @cached_property
+    def _files(self) -> FileSystem:
+        return FileSystem(self.spark, self.path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

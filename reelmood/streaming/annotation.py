@@ -3,23 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood import schemas
 from reelmood.operators.calls import SUCCESS, latest_answers
 from reelmood.operators.lexicon import Lexicon
 from reelmood.operators.reviews import with_review_id
-from reelmood.sources.batch_tables import AppendTable, UpsertTable
 from reelmood.sources.tables import spread_scan
+from reelmood.sources.workspace import Workspace
 from reelmood.streaming.runner import StreamJob, aggregate_into, checkpoint_folder
 
-_LATEST_ANSWERS = f"file_path string, call_id bigint, mentions {schemas.MENTIONS_TYPE}"
-_HOURLY_HEALTH = (
-    "hour_start timestamp, n_calls bigint, n_failed bigint, n_late bigint, failure_rate double"
-)
-
 
 def annotate_reviews(files: DataFrame, lexicon: Lexicon, out: str) -> StreamJob:
     """Append each arriving review file's mentions to the stored annotations."""
-    table = AppendTable(files.sparkSession, f"{out}/live_annotations", schemas.ANNOTATED_FILES)
+    table = Workspace(files.sparkSession, out).live_annotations
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         reviews = with_review_id(spread_scan(batch, "file_path"))
@@ -33,13 +27,12 @@ def track_latest_answers(calls: DataFrame, out: str) -> StreamJob:
 
     The table orders a file's rows by call id, so late and repeated calls need no stream state.
     """
-    path = f"{out}/latest_answers"
-    table = UpsertTable(calls.sparkSession, path, _LATEST_ANSWERS, ["file_path"], "call_id")
+    table = Workspace(calls.sparkSession, out).latest_answers
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         table.upsert(latest_answers(batch), batch_no)
 
-    return StreamJob(calls, checkpoint_folder(path), apply_batch, table.read)
+    return StreamJob(calls, checkpoint_folder(table.path), apply_batch, table.read)
 
 
 def watch_health(calls: DataFrame, out: str, max_delay: str | None = None) -> StreamJob:
@@ -67,5 +60,5 @@ def watch_health(calls: DataFrame, out: str, max_delay: str | None = None) -> St
         .withColumn("hour_start", F.col("window.start"))
         .withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
     )
-    table = UpsertTable(calls.sparkSession, f"{out}/hourly_health", _HOURLY_HEALTH, ["hour_start"])
+    table = Workspace(calls.sparkSession, out).hourly_health
     return aggregate_into(hourly, table, table.read)

@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood import schemas
 from reelmood.functions.statistics import is_salient
 from reelmood.operators.facts import attach_labels, profile_facts, to_facts
 from reelmood.operators.stats import entity_stats
-from reelmood.schemas import ENTRY_KEY, REVIEW_KEY
+from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import broadcast_if_small, materialize
-from reelmood.sources.batch_tables import AppendTable, UpsertTable
+from reelmood.sources.workspace import Workspace
 from reelmood.streaming.runner import StreamJob, aggregate_into, checkpoint_folder
 
 
 def append_facts(reviews: DataFrame, labels: DataFrame, out: str) -> StreamJob:
     """Append the facts of arriving reviews. Reviews without a label go to a quarantine."""
-    spark = reviews.sparkSession
-    facts = AppendTable(spark, f"{out}/live_facts", schemas.FACTS)
-    quarantine = AppendTable(spark, f"{out}/quarantine/unlabelled", schemas.ANNOTATED_REVIEWS)
+    workspace = Workspace(reviews.sparkSession, out)
+    facts, quarantine = workspace.live_facts, workspace.unlabelled_reviews
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         # Picking the batch's labels first spares each batch a shuffle of the whole label table.
@@ -36,6 +34,6 @@ def maintain_profiles(facts: DataFrame, out: str) -> StreamJob:
     Groups below the threshold are stored too. That is how an entry is withdrawn, and how it comes
     back with all its mentions counted.
     """
-    table = UpsertTable(facts.sparkSession, f"{out}/live_profiles", schemas.ENTITY_STATS, ENTRY_KEY)
+    table = Workspace(facts.sparkSession, out).live_stats
     stats = entity_stats(profile_facts(facts), histogram=True)
     return aggregate_into(stats, table, lambda: table.read().where(is_salient()))

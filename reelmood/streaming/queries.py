@@ -3,18 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood import schemas
 from reelmood.models.bayes import BayesModel
 from reelmood.operators.facts import trim_entities
 from reelmood.operators.matching import best_profiles, profile_scores
 from reelmood.operators.queries import entity_names, fold_queries, query_mentions
 from reelmood.scratch import measure
-from reelmood.sources.batch_tables import AppendTable, UpsertTable
+from reelmood.sources.workspace import Workspace
 from reelmood.streaming.runner import StreamJob, checkpoint_folder
 
-_BEST_MATCHES = "query_id bigint, orientation string, genre string, n_shared bigint, score double"
-_TEXT_GENRES = "text_id bigint, orientation string, genre string, probability double"
-
 
 def track_best_matches(texts: DataFrame, profiles: DataFrame, out: str) -> StreamJob:
     """Keep each query's best profile current.
@@ -22,9 +18,8 @@ def track_best_matches(texts: DataFrame, profiles: DataFrame, out: str) -> Strea
     A late text belongs in the middle of its query's fold, so no running value can stand for the
     past. The mentions are logged instead, and the queries that a batch touches are scored afresh.
     """
-    spark = texts.sparkSession
-    matches = UpsertTable(spark, f"{out}/best_matches", _BEST_MATCHES, ["query_id"])
-    log = AppendTable(spark, f"{matches.path}/mentions", schemas.QUERY_MENTIONS)
+    workspace = Workspace(texts.sparkSession, out)
+    matches, log = workspace.best_matches, workspace.query_mentions
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         arrived = log.append(query_mentions(batch), batch_no)
@@ -40,7 +35,7 @@ def track_best_matches(texts: DataFrame, profiles: DataFrame, out: str) -> Strea
 
 def label_texts(texts: DataFrame, model: BayesModel, out: str) -> StreamJob:
     """Append each arriving text's likeliest genre under every orientation's model."""
-    table = AppendTable(texts.sparkSession, f"{out}/text_genres", _TEXT_GENRES)
+    table = Workspace(texts.sparkSession, out).text_genres
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
         names = trim_entities(entity_names(batch, "text_id"))

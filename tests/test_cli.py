@@ -82,3 +82,6 @@ def test_the_maintenance_commands_share_one_output_folder(run, awkward_dir, tmp_
     results = side_by_side(lambda name: run(*commands[name], "--out", out), commands)
     for name, result in results.items():
         assert_same_rows(result, expected_rows(awkward_dir, name))
+
+    stored_facts = expected_rows(awkward_dir, "build_genre_facts").num_rows
+    assert run("facts", "--out", out, "--from-stages", "resumed_annotations").count() > stored_facts

@@ -10,9 +10,8 @@ from reelmood import schemas
 from reelmood.jobs import classification, extraction, ingestion, profiling, publishing
 from reelmood.operators.labels import data_rows
 from reelmood.plans import inputs
-from reelmood.sources.batch_tables import AppendTable
-from reelmood.sources.stages import Workspace
 from reelmood.sources.tables import read_table
+from reelmood.sources.workspace import Workspace
 from tests.support import assert_same_rows, breaks_midway, expected_rows, files_under, stopped
 
 
@@ -118,7 +117,7 @@ def test_resuming_appends_each_owed_review_once(spark, given, out):
     assert asked[0].join(given.reviews, list(schemas.REVIEW_KEY)).isEmpty()
     assert resume(given.service).isEmpty()
 
-    table = AppendTable(spark, f"{out}/resumed_annotations", schemas.ANNOTATED_FILES).read()
+    table = Workspace(spark, out).resumed_annotations.read()
     assert_same_rows(table.drop("file_path"), given.reviews.union(appended.drop("file_path")))
 
 

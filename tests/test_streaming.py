@@ -11,9 +11,9 @@ from reelmood import schemas
 from reelmood.jobs.classification import train_bayes
 from reelmood.jobs.profiling import build_profiles
 from reelmood.plans import inputs
-from reelmood.sources.batch_tables import AppendTable
 from reelmood.sources.tables import read_table, stream_table
 from reelmood.sources.text_files import stream_review_folders
+from reelmood.sources.workspace import Workspace
 from reelmood.streaming import annotation, profiling, queries
 from tests.awkward_data import START, awkward_tables
 from tests.support import assert_same_rows, expected_rows, started_cases, write_file
@@ -103,8 +103,7 @@ def test_unlabelled_reviews_are_quarantined(spark, awkward_dir, out):
     reviews = read_table(spark, awkward_dir, "annotated_reviews")
     unlabelled = reviews.join(known, list(schemas.REVIEW_KEY), "left_anti")
     assert not unlabelled.isEmpty()
-    quarantine = AppendTable(spark, f"{out}/quarantine/unlabelled", schemas.ANNOTATED_REVIEWS)
-    assert_same_rows(quarantine.read(), unlabelled)
+    assert_same_rows(Workspace(spark, out).unlabelled_reviews.read(), unlabelled)
 
 
 def test_a_maximum_delay_ignores_only_rows_later_than_that(spark, tmp_path, out):
