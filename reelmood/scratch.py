@@ -7,16 +7,16 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
 from reelmood.sources.filesystem import FileSystem
 
 # A table is broadcast if its rows take no more than this in memory.
-BROADCAST_BYTES = 256 * 1024**2
-# Files of this size are taken to fit without looking inside, as Spark itself does up to 10 MB.
-SURELY_SMALL_BYTES = 8 * 1024**2
+BROADCAST_BYTES = 64 * 1024**2
+# Files up to this size are added up by a single task, which saves a shuffle.
+_ONE_TASK_BYTES = 2 * 1024**2
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -113,15 +113,22 @@ class _Size:
 
     @cached_property
     def n_rows(self) -> int:
-        return self.stored.count()
+        return self._totals.n_rows if self._on_disk <= BROADCAST_BYTES else self.stored.count()
 
     @cached_property
     def is_small(self) -> bool:
-        """The files decide the clear cases. In between, the decoded rows are added up."""
-        on_disk = FileSystem(self.stored.sparkSession, self.folder).total_bytes(self.folder)
-        if not SURELY_SMALL_BYTES < on_disk <= BROADCAST_BYTES:
-            return on_disk <= BROADCAST_BYTES
-        return self.stored.agg(F.sum(_row_bytes(self.stored.schema))).first()[0] <= BROADCAST_BYTES
+        """Large files rule a table out. Small ones prove nothing, as repeats compress so well."""
+        return self._on_disk <= BROADCAST_BYTES and (self._totals.n_bytes or 0) <= BROADCAST_BYTES
+
+    @cached_property
+    def _on_disk(self) -> int:
+        return FileSystem(self.stored.sparkSession, self.folder).total_bytes(self.folder)
+
+    @cached_property
+    def _totals(self) -> Row:
+        rows = self.stored.coalesce(1) if self._on_disk <= _ONE_TASK_BYTES else self.stored
+        n_bytes = F.sum(_row_bytes(rows.schema)).alias("n_bytes")
+        return rows.agg(F.count("*").alias("n_rows"), n_bytes).first()
 
 
 def _row_bytes(schema: StructType) -> Column:

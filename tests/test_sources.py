@@ -159,7 +159,13 @@ def test_a_cluster_must_name_its_shared_folder():
 
 @pytest.mark.parametrize("limit, is_small", [(10**7, True), (10**5, False), (10, False)])
 def test_a_broadcast_depends_on_the_decoded_size(spark, monkeypatch, limit, is_small):
-    monkeypatch.setattr(scratch, "SURELY_SMALL_BYTES", 0)
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", limit)
     compressible = spark.range(1000, numPartitions=1).select(F.lit("x" * 1000).alias("text"))
     assert scratch.measure(compressible).size.is_small == is_small
+
+
+def test_a_table_that_compresses_to_nearly_nothing_is_not_broadcast(spark):
+    repetitive = scratch.measure(spark.range(200_000).select(F.lit("x" * 1000).alias("text")))
+    on_disk = [Path(file.removeprefix("file://")) for file in repetitive.frame.inputFiles()]
+    assert sum(file.stat().st_size for file in on_disk) < 100_000
+    assert not repetitive.size.is_small and repetitive.n_rows == 200_000
