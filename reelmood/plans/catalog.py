@@ -37,8 +37,9 @@ def named_queries() -> dict[str, Query]:
 
 def sql_for(query: Query) -> str | None:
     """DuckDB SQL over the input tables that gives the same rows as `query`, if there is any."""
-    file = resources.files(inspect.getmodule(query).__package__) / f"{query.__name__}.sql"
-    return with_shared_tables(file.read_text()) if file.is_file() else None
+    package = inspect.getmodule(query).__package__
+    file = package and resources.files(package) / f"{query.__name__}.sql"
+    return with_shared_tables(file.read_text()) if file and file.is_file() else None
 
 
 def with_shared_tables(statement: str) -> str:

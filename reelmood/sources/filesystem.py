@@ -49,9 +49,12 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._hadoop.create(self._path(path), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
