@@ -1,6 +1,9 @@
 """Formulas shared by profiles, models and rankings."""
 
 import sys
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +30,14 @@ def inverse_frequency(n_documents: Column, n_holding: Column) -> Column:
     return F.log((n_documents + 1) / (n_holding + 1))
 
 
+def per_group(keys: Sequence[str], numbers: Mapping[tuple, int]) -> Column:
+    """A number that is known for each of a few groups, such as corpora; null for any other."""
+    number = F.when(F.lit(False), 0)
+    for group, value in numbers.items():
+        number = number.when(reduce(and_, (F.col(k) == v for k, v in zip(keys, group))), value)
+    return number
+
+
 def comparable(score: Column | str) -> Column:
     """A score in whole millionths, halves going away from zero.
 

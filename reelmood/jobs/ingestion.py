@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from reelmood.operators import labels, reviews
 from reelmood.reporting import log_report
-from reelmood.scratch import materialize
+from reelmood.scratch import materialize, scratch_scope
 from reelmood.sources.text_files import read_label_files
 from reelmood.sources.workspace import Workspace
 
 
+@scratch_scope()
 def ingest_reviews(files: DataFrame, out: str) -> DataFrame:
     """Store every review file with its id, and copy those with a problem to a quarantine."""
     workspace = Workspace(files.sparkSession, out)
@@ -37,6 +38,7 @@ def ingest_label_files(
     return labels.decode_labels(parsed.where(F.col("verdict") == "ok"))
 
 
+@scratch_scope()
 def merge_label_formats(label_rows: DataFrame, escaped_lines: DataFrame, out: str) -> DataFrame:
     """Store the labels of the newer format, then fill their gaps from the older format.
 

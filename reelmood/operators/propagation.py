@@ -25,18 +25,18 @@ def propagate_genres(facts: DataFrame, iterations: int = 5) -> DataFrame:
     width = genres.frame.agg(F.max("genre_no") + 1).first()[0] or 1
     seeds, links = _graph(facts, _label_vectors(review_genres, genres, width), width)
 
-    def to_reviews(entities: Measured) -> Measured:
+    def to_reviews(entities: Measured) -> DataFrame:
         linked = links.join(entities.for_join(), _ENTITY)
-        return measure(linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight")))
+        return linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight"))
 
-    def to_entities(reviews: Measured) -> Measured:
+    def there_and_back(reviews: Measured) -> DataFrame:
         returned = links.join(reviews.for_join(), _REVIEW).select(*_ENTITY, "vector")
         together = returned.unionByName(seeds.frame)
-        return seeds.reduced_to(together.groupBy(*_ENTITY).agg(_sum_vectors(width)))
+        return to_reviews(seeds.reduced_to(together.groupBy(*_ENTITY).agg(_sum_vectors(width))))
 
-    reviews = to_reviews(seeds)
+    reviews = measure(to_reviews(seeds))
     for _ in range(iterations - 1):
-        reviews = to_reviews(to_entities(reviews))
+        reviews = reviews.replaced_by(there_and_back)
     return (
         reviews.frame.select(*_REVIEW, F.posexplode("vector").alias("genre_no", "score"))
         .where(F.col("score") > 0)

@@ -1,18 +1,15 @@
 """Short run reports, written to the `reelmood` logger."""
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 LOGGER = logging.getLogger("reelmood")
-MAX_LINES = 100
 
 
-def log_report(title: str, report: DataFrame, level: int = logging.INFO) -> None:
-    """Log a summary table, such as one row per corpus, one line per row."""
-    rows = report.take(MAX_LINES + 1)
-    for row in rows[:MAX_LINES]:
+def log_report(title: str, report: DataFrame | Iterable[Row], level: int = logging.INFO) -> None:
+    """Log a whole summary table, which has a row per corpus or genre at most, one line per row."""
+    for row in report.collect() if isinstance(report, DataFrame) else report:
         fields = " ".join(f"{name}={value}" for name, value in row.asDict().items())
         LOGGER.log(level, "%s: %s", title, fields)
-    if len(rows) > MAX_LINES:
-        LOGGER.log(level, "%s: further rows are not logged", title)

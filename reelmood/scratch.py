@@ -1,17 +1,18 @@
 """Intermediate results that outlive an executor, and broadcasts of a measured size."""
 
+import atexit
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructType
 
-from reelmood.sources.filesystem import FileSystem
+from reelmood.sources.filesystem import FileSystem, TemporaryFolder
 
 # A table is broadcast if its rows take no more than this in memory.
 BROADCAST_BYTES = 64 * 1024**2
@@ -24,30 +25,41 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting; it gets a temporary folder, which is removed
+    when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="reelmood-")
-        context.setCheckpointDir(folder)
+        folder = _local_folder()
     return folder
 
 
+@cache
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="reelmood-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return f"file:{folder.name}"
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It lasts as long as the application or the scope."""
+    return _new_folder(spark).path
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     folder = FileSystem(spark, parent).make_temporary_folder(parent)
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.path
+    return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block when it ends, as after a stream's batch."""
+    """Remove the scratch folders made inside a block, or a decorated job, when it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
@@ -64,10 +76,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def measure(frame: DataFrame) -> "Measured":
     """Materialize `frame` and keep hold of its size."""
-    folder = scratch_folder(frame.sparkSession)
+    return _store(frame, _new_folder(frame.sparkSession))
+
+
+def measure_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> "Measured":
+    """Materialize what `compute` returns, and remove the scratch tables that it made on the way."""
+    folder = _new_folder(spark)
+    with scratch_scope():
+        return _store(compute(), folder)
+
+
+def _store(frame: DataFrame, folder: TemporaryFolder) -> "Measured":
     writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.mode("append").parquet(folder)
-    return read_measured(frame.sparkSession, folder, frame.schema)
+    writer.mode("append").parquet(folder.path)
+    stored = read_measured(frame.sparkSession, folder.path, frame.schema)
+    return Measured(stored.frame, stored.size, folder)
 
 
 def read_measured(spark: SparkSession, folder: str, schema: StructType) -> "Measured":
@@ -87,6 +110,8 @@ class Measured:
 
     frame: DataFrame
     size: "_Size"
+    # Only a table that `measure` has written, and no view of it, owns its folder.
+    own_folder: TemporaryFolder | None = None
 
     @property
     def n_rows(self) -> int:
@@ -101,6 +126,13 @@ class Measured:
         """A table no larger than this one. It is measured only if this one is not small anyway."""
         return self.view(frame) if self.size.is_small else measure(frame)
 
+    def replaced_by(self, step: Callable[["Measured"], DataFrame]) -> "Measured":
+        """The next state of an iteration. This one, and whatever the step stored, is removed."""
+        following = measure_result(self.frame.sparkSession, lambda: step(self))
+        if self.own_folder:
+            self.own_folder.remove()
+        return following
+
     def for_join(self) -> DataFrame:
         """The table as a join side: broadcast while it is small, shuffled beyond that."""
         return F.broadcast(self.frame) if self.size.is_small else self.frame
