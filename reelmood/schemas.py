@@ -54,20 +54,32 @@ MERGED_REVIEWS = f"{ANNOTATED_REVIEWS}, action string"
 ANNOTATED_FILES = f"file_path string, {ANNOTATED_REVIEWS}"
 FOLDED_FILES = f"file_path string, {_REVIEW}, mentions {FOLDED_MENTIONS_TYPE}"
 ANNOTATION_FAILURES = f"file_path string, {_CORPUS}, attempts int, state string, last_error string"
+INCREMENTAL_FAILURES = (
+    f"job string, file_path string, {_REVIEW}, attempts int, last_error string, effect string"
+)
+UNSEEN_GENRES = "orientation string, genre string, count bigint"
 ANSWERS = f"{ANNOTATION_FAILURES}, review_id bigint, entities {ANSWER_TYPE}"
 FACTS = INPUT_TABLES["genre_mentions"]
 ENTITY_STATS = f"{_ENTRY}, num_sents bigint, {_SENTIMENT_SUMMARY}"
 MERGED_STATS = f"{ENTITY_STATS}, action string"
 PROFILES = f"{_ENTRY}, tfidf double, vocab_index bigint, {_SENTIMENT_SUMMARY}"
+UNINDEXED_PROFILES = f"{_ENTRY}, tfidf double, {_SENTIMENT_SUMMARY}"
 MEAN_PROFILES = f"{_ENTRY}, tfidf double, vocab_index bigint, sentiment double"
 PROFILE_DOCUMENTS = (
     f"orientation string, genre string, entity string, tfidf double, {_SENTIMENT_SUMMARY}"
 )
+BAG_PAGES = (
+    f"{_CORPUS}, genre string, page_no bigint, entities array<struct<entity:string,n:bigint>>, "
+    "entity_count bigint"
+)
 GENRE_VECTORS = (
     f"{_CORPUS}, genre string, vector_size int, indices array<int>, tf array<bigint>, "
     "tfidf array<double>"
 )
-QUERY_MENTIONS = "query_id bigint, text_id bigint, list_pos int, entity string, sentiment float"
+QUERY_MENTIONS = (
+    "query_id bigint, text_id bigint, list_pos int, entity string, sentiment float, part bigint"
+)
+COUNTED_CALLS = "call_id bigint, hour_start timestamp, failed boolean, late boolean, part bigint"
 LATEST_ANSWERS = f"file_path string, call_id bigint, mentions {MENTIONS_TYPE}"
 HOURLY_HEALTH = (
     "hour_start timestamp, n_calls bigint, n_failed bigint, n_late bigint, failure_rate double"

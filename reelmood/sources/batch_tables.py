@@ -30,6 +30,8 @@ class Batch(NamedTuple):
 class BatchTable(StoredTable):
     """The batch folders of one table."""
 
+    _partition_by: Sequence[str] = ()
+
     def batches(self, number: int | str = "*") -> list[Batch]:
         """The finished batches in order, or only the one with a given number."""
         found = []
@@ -47,7 +49,7 @@ class BatchTable(StoredTable):
 
     def _write(self, rows: DataFrame, batch_no: int, label: str = "") -> None:
         folder = f"{self.path}/batch={batch_no}/attempt={uuid.uuid4()}"
-        rows.select(*self._columns).write.parquet(folder)
+        rows.select(*self._columns).write.partitionBy(*self._partition_by).parquet(folder)
         self._files.write_text(f"{folder}/{_MARKER}{quote(label, safe='')}", "")
 
     def _read(self, batches: Sequence[Batch]) -> DataFrame:
@@ -72,6 +74,45 @@ class AppendTable(BatchTable):
         return self._read(self.batches()).drop("batch")
 
 
+class PartitionedLog(BatchTable):
+    """A stream's growing log, of which a batch reads only some values of the integer `part`.
+
+    Batches are numbered from 0 without gaps, and merge as the digits of a binary counter carry. So
+    n of them lie in log2(n) folders, which are found without a listing.
+    """
+
+    _partition_by = ("part",)
+
+    @staticmethod
+    def parts_of(rows: DataFrame) -> list[int]:
+        return [row.part for row in rows.select("part").distinct().collect()]
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store `rows` as batch `batch_no` unless it is there already."""
+        if not self.has(batch_no):
+            carried = _holders(batch_no - 1) - _holders(batch_no)
+            earlier = self._read([batch for number in carried for batch in self.batches(number)])
+            merged = rows.select(*self._columns).unionByName(earlier.drop("batch"))
+            self._write(merged.hint("rebalance", "part"), batch_no)
+
+    def read(self, parts: Sequence[int], last_batch_no: int) -> DataFrame:
+        """The rows of these parts up to a batch. No folder of another part is opened."""
+        pattern = f"part={{{','.join(map(str, parts))}}}"
+        pieces = [
+            batch._replace(folder=folder)
+            for number in _holders(last_batch_no)
+            for batch in self.batches(number)
+            for folder in self._files.find(batch.folder, pattern)
+        ]
+        return self._read(pieces).drop("batch")
+
+
+def _holders(last_batch_no: int) -> set[int]:
+    """The batches of a log that together hold all up to this one."""
+    count = last_batch_no + 1
+    return {(count >> bit << bit) - 1 for bit in range(count.bit_length())}
+
+
 class SnapshotTable(BatchTable):
     """A table that every change rewrites whole, next to its previous version."""
 
@@ -112,7 +153,7 @@ class UpsertTable(BatchTable):
         """Apply `rows`, one per key, as batch `batch_no` unless it is there already."""
         if self.has(batch_no):
             return
-        live = self._live_batches()
+        live = self._live_batches(before=batch_no)
         if len(live) < self.compact_after:
             self._write(rows, batch_no)
         else:
@@ -124,8 +165,12 @@ class UpsertTable(BatchTable):
         rows = self._read(live)
         return (self._newest(rows) if len(live) > 1 else rows).drop("batch")
 
-    def _live_batches(self) -> list[Batch]:
-        batches = self.batches()
+    def _live_batches(self, before: int = 0) -> list[Batch]:
+        """The batches since the last whole one. A writer finds it without listing all of them."""
+        recent = range(max(before - self.compact_after, 0), before)
+        batches = [batch for number in recent for batch in self.batches(number)]
+        if all(batch.label != _WHOLE_TABLE for batch in batches):
+            batches = self.batches()
         start = max((batch.number for batch in batches if batch.label == _WHOLE_TABLE), default=0)
         return [batch for batch in batches if batch.number >= start]
 

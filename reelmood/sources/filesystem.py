@@ -30,6 +30,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualify(self, path: str) -> str:
+        """The absolute path, with its scheme."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match a glob pattern."""
         found = self._hadoop.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))

@@ -1,72 +1,13 @@
-"""Review folders, label files and pasted texts, read into the shape of the input tables."""
+"""Label files and pasted texts, read into the shape of the input tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
-from itertools import chain
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmood.schemas import INPUT_TABLES, ORIENTATIONS
-from reelmood.sources.filesystem import escape_glob
-from reelmood.sources.tables import MAX_BATCH_BYTES
-
-# Review folders are laid out as <root>/<collection>/<orientation>/<file>.
-COLLECTION_SPLITS = {"reviews": "train", "test_reviews": "test"}
-
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_review_folders(
-    spark: SparkSession, root: str, collections: Mapping[str, str] = COLLECTION_SPLITS
-) -> DataFrame:
-    """A folder tree of reviews as a `review_files` table, one whole file per row.
-
-    `collections` maps folder names to splits. Bytes that are not UTF-8 become U+FFFD.
-    """
-    scan = spark.read.format("binaryFile").load(_corpus_folders(root, collections))
-    files = _as_texts(scan)
-
-    # The scan lists empty files but gives no row for them. Its listing, paths only, restores them.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    all_files = listed.select(_plain_path(F.col("uri")).alias("file_path"), F.lit("").alias("body"))
-    empty_files = all_files.join(files, "file_path", "left_anti")
-    return _with_corpus(files.unionByName(empty_files, allowMissingColumns=True), collections)
-
-
-def stream_review_folders(
-    spark: SparkSession, root: str, collections: Mapping[str, str] = COLLECTION_SPLITS
-) -> DataFrame:
-    """The same as a stream of the files that land in the tree. It does not see empty files."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return _with_corpus(_as_texts(reader.load(_corpus_folders(root, collections))), collections)
-
-
-def _corpus_folders(root: str, collections: Iterable[str]) -> str:
-    return f"{escape_glob(root)}/{{{','.join(collections)}}}/{{{','.join(ORIENTATIONS)}}}"
-
-
-def _as_texts(scan: DataFrame) -> DataFrame:
-    return scan.select(
-        _plain_path(F.col("_metadata.file_path")).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
-
-
-def _with_corpus(files: DataFrame, collections: Mapping[str, str]) -> DataFrame:
-    folders = F.split("file_path", "/")
-    splits = F.create_map(*map(F.lit, chain.from_iterable(collections.items())))
-    return files.select(
-        "file_path",
-        splits[F.element_at(folders, -3)].alias("split"),
-        F.element_at(folders, -2).alias("orientation"),
-        "modified_at",
-        "body",
-    )
+from reelmood.schemas import INPUT_TABLES
 
 
 def read_label_files(spark: SparkSession, files: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -109,9 +50,3 @@ def queries_from_texts(spark: SparkSession, queries: Sequence[str | Sequence[str
         for text_id, (query_id, text) in enumerate(pooled, start=1)
     ]
     return spark.createDataFrame(rows, INPUT_TABLES["query_texts"])
-
-
-def _plain_path(uri: Column) -> Column:
-    """A file URI without percent escapes, and with `scheme:///` spelled `scheme:/`."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/")

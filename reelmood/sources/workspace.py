@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from reelmood import schemas
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
-from reelmood.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
+from reelmood.sources.batch_tables import AppendTable, PartitionedLog, SnapshotTable, UpsertTable
 from reelmood.sources.stages import RestartableStage, Stage
 
 
@@ -23,6 +23,9 @@ class Workspace:
         def appended(name: str, schema: str) -> AppendTable:
             return AppendTable(spark, f"{root}/{name}", schema)
 
+        def logged(name: str, schema: str) -> PartitionedLog:
+            return PartitionedLog(spark, f"{root}/{name}", schema)
+
         def versioned(name: str, schema: str) -> SnapshotTable:
             return SnapshotTable(spark, f"{root}/{name}", schema)
 
@@ -36,6 +39,10 @@ class Workspace:
         self.quarantined_label_lines = stage("quarantine/label_lines", schemas.LABEL_LINES)
         self.unlabelled_reviews = appended("quarantine/unlabelled", schemas.ANNOTATED_REVIEWS)
         self.failures = stage("annotation_failures", schemas.ANNOTATION_FAILURES)
+        self.incremental_failures = stage(
+            "incremental_failures", schemas.INCREMENTAL_FAILURES, ["job"]
+        )
+        self.unseen_genres = stage("unseen_genres", schemas.UNSEEN_GENRES, ["orientation"])
 
         # Stages 1 to 3, and the stages of the older mean profiles.
         self.annotations = restartable("annotations", schemas.ANNOTATED_FILES)
@@ -45,7 +52,14 @@ class Workspace:
         self.folded_facts = stage("folded_facts", schemas.FACTS)
         self.mean_profiles = stage("mean_profiles", schemas.MEAN_PROFILES, BAG_KEY)
 
+        # The working copy that new and rewritten reviews are carried through.
+        self.current_annotations = versioned("current/annotations", schemas.ANNOTATED_REVIEWS)
+        self.current_facts = versioned("current/facts", schemas.FACTS)
+        self.current_profiles = versioned("current/profiles", schemas.UNINDEXED_PROFILES)
+
         # Results of other batch jobs.
+        self.matching_profiles = stage("matching_profiles", schemas.UNINDEXED_PROFILES)
+        self.genre_bags = stage("genre_bags", schemas.BAG_PAGES)
         self.answers = stage("answers", schemas.ANSWERS)
         self.resumed_annotations = appended("resumed_annotations", schemas.ANNOTATED_FILES)
         self.merged_annotations = versioned("merged_annotations", schemas.MERGED_REVIEWS)
@@ -60,6 +74,7 @@ class Workspace:
             "latest_answers", schemas.LATEST_ANSWERS, "file_path", version="call_id"
         )
         self.hourly_health = keyed("hourly_health", schemas.HOURLY_HEALTH, "hour_start")
-        self.query_mentions = appended("best_matches/mentions", schemas.QUERY_MENTIONS)
+        self.counted_calls = logged("hourly_health/calls", schemas.COUNTED_CALLS)
+        self.query_mentions = logged("best_matches/mentions", schemas.QUERY_MENTIONS)
         self.best_matches = keyed("best_matches", schemas.BEST_MATCHES, "query_id")
         self.text_genres = appended("text_genres", schemas.TEXT_GENRES)

@@ -1,14 +1,18 @@
 """Annotations and the health of the annotation service, as files and calls arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators.calls import SUCCESS, latest_answers
 from reelmood.operators.lexicon import Lexicon
 from reelmood.operators.reviews import with_review_id
+from reelmood.scratch import materialize, measure
+from reelmood.sources.review_folders import list_review_files, with_bodies
 from reelmood.sources.tables import spread_scan
 from reelmood.sources.workspace import Workspace
-from reelmood.streaming.runner import StreamJob, aggregate_into, checkpoint_folder
+from reelmood.streaming.runner import StreamJob, checkpoint_folder
+
+_HOUR, _DAY = 3_600, 86_400
 
 
 def annotate_reviews(files: DataFrame, lexicon: Lexicon, out: str) -> StreamJob:
@@ -22,6 +26,25 @@ def annotate_reviews(files: DataFrame, lexicon: Lexicon, out: str) -> StreamJob:
     return StreamJob(files, checkpoint_folder(table.path), apply_batch, table.read)
 
 
+def annotate_folders(spark: SparkSession, root: str, lexicon: Lexicon, out: str) -> StreamJob:
+    """The same for text files, empty ones too, that land in a tree of review folders.
+
+    The stream is only a clock. On each tick the executors list the tree, and the stored annotations
+    say which files are new, so a tick that is replayed adds nothing twice.
+    """
+    table = Workspace(spark, out).live_annotations
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+
+    def apply_batch(_tick: DataFrame, _batch_no: int) -> None:
+        listed = list_review_files(spark, root)
+        landed = measure(listed.join(table.read(), "file_path", "left_anti"))
+        if landed.n_rows:
+            reviews = with_review_id(with_bodies(landed))
+            table.append(lexicon.with_mentions(reviews), table.next_batch_no())
+
+    return StreamJob(ticks, checkpoint_folder(table.path), apply_batch, table.read)
+
+
 def track_latest_answers(calls: DataFrame, out: str) -> StreamJob:
     """Keep each file's latest successful answer.
 
@@ -35,30 +58,34 @@ def track_latest_answers(calls: DataFrame, out: str) -> StreamJob:
     return StreamJob(calls, checkpoint_folder(table.path), apply_batch, table.read)
 
 
-def watch_health(calls: DataFrame, out: str, max_delay: str | None = None) -> StreamJob:
-    """Count calls, failures and late log rows per UTC hour, each call once.
+def watch_health(calls: DataFrame, out: str) -> StreamJob:
+    """Count calls, failures and late log rows per UTC hour, each call once and however late.
 
-    By default a row counts however late it is, which takes remembering every call id. A `max_delay`
-    such as `7 days` bounds that state and ignores rows that come later.
+    The stream has no state. Calls are logged by day, and a batch opens only the days that it has
+    calls of: to leave out those that are logged already, and to count those days' hours afresh.
     """
+    workspace = Workspace(calls.sparkSession, out)
+    health, log = workspace.hourly_health, workspace.counted_calls
+    seconds = F.unix_seconds("called_at")
     narrow = calls.select(
         "call_id",
-        "called_at",
+        F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_HOUR))).alias("hour_start"),
         (F.col("outcome") != SUCCESS).alias("failed"),
         (F.col("logged_at") > F.col("called_at") + F.expr("interval 1 hour")).alias("late"),
+        F.floor(seconds / _DAY).alias("part"),
     )
-    if max_delay:
-        narrow = narrow.withWatermark("called_at", max_delay)
-    hourly = (
-        narrow.dropDuplicates(["call_id", "called_at"])
-        .groupBy(F.window("called_at", "1 hour"))
-        .agg(
+
+    def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        arrived = materialize(batch.distinct())
+        days = log.parts_of(arrived)
+        log.append(arrived.join(log.read(days, batch_no - 1), "call_id", "left_anti"), batch_no)
+        hours = log.read(days, batch_no).groupBy("hour_start")
+        counts = hours.agg(
             F.count("*").alias("n_calls"),
             F.count_if("failed").alias("n_failed"),
             F.count_if("late").alias("n_late"),
+            (F.count_if("failed") / F.count("*")).alias("failure_rate"),
         )
-        .withColumn("hour_start", F.col("window.start"))
-        .withColumn("failure_rate", F.col("n_failed") / F.col("n_calls"))
-    )
-    table = Workspace(calls.sparkSession, out).hourly_health
-    return aggregate_into(hourly, table, table.read)
+        health.upsert(counts, batch_no)
+
+    return StreamJob(narrow, checkpoint_folder(health.path), apply_batch, health.read)

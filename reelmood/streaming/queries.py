@@ -7,27 +7,31 @@ from reelmood.models.bayes import BayesModel
 from reelmood.operators.facts import trim_entities
 from reelmood.operators.matching import best_profiles, profile_scores
 from reelmood.operators.queries import entity_names, fold_queries, query_mentions
-from reelmood.scratch import measure
+from reelmood.scratch import materialize, measure
 from reelmood.sources.workspace import Workspace
 from reelmood.streaming.runner import StreamJob, checkpoint_folder
 
+# A stored log depends on this number, so it can only change together with the output folder.
+LOG_BUCKETS = 64
+
 
 def track_best_matches(texts: DataFrame, profiles: DataFrame, out: str) -> StreamJob:
     """Keep each query's best profile current.
 
     A late text belongs in the middle of its query's fold, so no running value can stand for the
     past. The mentions are logged instead, and the queries that a batch touches are scored afresh.
+    The log is bucketed by query, and a batch opens only the buckets of its own queries.
     """
     workspace = Workspace(texts.sparkSession, out)
     matches, log = workspace.best_matches, workspace.query_mentions
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = log.append(query_mentions(batch), batch_no)
+        bucket = F.pmod(F.xxhash64("query_id"), F.lit(LOG_BUCKETS))
+        arrived = materialize(query_mentions(batch).withColumn("part", bucket))
+        log.append(arrived, batch_no)
         touched = measure(arrived.select("query_id").distinct())
-        # The range lets Parquet skip the parts of the log that hold only older queries.
-        lowest, highest = touched.frame.agg(F.min("query_id"), F.max("query_id")).first()
-        in_range = log.read().where(F.col("query_id").between(lowest, highest))
-        mentions = in_range.join(touched.for_join(), "query_id", "left_semi")
+        nearby = log.read(log.parts_of(arrived), batch_no).drop("part")
+        mentions = nearby.join(touched.for_join(), "query_id", "left_semi")
         matches.upsert(best_profiles(profile_scores(fold_queries(mentions), profiles)), batch_no)
 
     return StreamJob(texts.drop("body"), checkpoint_folder(matches.path), apply_batch, matches.read)

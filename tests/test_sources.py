@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from reelmood import scratch
 from reelmood.operators.labels import data_rows, decode_labels
-from reelmood.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
+from reelmood.sources.batch_tables import AppendTable, PartitionedLog, SnapshotTable, UpsertTable
 from reelmood.sources.documents import DocumentCollection, write_json_lines
+from reelmood.sources.review_folders import read_review_folders
 from reelmood.sources.stages import Stage
-from reelmood.sources.text_files import queries_from_texts, read_label_files, read_review_folders
+from reelmood.sources.text_files import queries_from_texts, read_label_files
 from tests.awkward_data import base64_payload
 from tests.support import assert_same_rows, breaks_midway, files_under, frame, stopped
 
@@ -101,6 +102,15 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, out):
         assert table.read().count() == 4
 
 
+def test_a_log_merges_its_batches_and_loses_no_row(spark, out):
+    log = PartitionedLog(spark, out, "value int, part bigint")
+    for batch_no in (0, 1, 2, 3, 3, 4, 5):
+        log.append(frame(spark, [(batch_no, -1), (batch_no, batch_no)], log.schema), batch_no)
+    assert_same_rows(log.read([-1, 4, 99], 5), [*((n, -1) for n in range(6)), (4, 4)])
+    assert len(log.read([-1], 5).inputFiles()) == 2
+    assert log.read([], 5).isEmpty() and log.read([-1], -1).isEmpty()
+
+
 def test_a_snapshot_table_shows_the_old_version_until_the_new_is_whole(spark, out):
     def doubled(current):
         return current.withColumn("value", F.col("value") * 2)
@@ -151,6 +161,14 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert before.exists() and not inside.exists()
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    state = scratch.measure(spark.range(3))
+    for _ in range(3):
+        state = state.replaced_by(lambda old: scratch.materialize(old.frame.union(old.frame)))
+    assert state.n_rows == 24 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,6 +3,7 @@
 import random
 import uuid
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,7 +13,6 @@ from reelmood.jobs.classification import train_bayes
 from reelmood.jobs.profiling import build_profiles
 from reelmood.plans import inputs
 from reelmood.sources.tables import read_table, stream_table
-from reelmood.sources.text_files import stream_review_folders
 from reelmood.sources.workspace import Workspace
 from reelmood.streaming import annotation, profiling, queries
 from tests.awkward_data import START, awkward_tables
@@ -106,22 +106,56 @@ def test_unlabelled_reviews_are_quarantined(spark, awkward_dir, out):
     assert_same_rows(Workspace(spark, out).unlabelled_reviews.read(), unlabelled)
 
 
-def test_a_maximum_delay_ignores_only_rows_later_than_that(spark, tmp_path, out):
-    for call_id, day in enumerate([20, 19, 2]):
-        called_at = START.replace(day=day)
-        calls = [(call_id, "1_1.txt", called_at, called_at, "ok", None)] * 2
-        stream = arrive(spark, tmp_path, "annotator_calls", calls)
-        hours = annotation.watch_health(stream, out, max_delay="3 days").run()
-    expected = [(START.replace(day=19), 1), (START.replace(day=20), 1)]
-    assert_same_rows(hours.select("hour_start", "n_calls"), expected)
+def spoil(files):
+    """Make files unreadable on purpose, and give a function that restores them."""
+    saved = {file: file.read_bytes() for file in files}
+    assert saved
+    for file in saved:
+        file.write_text("corrupted on purpose")
+    return lambda: [file.write_bytes(content) for file, content in saved.items()]
+
+
+def test_health_opens_only_the_days_of_a_batch_and_counts_very_late_rows(spark, tmp_path, out):
+    def deliver(*calls):
+        rows = [(n, "1_1.txt", *[START.replace(day=day)] * 2, "ok", None) for n, day in calls]
+        hours = annotation.watch_health(arrive(spark, tmp_path, "annotator_calls", rows), out).run()
+        return {row.hour_start.day: row.n_calls for row in hours.collect()}
+
+    deliver((1, 2), (1, 2))
+    deliver((2, 20))
+    first_day = min(Path(out).glob("hourly_health/calls/batch=1/*/part=*"))
+    restore = spoil(first_day.glob("*.parquet"))
+    assert deliver((2, 20), (3, 20)) == {2: 1, 20: 2}
+    restore()
+    assert deliver((1, 2), (4, 2)) == {2: 2, 20: 2}
+    assert not list(Path(out).rglob("state"))
+
+
+def test_matches_open_only_the_buckets_of_a_batch(spark, awkward_dir, tmp_path, out):
+    (stored,) = profiles(spark, awkward_dir, out)
+    answer = [(stored.first().entity, ("0.5", "1"))]
+
+    def deliver(query_id):
+        texts = arrive(spark, tmp_path, "query_texts", [(query_id, query_id, START, "", answer)])
+        return queries.track_best_matches(texts, stored, out).run()
+
+    deliver(1)
+    deliver(2)
+    spoil(Path(out).glob("best_matches/mentions/*/*/part=*/*.parquet"))
+    assert_same_rows(deliver(3).select("query_id"), [(1,), (2,), (3,)])
 
 
 def test_text_files_are_annotated_as_they_land_in_their_folders(spark, awkward_dir, tmp_path, out):
-    for name, body in [("reviews/pos/4_8.txt", "Good ghosts"), ("test_reviews/neg/0_1.txt", "Hm")]:
-        file = tmp_path / "corpus" / name
-        file.parent.mkdir(parents=True)
-        file.write_text(body)
-        files = stream_review_folders(spark, str(tmp_path / "corpus"))
-        stored = annotation.annotate_reviews(files, inputs.lexicon(spark, awkward_dir), out).run()
+    root, lexicon = tmp_path / "corpus", inputs.lexicon(spark, awkward_dir)
+    bodies = {
+        "reviews/pos/4_8.txt": "Good ghosts",
+        "test_reviews/neg/0_1.txt": "Hm",
+        "reviews/pos/6_8.txt": "",
+    }
+    for name, body in bodies.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(body)
+        annotation.annotate_folders(spark, str(root), lexicon, out).run()
+    stored = annotation.annotate_folders(spark, str(root), lexicon, out).run()
     expected = [("train", "pos", 5, [("ghosts", 0.25)]), ("test", "neg", 1, [])]
-    assert_same_rows(stored.drop("file_path"), expected)
+    assert_same_rows(stored.drop("file_path"), [*expected, ("train", "pos", 7, [])])
