@@ -1,12 +1,12 @@
 """Match annotated queries against stored profiles."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from reelmood.operators import matching
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.queries import query_mentions
+from reelmood.scratch import scratch_scope
 from reelmood.sources.stages import Choice, select_scope
 from reelmood.sources.workspace import Workspace
 
@@ -18,11 +18,14 @@ METRICS = {
 }
 
 
+@scratch_scope()
 def store_training_profiles(facts: DataFrame, out: str) -> DataFrame:
-    """Store the training profiles for matching alone, which has no use for a `vocab_index`."""
+    """Store the training profiles for matching alone, which has no use for a `vocab_index`.
+
+    They have a table of their own, so the published profiles in `out` are not touched.
+    """
     entries = weighted_entries(select_scope(facts, split="train"), histogram=True)
-    unindexed = entries.withColumn("vocab_index", F.lit(None).cast("bigint"))
-    return Workspace(facts.sparkSession, out).profiles.write(unindexed, split="train")
+    return Workspace(facts.sparkSession, out).matching_profiles.write(entries, split="train")
 
 
 def match_queries(
@@ -33,7 +36,7 @@ def match_queries(
     genres: Choice = None,
     lemmatizer: Lemmatizer | None = None,
 ) -> DataFrame:
-    """Score each query entity against the training profiles in `out`, by default all of them."""
+    """Score each query entity against the published training profiles, by default all."""
     stage = Workspace(texts.sparkSession, out).profiles
     profiles = stage.read(split="train", orientation=orientation, genre=genres)
     return METRICS[metric](query_mentions(texts, lemmatizer), profiles)

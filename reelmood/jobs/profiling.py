@@ -15,7 +15,7 @@ from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.reviews import numbered_files
 from reelmood.reporting import LOGGER, log_report
 from reelmood.schemas import CORPUS
-from reelmood.scratch import measure
+from reelmood.scratch import materialize, scratch_scope
 from reelmood.sources.stages import Choice, RestartableStage, corpora, select_scope
 from reelmood.sources.workspace import Workspace
 
@@ -33,6 +33,7 @@ def build_facts(
     return stage.write(facts, split=split, orientation=orientation)
 
 
+@scratch_scope()
 def build_profiles(
     facts: DataFrame,
     out: str,
@@ -43,10 +44,11 @@ def build_profiles(
     """Stage 3: store one profile per corpus and genre, and report how many rows each step kept."""
     scope = {"split": split, "orientation": orientation}
     chosen = select_scope(facts, **scope)
-    stats = measure(profiles.profile_stats(chosen, histogram=True, threshold=threshold))
-    log_report("profile rows", profiles.row_counts(stats.frame))
+    stats = materialize(profiles.profile_stats(chosen, histogram=True, threshold=threshold))
+    totals = profiles.row_counts(stats)
+    log_report("profile rows", totals)
     stage = Workspace(facts.sparkSession, out).profiles
-    return stage.write(profiles.genre_profiles(stats), **scope)
+    return stage.write(profiles.genre_profiles(stats, totals), **scope)
 
 
 def run_all_stages(
@@ -88,6 +90,7 @@ def _unfinished(
     return [tuple(map(set, zip(*wanted)))] if missing == wanted else missing
 
 
+@scratch_scope()
 def build_mean_profiles(
     files: DataFrame,
     labels: DataFrame,

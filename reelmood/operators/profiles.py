@@ -6,7 +6,7 @@ first would change how many genres an entity seems to occur in.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmood.functions.statistics import (
@@ -24,9 +24,9 @@ from reelmood.operators.facts import (
 )
 from reelmood.operators.ordering import top_k
 from reelmood.operators.stats import entity_stats
-from reelmood.operators.weights import with_tfidf, with_weight_and_index
+from reelmood.operators.weights import corpus_totals, with_tfidf, with_weight_and_index
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
-from reelmood.scratch import Measured, measure
+from reelmood.scratch import Measured, materialize, measure
 
 
 def profile_stats(
@@ -54,24 +54,20 @@ def salient_entries(facts: DataFrame, histogram: bool = False) -> DataFrame:
 def weighted_entries(
     facts: DataFrame, by: Sequence[str] = CORPUS, histogram: bool = False
 ) -> DataFrame:
-    """Profile entries of stored facts with `tfidf`, without the sort that an index takes."""
-    return weigh(profile_stats(facts, by, histogram), by)
-
-
-def weigh(stats: DataFrame, by: Sequence[str] = CORPUS) -> DataFrame:
-    """The salient rows of `profile_stats`, with `tfidf`."""
+    """Profile entries with `tfidf`, without the sort that an index takes."""
+    stats = profile_stats(facts, by, histogram)
     return with_tfidf(stats, by, count="num_sents").where("salient").drop("df", "salient")
 
 
-def genre_profiles(stats: Measured) -> DataFrame:
-    """The published profiles: the salient rows of `profile_stats` with weight and index."""
-    entries = with_weight_and_index(stats, "num_sents").where("salient")
+def genre_profiles(stats: DataFrame, corpora: list[Row] | None = None) -> DataFrame:
+    """The published profiles: the salient rows of stored `profile_stats` with weight and index."""
+    entries = with_weight_and_index(stats, "num_sents", corpora).where("salient")
     return entries.select(*ENTRY_KEY, "tfidf", "vocab_index", "avg_sent", "std_sent", "sent_hist")
 
 
 def mean_profiles(facts: DataFrame) -> DataFrame:
     """The older profiles: every untrimmed entity with its weight, index and mean `sentiment`."""
-    stats = measure(entity_stats(with_genre(facts)).drop("std_sent"))
+    stats = materialize(entity_stats(with_genre(facts)).drop("std_sent"))
     return with_weight_and_index(stats, "num_sents").select(
         *ENTRY_KEY, "tfidf", "vocab_index", F.col("avg_sent").alias("sentiment")
     )
@@ -82,23 +78,18 @@ def most_distinctive(entries: DataFrame, k: int, profile: Sequence[str] = BAG_KE
     return top_k(entries, profile, [highest_first("tfidf"), "entity"], k)
 
 
-def row_counts(stats: DataFrame) -> DataFrame:
-    """Per corpus, the rows before grouping, after grouping and after the salience filter."""
-    return stats.groupBy(*CORPUS).agg(
-        F.sum("num_sents").alias("n_facts"),
-        F.count("*").alias("n_groups"),
-        F.count_if("salient").alias("n_entries"),
-    )
+def row_counts(stats: DataFrame) -> list[Row]:
+    """Per corpus, its genres and its rows before and after grouping and the salience filter."""
+    n_facts, n_entries = F.sum("num_sents"), F.count_if("salient")
+    return corpus_totals(stats, n_facts.alias("n_facts"), n_entries.alias("n_entries"))
 
 
 def stage_counts(facts: DataFrame) -> DataFrame:
     """Per genre, the rows that each step from facts to weighted profile entries leaves."""
     spellings = with_genre(facts).groupBy(*ENTRY_KEY)
     spellings = spellings.agg(F.count("*").alias("n"), F.sum("sentiment").alias("total"))
-    # One shuffle by entity serves both the merging of spellings and the counting of genres.
     stats = (
         trim_entities(spellings)
-        .repartition("entity", *CORPUS)
         .groupBy(*ENTRY_KEY)
         .agg(
             F.sum("n").alias("tf"),
@@ -114,7 +105,7 @@ def stage_counts(facts: DataFrame) -> DataFrame:
         "weighted": F.count_if(F.col("salient") & (F.col("tfidf") > 0)),
     }
     return (
-        with_tfidf(stats, genres=with_genre(facts))
+        with_tfidf(stats)
         .groupBy(*BAG_KEY)
         .agg(*(n_rows.alias(stage) for stage, n_rows in stages.items()))
         .unpivot(list(BAG_KEY), list(stages), "stage", "n_rows")
@@ -129,13 +120,14 @@ def film_stats(reviews: DataFrame, labels: DataFrame) -> Measured:
 
 
 def film_idf(stats: Measured) -> DataFrame:
-    """Each entity's `idf` with films as the documents, ready to be joined.
+    """Each entity's `df` and `idf` with films as the documents, ready to be joined.
 
     Unlike genres, films have no limit, so they are counted by an aggregate and not in a window.
     """
     n_films = F.lit(stats.frame.select("film_id").distinct().count())
     idf = inverse_frequency(n_films, F.count("*")).alias("idf")
-    return stats.reduced_to(stats.frame.groupBy("entity").agg(idf)).for_join()
+    entities = stats.frame.groupBy("entity").agg(F.count("*").alias("df"), idf)
+    return stats.reduced_to(entities).for_join()
 
 
 def film_profiles(reviews: DataFrame, labels: DataFrame, k: int = 10) -> DataFrame:

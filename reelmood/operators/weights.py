@@ -1,14 +1,15 @@
 """TF-IDF with genres as documents, on rows of (genre, entity, count) instead of on bags."""
 
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.statistics import inverse_frequency
+from reelmood.functions.statistics import inverse_frequency, per_group
 from reelmood.operators.ordering import number_rows
 from reelmood.schemas import BAG_KEY, CORPUS
-from reelmood.scratch import Measured, measure
+from reelmood.scratch import materialize, measure
 
 MIN_BAG_PERCENT = 1
 HASHED_FEATURES = 1024
@@ -19,13 +20,10 @@ def term_counts(facts: DataFrame, by: Sequence[str] = CORPUS) -> DataFrame:
     return facts.groupBy(*by, "genre", "entity").agg(F.count("*").alias("tf"))
 
 
-def genre_totals(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`n_bags`, the number of genres per corpus: at most four rows, ready to be joined.
-
-    Only the genre column is read, so on a stored table this is cheaper than keeping a copy of the
-    counts just to count their genres.
-    """
-    return F.broadcast(rows.groupBy(*by).agg(F.count_distinct("genre").alias("n_bags")))
+def genre_totals(rows: DataFrame, by: Sequence[str]) -> Column:
+    """The number of genres in a row's corpus, counted from the genre column of a stored table."""
+    bags = rows.select(*by, "genre").distinct().collect()
+    return per_group(by, Counter(bag[:-1] for bag in bags))
 
 
 def with_tfidf(
@@ -39,26 +37,26 @@ def with_tfidf(
     """Add `df`, the number of genres holding the term, and `tfidf`, which is 0 below `min_df`.
 
     `counts` has one row per genre and term, so the window over a term has one row per genre at
-    most, however hot the term is. If `counts` is filtered, `genres` is a table with all the genres.
+    most, however hot the term is. `genres` is a stored table with all the genres. Without one, the
+    counts are stored and serve for both, so that the facts behind them are read once.
     """
+    if genres is None:
+        counts = genres = materialize(counts)
     df = F.count("*").over(Window.partitionBy(term, *by)).cast("int")
-    weight = F.col(count) * inverse_frequency(F.col("n_bags"), F.col("df"))
+    weight = F.col(count) * inverse_frequency(genre_totals(genres, by), F.col("df"))
     tfidf = F.when(F.col("df") >= min_df, weight).otherwise(0.0)
-    return (
-        counts.withColumn("df", df)
-        .join(genre_totals(counts if genres is None else genres, by), list(by))
-        .select(*counts.columns, "df", tfidf.alias("tfidf"))
-    )
+    return counts.withColumn("df", df).withColumn("tfidf", tfidf)
 
 
-def entity_totals(counts: DataFrame, by: Sequence[str], count: str = "tf") -> DataFrame:
-    """Each entity's `total_count`, `n_genres` and `idf`."""
+def entity_totals(
+    counts: DataFrame, by: Sequence[str], count: str = "tf", n_bags: Column | None = None
+) -> DataFrame:
+    """Each entity's `total_count`, `n_genres` and `idf`. `n_bags` saves counting the genres."""
+    n_bags = genre_totals(counts, by) if n_bags is None else n_bags
     return (
         counts.groupBy(*by, "entity")
         .agg(F.sum(count).alias("total_count"), F.count("*").cast("int").alias("n_genres"))
-        .join(genre_totals(counts, by), list(by))
-        .withColumn("idf", inverse_frequency(F.col("n_bags"), F.col("n_genres")))
-        .drop("n_bags")
+        .withColumn("idf", inverse_frequency(n_bags, F.col("n_genres")))
     )
 
 
@@ -67,12 +65,29 @@ def with_vocab_index(totals: DataFrame, by: Sequence[str], row_bound: int | None
     return number_rows(totals, by, [F.desc("total_count"), "entity"], "vocab_index", 0, row_bound)
 
 
-def with_weight_and_index(counts: Measured, count: str = "tf") -> DataFrame:
-    """Add `tfidf` and the entity's `vocab_index` in its corpus. No entity is cut off."""
-    totals = entity_totals(counts.frame, CORPUS, count)
-    vocabulary = with_vocab_index(totals, CORPUS, counts.n_rows)
-    return counts.frame.join(vocabulary, [*CORPUS, "entity"]).select(
-        *counts.frame.columns, (F.col(count) * F.col("idf")).alias("tfidf"), "vocab_index"
+def corpus_totals(counts: DataFrame, *more: Column) -> list[Row]:
+    """Per corpus of stored counts, its `n_groups` and `n_genres`, after any `more` sums."""
+    per_genre = counts.groupBy(*BAG_KEY).agg(*more, F.count("*").alias("n_groups")).collect()
+    totals = defaultdict(Counter)
+    for bag in per_genre:
+        sums = {name: n for name, n in bag.asDict().items() if name not in BAG_KEY}
+        totals[bag.split, bag.orientation].update(sums, n_genres=1)
+    return [Row(**dict(zip(CORPUS, corpus)), **sums) for corpus, sums in sorted(totals.items())]
+
+
+def with_weight_and_index(
+    counts: DataFrame, count: str = "tf", corpora: list[Row] | None = None
+) -> DataFrame:
+    """Add `tfidf` and the entity's `vocab_index` in its corpus to stored counts. None is cut off.
+
+    `corpora` are the `corpus_totals`, if the caller has them already.
+    """
+    corpora = corpus_totals(counts) if corpora is None else corpora
+    n_bags = per_group(CORPUS, {(row.split, row.orientation): row.n_genres for row in corpora})
+    row_bound = max((row.n_groups for row in corpora), default=0)
+    vocabulary = with_vocab_index(entity_totals(counts, CORPUS, count, n_bags), CORPUS, row_bound)
+    return counts.join(vocabulary, [*CORPUS, "entity"]).select(
+        *counts.columns, (F.col(count) * F.col("idf")).alias("tfidf"), "vocab_index"
     )
 
 
@@ -92,7 +107,9 @@ def hashed_tfidf(facts: DataFrame, n_features: int = HASHED_FEATURES) -> DataFra
     """Each entity with its hash `bucket` and the count and weight of that bucket in its genre."""
     bucket = F.pmod(F.xxhash64("entity"), n_features).cast("int").alias("bucket")
     buckets = measure(facts.groupBy(*BAG_KEY, bucket).agg(F.count("*").alias("bucket_tf")))
-    weights = buckets.view(with_tfidf(buckets.frame, term="bucket", count="bucket_tf"))
+    weights = buckets.view(
+        with_tfidf(buckets.frame, term="bucket", count="bucket_tf", genres=buckets.frame)
+    )
     counts = term_counts(facts).select("*", bucket)
     return counts.join(weights.for_join(), [*BAG_KEY, "bucket"]).select(
         *counts.columns, "bucket_tf", "tfidf"

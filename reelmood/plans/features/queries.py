@@ -7,7 +7,7 @@ from reelmood.models import vocabulary
 from reelmood.operators import weights
 from reelmood.operators.facts import profile_facts, with_genre
 from reelmood.plans import inputs
-from reelmood.scratch import measure, scratch_folder
+from reelmood.scratch import materialize, scratch_folder
 from reelmood.sources.workspace import Workspace
 
 
@@ -46,7 +46,7 @@ def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, TF-IDF and vocabulary index of every genre and entity, salient or not."""
     counts = weights.term_counts(profile_facts(inputs.facts(spark, data_dir)))
-    return weights.with_weight_and_index(measure(counts))
+    return weights.with_weight_and_index(materialize(counts))
 
 
 def shared_entity_weights(spark: SparkSession, data_dir: str, min_df: int = 2) -> DataFrame:
@@ -66,7 +66,7 @@ def hashed_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every label's genres as class numbers fitted on the training labels, and mapped back.
 
-    The most frequent genre is 0. A genre that training did not see gets no number and is logged as
-    an error.
+    The most frequent genre is 0. A genre that training did not see gets no number, and is stored
+    and logged as an error.
     """
     return classification.index_genres(inputs.labels(spark, data_dir), scratch_folder(spark))

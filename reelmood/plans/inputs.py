@@ -9,10 +9,9 @@ from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.labels import decode_labels
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.lexicon import Lexicon
-from reelmood.operators.profiles import profile_stats, weigh
+from reelmood.operators.profiles import weighted_entries
 from reelmood.operators.queries import query_mentions
 from reelmood.operators.reviews import numbered_files
-from reelmood.scratch import materialize
 from reelmood.sources.stages import select_scope
 from reelmood.sources.tables import read_table, spread_scan
 
@@ -53,14 +52,11 @@ def lexicon(spark: SparkSession, data_dir: str, key: str = "file_path") -> Lexic
 
 
 def lexicon_entries(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
-    """Weighted profile entries from the review files as the lexicon annotates them.
-
-    The statistics are materialized before they are weighed, so each text is annotated once.
-    """
+    """Weighted profile entries from the review files as the lexicon annotates them."""
     files = numbered_files(select_scope(review_texts(spark, data_dir), split=split))
     labelled = attach_labels(files, labels(spark, data_dir))
     annotated = lexicon(spark, data_dir).with_mentions(labelled)
-    return weigh(materialize(profile_stats(to_facts(annotated))))
+    return weighted_entries(to_facts(annotated))
 
 
 def lemmatizer(spark: SparkSession, data_dir: str) -> Lemmatizer:

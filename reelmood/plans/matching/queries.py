@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.jobs.matching import match_queries, store_training_profiles
+from reelmood.jobs.matching import METRICS, store_training_profiles
 from reelmood.models.vocabulary import held_out_rows
 from reelmood.operators import comparisons, matching
 from reelmood.operators.profiles import salient_entries, weighted_entries
@@ -31,9 +31,8 @@ def match_queries_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _match_stored_profiles(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
-    out = scratch_folder(spark)
-    store_training_profiles(inputs.facts(spark, data_dir), out)
-    return match_queries(read_table(spark, data_dir, "query_texts"), out, metric)
+    profiles = store_training_profiles(inputs.facts(spark, data_dir), scratch_folder(spark))
+    return METRICS[metric](inputs.submitted_mentions(spark, data_dir), profiles)
 
 
 def match_gaussian_unfolded(spark: SparkSession, data_dir: str) -> DataFrame:
