@@ -1,104 +1,126 @@
 """The films that a query most likely talks about, by cosine of TF-IDF vectors.
 
-Common entities link nearly every query to nearly every film, so the pairs are never listed. A
-film's strongest link to a query is the shared entity that adds most to their cosine.
-
-1. Each entity's k heaviest films give every query a bar: the k-th strongest link of any film.
-2. Every film with a link of `min_share` of that bar is a candidate, however many there are.
-3. Candidates are scored exactly.
-
-A film is missed only if its cosine is a sum of links that are all fainter than that, which happens
-mostly to queries with hundreds of entities.
+Common entities link nearly every query to nearly every film, so the pairs are never listed.
+
+1. Each entity's heaviest films give every query a few seeds. Their k-th best exact cosine is a bar
+   that the query's true k best all reach.
+2. Entities are ordered from rare to common. A vector's tail at an entity is its length from there
+   on. By Cauchy-Schwarz, a cosine is at most the product of the two tails at the rarest shared
+   entity. So an entity only links the pairs whose tails there reach the bar, which common ones,
+   having the shortest tails, seldom do.
+3. Those candidates, however many, are scored exactly. No film that belongs in the result is missed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.functions.statistics import highest_first
+from reelmood.functions.statistics import SCORE_DECIMALS, highest_first
 from reelmood.operators.ordering import top_k
 from reelmood.operators.profiles import film_idf
 from reelmood.scratch import Measured, materialize, measure
 
-# Weights are grouped in bands that halve; the last band takes everything below.
-_LAST_BAND = 12
+# The films of a common entity are dealt to tasks in parts of this size.
+FILMS_PER_SALT = 2_000
+
+_SEEDS_PER_RESULT = 3
+# Tails are grouped in bands that shrink by this factor; the last band takes everything below.
+_BAND_RATIO = 2**0.5
+_LAST_BAND = 20
+
+
+class FilmSearch:
+    """Unit vectors of all films, and of the queries in rows of (query_id, entity)."""
+
+    def __init__(self, film_stats: Measured, names: DataFrame):
+        n_salts = F.ceil(F.col("df") / FILMS_PER_SALT).cast("int")
+        idf = film_idf(film_stats).where(F.col("idf") > 0).withColumn("n_salts", n_salts)
+        tfidf = F.col("num_sents") * F.col("idf")
+        film_terms = film_stats.frame.join(idf, "entity").withColumn("weight", tfidf)
+        query_terms = names.distinct().join(idf, "entity").withColumn("weight", F.col("idf"))
+        self._films, self._film_sizes = _unit_vectors(film_terms, "film")
+        self._queries, self._query_sizes = _unit_vectors(query_terms, "query")
+
+    def nearest(self, k: int = 5) -> DataFrame:
+        """Up to `k` films per query with their `rank` and exact `cosine`."""
+        cosines = self._cosines(self.candidates(k))
+        best = top_k(cosines, ["query_id"], [highest_first("cosine"), "film_id"], k)
+        return best.select("query_id", "film_id", "rank", "cosine")
+
+    def candidates(self, k: int) -> DataFrame:
+        """The pairs of query and film that the bound cannot rule out.
+
+        Joining on the band as well keeps a query away from films whose tails are too short for it.
+        """
+        needed = F.col("needed")
+        probes = (
+            self._queries.frame.join(self._bars(k).for_join(), "query_id")
+            .withColumn("needed", (F.col("bar") - 2 * 10**-SCORE_DECIMALS) / F.col("query_tail"))
+            .where(needed <= 1)
+            .withColumn("band", F.explode(F.sequence(F.lit(0), _band(needed))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
+        )
+        postings = self._films.frame.withColumns(
+            {"band": _band(F.col("film_tail")), "salt": F.pmod(F.hash("film_id"), "n_salts")}
+        )
+        reached = probes.join(postings, ["entity", "band", "salt"])
+        return reached.where(F.col("film_tail") >= needed).select("query_id", "film_id").distinct()
+
+    def _bars(self, k: int) -> Measured:
+        """Each query's k-th best cosine among its seeds; 0 if it has fewer."""
+        heaviest = top_k(self._films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k)
+        partial = (
+            self._queries.frame.join(self._films.reduced_to(heaviest).for_join(), "entity")
+            .groupBy("query_id", "film_id")
+            .agg(F.sum(_contribution()).alias("at_least"))
+        )
+        seeds = top_k(partial, ["query_id"], [F.desc("at_least"), "film_id"], _SEEDS_PER_RESULT * k)
+        leaders = top_k(self._cosines(seeds), ["query_id"], [F.desc("cosine")], k)
+        bar = F.max(F.when(F.col("rank") == k, F.col("cosine")).otherwise(0.0))
+        return measure(leaders.groupBy("query_id").agg(bar.alias("bar")))
+
+    def _cosines(self, pairs: DataFrame) -> DataFrame:
+        """A pair walks its shorter vector, so neither a huge query nor a huge film multiplies."""
+        pairs = materialize(
+            pairs.join(self._film_sizes.for_join(), "film_id")
+            .join(self._query_sizes.for_join(), "query_id")
+            .select("query_id", "film_id", F.expr("film_terms < query_terms").alias("short_film"))
+        )
+        films = self._films.for_join().select("film_id", "entity", "film_weight")
+        queries = self._queries.for_join().select("query_id", "entity", "query_weight")
+        from_film = pairs.where("short_film").join(films, "film_id")
+        from_query = pairs.where("not short_film").join(queries, "query_id")
+        return (
+            from_film.join(queries, ["query_id", "entity"])
+            .unionByName(from_query.join(films, ["film_id", "entity"]))
+            .groupBy("query_id", "film_id")
+            .agg(F.sum(_contribution()).alias("cosine"))
+        )
 
 
-def nearest_films(
-    film_stats: Measured, names: DataFrame, k: int = 5, min_share: float = 0.45
-) -> DataFrame:
-    """Up to `k` films per query with their `rank` and exact `cosine`.
+def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
+    """The terms of films or queries, scaled to length 1 and with tails, and each vector's size.
 
-    `names` has rows of (query_id, entity). A `min_share` of 0 makes the search exhaustive.
+    Equally rare entities share a tail, so the window has one row per distinct IDF, not per term.
     """
-    idf = film_idf(film_stats).where(F.col("idf") > 0)
-    tfidf = F.col("num_sents") * F.col("idf")
-    film_terms = film_stats.frame.join(idf, "entity").withColumn("weight", tfidf)
-    query_terms = names.distinct().join(idf, "entity").withColumnRenamed("idf", "weight")
-    films, film_sizes = _unit_vectors(film_terms, "film")
-    queries, query_sizes = _unit_vectors(query_terms, "query")
-    candidates = materialize(
-        _candidates(films, queries, _bars(films, queries, k), min_share)
-        .join(film_sizes.for_join(), "film_id")
-        .join(query_sizes.for_join(), "query_id")
-        .select("query_id", "film_id", F.expr("film_terms < query_terms").alias("short_film"))
-    )
-
-    # Each pair walks its shorter vector, so neither a huge query nor a huge film multiplies.
-    from_film = candidates.where("short_film").join(films.for_join(), "film_id")
-    from_query = candidates.where("not short_film").join(queries.for_join(), "query_id")
-    cosines = (
-        from_film.join(queries.for_join(), ["query_id", "entity"])
-        .unionByName(from_query.join(films.for_join(), ["film_id", "entity"]))
-        .groupBy("query_id", "film_id")
-        .agg(F.sum(_contribution()).alias("cosine"))
-    )
-    best = top_k(cosines, ["query_id"], [highest_first("cosine"), "film_id"], k)
-    return best.select("query_id", "film_id", "rank", "cosine")
-
-
-def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
-    """The terms of films or queries scaled to vectors of length 1, and each vector's size."""
     key = f"{side}_id"
-    raw = measure(terms.select(key, "entity", "weight"))
-    sizes = raw.reduced_to(
-        raw.frame.groupBy(key).agg(
-            F.sqrt(F.sum(F.pow("weight", 2))).alias("norm"), F.count("*").alias(f"{side}_terms")
-        )
-    )
-    scaled = (F.col("weight") / F.col("norm")).alias(f"{side}_weight")
-    return measure(raw.frame.join(sizes.for_join(), key).select(key, "entity", scaled)), sizes
-
-
-def _bars(films: Measured, queries: Measured, k: int) -> Measured:
-    """Each query's k-th strongest link; 0 if it shares entities with fewer films."""
-    heaviest = top_k(films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k).drop("rank")
-    links = (
-        queries.frame.join(films.reduced_to(heaviest).for_join(), "entity")
-        .groupBy("query_id", "film_id")
-        .agg(F.max(_contribution()).alias("link"))
-    )
-    leaders = top_k(links, ["query_id"], [F.desc("link")], k)
-    bar = F.max(F.when(F.col("rank") == k, F.col("link")).otherwise(0.0))
-    return queries.reduced_to(leaders.groupBy("query_id").agg(bar.alias("bar")))
-
-
-def _candidates(films: Measured, queries: Measured, bars: Measured, min_share: float) -> DataFrame:
-    """Joining on the band as well keeps a query away from films that are too light for it."""
-    needed = F.col("needed")
-    probes = (
-        queries.frame.join(bars.for_join(), "query_id")
-        .withColumn("needed", min_share * F.col("bar") / F.col("query_weight"))
-        .where(needed <= 1)
-        .withColumn("band", F.explode(F.sequence(F.lit(0), _band(needed))))
+    raw = measure(terms.select(key, "entity", "idf", "n_salts", "weight"))
+    levels = raw.frame.groupBy(key, "idf").agg(F.sum(F.pow("weight", 2)).alias("square"))
+    vector = Window.partitionBy(key)
+    lengths = levels.select(
+        key,
+        "idf",
+        F.sqrt(F.sum("square").over(vector)).alias("norm"),
+        F.sqrt(F.sum("square").over(vector.orderBy("idf"))).alias("tail"),
     )
-    banded = films.frame.withColumn("band", _band(F.col("film_weight")))
-    reached = probes.join(banded, ["entity", "band"]).where(F.col("film_weight") >= needed)
-    return reached.select("query_id", "film_id").distinct()
+    scaled = ((F.col(name) / F.col("norm")).alias(f"{side}_{name}") for name in ("weight", "tail"))
+    units = raw.frame.join(raw.reduced_to(lengths).for_join(), [key, "idf"])
+    sizes = raw.frame.groupBy(key).agg(F.count("*").alias(f"{side}_terms"))
+    return measure(units.select(key, "entity", "n_salts", *scaled)), raw.reduced_to(sizes)
 
 
-def _band(weight: Column) -> Column:
-    halvings = -F.log2(F.greatest(weight, F.lit(0.5**_LAST_BAND)))
-    return F.greatest(F.floor(halvings), F.lit(0)).cast("int")
+def _band(tail: Column) -> Column:
+    steps = -F.log(_BAND_RATIO, F.greatest(tail, F.lit(_BAND_RATIO**-_LAST_BAND)))
+    return F.greatest(F.floor(steps), F.lit(0)).cast("int")
 
 
 def _contribution() -> Column:

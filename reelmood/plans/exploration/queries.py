@@ -6,7 +6,7 @@ from reelmood.models.shapes import cluster_shapes
 from reelmood.models.themes import Themes
 from reelmood.operators import sketches
 from reelmood.operators.facts import profile_facts, trim_entities, with_genre
-from reelmood.operators.film_search import nearest_films
+from reelmood.operators.film_search import FilmSearch
 from reelmood.operators.profiles import film_stats
 from reelmood.operators.propagation import propagate_genres
 from reelmood.operators.queries import entity_names
@@ -37,13 +37,13 @@ def approx_frequent_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_query_films(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The `k` films that each query most likely talks about, allowing a few misses.
+    """The `k` films that each query most likely talks about, by cosine of TF-IDF vectors.
 
-    The cosines are exact; only the choice of candidates is approximate.
+    Only the films that an upper bound cannot rule out are scored, so none of the best is missed.
     """
     reviews = read_table(spark, data_dir, "annotated_reviews")
     names = trim_entities(entity_names(read_table(spark, data_dir, "query_texts")))
-    return nearest_films(film_stats(reviews, inputs.labels(spark, data_dir)), names, k)
+    return FilmSearch(film_stats(reviews, inputs.labels(spark, data_dir)), names).nearest(k)
 
 
 def propagate_genre_labels(spark: SparkSession, data_dir: str, iterations: int = 5) -> DataFrame:

@@ -7,17 +7,19 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from reelmood.operators import film_search
 from reelmood.operators.facts import trim_entities
-from reelmood.operators.film_search import nearest_films
+from reelmood.operators.film_search import FilmSearch
 from reelmood.operators.profiles import film_stats
 from reelmood.operators.queries import entity_names
 from reelmood.plans import inputs
 from reelmood.plans.catalog import with_shared_tables
 from reelmood.plans.exploration import queries
 from reelmood.plans.features.queries import hashed_tfidf
+from reelmood.scratch import measure
 from reelmood.sources.tables import read_table
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, rows_of, run_sql, sample_data, write_tables
+from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_data, write_tables
 
 ALL_COSINES = """-- uses: film_entities, query_mentions
     WITH films AS (
@@ -119,21 +121,35 @@ def test_hashed_weights_follow_from_evenly_spread_buckets(spark, data, facts):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_film_search_finds_nearly_all_best_films_with_exact_cosines(spark, scale):
-    data = sample_data(scale)
-    exact = rows_of(run_sql(data, with_shared_tables(ALL_COSINES)))
-    cosines = {row[:2]: row[3] for row in exact}
-    best = {row[:2] for row in exact if row[2] <= 5}
-    found = {row[:2]: row[3] for row in rows_of(queries.approx_query_films(spark, data))}
-    assert found == pytest.approx({pair: cosines[pair] for pair in found})
-    assert len(best & set(found)) >= 0.95 * len(best)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_film_search_finds_all_best_films_of_short_and_long_queries(spark, scale):
+    exact = rows_of(run_sql(sample_data(scale), with_shared_tables(ALL_COSINES)))
+    found = queries.approx_query_films(spark, sample_data(scale))
+    assert_same_rows(found, [row for row in exact if row[2] <= 5])
 
 
-def test_film_search_without_a_floor_is_exhaustive(spark, awkward_dir):
+def test_film_search_with_salted_entities_is_as_exact(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(film_search, "FILMS_PER_SALT", 2)
     reviews = read_table(spark, awkward_dir, "annotated_reviews")
     stats = film_stats(reviews, inputs.labels(spark, awkward_dir))
     names = trim_entities(entity_names(read_table(spark, awkward_dir, "query_texts")))
     exact = rows_of(run_sql(awkward_dir, with_shared_tables(ALL_COSINES)))
     assert exact
-    assert_same_rows(nearest_films(stats, names, 3, min_share=0), [r for r in exact if r[2] <= 3])
+    assert_same_rows(FilmSearch(stats, names).nearest(3), [row for row in exact if row[2] <= 3])
+
+
+def test_film_candidates_grow_linearly_though_common_entities_link_most_pairs(spark):
+    def n_candidates(n_films):
+        dice = random.Random(3)
+
+        def entities(film):
+            cast = [f"actor {film // 8} {n}" for n in dice.sample(range(6), 4)]
+            return cast + [f"common {n}" for n in dice.sample(range(8), 4)]
+
+        films = [(film, entity, 1) for film in range(n_films) for entity in entities(film)]
+        names = [(film, entity) for film in range(n_films) for entity in entities(film)]
+        stats = measure(frame(spark, films, "film_id int, entity string, num_sents long"))
+        search = FilmSearch(stats, frame(spark, names, "query_id long, entity string"))
+        return search.candidates(5).count()
+
+    assert 5 * 2000 <= n_candidates(2000) <= 11 * n_candidates(200)
