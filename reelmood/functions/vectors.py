@@ -1,24 +1,15 @@
-"""MLlib vectors from array columns."""
+"""Dense arrays from sparse ones."""
 
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-_SPARSE = 0
 
-
-def sparse_vector(size: Column, indices: Column, values: Column) -> Column:
-    """A sparse MLlib vector from its ascending indices and their values.
-
-    Spark has a built-in constructor for dense vectors only. Its JSON reader does build sparse
-    ones, losslessly and without leaving the JVM.
-    """
-    parts = F.struct(
-        F.lit(_SPARSE).alias("type"),
-        size.alias("size"),
-        indices.alias("indices"),
-        values.alias("values"),
+def dense_array(size: Column, indices: Column, values: Column) -> Column:
+    """`size` doubles: `values` at their ascending `indices`, and 0 everywhere else."""
+    starts, stops = F.array_prepend(indices, -1), F.array_append(indices, size.cast("int"))
+    gaps = F.zip_with(starts, stops, lambda start, stop: stop - start - 1)
+    stretches = F.zip_with(
+        gaps, values, lambda gap, value: F.array_append(F.array_repeat(F.lit(0.0), gap), value)
     )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), schema)["vector"]
+    # The last gap has no value after it, and the null in its place is cut off.
+    return F.slice(F.flatten(stretches), 1, size.cast("int"))

@@ -1,37 +1,48 @@
 """Train genre classifiers, save them and apply them to queries."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.models import bayes_evaluation
-from reelmood.models.bag_forest import BagForest
+from reelmood.models import bayes_evaluation, forest_tuning
+from reelmood.models.bag_forest import N_TREES, BagForest, ForestSettings, dropped_entities
 from reelmood.models.bayes import BayesModel
-from reelmood.models.forests import DEFAULT_SEED
 from reelmood.models.genre_index import decode_genres, encode_genres, fit_genre_index
 from reelmood.models.metrics import with_bag_metrics
 from reelmood.models.storage import ModelFolder
-from reelmood.models.vocabulary import MODEL_KEY, split_counts, training_counts, training_rows
+from reelmood.models.vocabulary import (
+    MODEL_KEY,
+    VOCABULARY_SIZE,
+    split_counts,
+    training_counts,
+    training_rows,
+)
 from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.labels import label_genres
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.queries import entity_names, salient_query_stats
 from reelmood.reporting import log_report
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import materialize, measure
+from reelmood.scratch import materialize, measure, scratch_scope
 from reelmood.sources.stages import Choice, select_scope
+from reelmood.sources.workspace import Workspace
 
 
-def train_bayes(facts: DataFrame, out: str, orientation: Choice = None) -> BayesModel:
+@scratch_scope()
+def train_bayes(
+    facts: DataFrame, out: str, orientation: Choice = None, vocabulary_size: int = VOCABULARY_SIZE
+) -> BayesModel:
     """Fit Naive Bayes on the training facts, save it, and return the saved copy."""
-    BayesModel.from_facts(select_scope(facts, orientation=orientation)).save(bayes_folder(out))
+    chosen = select_scope(facts, orientation=orientation)
+    BayesModel.from_facts(chosen, vocabulary_size).save(bayes_folder(out))
     return BayesModel.load(facts.sparkSession, bayes_folder(out))
 
 
-def tune_bayes(facts: DataFrame, out: str) -> DataFrame:
+def tune_bayes(facts: DataFrame, out: str, vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Cross-validate the frequency floors, save the best model, and return all accuracies."""
-    results, best = bayes_evaluation.tune(facts)
+    results, best = bayes_evaluation.tune(facts, vocabulary_size=vocabulary_size)
     best.save(bayes_folder(out))
     return results
 
@@ -46,12 +57,14 @@ def classify_with_bayes(
     texts: DataFrame,
     lemmatizer: Lemmatizer | None,
     orientation: Choice = None,
+    vocabulary_size: int = VOCABULARY_SIZE,
     k: int = 9,
 ) -> DataFrame:
     """Train on the facts, report the fit, and name each annotated query's `k` likeliest genres."""
     counts = training_counts(select_scope(facts, orientation=orientation)).frame
-    model = BayesModel.fit(counts)
-    _report_fit(bayes_evaluation.classify_bags(model, counts), "f1")
+    model = BayesModel.fit(counts, vocabulary_size=vocabulary_size)
+    fit = with_bag_metrics(bayes_evaluation.classify_bags(model, counts), MODEL_KEY)
+    log_report("training bags", fit.select(*MODEL_KEY, "f1").distinct())
     return likeliest_genres(model, texts, lemmatizer, k)
 
 
@@ -60,40 +73,105 @@ def likeliest_genres(
 ) -> DataFrame:
     """Each annotated query's `k` likeliest genres, judged by its salient entities."""
     salient = salient_query_stats(texts, lemmatizer).select("query_id", "entity")
-    best = model.classify(salient, ["query_id"], k, rank_by="raw")
+    best = model.predict(salient, ["query_id"], k, rank_by="raw")
     return best.select("query_id", "orientation", "genre", "rank", "raw", "probability")
 
 
+@scratch_scope()
+def train_forest(
+    facts: DataFrame,
+    out: str,
+    orientation: Choice = None,
+    settings: ForestSettings = ForestSettings(),
+) -> BagForest:
+    """Fit a forest on the training facts, save it, and return the saved copy."""
+    counts = training_counts(select_scope(facts, orientation=orientation))
+    forest, bags = BagForest.fit(counts, settings)
+    log_report("entities of the training bags", dropped_entities(bags))
+    forest.save(forest_folder(out))
+    return BagForest.load(facts.sparkSession, forest_folder(out))
+
+
+def tune_forest(
+    facts: DataFrame,
+    out: str,
+    orientation: Choice = None,
+    min_percents: Sequence[float] = forest_tuning.MIN_PERCENT_GRID,
+    min_dfs: Sequence[int] = forest_tuning.MIN_DF_GRID,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Cross-validate the forest's floors, save each orientation's best, and return all trials."""
+    chosen = select_scope(facts, orientation=orientation)
+    results, best = forest_tuning.tune(chosen, min_percents, min_dfs, settings)
+    for tuned_for, forest in best.items():
+        forest.save(forest_folder(out, tuned_for))
+    return results
+
+
+def forest_folder(out: str, tuned_for: str | None = None) -> str:
+    """Where an output folder keeps its forest, or the one that was tuned for an orientation."""
+    return f"{out}/models/tuned_forests/{tuned_for}" if tuned_for else f"{out}/models/forest"
+
+
+def classify_texts(forest: BagForest, texts: DataFrame, k: int = 3) -> DataFrame:
+    """Each annotated text's `features` and its `k` best `genres` by a trained forest."""
+    bags = forest.describe_names(entity_names(texts, "text_id"), "text_id")
+    log_report("entities of the texts", dropped_entities(bags))
+    features = F.transform("terms", lambda term: term.dropFields("feature_no"))
+    return forest.forests.rank(bags, k).select(
+        "text_id", *MODEL_KEY, features.alias("features"), F.col("ranking").alias("genres")
+    )
+
+
 def classify_with_forest(
     reviews: DataFrame,
     labels: DataFrame,
     texts: DataFrame,
     orientation: Choice = None,
-    seed: int = DEFAULT_SEED,
+    settings: ForestSettings = ForestSettings(),
     k: int = 3,
 ) -> DataFrame:
-    """Train a forest on the stored reviews, report the fit, and name each query's best genres."""
+    """Train a forest on the stored reviews, report the fit, and name each query's best genres.
+
+    `share` is 1 minus the genre's part of the vote.
+    """
     once_per_genre = labels.withColumn("genres", F.array_distinct("genres"))
     facts = to_facts(attach_labels(select_scope(reviews, orientation=orientation), once_per_genre))
-    counts = training_counts(facts)
-    forest = BagForest.fit(counts, seed)
-    _report_fit(forest.classify_bags(counts), "accuracy")
-    return forest.classify_queries(entity_names(texts), k)
-
-
-def evaluate_forest(facts: DataFrame, out: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    forest, training = BagForest.fit(training_counts(facts), settings)
+    is_right = (F.col("predicted_genre") == F.col("genre")).cast("int")
+    fit = forest.forests.predict(training).groupBy(*MODEL_KEY)
+    log_report("training bags", fit.agg(F.avg(is_right).alias("accuracy")))
+
+    bags = forest.describe_names(entity_names(texts), "query_id")
+    log_report("entities of the queries", dropped_entities(bags))
+    ranked = forest.forests.rank(bags, k).select(
+        "query_id", *MODEL_KEY, F.posexplode_outer("ranking").alias("place", "best")
+    )
+    share = (1 - F.col("best.raw") / N_TREES).alias("share")
+    rank = (F.col("place") + 1).alias("rank")
+    return ranked.select("query_id", *MODEL_KEY, rank, "best.*", share)
+
+
+def evaluate_forest(
+    facts: DataFrame, out: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train and save a forest, and classify the bags of both splits with the saved copy."""
     counts, training = split_counts(facts)
-    folder = f"{out}/models/forest"
-    BagForest.fit(training, seed).save(folder)
-    predictions = BagForest.load(facts.sparkSession, folder).classify_bags(counts, ["split"])
-    return with_bag_metrics(predictions).drop("f1")
+    with scratch_scope():
+        BagForest.fit(training, settings)[0].save(forest_folder(out))
+    forest = BagForest.load(facts.sparkSession, forest_folder(out))
+    bags = forest.features.describe(counts, ["split", "genre"])
+    log_report("entities of the bags", dropped_entities(bags))
+    return with_bag_metrics(forest.forests.predict(bags)).select(
+        "split", *MODEL_KEY, "genre", "bag_size", "predicted_genre", "accuracy"
+    )
 
 
 def index_genres(labels: DataFrame, out: str) -> DataFrame:
     """Fit and save class numbers for genres, apply them to all labels, and map them back.
 
-    Genres that training did not see get no number and are logged as errors.
+    Genres that training did not see get no number. All of them are stored in the `unseen_genres`
+    table and logged as errors.
     """
     rows = materialize(label_genres(labels).select(*REVIEW_KEY, "genre"))
     fitted = measure(fit_genre_index(training_rows(rows), F.count("*")))
@@ -104,11 +182,7 @@ def index_genres(labels: DataFrame, out: str) -> DataFrame:
 
     encoded = encode_genres(rows, fitted)
     unseen = encoded.where(F.col("genre_id").isNull()).groupBy(*MODEL_KEY, "genre").count()
-    log_report("genre unseen in training", unseen, logging.ERROR)
+    stored = Workspace(labels.sparkSession, out).unseen_genres.write(unseen)
+    log_report("genre unseen in training", stored, logging.ERROR)
     decoded = decode_genres(encoded, saved, "decoded_genre")
     return decoded.select(*REVIEW_KEY, "genre", "genre_id", "decoded_genre")
-
-
-def _report_fit(predictions: DataFrame, metric: str) -> None:
-    per_model = with_bag_metrics(predictions, MODEL_KEY).select(*MODEL_KEY, metric).distinct()
-    log_report("training bags", per_model)

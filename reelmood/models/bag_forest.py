@@ -1,19 +1,20 @@
 """A random forest trained on one TF-IDF bag per genre."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
-from reelmood.functions.statistics import inverse_frequency
-from reelmood.functions.vectors import sparse_vector
+from reelmood.functions.statistics import inverse_frequency, per_group
+from reelmood.functions.vectors import dense_array
 from reelmood.models.forests import DEFAULT_SEED, GenreForests
-from reelmood.models.genre_index import fit_genre_index
 from reelmood.models.storage import ModelFolder
-from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, fit_vocabulary
-from reelmood.operators.weights import MIN_BAG_PERCENT, genre_totals, is_frequent
+from reelmood.models.vocabulary import MODEL_KEY, VOCABULARY_SIZE, keep_most_frequent
+from reelmood.operators.weights import MIN_BAG_PERCENT, is_frequent
 from reelmood.scratch import Measured, materialize, measure
 
 N_TREES = 20
@@ -23,130 +24,166 @@ _ENTITY = [*MODEL_KEY, "entity"]
 
 
 @dataclass(frozen=True)
-class BagForest:
-    """The forests, and the entities they look at, each with its `feature_no` and `idf`."""
+class ForestSettings:
+    """How bags become features, and how trees are grown on them.
 
-    forests: GenreForests
-    columns: Measured
-    min_percent: float
+    The vocabulary is the `vocabulary_size` most frequent entities that `min_df` or more training
+    bags hold. A bag keeps those of them that make up `min_percent` of it or more.
+
+    With one example per genre, resampling mostly hides genres from a tree, so `bootstrap` is off.
+    A tree sets its thresholds halfway between whole genres' weights, which smaller bags seldom
+    reach. `saturate` feeds it `x / (x + 0.01)` instead of the TF-IDF `x`; that keeps the splits and
+    moves those thresholds to just above 0.
+    """
+
+    seed: int = DEFAULT_SEED
+    vocabulary_size: int = VOCABULARY_SIZE
+    min_df: int = 1
+    min_percent: float = MIN_BAG_PERCENT
+    bootstrap: bool = False
+    saturate: bool = False
+
+
+@dataclass(frozen=True)
+class BagFeatures:
+    """A fitted vocabulary: each entity's `idf` and `feature_no`, and each model's width.
+
+    An entity that no training bag keeps is 0 in all examples and cannot split them, so it has no
+    `feature_no`. That leaves at most `100 / min_percent` features per genre.
+    """
+
+    vocabulary: Measured
+    widths: dict[str, int]
+    settings: ForestSettings
 
     @classmethod
     def fit(
-        cls,
-        counts: Measured,
-        seed: int = DEFAULT_SEED,
-        min_percent: float = MIN_BAG_PERCENT,
-        vocabulary_size: int = VOCABULARY_SIZE,
-    ) -> "BagForest":
-        """Fit on rows of (orientation, genre, entity, tf), ignoring entities rare in their bag.
-
-        A vocabulary entity that is rare in every bag is 0 in all examples and can never split
-        them, so it gets no column. That leaves at most `100 / min_percent` columns per genre.
-
-        Trees differ in the columns they try but see all examples: with one example per genre,
-        resampling would only hide genres from them.
+        cls, counts: Measured, genres: dict[str, list[str]], settings: ForestSettings
+    ) -> "BagFeatures":
+        totals = (
+            _with_bag_size(counts, ["genre"])
+            .groupBy(*_ENTITY)
+            .agg(
+                F.sum("tf").alias("total_count"),
+                F.count("*").alias("n_holding"),
+                F.count_if(is_frequent(settings.min_percent)).alias("df"),
+            )
+            .where(F.col("n_holding") >= settings.min_df)
+        )
+        if counts.n_rows > settings.vocabulary_size:
+            totals = keep_most_frequent(totals, MODEL_KEY, settings.vocabulary_size, counts.n_rows)
+        n_bags = per_group(MODEL_KEY, {(model,): len(names) for model, names in genres.items()})
+        is_feature = F.col("df") > 0
+        place = F.row_number().over(Window.partitionBy(*MODEL_KEY, is_feature).orderBy("entity"))
+        vocabulary = measure(
+            totals.select(
+                *_ENTITY,
+                inverse_frequency(n_bags, F.col("df")).alias("idf"),
+                F.when(is_feature, place - 1).alias("feature_no"),
+            )
+        )
+        widths = vocabulary.frame.groupBy(*MODEL_KEY).agg(F.count("feature_no"))
+        return cls(vocabulary, dict(widths.collect()), settings)
+
+    def describe(self, counts: Measured, keys: Sequence[str]) -> DataFrame:
+        """One stored row for each bag in rows of (keys, orientation, entity, tf).
+
+        It has the `bag_size`, the `terms` that the bag keeps with their `tfidf`, their vector as
+        `features`, and how many of its entities are `n_unknown` or, if known, `n_below_floor`.
         """
-        sized = _with_bag_size(counts, [*MODEL_KEY, "genre"])
-        frequent = sized.where(is_frequent(min_percent))
-        if counts.n_rows > vocabulary_size:
-            frequent = frequent.join(fit_vocabulary(counts, vocabulary_size), _ENTITY, "left_semi")
-        classes = measure(fit_genre_index(counts.frame, F.sum("tf")))
-        feature_no = F.row_number().over(Window.partitionBy(*MODEL_KEY).orderBy("entity")) - 1
-        idf = inverse_frequency(F.col("n_bags"), F.col("count"))
-        columns = measure(
-            frequent.groupBy(*_ENTITY)
-            .count()
-            .join(genre_totals(classes.frame, MODEL_KEY), list(MODEL_KEY))
-            .select(*_ENTITY, idf.alias("idf"), feature_no.alias("feature_no"))
+        known, frequent = F.col("idf").isNotNull(), is_frequent(self.settings.min_percent)
+        tfidf = (F.col("tf") * F.col("idf")).alias("tfidf")
+        terms = collect_sorted("entity", tfidf, "feature_no", where=known & frequent)
+        bags = materialize(
+            _with_bag_size(counts, keys)
+            .join(self.vocabulary.for_join(), _ENTITY, "left")
+            .groupBy(*keys, *MODEL_KEY, "bag_size")
+            .agg(
+                terms.alias("terms"),
+                F.count_if(F.col("entity").isNotNull() & ~known).alias("n_unknown"),
+                F.count_if(known & ~frequent).alias("n_below_floor"),
+            )
         )
+        return bags.withColumn("features", self._vector())
+
+    def _vector(self) -> Column:
+        used = F.filter("terms", lambda term: term["feature_no"].isNotNull())
+        values = used["tfidf"]
+        if self.settings.saturate:
+            values = F.transform(values, lambda tfidf: tfidf / (tfidf + 0.01))
+        width = per_group(MODEL_KEY, {(model,): n for model, n in self.widths.items()})
+        return array_to_vector(dense_array(F.greatest(width, F.lit(1)), used["feature_no"], values))
+
+
+@dataclass(frozen=True)
+class BagForest:
+    """The features of bags, and the forests that name a genre from them."""
+
+    features: BagFeatures
+    forests: GenreForests
+
+    @classmethod
+    def fit(
+        cls, counts: Measured, settings: ForestSettings = ForestSettings()
+    ) -> tuple["BagForest", DataFrame]:
+        """Fit on rows of (orientation, genre, entity, tf). Also gives the described bags."""
+        sizes = counts.frame.groupBy(*MODEL_KEY, "genre").agg(F.sum("tf").alias("size")).collect()
+        genres = defaultdict(list)
+        for bag in sorted(sizes, key=lambda bag: (-bag.size, bag.genre)):
+            genres[bag.orientation].append(bag.genre)
+        features = BagFeatures.fit(counts, genres, settings)
+        bags = features.describe(counts, ["genre"])
         forests = GenreForests.fit(
-            _vectors(sized, ["genre"], columns, min_percent),
+            bags,
             ["genre"],
-            classes,
+            dict(genres),
+            len(sizes),
             numTrees=N_TREES,
             maxDepth=MAX_DEPTH,
             impurity="gini",
-            bootstrap=False,
-            seed=seed,
+            bootstrap=settings.bootstrap,
+            seed=settings.seed,
         )
-        return cls(forests, columns, min_percent)
+        return cls(features, forests), bags
 
-    def predict(self, counts: Measured, keys: Sequence[str], k: int = 1) -> DataFrame:
-        """The `k` best genres of each bag in rows of (keys, orientation, entity, tf).
-
-        Gives `bag_size`, `rank`, `raw`, and `share`, which is 1 minus the genre's part of the vote.
-        """
-        sized = _with_bag_size(counts, [*keys, *MODEL_KEY])
-        vectors = materialize(_vectors(sized, keys, self.columns, self.min_percent))
-        best = self.forests.predict(vectors, keys, k)
-        return best.withColumn("share", 1 - F.col("raw") / N_TREES)
-
-    def classify_queries(self, names: DataFrame, k: int = 3) -> DataFrame:
-        """The `k` best genres per query and orientation. A query's entities count once each."""
-        trained = F.lit(list(self.forests.forests)).cast("array<string>")
+    def describe_names(self, names: DataFrame, key: str) -> DataFrame:
+        """Describe the bags in rows of (key, entity) for every model. Each entity counts once."""
+        trained = F.lit(list(self.forests.genres)).cast("array<string>")
         counts = names.distinct().withColumns(
             {"tf": F.col("entity").isNotNull().cast("long"), "orientation": F.explode(trained)}
         )
-        best = self.predict(measure(counts), ["query_id"], k)
-        return best.select("query_id", "orientation", "rank", "genre", "raw", "share")
-
-    def classify_bags(self, counts: Measured, keys: Sequence[str] = ()) -> DataFrame:
-        """The `bag_size` and `predicted_genre` of each genre bag."""
-        bags = counts.view(counts.frame.withColumnRenamed("genre", "bag"))
-        best = self.predict(bags, [*keys, "bag"])
-        return best.select(
-            *keys,
-            *MODEL_KEY,
-            F.col("bag").alias("genre"),
-            "bag_size",
-            F.col("genre").alias("predicted_genre"),
-        )
+        return self.features.describe(measure(counts), [key])
 
     def save(self, path: str) -> None:
         """Store the model, replacing an earlier one in that folder."""
-        folder = ModelFolder(self.columns.frame.sparkSession, path)
-        with folder.saving(min_percent=self.min_percent, orientations=list(self.forests.forests)):
-            folder.write("columns", self.columns.frame)
+        vocabulary, widths = self.features.vocabulary.frame, self.features.widths
+        settings = asdict(self.features.settings)
+        folder = ModelFolder(vocabulary.sparkSession, path)
+        with folder.saving(settings=settings, widths=widths, genres=self.forests.genres):
+            folder.write("vocabulary", vocabulary)
             self.forests.write_to(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BagForest":
+        """A saved model, which needs none of the training data."""
         folder = ModelFolder.open(spark, path)
-        forests = GenreForests.read_from(folder, folder.settings["orientations"])
-        return cls(forests, folder.read("columns"), folder.settings["min_percent"])
-
-
-def _with_bag_size(counts: Measured, bag: Sequence[str]) -> DataFrame:
-    sizes = counts.reduced_to(counts.frame.groupBy(*bag).agg(F.sum("tf").alias("bag_size")))
-    return counts.frame.join(sizes.for_join(), list(bag))
-
-
-def _vectors(
-    sized: DataFrame, keys: Sequence[str], columns: Measured, min_percent: float
-) -> DataFrame:
-    """One row of `features` per bag, as wide as its orientation has columns."""
-    # Two rows at most, one per orientation.
-    widths = columns.frame.groupBy(*MODEL_KEY).agg(F.count("*").alias("width"))
-    kept = F.col("feature_no").isNotNull() & is_frequent(min_percent)
-    value = _saturate(F.col("tf") * F.col("idf")).alias("value")
-    terms = collect_sorted("feature_no", value, where=kept)
-    features = sparse_vector(
-        F.coalesce("width", F.lit(1)), F.col("terms.feature_no"), F.col("terms.value")
+        settings = ForestSettings(**folder.settings["settings"])
+        features = BagFeatures(folder.read("vocabulary"), folder.settings["widths"], settings)
+        return cls(features, GenreForests.read_from(folder, folder.settings["genres"]))
+
+
+def dropped_entities(bags: DataFrame) -> DataFrame:
+    """Per model, what the vocabulary and the floor took from some described bags."""
+    emptied = (F.size("terms") == 0) & (F.col("bag_size") > 0)
+    return bags.groupBy(*MODEL_KEY).agg(
+        F.sum(F.size("terms")).alias("n_kept"),
+        F.sum("n_unknown").alias("n_outside_vocabulary"),
+        F.sum("n_below_floor").alias("n_below_floor"),
+        F.count_if(emptied).alias("n_bags_emptied"),
     )
-    bag = [*keys, *MODEL_KEY, "bag_size"]
-    return (
-        sized.join(columns.for_join(), _ENTITY, "left")
-        .groupBy(*bag)
-        .agg(terms.alias("terms"))
-        .join(F.broadcast(widths), list(MODEL_KEY), "left")
-        .select(*bag, features.alias("features"))
-    )
-
 
-def _saturate(tfidf: Column) -> Column:
-    """Put weights on a scale that keeps their order, and so the splits that trees choose.
 
-    A tree sets its threshold halfway between two training values. Halfway from 0 to a whole genre's
-    weight is more than any smaller bag reaches; on this scale it is just above 0.
-    """
-    return tfidf / (tfidf + 0.01)
+def _with_bag_size(counts: Measured, keys: Sequence[str]) -> DataFrame:
+    bag = [*keys, *MODEL_KEY]
+    sizes = counts.reduced_to(counts.frame.groupBy(*bag).agg(F.sum("tf").alias("bag_size")))
+    return counts.frame.join(sizes.for_join(), bag)

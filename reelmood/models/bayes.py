@@ -36,13 +36,13 @@ class BayesModel:
 
     by: tuple[str, ...]
     n_classes: int
-    vocabulary: Measured  # entity, idf, and lifts by genre_id
+    vocabulary: Measured  # entity, idf, lifts by genre_id, and the model's floors
     classes: Measured  # genre, genre_id, theta_absent, log_prior
 
     @classmethod
-    def from_facts(cls, facts: DataFrame) -> "BayesModel":
+    def from_facts(cls, facts: DataFrame, vocabulary_size: int = VOCABULARY_SIZE) -> "BayesModel":
         """Fit one model per orientation on the training split of `facts`."""
-        return cls.fit(training_counts(facts).frame)
+        return cls.fit(training_counts(facts).frame, vocabulary_size=vocabulary_size)
 
     @classmethod
     def fit(
@@ -57,11 +57,11 @@ class BayesModel:
         """Fit on stored rows of (genre, entity, tf). The floors may depend on the columns `by`.
 
         Entities in fewer than `min_df` genres stay out of the vocabulary. After that, counts
-        below `min_tf` are taken as 0.
+        below `min_tf` are taken as 0, here and in every bag of counts that the model scores.
         """
         model = cls.fit_grid(counts, floor_grid([min_tf], [min_df]), by, vocabulary_size, smoothing)
-        tables = (model.vocabulary, model.classes)
-        return cls(tuple(by), model.n_classes, *(t.view(t.frame.drop(*FLOORS)) for t in tables))
+        classes = model.classes.view(model.classes.frame.drop(*FLOORS))
+        return cls(tuple(by), model.n_classes, model.vocabulary, classes)
 
     @classmethod
     def fit_grid(
@@ -115,21 +115,19 @@ class BayesModel:
         )
 
     def entity_sets(self, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Bags, identified by `keys`, in which every vocabulary entity has a `tf` of 1.
+        """The distinct vocabulary entities of each bag, which `keys` identify.
 
         Mentions without an orientation go to every model. Unknown entities collapse into one null
         row, which keeps a bag that has no others. A bag is then no longer than the vocabulary, and
         is brought to one task while its rows are still narrow.
         """
-        if "orientation" not in mentions.columns:
-            mentions = mentions.withColumn("orientation", F.explode(F.lit(list(ORIENTATIONS))))
         known = self.vocabulary.for_join().withColumn("known", F.col("entity"))
         return (
-            mentions.join(known, [*self.by, "entity"], "left")
+            _with_orientation(mentions)
+            .join(known, [*self.by, "entity"], "left")
             .select(*keys, *self.by, F.col("known").alias("entity"))
             .distinct()
             .repartition(*keys, *self.by)
-            .withColumn("tf", F.lit(1))
         )
 
     def score(self, bags: DataFrame, keys: Sequence[str], use_idf: bool = True) -> DataFrame:
@@ -138,11 +136,16 @@ class BayesModel:
         `scores` lists the classes by id, each with the bag's `evidence` and with `raw`, which is
         the evidence plus the prior. The genres are summed side by side as columns, so a bag is
         never multiplied into one row per entity and genre.
+
+        Counts below the model's `min_tf` are taken as 0. Bags without `tf` are sets of entities,
+        each of which counts once whatever the floor.
         """
-        value = F.col("tf") * (F.col("idf") if use_idf else F.when(F.col("idf").isNotNull(), 1.0))
+        tf = F.when(F.col("tf") >= F.col("min_tf"), F.col("tf")) if "tf" in bags.columns else 1
+        value = tf * (F.col("idf") if use_idf else F.when(F.col("idf").isNotNull(), 1.0))
         gains = (f"sum(value * try_element_at(lifts, {no}))" for no in range(self.n_classes))
         sums = (
-            bags.join(self.vocabulary.for_join(), [*self.by, "entity"], "left")
+            _with_orientation(bags)
+            .join(self.vocabulary.for_join(), [*self.by, "entity"], "left")
             .withColumn("value", value)
             .groupBy(*keys, *self.by)
             .agg(
@@ -244,6 +247,13 @@ def floor_grid(min_tfs: Iterable[int | Column], min_dfs: Iterable[int | Column])
     return F.array(*pairs)
 
 
+def _with_orientation(rows: DataFrame) -> DataFrame:
+    """Rows without an orientation go to the models of both."""
+    if "orientation" in rows.columns:
+        return rows
+    return rows.withColumn("orientation", F.explode(F.lit(list(ORIENTATIONS))))
+
+
 def _index_genres(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number each model's genres by name, and count the model's genres and rows."""
     model = Window.partitionBy(*by)

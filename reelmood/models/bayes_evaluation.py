@@ -10,10 +10,11 @@ from reelmood.models.bayes import FLOORS, BayesModel, floor_grid
 from reelmood.models.metrics import precision_and_recall, with_bag_metrics
 from reelmood.models.vocabulary import (
     MODEL_KEY,
+    N_FOLDS,
     VOCABULARY_SIZE,
+    counts_per_fold,
     held_out_rows,
     split_counts,
-    training_rows,
 )
 from reelmood.operators.facts import with_genre
 from reelmood.schemas import REVIEW_KEY, UNKNOWN_GENRE
@@ -21,7 +22,6 @@ from reelmood.scratch import materialize
 
 MIN_TF_GRID = (1, 2, 5)
 MIN_DF_GRID = (1, 2)
-N_FOLDS = 3
 
 
 def classify_bags(model: BayesModel, counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -73,13 +73,7 @@ def tune(
     Folds split the reviews, not the bags, since a held-out bag would be a genre never seen. The
     facts are read once, and all folds and settings are fitted together as models of one table.
     """
-    fold = F.pmod("review_id", n_folds)
-    per_fold = F.array(*(F.count_if(fold == number) for number in range(n_folds)))
-    counts = materialize(
-        with_genre(training_rows(facts))
-        .groupBy(*MODEL_KEY, "genre", "entity")
-        .agg(F.count("*").alias("tf"), per_fold.alias("per_fold"))
-    )
+    counts = counts_per_fold(facts, n_folds).frame
     grid = floor_grid(min_tfs, min_dfs)
     results = materialize(_cross_validate(counts, grid, n_folds, vocabulary_size))
 
@@ -100,11 +94,7 @@ def _cross_validate(
 
     training = bags(F.col("tf") - F.col("held_out"))
     model = BayesModel.fit_grid(training, grid, [*MODEL_KEY, "fold"], vocabulary_size)
-    held_out = bags(F.col("held_out"))
-    above_floor = held_out.select("*", F.inline(grid)).where(F.col("tf") >= F.col("min_tf"))
-    # A bag whose counts are all below the floor is still classified, through a row without entity.
-    blank = held_out.select(*MODEL_KEY, "fold", "genre").distinct().select("*", F.inline(grid))
-    predictions = classify_bags(model, above_floor.unionByName(blank, allowMissingColumns=True))
+    predictions = classify_bags(model, bags(F.col("held_out")).select("*", F.inline(grid)))
 
     setting = [*MODEL_KEY, *FLOORS]
     right = (F.col("genre") == F.col("predicted_genre")).cast("int")

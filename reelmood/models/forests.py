@@ -1,107 +1,102 @@
 """MLlib random forests that name genres, one forest per orientation."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.models.genre_index import decode_genres, encode_genres
+from reelmood.models.parallel import side_by_side
 from reelmood.models.storage import ModelFolder
-from reelmood.operators.ordering import top_k
-from reelmood.scratch import Measured, materialize
 
 DEFAULT_SEED = 7
 EXAMPLES_PER_TASK = 200_000
 
+_RANKING = "array<struct<genre:string,raw:double>>"
+
 
 @dataclass(frozen=True)
 class GenreForests:
-    """The forests by orientation, and the genre index that names their classes."""
+    """The forests by orientation, and the genre index of each: its genres by class number."""
 
     forests: dict[str, RandomForestClassificationModel]
-    classes: Measured
+    genres: Mapping[str, list[str]]
 
     @classmethod
     def fit(
         cls,
         examples: DataFrame,
         keys: Sequence[str],
-        classes: Measured,
+        genres: Mapping[str, list[str]],
+        n_examples: int,
         min_tasks: int = 1,
         **settings: object,
     ) -> "GenreForests":
-        """Fit on rows of (orientation, genre, features) that `keys` identify.
+        """Fit on stored rows of (orientation, genre, features) that `keys` identify.
 
         A forest's random draws follow the rows' places in their partitions. The examples are
         therefore laid out by their keys alone, which makes a fit repeatable on any cluster.
         """
-        labelled = materialize(encode_genres(examples, classes))
-        sizes = labelled.groupBy("orientation").agg(F.count("*"), F.max("genre_id") + 1)
-        shapes = {orientation: shape for orientation, *shape in sizes.collect()}
+        n_tasks = max(min_tasks, math.ceil(n_examples / EXAMPLES_PER_TASK))
 
         def fit_one(orientation: str) -> RandomForestClassificationModel:
-            n_examples, n_classes = shapes[orientation]
-            n_tasks = max(min_tasks, math.ceil(n_examples / EXAMPLES_PER_TASK))
-            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
+            names = genres[orientation]
+            label = F.array_position(F.lit(names), F.col("genre")) - 1
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": max(len(names), 2)}}
             laid_out = (
-                labelled.where(F.col("orientation") == orientation)
+                examples.where(F.col("orientation") == orientation)
                 .repartition(n_tasks, *keys)
                 .sortWithinPartitions(*keys)
-                .select("features", F.col("genre_id").alias("label", metadata=nominal))
+                .select("features", label.alias("label", metadata=nominal))
             )
             return RandomForestClassifier(**settings).fit(laid_out)
 
-        return cls(_side_by_side(examples.sparkSession, fit_one, shapes), classes)
+        return cls(side_by_side(examples.sparkSession, fit_one, sorted(genres)), genres)
 
-    def predict(self, bags: DataFrame, keys: Sequence[str], k: int = 1) -> DataFrame:
-        """The `k` best genres of each row of (orientation, features), with `rank` and `raw`.
+    def rank(self, bags: DataFrame, k: int) -> DataFrame:
+        """Replace `features` by `ranking`: the `k` best genres with their `raw`, ties by name.
 
         `raw` sums the trees' probabilities. Rows of an orientation without a forest are left out.
         """
         others = [name for name in bags.columns if name != "features"]
-        nothing = bags.select(*others, F.array(F.lit(0.0)).alias("votes")).limit(0)
-        votes = [
+        nothing = bags.select(*others, F.array().cast(_RANKING).alias("ranking")).limit(0)
+        ranked = [
             forest.transform(bags.where(F.col("orientation") == orientation)).select(
-                *others, vector_to_array(F.col("rawPrediction")).alias("votes")
+                *others, _best(self.genres[orientation], k).alias("ranking")
             )
             for orientation, forest in self.forests.items()
         ]
-        per_class = reduce(DataFrame.unionByName, votes, nothing).select(
-            *others, F.posexplode_outer("votes").alias("genre_id", "raw")
-        )
-        named = decode_genres(per_class, self.classes).dropna(subset="genre").drop("genre_id")
-        return top_k(named, [*keys, "orientation"], [F.desc("raw"), "genre"], k)
+        return reduce(DataFrame.unionByName, ranked, nothing)
+
+    def predict(self, bags: DataFrame) -> DataFrame:
+        """Replace `features` by `predicted_genre`."""
+        best = F.col("ranking")[0]["genre"]
+        return self.rank(bags, 1).withColumn("predicted_genre", best).drop("ranking")
 
     def write_to(self, folder: ModelFolder) -> None:
         def write_one(orientation: str) -> None:
             self.forests[orientation].write().overwrite().save(f"{folder.path}/{orientation}")
 
-        folder.write("classes", self.classes.frame)
-        _side_by_side(folder.spark, write_one, self.forests)
+        side_by_side(folder.spark, write_one, self.forests)
 
     @classmethod
-    def read_from(cls, folder: ModelFolder, orientations: Iterable[str]) -> "GenreForests":
+    def read_from(cls, folder: ModelFolder, genres: Mapping[str, list[str]]) -> "GenreForests":
         def read_one(orientation: str) -> RandomForestClassificationModel:
             return RandomForestClassificationModel.load(f"{folder.path}/{orientation}")
 
-        forests = _side_by_side(folder.spark, read_one, orientations)
-        return cls(forests, folder.read("classes"))
+        return cls(side_by_side(folder.spark, read_one, sorted(genres)), genres)
+
+
+def _best(genres: list[str], k: int) -> Column:
+    # A forest has two classes even if there is only one genre.
+    votes = F.slice(vector_to_array(F.col("rawPrediction")), 1, len(genres))
 
+    def sortable(raw: Column, genre: Column) -> Column:
+        entry = F.struct(genre.alias("genre"), raw.alias("raw"))
+        return F.struct((-raw).alias("key"), entry.alias("entry"))
 
-def _side_by_side(
-    spark: SparkSession, work: Callable[[str], object], orientations: Iterable[str]
-) -> dict:
-    """Run one chain of Spark jobs per orientation at the same time."""
-    with ThreadPoolExecutor() as pool:
-        started = {
-            orientation: pool.submit(inheritable_thread_target(spark)(work), orientation)
-            for orientation in sorted(orientations)
-        }
-    return {orientation: future.result() for orientation, future in started.items()}
+    return F.slice(F.sort_array(F.zip_with(votes, F.lit(genres), sortable)), 1, k)["entry"]

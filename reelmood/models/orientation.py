@@ -6,12 +6,12 @@ the overall ones, so they refine the overall verdict only where many reviews sup
 """
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
-from reelmood.functions.vectors import sparse_vector
 from reelmood.models.vocabulary import held_out_rows, training_rows
 from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import materialize
@@ -19,10 +19,12 @@ from reelmood.scratch import materialize
 N_BUCKETS = 2**14
 # Sentiments are summed as whole millionths, so equal mentions give equal features in any order.
 _UNITS = 1e6
+# An overall feature of size 1 counts as much as this many entity features.
+_STEPS = 10
 
 
 def predict_orientation(
-    reviews: DataFrame, n_buckets: int = N_BUCKETS, penalty: float = 1e-3
+    reviews: DataFrame, n_buckets: int = N_BUCKETS, penalty: float = 0.02
 ) -> DataFrame:
     """Train on the training reviews, and give each test review `p_pos` and `predicted`."""
     examples = materialize(
@@ -61,16 +63,16 @@ def review_features(reviews: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame
 
     total, scale = F.col("total"), 1 / F.sqrt(F.greatest("n_mentions", F.lit(1)))
     overall = [F.signum(total), F.asinh(total), F.asinh(total * scale), F.asinh("balance")]
-    first_presence, first_feeling = len(overall), len(overall) + n_buckets
-    indices = F.concat(
-        F.lit(list(range(len(overall)))),
-        F.transform("buckets", lambda item: item["bucket"] + first_presence),
-        F.transform("buckets", lambda item: item["bucket"] + first_feeling),
+    terms = F.concat(
+        *(_as_repeats(F.lit(-number), value) for number, value in enumerate(overall, 1)),
+        F.transform("buckets", lambda item: F.xxhash64(item["bucket"])),
+        F.transform("buckets", lambda item: F.xxhash64(item["bucket"], F.signum(item["units"]))),
     )
-    values = F.concat(
-        F.array(*overall),
-        F.array_repeat(scale, F.size("buckets")),
-        F.transform("buckets", lambda item: F.tanh(item["units"] / _UNITS)),
-    )
-    features = sparse_vector(F.lit(first_feeling + n_buckets), indices, values)
-    return pooled.select(*REVIEW_KEY, "n_mentions", features.alias("features"))
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=4 * n_buckets)
+    described = hasher.transform(pooled.withColumn("terms", terms))
+    return described.select(*REVIEW_KEY, "n_mentions", "features")
+
+
+def _as_repeats(name: Column, value: Column) -> Column:
+    """A number as a term for its name and sign, repeated in proportion to its size."""
+    return F.array_repeat(F.xxhash64(name, value > 0), F.rint(_STEPS * F.abs(value)).cast("int"))

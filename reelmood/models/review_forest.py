@@ -6,31 +6,44 @@ forest learns from those. A training review's evidence comes from a model fitted
 otherwise its own rare entities would give its genres away and the forest would trust them too much.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.models.bayes import BayesModel
 from reelmood.models.forests import DEFAULT_SEED, GenreForests
-from reelmood.models.vocabulary import MODEL_KEY, held_out_rows, training_rows
+from reelmood.models.parallel import side_by_side
+from reelmood.models.vocabulary import MODEL_KEY, N_FOLDS, held_out_rows, training_rows
 from reelmood.operators.facts import with_genre
+from reelmood.reporting import LOGGER
 from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import Measured, materialize
 
-N_FOLDS = 3
+# Impurities and depths to choose from.
+TREE_SHAPES = (("gini", 5), ("gini", 8), ("entropy", 5), ("entropy", 8))
+
 # Evidence is taken relative to the review's best genre. Anything below this is equally hopeless.
 _LOWEST_EVIDENCE = -100.0
 
 
 def classify_held_out_reviews(
-    facts: DataFrame, n_trees: int = 20, max_depth: int = 8, seed: int = DEFAULT_SEED
+    facts: DataFrame,
+    n_trees: int = 20,
+    shapes: Sequence[tuple[str, int]] = TREE_SHAPES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train on one example per training review and genre, and predict every test review."""
+    """Train on one example per training review and genre, and predict every test review.
+
+    The trees' shape is the one of `shapes` that does best on a fold of the training reviews.
+    """
     facts = with_genre(facts)
     review = list(REVIEW_KEY)
     model = _fit_per_fold(training_rows(facts))
-    of_all_reviews = model.classes.frame.where(F.col("fold") == N_FOLDS)
-    classes = model.classes.view(of_all_reviews.select(*MODEL_KEY, "genre", "genre_id"))
+    of_all_reviews = model.classes.frame.where(F.col("fold") == N_FOLDS).groupBy(*MODEL_KEY)
+    names = F.sort_array(F.collect_list("genre")).alias("names")
+    classes = model.classes.view(of_all_reviews.agg(names))
 
     truth = facts.select(*review, "genre").distinct().groupBy(*review)
     reviews = materialize(
@@ -38,24 +51,34 @@ def classify_held_out_reviews(
             truth.agg(F.collect_list("genre").alias("genres")), review
         )
     )
-    forests = GenreForests.fit(
-        training_rows(reviews).withColumn("genre", F.explode("genres")).drop("genres"),
-        ["review_id", "genre"],
-        classes,
-        min_tasks=4,
-        numTrees=n_trees,
-        maxDepth=max_depth,
-        impurity="entropy",
-        minInstancesPerNode=5,
-        seed=seed,
-    )
-    return forests.predict(held_out_rows(reviews), ["review_id"]).select(
-        *MODEL_KEY,
-        "review_id",
-        F.size("genres").alias("n_genres"),
-        F.col("genre").alias("predicted_genre"),
-        F.array_contains("genres", F.col("genre")).alias("hit"),
-    )
+    training, genres = training_rows(reviews), dict(classes.frame.collect())
+    hit = F.array_contains("genres", F.col("predicted_genre")).alias("hit")
+
+    def fit(rows: DataFrame, shape: tuple[str, int]) -> GenreForests:
+        examples = rows.withColumn("genre", F.explode("genres")).drop("genres")
+        present = rows.select(*MODEL_KEY).distinct().collect()
+        return GenreForests.fit(
+            examples,
+            ["review_id", "genre"],
+            {orientation: genres[orientation] for (orientation,) in present},
+            examples.count(),
+            min_tasks=4,
+            numTrees=n_trees,
+            impurity=shape[0],
+            maxDepth=shape[1],
+            minInstancesPerNode=5,
+            seed=seed,
+        )
+
+    def validate(shape: tuple[str, int]) -> int:
+        forests = fit(training.where(_own_fold() != 0), shape)
+        return forests.predict(training.where(_own_fold() == 0)).where(hit).count()
+
+    hits = side_by_side(facts.sparkSession, validate, shapes)
+    LOGGER.info("hits on the validation fold: %s", hits)
+    predictions = fit(training, max(hits, key=hits.get)).predict(held_out_rows(reviews))
+    n_genres = F.size("genres").alias("n_genres")
+    return predictions.select(*MODEL_KEY, "review_id", n_genres, "predicted_genre", hit)
 
 
 def _fit_per_fold(training: DataFrame) -> BayesModel:
@@ -81,8 +104,6 @@ def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) ->
         F.map_from_arrays("scores.genre", "scores.evidence").alias("evidence"),
         F.array_max("scores.evidence").alias("best"),
     )
-    names = F.sort_array(F.collect_list("genre")).alias("names")
-    genre_order = classes.view(classes.frame.groupBy(*MODEL_KEY).agg(names))
 
     def relative(genre: Column) -> Column:
         # Two decimals hide the order in which the evidence was summed.
@@ -92,7 +113,7 @@ def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) ->
     # The place of the leading genre lets a shallow tree tell many genres apart in a few splits.
     leader = F.array_position("relative", F.array_max("relative")).cast("double")
     return (
-        evidence.join(genre_order.for_join(), list(MODEL_KEY))
+        evidence.join(classes.for_join(), list(MODEL_KEY))
         .withColumn("relative", F.transform("names", relative))
         .select(*REVIEW_KEY, array_to_vector(F.array_append("relative", leader)).alias("features"))
     )

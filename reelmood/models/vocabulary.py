@@ -1,20 +1,22 @@
 """The model vocabulary, and genre bags as vectors over it."""
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
-from reelmood.functions.vectors import sparse_vector
+from reelmood.functions.vectors import dense_array
 from reelmood.operators.facts import with_genre
 from reelmood.operators.ordering import fits_one_task
 from reelmood.operators.weights import entity_totals, term_counts, with_vocab_index
+from reelmood.reporting import log_report
 from reelmood.schemas import BAG_KEY
 from reelmood.scratch import Measured, materialize, measure
 
 VOCABULARY_SIZE = 2**18
+N_FOLDS = 3
 # Positive and negative reviews get a model each.
 MODEL_KEY = ("orientation",)
 
@@ -40,6 +42,14 @@ def split_counts(facts: DataFrame) -> tuple[Measured, Measured]:
     return counts, counts.view(training_rows(counts.frame).drop("split"))
 
 
+def counts_per_fold(facts: DataFrame, n_folds: int = N_FOLDS) -> Measured:
+    """The training bags, with each `tf` also split `per_fold` of the reviews, which go by id."""
+    fold = F.pmod("review_id", n_folds)
+    per_fold = F.array(*(F.count_if(fold == number) for number in range(n_folds)))
+    bags = with_genre(training_rows(facts)).groupBy(*MODEL_KEY, "genre", "entity")
+    return measure(bags.agg(F.count("*").alias("tf"), per_fold.alias("per_fold")))
+
+
 def fit_vocabulary(counts: Measured, size: int = VOCABULARY_SIZE) -> DataFrame:
     """Each orientation's `size` most frequent entities, with index, counts and `idf`."""
     totals = entity_totals(counts.frame, MODEL_KEY)
@@ -50,13 +60,31 @@ def fit_vocabulary(counts: Measured, size: int = VOCABULARY_SIZE) -> DataFrame:
 def keep_most_frequent(
     totals: DataFrame, by: Sequence[str], size: int, row_bound: int
 ) -> DataFrame:
-    """Per model, the `size` entities of the highest `total_count`, with their `vocab_index`."""
+    """Per model, the `size` entities of the highest `total_count`, with their `vocab_index`.
+
+    If that leaves any out, a warning says how many, and with how many mentions.
+    """
+    if row_bound > size or not fits_one_task(row_bound):
+        totals = materialize(totals)
+    leaders, bound = totals, row_bound
     if not fits_one_task(row_bound):
-        totals, row_bound = _contenders(materialize(totals), by, size)
-    kept = with_vocab_index(totals, by, row_bound).where(F.col("vocab_index") < size)
+        leaders, bound = _contenders(totals, by, size)
+    kept = with_vocab_index(leaders, by, bound).where(F.col("vocab_index") < size)
+    if row_bound > size:
+        kept = materialize(kept)
+        log_report("outside the vocabulary", _left_out(totals, kept, by), logging.WARNING)
     return kept.withColumn("vocab_index", F.col("vocab_index").cast("int"))
 
 
+def _left_out(totals: DataFrame, kept: DataFrame, by: Sequence[str]) -> DataFrame:
+    signed = totals.select(*by, "total_count", F.lit(1).alias("sign")).union(
+        kept.select(*by, "total_count", F.lit(-1))
+    )
+    n_mentions = F.sum(F.col("sign") * F.col("total_count")).alias("n_mentions")
+    losses = signed.groupBy(*by).agg(F.sum("sign").alias("n_entities"), n_mentions)
+    return losses.where(F.col("n_entities") > 0)
+
+
 def _contenders(totals: DataFrame, by: Sequence[str], size: int) -> tuple[DataFrame, int]:
     """Leave out entities that `size` others outnumber, so that the long tail is never sorted.
 
@@ -101,9 +129,8 @@ def genre_vectors(facts: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
 
 def densify(vectors: DataFrame) -> DataFrame:
     """Replace the sparse columns by `features`, one weight per vocabulary entity."""
-    sparse = sparse_vector(F.col("vector_size"), F.col("indices"), F.col("tfidf"))
     return vectors.select(
         *BAG_KEY,
         F.size(F.filter("tfidf", lambda weight: weight > 0)).alias("n_nonzero"),
-        vector_to_array(sparse).alias("features"),
+        dense_array(F.col("vector_size"), F.col("indices"), F.col("tfidf")).alias("features"),
     )

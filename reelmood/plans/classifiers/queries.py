@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.jobs import classification
 from reelmood.models import bayes_evaluation
+from reelmood.models.bag_forest import ForestSettings
 from reelmood.models.bayes import BayesModel
 from reelmood.models.orientation import predict_orientation
 from reelmood.models.review_forest import classify_held_out_reviews
@@ -111,6 +112,31 @@ def evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.evaluate_forest(inputs.facts(spark, data_dir), scratch_folder(spark))
 
 
+def evaluate_saturated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same with weights that level off, so that bags smaller than a genre are recognised."""
+    facts, settings = inputs.facts(spark, data_dir), ForestSettings(saturate=True)
+    return classification.evaluate_forest(facts, scratch_folder(spark), settings)
+
+
+def classify_texts_saved_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's three best genres by a forest that was trained once, saved and loaded again.
+
+    One row per text and orientation. `features` lists the entities that the text keeps, with their
+    TF-IDF: those of the vocabulary that make up 1% or more of its distinct entities.
+    """
+    forest = classification.train_forest(inputs.facts(spark, data_dir), scratch_folder(spark))
+    return classification.classify_texts(forest, read_table(spark, data_dir, "query_texts"))
+
+
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's verdict on every held-out bag under each pair of floors, the best pair marked.
+
+    Training reviews are dealt into three folds by id. `weight` sums a bag's features, and
+    `accuracy` is its setting's mean over the folds. The best setting is refitted and saved.
+    """
+    return classification.tune_forest(inputs.facts(spark, data_dir), scratch_folder(spark))
+
+
 def review_genre_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A genre for each held-out review from a forest trained on single reviews.
 

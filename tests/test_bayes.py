@@ -38,7 +38,7 @@ def counts_of(spark, bags):
 
 
 @pytest.mark.parametrize("min_tf, min_df, smoothing", [(1, 1, 1.0), (3, 2, 0.5)])
-def test_scores_equal_those_of_mllib(spark, min_tf, min_df, smoothing):
+def test_scores_of_a_saved_model_equal_those_of_mllib(spark, out, min_tf, min_df, smoothing):
     training, unseen = random_bags(1), random_bags(2)
     schema = "genre string, entities array<string>"
     fitted = Pipeline(
@@ -59,8 +59,9 @@ def test_scores_equal_those_of_mllib(spark, min_tf, min_df, smoothing):
     model = BayesModel.fit(
         counts_of(spark, training), min_tf=min_tf, min_df=min_df, smoothing=smoothing
     )
+    model.save(out)
     bags = counts_of(spark, unseen).withColumnRenamed("genre", "bag")
-    actual = model.predict(bags.where(F.col("tf") >= min_tf), ["bag"], k=5)
+    actual = BayesModel.load(spark, out).predict(bags, ["bag"], k=5)
     assert_same_rows(actual.select("bag", "genre", "raw", "probability"), expected)
 
 
@@ -75,6 +76,21 @@ def test_the_vocabulary_is_cut_by_count_and_then_by_name(spark, monkeypatch, max
     assert_same_rows(vocabulary.select("vocab_index", "entity"), enumerate(expected))
 
 
+def test_a_cut_vocabulary_reports_what_it_drops(spark, caplog):
+    counts = counts_of(spark, {"a": ["x"] * 5 + ["y"] * 2, "b": ["y", "z"]})
+    BayesModel.fit(counts, vocabulary_size=3)
+    assert not caplog.text
+    BayesModel.fit(counts, vocabulary_size=1)
+    assert "outside the vocabulary: orientation=pos" in caplog.text
+    assert "n_entities=2 n_mentions=4" in caplog.text
+
+
+def test_a_floor_on_counts_does_not_empty_a_set_of_entities(spark):
+    model = BayesModel.fit(counts_of(spark, {"a": ["x"] * 5, "b": ["y"] * 5}), min_tf=5)
+    best = model.classify(frame(spark, [(1, "y")], "query_id long, entity string"), ["query_id"])
+    assert_same_rows(best.select("genre", "n_entities"), [("b", 1)])
+
+
 def test_likelihoods_sum_to_one_over_a_cut_vocabulary(spark):
     model = BayesModel.fit(counts_of(spark, random_bags(1)), vocabulary_size=12)
     absent = (12 - F.count("*")) * F.exp(F.first("theta_absent"))

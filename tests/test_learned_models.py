@@ -7,83 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelmood.jobs.classification import evaluate_forest
 from reelmood.models.orientation import predict_orientation
 from reelmood.models.review_forest import classify_held_out_reviews
 from reelmood.models.themes import Themes
 from reelmood.plans.catalog import with_shared_tables
-from reelmood.plans.classifiers.queries import classify_queries_forest
-from reelmood.plans.exploration.queries import cluster_sentiment_shapes
-from tests.awkward_data import START, awkward_tables, base64_payload
+from reelmood.plans.exploration.queries import cluster_sentiment_shapes, discover_review_themes
+from tests.awkward_data import awkward_tables
+from tests.planted_data import GENRES, genre_facts, typical_entities
 from tests.support import assert_same_rows, frame, records, rows_of, run_sql, write_tables
 
-GENRES = ["Caper", "Fable", "Farce", "Quiz"]
-
-
-def typical_entities(dice: random.Random, genre: str) -> list[str]:
-    """A review's entities: a few typical of its genre, among common and one-off ones."""
-    own = [f"{genre.lower()} {dice.randrange(12)}" for _ in range(4)]
-    return [*own, "movie", f"common {dice.randrange(30)}", f"rare {dice.random()}"]
-
-
-def genre_facts(n_reviews: int = 240) -> list[tuple]:
-    dice = random.Random(5)
-    rows = []
-    for review_id in range(n_reviews):
-        split, genre = "test" if review_id % 4 == 0 else "train", dice.choice(GENRES)
-        rows += [(split, "pos", review_id, genre, e, 0.5) for e in typical_entities(dice, genre)]
-    odd = [("test", "pos", -1, "Unseen", "", 0.0), ("test", "pos", -2, None, "movie", 0.0)]
-    return [*rows, *odd, ("test", "neg", 1, "Farce", "movie", 0.0)]
-
-
-def test_forest_ranks_three_distinct_genres_for_every_query(spark, awkward_dir):
-    result = classify_queries_forest(spark, awkward_dir).toArrow()
-    ranked = defaultdict(list)
-    for query_id, orientation, rank, genre, raw, share in rows_of(result):
-        assert share == pytest.approx(1 - raw / 20)
-        ranked[query_id, orientation].append((rank, -raw, genre))
-
-    queries = rows_of(run_sql(awkward_dir, "SELECT DISTINCT query_id FROM query_texts"))
-    assert set(ranked) == {(query_id, side) for (query_id,) in queries for side in ("pos", "neg")}
-    for places in ranked.values():
-        ranks, votes, genres = zip(*places)
-        assert ranks == (1, 2, 3) and len(set(genres)) == 3
-        assert places == sorted(places, key=lambda place: place[1:])
-        assert 0 < -sum(votes) <= 20 + 1e-9
-    # Query 50 has no entities and query 51 only an unknown one, so their bags are equal.
-    assert ranked[50, "pos"] == ranked[51, "pos"]
-    assert_same_rows(classify_queries_forest(spark, awkward_dir), result, tolerance=0)
-
-
-def test_forest_names_the_genre_whose_entities_a_query_mentions(spark, tmp_path):
-    def entities(genre):
-        return [f"{genre.lower()} {letter}" for letter in "abcdef"]
-
-    numbered = list(enumerate(GENRES))
-    data = write_tables(
-        tmp_path,
-        annotated_reviews=[
-            ("train", "pos", number, [(entity, 0.0) for entity in entities(genre)] * 50)
-            for number, genre in numbered
-        ],
-        label_rows=[(n, "train", "pos", n, None, base64_payload([genre])) for n, genre in numbered],
-        query_texts=[
-            (number, number, START, None, [(entity.upper(), None) for entity in entities(genre)])
-            for number, genre in numbered
-        ],
-    )
-    best = classify_queries_forest(spark, data).where("rank = 1")
-    assert_same_rows(best.select("query_id", "genre"), numbered)
-
-
-def test_a_reloaded_forest_recognises_held_out_bags(spark, out):
-    facts = genre_facts()
-    rows = records(evaluate_forest(frame(spark, facts, "genre_mentions"), out))
-    sizes = Counter((row[0], row[3]) for row in facts if row[1] == "pos" and row[3])
-    assert {(row["split"], row["genre"]): row["bag_size"] for row in rows} == sizes
-    assert {row["predicted_genre"] for row in rows} == set(GENRES)
-    assert {(row["split"], row["accuracy"]) for row in rows} == {("train", 1.0), ("test", 0.8)}
-
 
 def test_review_forest_is_accurate_and_blind_to_test_genres(spark):
     facts = frame(spark, genre_facts(), "genre_mentions")
@@ -169,14 +101,39 @@ def test_themes_recover_planted_groups_of_entities(spark):
         for review_id, theme in planted.items()
     ]
     rows += [("test", "pos", -1, None), ("test", "pos", -2, [("movie", 1.0)]), rows[0]]
-    themes = Themes.fit(frame(spark, rows, "annotated_reviews"), n_themes=6, max_share=0.5)
+    themes = Themes.fit(frame(spark, rows, "annotated_reviews"), n_themes=6)
     mixes = {row["review_id"]: row for row in records(themes.mixes())}
 
     assert set(mixes) == {*planted, -1, -2}
     assert all(sum(row["theme_mix"]) == pytest.approx(1) for row in mixes.values())
-    assert mixes[-1]["main_theme"] is None and mixes[-2]["main_theme"] is None
+    assert mixes[-1]["main_theme"] is None and mixes[-2]["n_entities"] == 1
     members = defaultdict(Counter)
     for review_id, theme in planted.items():
         members[mixes[review_id]["main_theme"]][theme] += 1
     assert sum(max(found.values()) for found in members.values()) > 0.85 * len(planted)
     assert "movie" not in {row.entity for row in themes.describe().collect()}
+
+
+def test_the_theme_query_separates_two_planted_themes(spark, tmp_path):
+    dice = random.Random(8)
+    rows = [
+        ("train", "pos", n, [(f"{GENRES[n % 2]} {x}", 0.0) for x in dice.sample(range(20), 8)])
+        for n in range(200)
+    ]
+    mixes = records(discover_review_themes(spark, write_tables(tmp_path, annotated_reviews=rows)))
+    assert len(mixes) == 200
+    for row in mixes:
+        assert {name.split()[0] for name in row["theme_entities"]} == {GENRES[row["review_id"] % 2]}
+
+
+def test_every_entity_reaches_the_theme_model_however_many_there_are(spark):
+    rows = [
+        ("train", "pos", n, [("movie", 0.0), *((f"once {n} {x}", 0.0) for x in range(50))])
+        for n in range(500)
+    ]
+    themes = Themes.fit(frame(spark, rows, "annotated_reviews"), 2, max_buckets=4096, iterations=1)
+    buckets = {row["entity"]: row["bucket"] for row in records(themes.entities)}
+    assert len(buckets) == 25_001
+    for review in themes.documents.collect():
+        assert set(review.features.indices) == {buckets[x] for x, _ in rows[review.review_id][3]}
+        assert review.n_entities == 51 and review.features.values.min() > 0
