@@ -4,30 +4,39 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.jobs import classification, extraction, ingestion, matching, profiling, publishing
+from reelmood.jobs import (
+    classification,
+    extraction,
+    ingestion,
+    matching,
+    profiling,
+    publishing,
+    refresh,
+)
+from reelmood.models import forest_tuning
+from reelmood.models.bag_forest import BagForest, ForestSettings
 from reelmood.models.bayes import BayesModel
 from reelmood.models.forests import DEFAULT_SEED
-from reelmood.operators.annotation import Annotator
+from reelmood.models.vocabulary import VOCABULARY_SIZE
+from reelmood.operators.annotation import MAX_TRIES, Annotator
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.model_annotator import model_annotator
+from reelmood.operators.weights import MIN_BAG_PERCENT
 from reelmood.plans import inputs
 from reelmood.plans.catalog import named_queries
 from reelmood.reporting import LOGGER
 from reelmood.schemas import ORIENTATIONS, PROFILE_DOCUMENTS, SPLITS
 from reelmood.session import build_session
 from reelmood.sources.documents import DocumentCollection
+from reelmood.sources.review_folders import read_review_folders
 from reelmood.sources.stages import select_scope
 from reelmood.sources.tables import read_table, stream_table
-from reelmood.sources.text_files import (
-    queries_from_texts,
-    read_review_folders,
-    stream_review_folders,
-)
+from reelmood.sources.text_files import queries_from_texts
 from reelmood.sources.workspace import Workspace
 from reelmood.streaming import annotation as annotation_streams
 from reelmood.streaming import profiling as profiling_streams
@@ -89,11 +98,17 @@ class Run:
             return inputs.service(self.spark, self.args.data)
         if choice == "lexicon":
             return inputs.lexicon(self.spark, self.args.data, key).annotator()
-        return model_annotator(resolve_name(choice))
+        args = self.args
+        limits = args.max_tries, args.retry_delay, args.calls_per_task, args.max_tasks
+        return model_annotator(resolve_name(choice), *limits)
 
     def lemmatizer(self) -> Lemmatizer:
         return inputs.lemmatizer(self.spark, self.args.data)
 
+    def forest_settings(self) -> ForestSettings:
+        names = vars(self.args).keys() & {field.name for field in fields(ForestSettings)}
+        return ForestSettings(**{name: getattr(self.args, name) for name in names})
+
     def saved_model(self) -> BayesModel:
         return BayesModel.load(self.spark, classification.bayes_folder(self.args.out))
 
@@ -110,6 +125,10 @@ _OPTIONS = {
         "help": "read tab-separated files instead of label_rows; once per corpus",
     },
     "--annotator": {"help": "`lexicon`, or `module:load_model`; by default the recorded answers"},
+    "--max-tries": {"type": int, "default": MAX_TRIES, "help": "calls to a model for one text"},
+    "--retry-delay": {"type": float, "default": 1.0, "help": "seconds between those calls"},
+    "--calls-per-task": {"type": int, "default": 1, "help": "calls that a task makes at once"},
+    "--max-tasks": {"type": int, "help": "tasks that call the model; by default as the scan has"},
     "--from-stages": {
         "nargs": "?",
         "const": "",
@@ -122,6 +141,17 @@ _OPTIONS = {
         "help": "one query of one or more texts, instead of query_texts; may be repeated",
     },
     "--seed": {"type": int, "default": DEFAULT_SEED},
+    "--vocabulary-size": {"type": int, "default": VOCABULARY_SIZE, "help": "entities per model"},
+    "--min-percent": {
+        "type": float,
+        "default": MIN_BAG_PERCENT,
+        "help": "the part of its bag that an entity must make up; 0 keeps all",
+    },
+    "--min-percents": {"type": float, "nargs": "+", "default": forest_tuning.MIN_PERCENT_GRID},
+    "--min-dfs": {"type": int, "nargs": "+", "default": forest_tuning.MIN_DF_GRID},
+    "--bootstrap": {"action": "store_true", "help": "grow each tree on a resample of the bags"},
+    "--saturate": {"action": "store_true", "help": "level the weights off, for small bags"},
+    "--tuned-for": {"choices": ORIENTATIONS, "help": "use the forest that `tune-forest` saved"},
     "--metric": {"choices": list(matching.METRICS), "default": "gaussian"},
     "--genre": {"action": "append", "help": "only this genre's profiles; may be repeated"},
     "--lemmas": {"action": "store_true", "help": "lemmatize the queries' entities"},
@@ -138,8 +168,10 @@ _OPTIONS = {
     "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "see `list`"},
 }
 _STAGE = ("--out", "--split", "--orientation")
-_FILES = ("--review-folders", "--annotator")
-_QUERIES = ("--out", "--orientation", "--text", "--annotator")
+_ANNOTATOR = ("--annotator", "--max-tries", "--retry-delay", "--calls-per-task", "--max-tasks")
+_FILES = ("--review-folders", *_ANNOTATOR)
+_QUERIES = ("--out", "--orientation", "--text", *_ANNOTATOR)
+_FOREST = ("--from-stages", "--seed", "--vocabulary-size", "--bootstrap", "--saturate")
 _STREAM = ("--out", "--interval")
 
 _COMMANDS: dict[Callable[[Run], DataFrame], Sequence[str]] = {}
@@ -217,6 +249,14 @@ def upsert(run: Run) -> DataFrame:
     )
 
 
+@command("--out", *_FILES, "--from-stages", "--label-file")
+def refresh_profiles(run: Run) -> DataFrame:
+    """Carry new and rewritten review files through to a working copy of the profiles."""
+    labels, out = run.labels(), run.args.out
+    refresh.start_working_copy(run.reviews(), labels, out)
+    return refresh.refresh_profiles(run.files(), labels, run.annotator(), run.lemmatizer(), out)
+
+
 @command("--out")
 def merge_labels(run: Run) -> DataFrame:
     """Merge the labels of both formats into one stored table."""
@@ -238,16 +278,19 @@ def export_profiles(run: Run) -> DataFrame:
     return publishing.export_profiles(entries, collection)
 
 
-@command("--out", "--orientation", "--from-stages")
+@command("--out", "--orientation", "--from-stages", "--vocabulary-size")
 def train(run: Run) -> DataFrame:
     """Train and save the Naive Bayes model."""
-    return classification.train_bayes(run.facts(), run.args.out, run.args.orientation).classes.frame
+    model = classification.train_bayes(
+        run.facts(), run.args.out, run.args.orientation, run.args.vocabulary_size
+    )
+    return model.classes.frame
 
 
-@command("--out", "--from-stages")
+@command("--out", "--from-stages", "--vocabulary-size")
 def tune(run: Run) -> DataFrame:
     """Cross-validate the Naive Bayes model's frequency floors and save the best model."""
-    return classification.tune_bayes(run.facts(), run.args.out)
+    return classification.tune_bayes(run.facts(), run.args.out, run.args.vocabulary_size)
 
 
 @command(*_QUERIES)
@@ -257,19 +300,44 @@ def predict(run: Run) -> DataFrame:
     return select_scope(best, orientation=run.args.orientation)
 
 
-@command(*_QUERIES, "--from-stages")
+@command(*_QUERIES, "--from-stages", "--vocabulary-size")
 def classify_bayes(run: Run) -> DataFrame:
     """Train Naive Bayes and name the likeliest genres of queries."""
     return classification.classify_with_bayes(
-        run.facts(), run.texts(), run.lemmatizer(), run.args.orientation
+        run.facts(), run.texts(), run.lemmatizer(), run.args.orientation, run.args.vocabulary_size
     )
 
 
-@command(*_QUERIES, "--from-stages", "--label-file", "--seed")
+@command("--out", "--orientation", *_FOREST, "--min-percent")
+def train_forest(run: Run) -> DataFrame:
+    """Train and save the random forest."""
+    args, settings = run.args, run.forest_settings()
+    forest = classification.train_forest(run.facts(), args.out, args.orientation, settings)
+    return forest.features.vocabulary.frame
+
+
+@command("--out", "--orientation", *_FOREST, "--min-percents", "--min-dfs")
+def tune_forest(run: Run) -> DataFrame:
+    """Cross-validate the random forest's frequency floors and save each orientation's best."""
+    args, settings = run.args, run.forest_settings()
+    return classification.tune_forest(
+        run.facts(), args.out, args.orientation, args.min_percents, args.min_dfs, settings
+    )
+
+
+@command(*_QUERIES, "--tuned-for")
+def predict_forest(run: Run) -> DataFrame:
+    """Name the best genres of texts with a saved random forest."""
+    folder = classification.forest_folder(run.args.out, run.args.tuned_for)
+    best = classification.classify_texts(BagForest.load(run.spark, folder), run.texts())
+    return select_scope(best, orientation=run.args.orientation)
+
+
+@command(*_QUERIES, *_FOREST, "--min-percent", "--label-file")
 def classify_forest(run: Run) -> DataFrame:
     """Train a random forest and name the best genres of queries."""
     return classification.classify_with_forest(
-        run.reviews(), run.labels(), run.texts(), run.args.orientation, run.args.seed
+        run.reviews(), run.labels(), run.texts(), run.args.orientation, run.forest_settings()
     )
 
 
@@ -286,9 +354,11 @@ def match(run: Run) -> DataFrame:
 def stream_annotations(run: Run) -> DataFrame:
     """Annotate review files with the lexicon as they arrive."""
     lexicon = inputs.lexicon(run.spark, run.args.data)
-    root = run.args.review_folders
-    files = stream_review_folders(run.spark, root) if root else run.stream("review_files")
-    return annotation_streams.annotate_reviews(files, lexicon, run.args.out).run(run.args.interval)
+    if root := run.args.review_folders:
+        job = annotation_streams.annotate_folders(run.spark, root, lexicon, run.args.out)
+    else:
+        job = annotation_streams.annotate_reviews(run.stream("review_files"), lexicon, run.args.out)
+    return job.run(run.args.interval)
 
 
 @command(*_STREAM)

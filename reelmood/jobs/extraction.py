@@ -3,17 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.operators.annotation import FAILED, Annotator, answered, unanswered
+from reelmood.operators.annotation import (
+    FAILED,
+    Annotator,
+    failure_effects,
+    successes,
+    unanswered,
+    with_mentions,
+)
 from reelmood.operators.calls import retry_report
 from reelmood.operators.facts import upsert_reviews
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.reviews import numbered_files, with_review_id
 from reelmood.schemas import REVIEW_KEY
-from reelmood.scratch import broadcast_if_small
+from reelmood.scratch import broadcast_if_small, materialize, scratch_scope
 from reelmood.sources.stages import Choice, select_scope
 from reelmood.sources.workspace import Workspace
 
 
+def annotate_once(
+    files: DataFrame, annotator: Annotator, lemmatizer: Lemmatizer | None
+) -> DataFrame:
+    """Every file's state and mentions, stored so that answers and failures come from one pass."""
+    return materialize(with_mentions(annotator(files), lemmatizer))
+
+
+@scratch_scope()
 def extract_entities(
     files: DataFrame,
     annotator: Annotator,
@@ -25,11 +40,13 @@ def extract_entities(
     """Stage 1: store each review's mentions, and log the files that got no answer."""
     scope = {"split": split, "orientation": orientation}
     workspace = Workspace(files.sparkSession, out)
-    results = annotator(with_review_id(select_scope(files, **scope).drop("modified_at")))
+    chosen = with_review_id(select_scope(files, **scope).drop("modified_at"))
+    results = annotate_once(chosen, annotator, lemmatizer)
     workspace.failures.write(unanswered(results), **scope)
-    return workspace.annotations.write(answered(results, lemmatizer), **scope)
+    return workspace.annotations.write(successes(results), **scope)
 
 
+@scratch_scope()
 def store_answers(files: DataFrame, annotator: Annotator, out: str) -> DataFrame:
     """Store an annotator's raw answer, or its failure, for every file."""
     return Workspace(files.sparkSession, out).answers.write(annotator(with_review_id(files)))
@@ -37,11 +54,12 @@ def store_answers(files: DataFrame, annotator: Annotator, out: str) -> DataFrame
 
 def report_retries(files: DataFrame, calls: DataFrame, out: str) -> DataFrame:
     """Say how far each file's tries have got, and log the files that have used them all up."""
-    report = retry_report(files, calls)
+    report = materialize(retry_report(files, calls))
     Workspace(files.sparkSession, out).failures.write(report.where(F.col("state") == FAILED))
     return report.select("file_path", "attempts", "state", "last_error", "extra_calls")
 
 
+@scratch_scope()
 def resume_extraction(
     files: DataFrame,
     stored: DataFrame,
@@ -51,15 +69,20 @@ def resume_extraction(
 ) -> DataFrame:
     """Annotate only the reviews that are not stored yet, append them, and return what was added.
 
-    The first run copies `stored` into the output folder; later runs go on from that copy.
+    The first run copies `stored` into the output folder; later runs go on from that copy. The
+    files left without an answer replace this job's rows in the `incremental_failures` table.
     """
-    table = Workspace(files.sparkSession, out).resumed_annotations
+    workspace = Workspace(files.sparkSession, out)
+    table = workspace.resumed_annotations
     table.append(stored.withColumn("file_path", F.lit(None).cast("string")), batch_no=0)
     done = broadcast_if_small(table.read().select(*REVIEW_KEY).distinct())
     owed = numbered_files(files).drop("modified_at").join(done, list(REVIEW_KEY), "left_anti")
-    return table.append(answered(annotator(owed), lemmatizer), table.next_batch_no())
+    results = annotate_once(owed, annotator, lemmatizer)
+    log_failures(workspace, "resume", results, done)
+    return table.append(successes(results), table.next_batch_no())
 
 
+@scratch_scope()
 def upsert_annotations(
     files: DataFrame,
     stored: DataFrame,
@@ -69,9 +92,18 @@ def upsert_annotations(
 ) -> DataFrame:
     """Annotate `files` and let them replace the stored rows of the same reviews.
 
-    The first run copies `stored` into the output folder; later runs go on from that copy.
+    The first run copies `stored` into the output folder; later runs go on from that copy. The
+    files left without an answer replace this job's rows in the `incremental_failures` table.
     """
-    table = Workspace(files.sparkSession, out).merged_annotations
-    table.apply(lambda _: stored.withColumn("action", F.lit("kept")), label="copy")
-    fresh = answered(annotator(numbered_files(files)), lemmatizer)
-    return table.apply(lambda current: upsert_reviews(current, fresh))
+    workspace = Workspace(files.sparkSession, out)
+    table = workspace.merged_annotations
+    before = table.apply(lambda _: stored.withColumn("action", F.lit("kept")), label="copy")
+    results = annotate_once(numbered_files(files), annotator, lemmatizer)
+    log_failures(workspace, "upsert", results, before)
+    return table.apply(lambda current: upsert_reviews(current, successes(results)))
+
+
+def log_failures(workspace: Workspace, job: str, results: DataFrame, stored: DataFrame) -> None:
+    """Make a job's part of the failure log hold the unanswered files of its latest run."""
+    failures = failure_effects(results, stored).withColumn("job", F.lit(job))
+    workspace.incremental_failures.write(failures, job=job)

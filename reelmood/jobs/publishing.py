@@ -9,8 +9,9 @@ from reelmood import schemas
 from reelmood.operators.facts import profile_facts, with_genre
 from reelmood.operators.matching import PROFILE
 from reelmood.operators.profiles import weighted_entries
-from reelmood.operators.stats import entity_stats, merge_stats
+from reelmood.operators.stats import bag_pages, entity_stats, merge_stats
 from reelmood.operators.weights import with_tfidf
+from reelmood.scratch import scratch_scope
 from reelmood.sources.documents import DocumentCollection
 from reelmood.sources.stages import Stage
 from reelmood.sources.workspace import Workspace
@@ -20,6 +21,7 @@ _EDITION = f"{_ENTRY}, edition int, avg_sent double"
 _VERSIONS = {1: f"{_ENTRY}, sentiment double", 3: f"{_ENTRY}, avg_sent double, std_sent double"}
 
 
+@scratch_scope()
 def publish_edition(
     facts: DataFrame, edition: int, out: str, genres: Collection[str] | None = None
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def publish_edition(
     return store.read().select(*PROFILE, "entity", "edition", "tfidf", "avg_sent")
 
 
+@scratch_scope()
 def store_profile_versions(facts: DataFrame, out: str) -> None:
     """Store the profiles under both schemas: version 1, unfiltered means, and version 3."""
     means = entity_stats(with_genre(facts), [*PROFILE, "entity"]).drop("std_sent")
@@ -64,6 +67,12 @@ def export_profiles(entries: DataFrame, collection: DocumentCollection) -> DataF
     return collection.read(entries.sparkSession)
 
 
+@scratch_scope()
+def store_bags(facts: DataFrame, out: str) -> DataFrame:
+    """Store every genre's bag of trimmed entities, in pages."""
+    return Workspace(facts.sparkSession, out).genre_bags.write(bag_pages(profile_facts(facts)))
+
+
 def add_to_stats(facts: DataFrame, batch_name: str, out: str) -> DataFrame:
     """Merge a batch of facts into the stored entity statistics, without reading earlier facts.
 

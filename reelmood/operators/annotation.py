@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.mentions import answer_mentions
 from reelmood.operators.lemmas import Lemmatizer
+from reelmood.schemas import REVIEW_KEY
+from reelmood.scratch import broadcast_if_small
 
 # An annotator takes a table of texts and gives each row back with its `body` replaced by:
 #   entities    the raw answer, null without one
@@ -19,18 +21,40 @@ ANNOTATED, FAILED, PENDING = "annotated", "failed", "pending"
 MAX_TRIES = 4
 
 
+def with_mentions(
+    results: DataFrame, lemmatizer: Lemmatizer | None = None, drop_empty: bool = False
+) -> DataFrame:
+    """An annotator's rows with the raw answer turned into `mentions`, empty without an answer."""
+    mentions = answer_mentions("entities", drop_empty)
+    reviews = results.withColumn("mentions", mentions).drop("entities")
+    return lemmatizer.lemmatize_mentions(reviews) if lemmatizer else reviews
+
+
+def successes(results: DataFrame) -> DataFrame:
+    """An annotator's successful rows."""
+    return results.where(F.col("state") == ANNOTATED).drop("state", "attempts", "last_error")
+
+
 def answered(
     results: DataFrame, lemmatizer: Lemmatizer | None = None, drop_empty: bool = False
 ) -> DataFrame:
     """An annotator's successful rows, with the raw answer turned into `mentions`."""
-    reviews = (
-        results.where(F.col("state") == ANNOTATED)
-        .withColumn("mentions", answer_mentions("entities", drop_empty))
-        .drop("entities", "state", "attempts", "last_error")
-    )
-    return lemmatizer.lemmatize_mentions(reviews) if lemmatizer else reviews
+    return with_mentions(successes(results), lemmatizer, drop_empty)
 
 
 def unanswered(results: DataFrame) -> DataFrame:
     """An annotator's failed and pending rows."""
-    return results.where(F.col("state") != ANNOTATED).drop("entities")
+    return results.where(F.col("state") != ANNOTATED).drop("entities", "mentions")
+
+
+def failure_effects(results: DataFrame, stored: DataFrame) -> DataFrame:
+    """The unanswered files, each with the `effect` that this has on its review.
+
+    The review is `covered` if another of its files was answered, else `stale` if `stored` has an
+    older annotation of it, and else `missing`.
+    """
+    effects = successes(results).select(*REVIEW_KEY, F.lit("covered").alias("effect"))
+    effects = effects.union(stored.select(*REVIEW_KEY, F.lit("stale")))
+    first = effects.groupBy(*REVIEW_KEY).agg(F.min("effect").alias("effect"))
+    failures = unanswered(results).join(broadcast_if_small(first), list(REVIEW_KEY), "left")
+    return failures.fillna("missing", ["effect"])

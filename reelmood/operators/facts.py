@@ -85,13 +85,18 @@ def most_positive(facts: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def newest_versions(files: DataFrame) -> DataFrame:
+    """Each review with the mentions of its most recently modified file, on a tie the first."""
+    newest = first_per_group(files, REVIEW_KEY, [F.desc("modified_at"), "file_path"])
+    return newest.select(*REVIEW_KEY, "mentions")
+
+
 def upsert_reviews(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge freshly annotated files into stored reviews, and name each row's `action`.
 
     Of several files for one review the newest wins, and it replaces all stored rows of that id.
     """
-    newest = first_per_group(fresh, REVIEW_KEY, [F.desc("modified_at"), "file_path"])
-    winners = measure(newest.select(*REVIEW_KEY, "mentions"))
+    winners = measure(newest_versions(fresh))
     changed = winners.reduced_to(winners.frame.select(*REVIEW_KEY)).for_join()
     key = list(REVIEW_KEY)
 

@@ -31,16 +31,20 @@ def model_annotator(
     max_tries: int = MAX_TRIES,
     retry_delay: float = 1.0,
     calls_per_task: int = 1,
+    max_tasks: int | None = None,
 ) -> Annotator:
     """An annotator around a model that `load_model` builds once per task.
 
     A text that fails `max_tries` times, `retry_delay` seconds apart, becomes a failed row instead
     of failing the job. `calls_per_task` calls run at a time, for models that wait on a network.
+    With `max_tasks`, a service never gets more than `max_tasks * calls_per_task` calls at once.
     The results are materialized at once, so nothing downstream can cause a second call.
     """
 
     def annotate(texts: DataFrame) -> DataFrame:
         texts = texts.drop("entities")
+        if max_tasks:
+            texts = texts.repartition(max_tasks)
         added = StructType.fromDDL(_RESULT)
         added_arrow = to_arrow_schema(added)
 

@@ -10,7 +10,7 @@ from reelmood.operators.facts import trim_entities
 from reelmood.operators.folding import fold_in_order
 from reelmood.operators.lemmas import Lemmatizer
 from reelmood.operators.ordering import number_rows
-from reelmood.operators.stats import entity_stats
+from reelmood.operators.stats import PAGE_SIZE, entity_stats, in_pages
 from reelmood.scratch import materialize, measure
 
 QUERY_ENTITY = ("query_id", "entity")
@@ -100,3 +100,29 @@ def feature_rows(stats: DataFrame) -> DataFrame:
         sorted_set(F.round("avg_sent", MEAN_DECIMALS)).alias("avg_sents"),
         sorted_set(F.round("std_sent", MEAN_DECIMALS)).alias("std_sents"),
     )
+
+
+def feature_pages(stats: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """`feature_rows` in pages, each with the next `page_size` values of each of the three sets."""
+
+    def member(kind: str, entity: Column, value: Column) -> Column:
+        value = F.round(value, MEAN_DECIMALS)
+        return F.struct(F.lit(kind).alias("kind"), entity.alias("entity"), value.alias("value"))
+
+    def listed(kind: str, column: str) -> Column:
+        own = F.when(F.col("kind") == kind, F.col(column))
+        return F.sort_array(F.collect_list(own)).alias(kind)
+
+    members = F.array(
+        member("entities", F.col("entity"), F.lit(0.0)),
+        member("avg_sents", F.lit(""), F.col("avg_sent")),
+        member("std_sents", F.lit(""), F.col("std_sent")),
+    )
+    # Rows that are not salient leave one blank member, which gives their query a first page.
+    blank = F.array(member("none", F.lit(""), F.lit(0.0)))
+    chosen = F.when(F.col("entity").isNotNull(), members).otherwise(blank)
+    distinct = stats.select("query_id", F.inline(chosen)).distinct()
+    paged = in_pages(distinct, ["query_id", "kind"], ["entity", "value"], page_size)
+    return paged.groupBy("query_id", "page_no").agg(
+        listed("entities", "entity"), listed("avg_sents", "value"), listed("std_sents", "value")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
@@ -18,6 +18,8 @@ from reelmood.operators.ordering import number_rows
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
 from reelmood.scratch import measure
 
+PAGE_SIZE = 1000
+
 
 def entity_stats(
     mentions: DataFrame, keys: Sequence[str] = ENTRY_KEY, histogram: bool = False
@@ -89,14 +91,16 @@ def stats_report(stats: DataFrame) -> DataFrame:
     return number_rows(flagged.frame, CORPUS, order, "row_no", row_bound=flagged.n_rows)
 
 
-def value_counts(facts: DataFrame, column: str, name: str, total: str) -> DataFrame:
-    """One row per genre that lists the distinct values of `column` with their counts `n`.
+def value_counts(
+    facts: DataFrame, column: str, name: str, total: str, page_size: int | None = None
+) -> DataFrame:
+    """One row per genre, or page, that lists the distinct values of `column` with their counts `n`.
 
-    Repeats are counted before they are listed, but a row still grows with its genre's distinct
-    values. No other job depends on these rows; `bag_pages` holds a bag in rows of bounded size.
+    Repeats are counted before they are listed, but without a `page_size` a row still grows with its
+    genre's distinct values. No other job depends on such rows.
     """
     counts = facts.groupBy(*BAG_KEY, column).agg(F.count("*").alias("n"))
-    return counts.groupBy(*BAG_KEY).agg(
+    return _per_genre(counts, column, page_size).agg(
         collect_sorted(column, "n").alias(name), F.sum("n").alias(total)
     )
 
@@ -111,27 +115,50 @@ def genre_sentiments(facts: DataFrame) -> DataFrame:
     return value_counts(facts, "sentiment", "sentiments", "n_values")
 
 
-def bag_pages(facts: DataFrame, page_size: int = 1000) -> DataFrame:
-    """Genre bags cut into pages of `page_size` entities, for bags that no single row can hold."""
-    counts = measure(facts.groupBy(*ENTRY_KEY).agg(F.count("*").alias("n")))
-    placed = number_rows(counts.frame, BAG_KEY, ["entity"], "place", 0, counts.n_rows)
-    return placed.groupBy(*BAG_KEY, F.floor(F.col("place") / page_size).alias("page_no")).agg(
-        collect_sorted("entity", "n").alias("entities"), F.sum("n").alias("entity_count")
-    )
+def in_pages(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], page_size: int
+) -> DataFrame:
+    """Add `page_no`, from 0, such that each page holds the next `page_size` rows of its group."""
+    stored = measure(rows)
+    placed = number_rows(stored.frame, keys, order_by, "page_no", 0, stored.n_rows)
+    return placed.withColumn("page_no", F.floor(F.col("page_no") / page_size))
 
 
-def unpack_bags(bags: DataFrame) -> DataFrame:
-    """Bags or pages back to one row per genre and distinct entity, with its count `n`."""
-    return bags.select(*BAG_KEY, F.inline("entities"))
+def bag_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """`genre_bags` in pages of `page_size` entities, for bags that no single row can hold."""
+    return value_counts(facts, "entity", "entities", "entity_count", page_size)
 
 
-def stat_lists(stats: DataFrame) -> DataFrame:
-    """One row per genre that lists its salient entities with their means and deviations."""
-    return (
-        stats.where(is_salient())
-        .groupBy(*BAG_KEY)
-        .agg(
-            F.count("*").alias("n_entities"),
-            collect_sorted("entity", "avg_sent", "std_sent").alias("stats"),
-        )
+def sentiment_pages(facts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """`genre_sentiments` in pages of `page_size` values."""
+    return value_counts(facts, "sentiment", "sentiments", "n_values", page_size)
+
+
+def explode_bags(bags: DataFrame, run_length: int = 1000) -> DataFrame:
+    """Whole or paged bags back to one row per mention.
+
+    An entity's repeats are dealt to the tasks in runs, so that no task writes out a hot entity.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(run_length).cast("long"))
+    runs = (
+        bags.select(*BAG_KEY, F.inline("entities"))
+        .where(F.col("n") > 0)
+        .withColumn("start", F.explode(starts))
+        .repartition(*ENTRY_KEY, "start")
     )
+    repeats = F.least(F.col("n") - F.col("start"), F.lit(run_length)).cast("int")
+    return runs.select(*BAG_KEY, F.explode(F.array_repeat("entity", repeats)).alias("entity"))
+
+
+def stat_lists(stats: DataFrame, page_size: int | None = None) -> DataFrame:
+    """One row per genre, or page, that lists salient entities with their means and deviations."""
+    return _per_genre(stats.where(is_salient()), "entity", page_size).agg(
+        F.count("*").alias("n_entities"),
+        collect_sorted("entity", "avg_sent", "std_sent").alias("stats"),
+    )
+
+
+def _per_genre(rows: DataFrame, order_by: str, page_size: int | None) -> GroupedData:
+    if page_size is None:
+        return rows.groupBy(*BAG_KEY)
+    return in_pages(rows, BAG_KEY, [order_by], page_size).groupBy(*BAG_KEY, "page_no")

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from reelmood.functions.mentions import answer_mentions
 from reelmood.jobs import extraction
 from reelmood.operators import queries
+from reelmood.operators.agreement import compare_annotations
+from reelmood.operators.annotation import answered
 from reelmood.operators.calls import name_counts
 from reelmood.operators.facts import flatten_mentions
 from reelmood.operators.model_annotator import Model, load_phrase_model, model_annotator
+from reelmood.operators.stats import PAGE_SIZE
 from reelmood.plans import inputs
 from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import scratch_folder
 from reelmood.sources.tables import read_table
+from reelmood.sources.workspace import Workspace
 
 
 def extract_review_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,6 +106,31 @@ def upsert_annotated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that a resumed and a merging extraction could not annotate, as they logged them.
+
+    One row per job and file. `effect` says what became of the review: `covered` by another of its
+    files, `stale` with its old annotation, or `missing`. Lemmas have no bearing on that.
+    """
+    out = scratch_folder(spark)
+    files = read_table(spark, data_dir, "review_files")
+    stored = read_table(spark, data_dir, "annotated_reviews")
+    for job in (extraction.resume_extraction, extraction.upsert_annotations):
+        job(files, stored, inputs.service(spark, data_dir), None, out)
+    return Workspace(spark, out).incremental_failures.read()
+
+
+def compare_annotators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the lexicon agrees with the service on each answered file, before it replaces it.
+
+    Counts the entities that either finds and that both do, and compares the sentiment of the shared
+    ones. Neither side is lemmatized.
+    """
+    service = inputs.service(spark, data_dir)(read_table(spark, data_dir, "review_files"))
+    lexicon = inputs.lexicon(spark, data_dir).with_mentions(inputs.review_texts(spark, data_dir))
+    return compare_annotations(answered(service), lexicon)
+
+
 def entity_lemma_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw name from the service is cleaned and lemmatized, and how often it occurs.
 
@@ -141,3 +170,12 @@ def query_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "query_texts")
     stats = queries.salient_query_stats(texts, inputs.lemmatizer(spark, data_dir))
     return queries.feature_rows(stats)
+
+
+def query_feature_pages(
+    spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The same three sets in pages of `page_size` values, so that no row grows with its query."""
+    texts = read_table(spark, data_dir, "query_texts")
+    stats = queries.salient_query_stats(texts, inputs.lemmatizer(spark, data_dir))
+    return queries.feature_pages(stats, page_size)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmood.functions.histograms import PROFILE_BINS, Bins
 from reelmood.functions.mentions import fold_mentions, sort_mentions
-from reelmood.jobs import profiling
+from reelmood.jobs import profiling, publishing
 from reelmood.operators import facts, stats
 from reelmood.plans import inputs
 from reelmood.schemas import ANNOTATED_REVIEWS, BAG_KEY, REVIEW_KEY
@@ -79,16 +79,31 @@ def genre_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.genre_bags(facts.profile_facts(inputs.facts(spark, data_dir)))
 
 
-def genre_bag_pages(spark: SparkSession, data_dir: str, page_size: int = 1000) -> DataFrame:
+def genre_bag_pages(
+    spark: SparkSession, data_dir: str, page_size: int = stats.PAGE_SIZE
+) -> DataFrame:
     """The same bags in pages of `page_size` entities, so that no row grows with the data."""
     return stats.bag_pages(facts.profile_facts(inputs.facts(spark, data_dir)), page_size)
 
 
+def explode_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored genre bags unnested again: an entity that a bag holds n times gives n equal rows."""
+    stored = publishing.store_bags(inputs.facts(spark, data_dir), scratch_folder(spark))
+    return stats.explode_bags(stored)
+
+
 def genre_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's exact distribution of sentiment, as distinct values with their counts."""
     return stats.genre_sentiments(facts.with_genre(inputs.facts(spark, data_dir)))
 
 
+def genre_sentiment_pages(
+    spark: SparkSession, data_dir: str, page_size: int = stats.PAGE_SIZE
+) -> DataFrame:
+    """The same distributions in pages of `page_size` values, so that no row grows with the data."""
+    return stats.sentiment_pages(facts.with_genre(inputs.facts(spark, data_dir)), page_size)
+
+
 def sentiment_histograms(
     spark: SparkSession, data_dir: str, bins: Bins = PROFILE_BINS
 ) -> DataFrame:

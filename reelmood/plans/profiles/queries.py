@@ -4,7 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmood.jobs import profiling, publishing
+from reelmood.jobs import profiling, publishing, refresh
 from reelmood.operators import profiles, stats
 from reelmood.operators.facts import attach_labels, profile_facts, to_facts
 from reelmood.plans import inputs
@@ -40,6 +40,23 @@ def reviews_to_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_genre_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored reviews' profiles after new and rewritten review files are carried through.
+
+    A review's newest answered file withdraws all facts of its old annotations and adds its own.
+    Files without an answer change nothing and go to a failure log.
+    """
+    out, labels = scratch_folder(spark), inputs.labels(spark, data_dir)
+    refresh.start_working_copy(read_table(spark, data_dir, "annotated_reviews"), labels, out)
+    return refresh.refresh_profiles(
+        read_table(spark, data_dir, "review_files"),
+        labels,
+        inputs.service(spark, data_dir),
+        inputs.lemmatizer(spark, data_dir),
+        out,
+    )
+
+
 def build_mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfiltered profiles of weight and mean sentiment, an entity counting once per review.
 
@@ -106,6 +123,14 @@ def genre_stat_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.stat_lists(stats.entity_stats(profile_facts(inputs.facts(spark, data_dir))))
 
 
+def genre_stat_pages(
+    spark: SparkSession, data_dir: str, page_size: int = stats.PAGE_SIZE
+) -> DataFrame:
+    """The same lists in pages of `page_size` entities, so that no row grows with the data."""
+    entities = stats.entity_stats(profile_facts(inputs.facts(spark, data_dir)))
+    return stats.stat_lists(entities, page_size)
+
+
 def profile_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each genre are left after each step of building a profile.
 

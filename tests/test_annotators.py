@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
 
 from reelmood.operators import lexicon
 from reelmood.operators.annotation import answered
@@ -106,3 +107,12 @@ def test_lemmas_prefer_exceptions_and_then_the_lowest_rule(spark):
     ]
     names = frame(spark, [row[:1] for row in expected], "raw_name string")
     assert_same_rows(lemmatizer.trace(names).select("raw_name", "lemma", "via"), expected)
+
+
+def test_a_model_is_called_from_no_more_tasks_than_allowed(spark):
+    def load_model():
+        return lambda text: [(str(TaskContext.get().partitionId()), 0, 0)]
+
+    texts = frame(spark, [(str(n), "text") for n in range(60)], TEXTS).repartition(8)
+    results = model_annotator(load_model, max_tasks=2)(texts).collect()
+    assert len(results) == 60 and {row.entities[0].name for row in results} == {"0", "1"}

@@ -67,6 +67,12 @@ def test_from_text_files_to_genres_for_a_pasted_text(run, tmp_path, out):
     assert_same_rows(genres.select("rank", "genre"), [(1, "Fable"), (2, "Chiller")])
 
 
+def test_a_saved_forest_classifies_a_pasted_text(run, out):
+    run("train-forest", "--out", out, "--orientation", "pos", "--min-percent", "0", "--saturate")
+    (row,) = run("predict-forest", "--out", out, "--text", "A movie, unheard of.").collect()
+    assert [feature.entity for feature in row.features] == ["movie"] and len(row.genres) == 3
+
+
 def test_the_maintenance_commands_share_one_output_folder(run, awkward_dir, tmp_path, out):
     run("profiles", "--out", out, "--split", "train")
     commands = {
@@ -75,6 +81,7 @@ def test_the_maintenance_commands_share_one_output_folder(run, awkward_dir, tmp_
         "scan_review_files": ["ingest"],
         "resume_annotation": ["resume"],
         "upsert_annotated_reviews": ["upsert"],
+        "refresh_genre_profiles": ["refresh-profiles"],
         "build_mean_profiles": ["mean-profiles"],
         "stream_query_matches": ["stream-matches"],
         "stream_genre_facts": ["stream-facts"],

@@ -6,13 +6,21 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmood import schemas
-from reelmood.jobs import classification, extraction, ingestion, profiling, publishing
+from reelmood import schemas, scratch
+from reelmood.jobs import classification, extraction, ingestion, profiling, publishing, refresh
+from reelmood.jobs.matching import store_training_profiles
 from reelmood.operators.labels import data_rows
 from reelmood.plans import inputs
 from reelmood.sources.tables import read_table
 from reelmood.sources.workspace import Workspace
-from tests.support import assert_same_rows, breaks_midway, expected_rows, files_under, stopped
+from tests.support import (
+    assert_same_rows,
+    breaks_midway,
+    expected_rows,
+    files_under,
+    frame,
+    stopped,
+)
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +43,13 @@ def never_called(_):
     raise AssertionError("the reviews were annotated again")
 
 
+def logged_by(job, given, effects=("covered", "stale", "missing")):
+    log = given.expected("incremental_failure_log").to_pylist()
+    rows = [row for row in log if row["job"] == job and row["effect"] in effects]
+    assert rows
+    return rows
+
+
 def test_unusable_files_and_malformed_lines_are_quarantined_unchanged(spark, given, out):
     workspace = Workspace(spark, out)
     scanned = ingestion.ingest_reviews(given.files, out)
@@ -103,7 +118,7 @@ def test_resuming_appends_each_owed_review_once(spark, given, out):
     asked = []
 
     def watched_service(files):
-        asked.append(files)
+        asked.append(spark.createDataFrame(files.toArrow()))
         return given.service(files)
 
     def resume(annotator):
@@ -119,9 +134,11 @@ def test_resuming_appends_each_owed_review_once(spark, given, out):
 
     table = Workspace(spark, out).resumed_annotations.read()
     assert_same_rows(table.drop("file_path"), given.reviews.union(appended.drop("file_path")))
+    still_missing = logged_by("resume", given, effects=["missing"])
+    assert_same_rows(Workspace(spark, out).incremental_failures.read(), still_missing)
 
 
-def test_upserting_survives_a_stop_and_can_be_repeated(given, out):
+def test_upserting_survives_a_stop_and_can_be_repeated(spark, given, out):
     def upsert(annotator):
         stored = given.reviews
         return extraction.upsert_annotations(given.files, stored, annotator, given.lemmatizer, out)
@@ -131,6 +148,39 @@ def test_upserting_survives_a_stop_and_can_be_repeated(given, out):
     expected = given.expected("upsert_annotated_reviews")
     assert_same_rows(upsert(given.service), expected)
     assert_same_rows(upsert(given.service).drop("action"), expected.drop_columns("action"))
+    assert_same_rows(Workspace(spark, out).incremental_failures.read(), logged_by("upsert", given))
+
+
+def test_refreshing_derives_only_changed_reviews_and_survives_a_stop(spark, given, out):
+    def run(labels):
+        return refresh.refresh_profiles(given.files, labels, given.service, given.lemmatizer, out)
+
+    workspace = Workspace(spark, out)
+    before = refresh.start_working_copy(given.reviews, given.labels, out).toArrow()
+    with stopped():
+        run(breaks_midway(given.labels))
+    assert_same_rows(workspace.current_profiles.read(), before)
+
+    changed = spark.createDataFrame(given.expected("upsert_annotated_reviews"))
+    own = given.labels.join(changed.where("action <> 'kept'"), list(schemas.REVIEW_KEY), "semi")
+    for _ in range(2):
+        assert_same_rows(run(own), given.expected("refresh_genre_profiles"))
+    assert workspace.incremental_failures.read().count() == len(logged_by("upsert", given))
+
+
+def test_profiles_for_matching_leave_the_published_ones_alone(spark, given, out):
+    published = profiling.build_profiles(given.facts.where("review_id % 2 = 0"), out).toArrow()
+    finished_at = Workspace(spark, out).profiles.finished_at("train", "pos")
+    assert not store_training_profiles(given.facts, out).isEmpty()
+    assert_same_rows(Workspace(spark, out).profiles.read(), published)
+    assert Workspace(spark, out).profiles.finished_at("train", "pos") == finished_at
+
+
+def test_jobs_leave_no_scratch_tables(given, out, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "shared"))
+    profiling.run_all_stages(given.files, given.labels, given.service, given.lemmatizer, out)
+    classification.train_bayes(given.facts, out)
+    assert not list((tmp_path / "shared").iterdir())
 
 
 def test_republishing_touches_only_the_chosen_genres_and_can_empty_them(given, out):
@@ -163,3 +213,12 @@ def test_a_genre_unseen_in_training_is_logged_as_an_error(given, out, caplog):
     classification.index_genres(given.labels, out)
     errors = [record.getMessage() for record in caplog.records if record.levelname == "ERROR"]
     assert "genre unseen in training: orientation=pos genre=Unseen count=1" in errors
+
+
+def test_all_unseen_genres_are_reported_however_many(spark, out, caplog):
+    unseen = [f"New {number}" for number in range(150)]
+    rows = [("train", "pos", 1, ["Farce"]), ("test", "pos", 1, ["Farce", *unseen])]
+    schema = "split string, orientation string, review_id long, genres array<string>"
+    classification.index_genres(frame(spark, rows, schema), out)
+    assert_same_rows(Workspace(spark, out).unseen_genres.read(), [("pos", x, 1) for x in unseen])
+    assert caplog.text.count("genre unseen in training") == 150
