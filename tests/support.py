@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ _STOP = "stopped by the test"
 
 def sample_data(scale: str) -> str:
     """The folder with the sample tables of one scale, such as `sf0.001`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -130,6 +133,30 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().sparkPlan().toString()
+
+
+@contextmanager
+def watched_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show `watch` every table that is about to be stored, scratch tables included."""
+    write = DataFrameWriter.parquet
+
+    def watch_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        watch(writer._df)
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watch_and_write)
+        yield
+
+
+def assert_scalable(step: DataFrame) -> DataFrame:
+    """No cross join, no join without keys and no row-at-a-time Python."""
+    assert not re.findall("CartesianProduct|NestedLoop|BatchEvalPython", physical_plan(step))
+    return step
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -1,10 +1,20 @@
-"""Every named query that has SQL gives that SQL's columns, types and rows."""
+"""Every named query that has SQL gives that SQL's columns, types and rows.
+
+The plan of every step that it stores on the way is checked too.
+"""
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmood.plans.catalog import named_queries, sql_for
-from tests.support import assert_same_rows, run_sql, sample_data, started_cases
+from tests.support import (
+    assert_same_rows,
+    assert_scalable,
+    run_sql,
+    sample_data,
+    started_cases,
+    watched_writes,
+)
 
 QUERIES = {name: query for name, query in named_queries().items() if sql_for(query)}
 
@@ -17,9 +27,9 @@ def folders(awkward_dir):
 @pytest.fixture(scope="module")
 def result_of(request, spark, folders):
     def run(name, data):
-        return QUERIES[name](spark, folders[data]).toArrow()
+        return assert_scalable(QUERIES[name](spark, folders[data])).toArrow()
 
-    with started_cases(request, run) as wait_for:
+    with watched_writes(assert_scalable), started_cases(request, run) as wait_for:
         yield wait_for
 
 

@@ -1,5 +1,6 @@
 """Plans that hold at scale, and equal results on the paths that only large inputs take."""
 
+import operator
 import re
 
 import pytest
@@ -12,8 +13,18 @@ from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.matching import GAUSSIAN, match_folded
 from reelmood.operators.profiles import weighted_entries
 from reelmood.plans import inputs
-from reelmood.plans.catalog import named_queries
-from tests.support import assert_same_rows, expected_rows, final_plan, side_by_side
+from reelmood.plans.catalog import named_queries, sql_for
+from tests.support import (
+    assert_same_rows,
+    assert_scalable,
+    expected_rows,
+    final_plan,
+    physical_plan,
+    rows_of,
+    sample_data,
+    side_by_side,
+    watched_writes,
+)
 
 QUERIES = named_queries()
 
@@ -26,6 +37,7 @@ SIZE_DEPENDENT = [
     "film_profiles",
     "fold_genre_mentions",
     "genre_tfidf_vectors",
+    "incremental_failure_log",
     "lexicon_top_entities",
     "match_queries_gaussian",
     "propagate_genre_labels",
@@ -66,13 +78,39 @@ def test_large_input_paths_give_the_same_rows(spark, awkward_dir, nothing_is_sma
         assert_same_rows(result, expected_rows(awkward_dir, name))
 
 
-def test_all_queries_accept_empty_tables_and_end_without_cross_joins_or_udfs(spark, empty_dir):
+def test_all_queries_accept_empty_tables(spark, empty_dir):
+    counts = side_by_side(lambda name: QUERIES[name](spark, empty_dir).count(), QUERIES)
+    assert counts == dict.fromkeys(QUERIES, 0)
+
+
+def test_every_step_of_the_queries_without_sql_is_scalable(spark):
     def run(name):
-        result = QUERIES[name](spark, empty_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return result.count(), re.findall("CartesianProduct|NestedLoop|EvalPython", plan)
+        return assert_scalable(QUERIES[name](spark, sample_data("sf0.001"))).count()
+
+    with watched_writes(assert_scalable):
+        assert all(side_by_side(run, [x for x in QUERIES if not sql_for(QUERIES[x])]).values())
+
 
-    assert side_by_side(run, QUERIES) == dict.fromkeys(QUERIES, (0, []))
+def test_the_plan_check_sees_behind_a_stored_step(spark):
+    with pytest.raises(AssertionError), watched_writes(assert_scalable):
+        scratch.materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+
+
+@pytest.mark.parametrize(
+    "name, scan",
+    [
+        ("top_entities_by_genre", r"genre_mentions"),
+        ("rank_genres_by_match", r"genre_mentions"),
+        ("build_genre_profiles", r"genre_mentions"),
+        ("extract_review_entities", r"outcome#\d+\].*annotator_calls"),
+    ],
+)
+def test_a_large_input_is_scanned_once(spark, awkward_dir, configure, name, scan):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    steps = []
+    with watched_writes(lambda step: steps.append(physical_plan(step))):
+        steps.append(physical_plan(QUERIES[name](spark, awkward_dir)))
+    assert len(re.findall(f"FileScan parquet .*{scan}", "\n".join(steps))) == 1
 
 
 def test_a_hot_review_id_is_split_among_tasks(spark, awkward_dir, skew_is_noticed):
@@ -97,7 +135,10 @@ def test_an_entity_in_every_query_is_split_among_tasks(spark, awkward_dir, skew_
 
 
 def test_profiles_aggregate_before_the_shuffle_and_read_only_what_they_need(spark, awkward_dir):
-    plan = final_plan(weighted_entries(inputs.training_facts(spark, awkward_dir)))
+    stored = []
+    with watched_writes(stored.append):
+        weighted_entries(inputs.training_facts(spark, awkward_dir))
+    (plan,) = map(final_plan, stored)
     assert "partial_avg" in plan
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(split,train\)", plan)
     assert "review_id" not in plan
@@ -106,3 +147,25 @@ def test_profiles_aggregate_before_the_shuffle_and_read_only_what_they_need(spar
 @pytest.mark.parametrize("name", ["top_entities_by_genre", "top_mentions", "film_profiles"])
 def test_top_k_cuts_each_group_before_the_shuffle(spark, awkward_dir, name):
     assert re.search(r"WindowGroupLimit .*Partial", final_plan(QUERIES[name](spark, awkward_dir)))
+
+
+@pytest.mark.parametrize(
+    "paged, whole",
+    [
+        ("genre_bag_pages", "genre_bags"),
+        ("genre_sentiment_pages", "genre_sentiments"),
+        ("genre_stat_pages", "genre_stat_lists"),
+        ("query_feature_pages", "query_feature_rows"),
+    ],
+)
+def test_pages_join_up_to_exactly_the_whole_lists(spark, awkward_dir, paged, whole):
+    pages = QUERIES[paged](spark, awkward_dir, page_size=2)
+    n_keys, joined = pages.columns.index("page_no"), {}
+    rows = rows_of(pages)
+    for row in rows:
+        key, page_no, parts = row[:n_keys], row[n_keys], row[n_keys + 1 :]
+        assert all(len(part) <= 2 for part in parts if isinstance(part, tuple))
+        joined[key] = tuple(map(operator.add, joined[key], parts)) if page_no else parts
+    assert len(joined) < len(rows)
+    expected = expected_rows(awkward_dir, whole)
+    assert_same_rows([key + parts for key, parts in joined.items()], expected)

@@ -5,8 +5,11 @@ import pytest
 from reelmood.jobs.matching import match_queries
 from reelmood.jobs.profiling import build_profiles
 from reelmood.models.bayes import BayesModel
+from reelmood.models.bayes_evaluation import impute_genres
+from reelmood.operators.comparisons import split_drift
+from reelmood.operators.propagation import propagate_genres
 from reelmood.operators.queries import entity_names
-from reelmood.operators.stats import bag_pages, entity_stats, genre_bags, merge_stats, unpack_bags
+from reelmood.operators.stats import bag_pages, entity_stats, explode_bags, genre_bags, merge_stats
 from tests.awkward_data import START
 from tests.support import assert_same_rows, frame
 
@@ -77,10 +80,43 @@ def test_genre_probabilities(facts, texts):
     assert_same_rows(best.select("rank", "genre", "raw", "probability"), expected, 1e-6)
 
 
-def test_bags_and_their_pages_unpack_to_the_same_counts(facts):
-    expected = [("train", "pos", *key, len(values)) for key, values in SENTIMENTS.items()]
-    assert_same_rows(unpack_bags(genre_bags(facts)), expected)
-    assert_same_rows(unpack_bags(bag_pages(facts, page_size=2)), expected)
+def test_margins_add_up_to_the_lead_over_the_runner_up(facts, texts):
+    margins = BayesModel.from_facts(facts).explain(entity_names(texts), ["query_id"])
+    expected = [("house", 1, "Horror", "NA", 0.137222), ("ghost", 2, "Horror", "NA", 0.084462)]
+    assert_same_rows(margins.drop("query_id", "orientation"), expected, 1e-6)
+
+
+def test_genres_are_imputed_by_a_model_without_the_unknown_genre(spark, facts):
+    more = [("test", "pos", 2, "NA", entity, 0.0) for entity in ("house", "house", "new")]
+    imputed = impute_genres(facts.union(frame(spark, more, "genre_mentions")))
+    expected = [("train", "pos", 1, 1, "Comedy", 0.5), ("test", "pos", 2, 1, "Horror", 0.543318)]
+    assert_same_rows(imputed, expected, 1e-6)
+
+
+def test_two_iterations_of_label_propagation(spark):
+    links = [(1, "Horror", "ghost"), (2, "Horror", "joke"), (2, "Comedy", "joke")]
+    links += [(3, "NA", "ghost"), (3, "NA", "joke"), (4, "NA", "joke"), (5, "NA", "apart")]
+    rows = frame(spark, [("train", "pos", *link, 0.0) for link in links], "genre_mentions")
+    assert_same_rows(
+        propagate_genres(rows, iterations=2).drop("split", "orientation"),
+        [(3, "Horror", 1 / 2), (3, "Comedy", 7 / 48), (4, "Horror", 1 / 3), (4, "Comedy", 1 / 4)],
+    )
+
+
+def test_drift_between_the_splits(spark, facts):
+    means = {"ghost": -0.5, "plot": -1.0, "wolf": 1.0, "house": 0.25}
+    rows = [("test", "pos", 1, "Horror", *mean) for mean in means.items()]
+    later = frame(spark, rows, "genre_mentions")
+    assert_same_rows(
+        split_drift(facts.union(later)).drop("orientation"),
+        [("Horror", 2, 1, 1, 1, 0.875), ("Comedy", 0, 2, 0, 0, None), ("NA", 0, 1, 0, 0, None)],
+    )
+
+
+def test_bags_and_their_pages_explode_to_the_mentions_they_were_made_of(facts):
+    expected = facts.select("split", "orientation", "genre", "entity")
+    assert_same_rows(explode_bags(genre_bags(facts)), expected)
+    assert_same_rows(explode_bags(bag_pages(facts, page_size=2), run_length=2), expected)
 
 
 def test_equal_values_have_a_deviation_of_exactly_zero(spark):
