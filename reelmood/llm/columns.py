@@ -34,12 +34,20 @@ def look_up(
 def computed_once(rows: DataFrame, name: str, value: Column) -> tuple[DataFrame, str]:
     """Add `value` as a working column that the optimizer cannot inline, and tell its name.
 
-    An array that is inlined into a lambda would be rebuilt for each of the lambda's elements.
+    Inlined, a Python function would run again for every filter or function that uses its result,
+    and an array would be rebuilt for each element of a lambda that reads it.
     """
     name = unused_name(rows, name)
     return rows.withColumn(name, F.explode(F.array(value))), name
 
 
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Compute a struct once, and add its fields as columns."""
+    rows, name = computed_once(rows, "fields", struct)
+    fields = rows.schema[name].dataType.fieldNames()
+    return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
+
+
 def literal_array(values: Sequence, element_type: str) -> Column:
     """A constant array. It reaches the JVM in one call, where `lit` takes one for each element."""
     return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

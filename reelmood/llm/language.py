@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.columns import unused_name
+from reelmood.llm.columns import with_fields
 from reelmood.llm.tasks import prepare_python_tasks
 from reelmood.llm.words import text_or_empty
 from reelmood.operators.ordering import top_k
@@ -115,9 +115,7 @@ def identify_languages(
         return pa.array(verdicts, _VERDICT)
 
     prepare_python_tasks(docs.sparkSession)
-    verdict = unused_name(docs, "verdict")
-    judged = docs.withColumn(verdict, classify(text_or_empty("text")))
-    return judged.withColumns({name: F.col(verdict)[name] for name in _VERDICT.names}).drop(verdict)
+    return with_fields(docs, classify(text_or_empty("text")))
 
 
 def _sample(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:

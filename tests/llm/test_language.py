@@ -17,7 +17,7 @@ from tests.llm.support import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import assert_same_rows, frame, records, sample_data
+from tests.support import assert_same_rows, frame, physical_plan, records, sample_data
 
 # The label "two" is written in two scripts.
 VARIETIES = (
@@ -73,6 +73,11 @@ def test_a_long_text_is_judged_as_a_whole(model, monkeypatch):
     assert model.classify(text, 0.4) == at_once and at_once[0] == "two"
 
 
+def test_a_filter_on_the_verdict_does_not_classify_again(spark, model):
+    judged = identify_languages(spark.range(3).selectExpr("string(id) AS text"), model)
+    assert physical_plan(judged.where("NOT rejected")).count("classify(") == 1
+
+
 def test_without_examples_everything_is_undetermined(spark):
     empty = fit_language_model(frame(spark, [(1, "text", None)], f"{DOCS}, lang string"))
     assert [row["lang_pred"] for row in verdicts(spark, empty, ["text"])] == ["und"]
