@@ -1,9 +1,11 @@
 """Connected components of a graph that stays in Spark."""
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.scratch import Measured, measure
+from reelmood.scratch import Measured, broadcast_if_small, measure
 
 
 def connected_components(edges: DataFrame) -> Measured:
@@ -14,36 +16,32 @@ def connected_components(edges: DataFrame) -> Measured:
     Neighbours are reduced to their minimum before any shuffle, so no hub's are ever gathered.
     """
     ends = edges.columns
-    links = _stored(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")))
+    links = measure(_tidy(edges.select(F.greatest(*ends), F.least(*ends))))
+    steps = cycle([_large_star, _small_star])
     while not _are_stars(links.frame):
-        links = _large_star(links.frame)
-        if _are_stars(links.frame):
-            break
-        links = _small_star(links.frame)
+        links = links.replaced_by(next(steps))
     return links
 
 
-def _large_star(links: DataFrame) -> Measured:
+def _large_star(links: Measured) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    above = _lowest_roots(links)
-    above = above.view(above.frame.withColumnRenamed("node", "root"))
-    moved = links.join(above.for_join(), "root", "left")
-    return _stored(moved.select("node", F.coalesce("lowest", "root").alias("root")))
+    moved = links.frame.join(_lowest_roots(links, "root"), "root", "left")
+    return _tidy(moved.select("node", F.coalesce("lowest", "root")))
 
 
-def _small_star(links: DataFrame) -> Measured:
+def _small_star(links: Measured) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    moved = links.join(_lowest_roots(links).for_join(), "node")
-    ends = F.explode(F.array("node", "root"))
-    return _stored(moved.select(ends.alias("node"), F.col("lowest").alias("root")))
+    moved = links.frame.join(_lowest_roots(links, "node"), "node")
+    return _tidy(moved.select(F.explode(F.array("node", "root")), "lowest"))
 
 
-def _lowest_roots(links: DataFrame) -> Measured:
-    return measure(links.groupBy("node").agg(F.min("root").alias("lowest")))
+def _lowest_roots(links: Measured, key: str) -> DataFrame:
+    per_node = links.frame.groupBy(F.col("node").alias(key))
+    return broadcast_if_small(per_node.agg(F.min("root").alias("lowest")))
 
 
-def _stored(links: DataFrame) -> Measured:
-    return measure(links.where(F.col("node") != F.col("root")).distinct())
+def _tidy(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("node", "root").where(F.col("node") != F.col("root")).distinct()
 
 
 def _are_stars(links: DataFrame) -> bool:
