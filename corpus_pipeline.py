@@ -4,6 +4,8 @@ Each stage takes (spark, docs, sf_dir) and works on all that the stage before it
 last return the columns of `documents`.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from reelmood.llm.jaccard import drop_near_duplicates
 from reelmood.llm.queries import in_training_mix, with_language, with_round_trip
 from reelmood.llm.substrings import remove_repeats
 from reelmood.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
-from reelmood.scratch import scratch_folder, scratch_scope
+from reelmood.scratch import measure_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,9 +67,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        folder = scratch_folder(spark)
-        with scratch_scope():
-            result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+        docs = measure_result(spark, partial(stage, spark, docs, sf_dir)).frame
     return docs
