@@ -111,7 +111,9 @@ def _meet_in_buckets(
     def gather(bucket: pa.Table) -> pa.Table:
         return resolve(bucket)
 
-    buckets = texts.mapInArrow(spread, from_arrow_schema(entries)).groupBy("bucket")
+    # Where an entry goes depends on its batch, so a task that is run again must form the same ones.
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    buckets = ordered.mapInArrow(spread, from_arrow_schema(entries)).groupBy("bucket")
     return buckets.applyInArrow(gather, from_arrow_schema(pa.schema(result)))
 
 
