@@ -209,6 +209,22 @@ class _Examples:
     def dot(self, vector: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._weights * vector.take(self._features), self.n)
 
+    def centroid(self, members: np.ndarray) -> np.ndarray:
+        total = self.total(members)
+        return total / np.linalg.norm(total)
+
+    def scatter(self, members: np.ndarray) -> float:
+        """The squared distances of a cluster's members from their mean, added up."""
+        return members.sum() - np.linalg.norm(self.total(members)) ** 2 / members.sum()
+
+    def halves(self, members: np.ndarray) -> list[np.ndarray]:
+        """Cut a cluster across its principal direction, which power iteration finds."""
+        along = np.sin(np.arange(self.n))
+        for _ in range(_MAX_ITERATIONS):
+            along = self.dot(self.total(members * (along - along[members].mean())))
+        beyond = along > along[members].mean()
+        return [half for half in (members & beyond, members & ~beyond) if half.any()]
+
     def cosine_with_others(self, members: np.ndarray) -> np.ndarray:
         """Each example's cosine with the mean of a cluster, leaving the example itself out."""
         total = self.total(members)
@@ -220,8 +236,7 @@ class _Examples:
 def _fit_language(table: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
     examples, lengths = _Examples(table, idf), table["length"].to_numpy()
     clusters = _cluster(examples, n_centroids)
-    totals = np.array([examples.total(members) for members in clusters], np.float32)
-    centroids = totals / np.linalg.norm(totals, axis=1, keepdims=True)
+    centroids = np.array([examples.centroid(members) for members in clusters], np.float32)
     cosines = np.max([examples.cosine_with_others(members) for members in clusters], axis=0)
     language = _fit_usual_cosine(table["lang"][0].as_py(), lengths, np.maximum(cosines, 0))
     return pa.table(
@@ -235,17 +250,17 @@ def _fit_language(table: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Tabl
 
 
 def _cluster(examples: _Examples, n_clusters: int) -> np.ndarray:
-    """Spherical k-means that dissolves clusters which get too small. Gives a mask for each."""
+    """Spherical k-means from a bisection, dissolving small clusters. Gives a mask for each."""
     smallest = max(_MIN_CLUSTER_SIZE, _MIN_CLUSTER_SHARE * examples.n)
-    # The examples are in random order, so the first few are random seeds.
-    seeds = np.eye(min(n_clusters, examples.n), examples.n, dtype=bool)
-    cosines = np.array([examples.dot(examples.total(seed)) for seed in seeds])
-    clusters = seeds
+    clusters = [np.ones(examples.n, bool)]
+    for _ in range(min(n_clusters, int(examples.n / smallest)) - 1):
+        widest = np.argmax([examples.scatter(members) for members in clusters])
+        clusters += examples.halves(clusters.pop(widest))
     for _ in range(_MAX_ITERATIONS):
+        cosines = np.array([examples.dot(examples.centroid(members)) for members in clusters])
         previous, clusters = clusters, _nearest_clusters(cosines, smallest)
         if np.array_equal(previous, clusters):
             break
-        cosines = np.array([examples.cosine_with_others(members) for members in clusters])
     return clusters
 
 

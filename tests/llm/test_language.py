@@ -1,5 +1,6 @@
 """Held-out accuracy and rejection, on the sample and on made-up languages."""
 
+from collections import Counter
 from zlib import crc32
 
 import numpy as np
@@ -47,7 +48,8 @@ def test_a_label_with_two_scripts_gets_a_centroid_for_each(spark, model):
     found = verdicts(spark, model, [invented_language(x, 200, "new") for _, x in VARIETIES])
     assert [row["lang_pred"] for row in found] == ["one", "two", "two"]
     assert all(row["score"] > 0.9 and not row["rejected"] for row in found)
-    assert {known.name for known in model.languages} == {"one", "two"}
+    n_centroids = Counter(known.name for known in model.languages)
+    assert set(n_centroids) == {"one", "two"} and n_centroids["two"] > 1
 
 
 def test_foreign_texts_are_rejected_and_short_familiar_ones_are_not(spark, model):
