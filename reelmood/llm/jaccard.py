@@ -3,10 +3,12 @@
 1. Equal texts are reduced to one representative, the one with the smallest id.
 2. The tries of an LSH forest are cut at the longest prefix that meets the target recall. A text
    that is alone in all of its nodes there has no candidates, and is done.
-3. The others are put into blocks of bounded size, where possible with their candidates. Two blocks
-   that share a node form a tile, which gets just the texts in such nodes. Every pair of texts has
-   one tile, and a large family of near copies is spread over many.
-4. A task builds the forest of a tile, searches it with ever shorter prefixes and verifies each
+3. Each of the others is compared with the head of its family, the smallest id in its nodes. The
+   Jaccard distance is a metric, so the texts within half the allowed distance of one head are all
+   linked to each other. They are the family's core, and are counted instead of compared.
+4. Families are cut into blocks of bounded size. Two blocks that share a node, and are not of one
+   core, form a tile, which gets just the texts in such nodes. No pair of texts is in two tiles.
+5. A task builds the forest of a tile, searches it with ever shorter prefixes and verifies each
    candidate on the full shingle sets. Candidate pairs never become rows.
 
 A `doc_id` names one document: of rows that share one, the text with the smallest digest stands for
@@ -25,9 +27,9 @@ from pyspark.sql import functions as F
 from reelmood.llm.columns import look_up
 from reelmood.llm.components import connected_components
 from reelmood.llm.lsh_forest import Forest, Similarity, spare_bits
-from reelmood.llm.tasks import balanced_slices, prepare_python_tasks
+from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, spread_by
 from reelmood.llm.words import WORD
-from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
+from reelmood.scratch import broadcast_if_small, materialize, measure
 
 BLOCK_BYTES = 2 * 1024**2
 
@@ -43,7 +45,8 @@ def similarity_classes(
     `class_id` is the smallest id that a chain of links leads to, and `copy_of` the smallest with
     the same text. `n_links` counts the other documents that are linked directly, copies included.
     """
-    return _Join(docs, similarity, block_bytes).classes().drop("digest", "n_rows")
+    classes = _Join(docs, similarity, block_bytes).classes(core_from=(1 + similarity.threshold) / 2)
+    return classes.drop("digest", "n_rows")
 
 
 def similar_pairs(
@@ -54,14 +57,16 @@ def similar_pairs(
     Each text appears under the smallest id that has it, which is `copy_of` in the classes.
     """
     join = _Join(docs, similarity, block_bytes)
-    return join.search_tiles(_list_links, "doc_id long, other_id long, jaccard double")
+    without_cores = join.candidates.withColumn("core", F.lit(None).cast("long"))
+    return join.search(without_cores, _list_links, "doc_id long, other_id long, jaccard double")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Keep one row of each class, one with its smallest id. Rows with a null id all stay."""
-    classes = _Join(docs, similarity, block_bytes).classes()
+    # Links need not be counted here, so being linked to the head is enough for a place in the core.
+    classes = _Join(docs, similarity, block_bytes).classes(core_from=similarity.threshold)
     stays = F.col("doc_id") == F.col("class_id")
     exceptions = measure(
         classes.where(~stays | (F.col("n_rows") > 1)).select(
@@ -94,9 +99,18 @@ class _Join:
             .groupBy("digest")
             .agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n_copies"))
         )
-
-    def classes(self) -> DataFrame:
-        found = materialize(self.search_tiles(_sum_up_links, "node long, root long, n_links long"))
+        self.candidates = self._find_candidates()
+
+    def classes(self, core_from: float) -> DataFrame:
+        """`core_from` is the Jaccard index with its family's head that puts a text in the core."""
+        candidates = self._with_cores(core_from)
+        cores = candidates.where(F.col("core").isNotNull())
+        sizes = broadcast_if_small(cores.groupBy("core").agg(F.sum("n_copies").alias("n_docs")))
+        found = materialize(
+            self.search(candidates, _sum_up_links, "node long, root long, n_links long").union(
+                cores.join(sizes, "core").selectExpr("doc_id", "core", "n_docs - n_copies")
+            )
+        )
         roots = connected_components(found.select("node", "root")).frame
         linked = broadcast_if_small(
             found.select("node", "n_links")
@@ -105,7 +119,6 @@ class _Join:
             .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
         )
         n_links = F.zeroifnull(F.col("n_copies") - 1) + F.zeroifnull("n_links")
-        # A text without words stands for itself, which also spreads such texts in the next join.
         return (
             self._members.join(self._originals.for_join(), "digest", "left")
             .withColumn("copy_of", F.coalesce("copy_of", "doc_id"))
@@ -114,69 +127,91 @@ class _Join:
             .select("doc_id", "class_id", "n_links", "copy_of", "digest", "n_rows")
         )
 
-    def search_tiles(
-        self, report: Callable[[pa.Table, Similarity], pa.Table], schema: str
+    def search(
+        self, candidates: DataFrame, report: Callable[[pa.Table, Similarity], pa.Table], schema: str
     ) -> DataFrame:
         similarity = self._similarity
 
-        def search(tile: pa.Table) -> pa.Table:
+        def search_tile(tile: pa.Table) -> pa.Table:
             ordered = tile.sort_by([("block", "ascending"), ("doc_id", "ascending")])
             return report(ordered, similarity)
 
-        routed = self._texts.join(self._routes().for_join(), ["doc_id", "digest"])
         tiles = (
-            routed.dropDuplicates(["doc_id"])
+            candidates.join(broadcast_if_small(self._routes(candidates)), "doc_id")
             .withColumn("other", F.explode("meets"))
             .withColumn("tile", F.sort_array(F.array("block", "other")))
             .select("tile", "block", "other", "doc_id", "n_copies", "text")
         )
-        return _spread_by(tiles, "tile").groupBy("tile").applyInArrow(search, schema)
-
-    def _routes(self) -> Measured:
-        """Each representative that has candidates, with its `block` and the blocks it `meets`."""
-        candidates = self._candidates()
-        weights = candidates.groupBy("family").agg(F.sum("weight").alias("family_weight"))
-        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("family_weight") / self._block_bytes))
-        placed = candidates.join(broadcast_if_small(weights), "family").select(
-            "doc_id",
-            "digest",
-            "n_copies",
-            F.xxhash64("family", part).alias("block"),
-            F.explode("nodes").alias("node"),
-        )
-        present = placed.groupBy("node", F.col("block").alias("other")).count()
-        return measure(
-            placed.join(broadcast_if_small(present), "node")
-            .where((F.col("other") != F.col("block")) | (F.col("count") > 1))
-            .groupBy("doc_id", "digest", "n_copies", "block")
-            .agg(F.collect_set("other").alias("meets"))
-        )
+        return spread_by(tiles, "tile").applyInArrow(search_tile, schema)
 
-    def _candidates(self) -> DataFrame:
-        """The representatives in shared `nodes`. Their `family` is the smallest id in those."""
-        similarity = self._similarity
+    def _find_candidates(self) -> DataFrame:
+        """The representatives in shared `nodes`, with their text and the head of their `family`."""
         originals = self._originals.frame.withColumnRenamed("copy_of", "doc_id")
         texts = self._texts.join(self._originals.view(originals).for_join(), ["doc_id", "digest"])
         signed = materialize(
-            texts.withColumn("weight", F.octet_length("text").cast("long") + _TEXT_OVERHEAD)
-            .select("doc_id", "digest", "n_copies", "weight", "text")
-            .mapInArrow(
-                partial(_sign, similarity=similarity),
-                "doc_id long, digest binary, n_copies long, weight long, signature array<long>",
+            texts.select("doc_id", "digest", "n_copies", "text").mapInArrow(
+                partial(_sign, similarity=self._similarity),
+                "doc_id long, digest binary, n_copies long, signature array<long>",
             )
         )
-        node = F.shiftright("key", spare_bits(similarity.sufficient_depth))
+        node = F.shiftright("key", spare_bits(self._similarity.sufficient_depth))
         nodes = signed.withColumn("key", F.explode("signature")).withColumn("node", node)
         shared = (
             nodes.groupBy("node")
             .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
             .where(F.col("first") < F.col("last"))
         )
-        return materialize(
+        sharing = (
             nodes.join(broadcast_if_small(shared.drop("last")), "node")
-            .groupBy("doc_id", "digest", "n_copies", "weight")
+            .groupBy("doc_id", "digest", "n_copies")
             .agg(F.collect_set("node").alias("nodes"), F.min("first").alias("family"))
         )
+        return materialize(
+            self._texts.join(broadcast_if_small(sharing), ["doc_id", "digest"])
+            .dropDuplicates(["doc_id"])
+            .withColumn("weight", F.octet_length("text").cast("long") + _TEXT_OVERHEAD)
+        )
+
+    def _with_cores(self, core_from: float) -> DataFrame:
+        similarity = self._similarity
+
+        @F.arrow_udf("double")
+        def jaccard(texts: pa.Array, heads: pa.Array) -> pa.Array:
+            return pa.array(similarity.jaccard_of_pairs(texts, heads), pa.float64())
+
+        heads = self.candidates.selectExpr("doc_id AS family", "text AS head", "weight AS size")
+        # A much longer head is not worth sending; such a text is left to the tiles like any other.
+        pairs = self.candidates.join(heads, "family").where(F.col("size") <= 2 * F.col("weight"))
+        close = pairs.where(jaccard("text", "head") >= core_from)
+        cores = broadcast_if_small(close.select("doc_id", F.col("family").alias("core")))
+        return self.candidates.join(cores, "doc_id", "left")
+
+    def _routes(self, candidates: DataFrame) -> DataFrame:
+        """Each text that is to be compared with any, with its `block` and the blocks it `meets`.
+
+        A `group` is a family's core, or the rest of it. A text is paired with the groups in its
+        nodes before it is with their blocks, so the many blocks of its own core cost it nothing.
+        """
+        group = F.struct("family", F.col("core").isNotNull().alias("is_core"))
+        grouped = candidates.withColumn("group", group)
+        weights = grouped.groupBy("group").agg(F.sum("weight").alias("group_weight"))
+        part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_weight") / self._block_bytes))
+        placed = (
+            grouped.join(broadcast_if_small(weights), "group")
+            .withColumn("block", F.xxhash64("group", part))
+            .select("doc_id", "group", "block", F.explode("nodes").alias("node"))
+        )
+        present = placed.groupBy("node", "group", "block").count()
+        blocks = measure(present.withColumnsRenamed({"group": "met", "block": "other"}))
+        groups = blocks.reduced_to(blocks.frame.select("node", "met").distinct())
+        return (
+            placed.join(groups.for_join(), "node")
+            .where((F.col("met") != F.col("group")) | ~F.col("group.is_core"))
+            .join(blocks.for_join(), ["node", "met"])
+            .where((F.col("other") != F.col("block")) | (F.col("count") > 1))
+            .groupBy("doc_id", "block")
+            .agg(F.collect_set("other").alias("meets"))
+        )
 
 
 def _digest() -> Column:
@@ -184,11 +219,6 @@ def _digest() -> Column:
     return F.when(F.col("text").rlike(WORD), F.unhex(F.substring(F.sha2("text", 256), 1, 32)))
 
 
-def _spread_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition in a way that is not coalesced by bytes, which say little about a tile's work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-
-
 def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in balanced_slices(pc.binary_length(batch["text"]).to_numpy()):

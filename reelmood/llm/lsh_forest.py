@@ -61,6 +61,14 @@ class Similarity:
             else:
                 yield window_hashes(words.hashes[start:stop], stop - start, seed=stop - start)
 
+    def jaccard_of_pairs(self, texts: pa.Array, others: pa.Array) -> list[float]:
+        """The exact index of each text with the one beside it. All have a word."""
+        indexes = []
+        for own, theirs in zip(self.shingle_sets(texts), self.shingle_sets(others)):
+            common = len(np.intersect1d(own, theirs, assume_unique=True))
+            indexes.append(common / (len(own) + len(theirs) - common))
+        return indexes
+
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row of keys for each set of shingles."""
         minima = np.full((len(sets), len(self._permutations)), 2**32 - 1, np.uint32)

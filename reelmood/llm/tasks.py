@@ -6,10 +6,11 @@ import zipfile
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 import reelmood
 from reelmood.scratch import shared_folder
@@ -44,11 +45,18 @@ def _store_archive(spark: SparkSession, package: Path) -> str:
             archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
     parent = shared_folder(spark)
     files = FileSystem(spark, parent)
-    path = f"{files.make_temporary_folder(parent).path}/{package.name}-tasks.zip"
+    # Spark refuses a second file of one name, as after this module is reloaded in a notebook.
+    path = f"{files.make_temporary_folder(parent).path}/{package.name}-{uuid4().hex}.zip"
     files.write_bytes(path, content.getvalue())
     return path
 
 
+def spread_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group into partitions that are not coalesced by bytes, for work that outgrows its bytes."""
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n_partitions, *keys).groupBy(*keys)
+
+
 def balanced_slices(sizes: np.ndarray, target: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut a sequence into runs whose sizes are about equal and about `target`."""
     before = np.cumsum(sizes) - sizes

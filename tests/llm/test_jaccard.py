@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmood.llm import jaccard
 from reelmood.llm.components import connected_components
 from reelmood.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from reelmood.llm.lsh_forest import Similarity, spare_bits
@@ -71,7 +72,7 @@ def test_classes_and_link_counts_however_families_are_split(spark, rows, block_b
 def test_every_link_between_different_texts_is_listed_once(spark, rows):
     first = {text: doc_id for doc_id, text in sorted(rows, reverse=True)}
     expected = all_links([(doc_id, text) for text, doc_id in first.items()])
-    assert any(jaccard == 0.8 for *_, jaccard in expected)
+    assert any(index == 0.8 for *_, index in expected)
     assert_same_rows(similar_pairs(frame(spark, rows, DOCS), block_bytes=50_000), expected)
 
 
@@ -84,6 +85,27 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(left.select("doc_id", "text"), kept)
 
 
+def test_dropping_keeps_exactly_the_smallest_id_of_each_class(spark, rows):
+    roots = smallest_connected(dict(rows), [link[:2] for link in all_links(rows)])
+    left = drop_near_duplicates(frame(spark, rows, DOCS), block_bytes=20_000)
+    assert_same_rows(left, [(doc_id, text) for doc_id, text in rows if roots[doc_id] == doc_id])
+
+
+def test_a_large_group_of_close_copies_is_counted_without_comparing_pairs(spark, monkeypatch):
+    n_tiled = []
+
+    def count_and_spread(tiles, key, spread=jaccard.spread_by):
+        n_tiled.append(tiles.count())
+        return spread(tiles, key)
+
+    monkeypatch.setattr(jaccard, "spread_by", count_and_spread)
+    rows = [(n, edited(prose(300, 0), 1, n) if n % 3 == 0 else prose(30, n)) for n in range(3000)]
+    classes = similarity_classes(frame(spark, rows, DOCS), block_bytes=50_000)
+    expected = [(n, 0, 999, n) if n % 3 == 0 else (n, n, 0, n) for n in range(3000)]
+    assert_same_rows(classes, expected)
+    assert n_tiled == [0]
+
+
 def test_prefixes_collide_as_often_as_the_recall_bound_assumes():
     similarity = Similarity()
     texts = [" ".join(words(prose(104, n))[:length]) for n in range(600) for length in (104, 84)]
