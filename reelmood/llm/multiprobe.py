@@ -10,11 +10,11 @@ from functools import cache
 
 import numpy as np
 
-from reelmood.llm.tasks import joined_ranges
-
 # A cell's width, as a multiple of the usual distance between neighbours.
 _CELL_WIDTH = 3.0
-_MAX_PROBES_PER_TABLE = 128
+_MAX_PROBES_PER_TABLE = 256
+# The low bits of a key are the number of its table.
+_TABLE_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,18 @@ class HashFamily:
     def draw(cls, dimension: int, shape: tuple[int, int], radius: float, seed: int) -> "HashFamily":
         random = np.random.default_rng(seed)
         directions = random.standard_normal((dimension, *shape)) / (_CELL_WIDTH * radius)
-        multipliers = random.integers(-(2**63), 2**63, shape)
+        multipliers = random.integers(-(2**63), 2**63, shape) << _TABLE_BITS
         return cls(directions, random.random(shape), multipliers, shape[0] * _MAX_PROBES_PER_TABLE)
 
+    @classmethod
+    def single_bucket(cls, dimension: int) -> "HashFamily":
+        """One table without projections, which makes every vector a candidate."""
+        return cls.draw(dimension, (1, 0), radius=1.0, seed=0)
+
+    def shards_of(self, keys: np.ndarray, shards_per_table: int) -> np.ndarray:
+        """Deal buckets to shards, each of which holds buckets of one table only."""
+        return keys % 2**_TABLE_BITS * shards_per_table + (keys >> 32) % shards_per_table
+
     def keys(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each table."""
         return self._keys_at(self._positions(units))
@@ -62,25 +71,6 @@ class HashFamily:
         return (cells * self.multipliers).sum(axis=2) + np.arange(len(self.offsets))
 
 
-class HashTables:
-    """All tables over some vectors, as one sorted array of bucket keys."""
-
-    def __init__(self, family: HashFamily, units: np.ndarray):
-        keys = family.keys(units)
-        order = keys.argsort(axis=None)
-        self._buckets, starts = np.unique(keys.ravel()[order], return_index=True)
-        self._starts = np.append(starts, keys.size)
-        self._holders, self._n_vectors = order // keys.shape[1], len(units)
-
-    def candidates(self, probes: np.ndarray) -> np.ndarray:
-        """The vectors in any of these buckets, each once."""
-        at = np.minimum(self._buckets.searchsorted(probes), len(self._buckets) - 1)
-        at = at[self._buckets[at] == probes]
-        found = np.zeros(self._n_vectors, bool)
-        found[self._holders[joined_ranges(self._starts[at], self._starts[at + 1])]] = True
-        return np.flatnonzero(found)
-
-
 def tune_family(
     queries: np.ndarray,
     neighbours: np.ndarray,

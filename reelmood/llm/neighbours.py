@@ -1,35 +1,32 @@
 """Approximate nearest neighbours by cosine, through multiprobe p-stable hashing.
 
-Rows are dealt by id into shards of bounded size, so a crowded bucket is spread over all of them.
-Every shard has hash tables of one family. A task takes one shard and one block of queries, visits
-each query's buckets, merges the tables' candidates and ranks them exactly; only its best are
-shuffled. The family is tuned on a sample, against neighbours found by brute force in all rows.
+The buckets of a few hash tables are dealt to shards, and a query goes only to the shards of the
+buckets that it probes. A shard with too many rows or queries is cut into tiles by their ids, so a
+crowded bucket is spread over many tasks. Each task ranks its candidates exactly and passes on the
+best, and those of all tables are merged. The hash functions are tuned on a sample, against
+neighbours that brute force finds among all rows.
 
 Both tables have `vec_id` and `embedding`. Rows take no part if their id is null, or their vector is
 null, zero, holds a null or non-finite number, or differs in length from most indexed vectors. A
 query never finds its own id. Where an id has several rows, their best score counts.
 """
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from reelmood.llm.multiprobe import HashFamily, HashTables, tune_family
-from reelmood.llm.tasks import prepare_python_tasks
+from reelmood.llm.multiprobe import HashFamily, tune_family
+from reelmood.llm.tasks import joined_ranges, prepare_python_tasks, spread_by
 from reelmood.operators.ordering import top_k
-from reelmood.scratch import materialize
+from reelmood.scratch import broadcast_if_small, materialize
 
-_QUERIES_AT_A_TIME = 256
 # Scores from a matrix product may be off by this much, so closer ones are computed again.
 _ROUNDING = 1e-9
-
-# Gives the candidates of each query, from the unit vectors of the queries and of a shard.
-_Finder = Callable[[np.ndarray, np.ndarray], Iterator[np.ndarray | slice]]
+_QUERIES_AT_A_TIME = 256
 
 
 @dataclass(frozen=True)
@@ -39,42 +36,39 @@ class VectorIndex:
     vectors: DataFrame
     n_vectors: int
     dimension: int
-    block_rows: int
+    tile_rows: int
 
     @classmethod
-    def of(cls, vectors: DataFrame, block_bytes: int = 16 * 1024**2) -> "VectorIndex":
-        """`block_bytes` bounds the vectors of a shard, and those of a block of queries."""
-        prepare_python_tasks(vectors.sparkSession)
+    def of(cls, vectors: DataFrame, tile_bytes: int = 16 * 1024**2) -> "VectorIndex":
+        """`tile_bytes` bounds the indexed vectors that a task holds, and also its queries."""
+        spark = vectors.sparkSession
+        prepare_python_tasks(spark)
         usable = materialize(_usable(vectors))
         lengths = usable.groupBy(F.size("embedding").alias("dimension")).count()
         dimension, n_vectors = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        block_rows = max(1, block_bytes // (8 * dimension))
-        return cls(usable.where(F.size("embedding") == dimension), n_vectors, dimension, block_rows)
+        fair_share = ceil(n_vectors / spark.sparkContext.defaultParallelism)
+        tile_rows = max(1, min(tile_bytes // (8 * dimension), fair_share))
+        return cls(usable.where(F.size("embedding") == dimension), n_vectors, dimension, tile_rows)
 
     def tune(
-        self,
-        k: int,
-        recall: float = 0.98,
-        n_tables: int = 16,
-        sample_size: int = 200,
-        seed: int = 0,
+        self, k: int, recall: float = 0.98, n_tables: int = 3, sample_size: int = 200, seed: int = 0
     ) -> HashFamily:
         """Hash functions that find `recall` of the `k` true neighbours of `sample_size` rows.
 
         Those rows and their neighbours are the only vectors that leave the executors.
         """
         draw = F.xxhash64("vec_id", F.lit(seed))
-        sample = materialize(self.vectors.orderBy(draw, "embedding").limit(sample_size))
+        sample = self.vectors.orderBy(draw, "embedding").limit(sample_size)
         truth = self.search_exactly(sample, k).select("query_id", "vec_id").toArrow()
         if not len(truth):
-            return HashFamily.draw(self.dimension, (n_tables, 0), 1.0, seed)
+            return HashFamily.single_bucket(self.dimension)
         pairs = np.column_stack(truth.columns)
         wanted = self.vectors.sparkSession.createDataFrame(pa.table({"vec_id": np.unique(pairs)}))
         named = self.vectors.join(F.broadcast(wanted), "vec_id").groupBy("vec_id")
-        known = _Block(named.agg(F.min("embedding").alias("embedding")).toArrow())
+        known = _Vectors(named.agg(F.min("embedding").alias("embedding")).toArrow())
         queries, neighbours = known.units[known.ids.searchsorted(pairs.T)]
-        # Beyond this, a shard's buckets are mostly empty and probing them costs more than it saves.
-        max_projections = min(self.n_vectors, self.block_rows).bit_length()
+        # Beyond this, buckets are mostly empty and probing them costs more than it saves.
+        max_projections = self.n_vectors.bit_length()
         return tune_family(queries, neighbours, recall, n_tables, max_projections, seed)
 
     def search(self, queries: DataFrame, k: int, family: HashFamily) -> DataFrame:
@@ -83,50 +77,50 @@ class VectorIndex:
         The score is the exact cosine, and ties go to the smaller id. A query whose buckets hold
         fewer than `k` others is compared with all rows instead.
         """
-
-        def probe(asking: np.ndarray, shard: np.ndarray) -> Iterator[np.ndarray]:
-            tables = HashTables(family, shard)
-            for start in range(0, len(asking), _QUERIES_AT_A_TIME):
-                probes = family.probes(asking[start : start + _QUERIES_AT_A_TIME])
-                yield from map(tables.candidates, probes)
-
         queries = self._stored_queries(queries)
-        found = materialize(self._search(queries, k, probe))
+        found = materialize(self._search(queries, k, family))
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
         short = materialize(queries.join(served, "vec_id", "left_anti"))
         if short.isEmpty():
             return found
         complete = found.join(served.toDF("query_id"), "query_id", "left_semi")
-        return complete.union(self._search(short, k, _every_row))
+        return complete.union(self.search_exactly(short, k))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """The true `k` nearest, by brute force and in the form that `search` gives."""
-        return self._search(self._stored_queries(queries), k, _every_row)
+        everything = HashFamily.single_bucket(self.dimension)
+        return self._search(self._stored_queries(queries), k, everything)
 
     def _stored_queries(self, queries: DataFrame) -> DataFrame:
         return materialize(_usable(queries).where(F.size("embedding") == self.dimension))
 
-    def _search(self, queries: DataFrame, k: int, find: _Finder) -> DataFrame:
+    def _search(self, queries: DataFrame, k: int, family: HashFamily) -> DataFrame:
         if k < 1:
             raise ValueError("k is at least 1")
-        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(1, ceil(queries.count() / self.block_rows))
-        n_shards = max(ceil(self.n_vectors / self.block_rows), ceil(cores / n_blocks))
-
-        def tiled(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            dealt = rows.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
-            copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-            return copied.repartition(n_own * n_other, "shard", "block").groupBy("shard", "block")
-
-        def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            return _nearest_in_tile(block, shard, k, find)
-
-        blocks = tiled(queries, "block", n_blocks, "shard", n_shards)
-        shards = tiled(self.vectors, "shard", n_shards, "block", n_blocks)
-        best = blocks.cogroup(shards).applyInArrow(
-            search_tile, "query_id long, vec_id long, score double"
+        shards_per_table = 1 + self.n_vectors // self.tile_rows
+        entries, visits = _route(self.vectors, queries, family, shards_per_table)
+
+        def n_cuts(rows: DataFrame, name: str) -> DataFrame:
+            return rows.groupBy("shard").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))
+
+        cuts = broadcast_if_small(n_cuts(entries, "part").join(n_cuts(visits, "block"), "shard"))
+
+        def tiled(rows: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = rows.join(cuts, "shard").withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
+            copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            return spread_by(copied, "shard", "part", "block")
+
+        def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
+            return _nearest_in_tile(asking, held, k)
+
+        merged = (
+            tiled(visits, "block", "part")
+            .cogroup(tiled(entries, "part", "block"))
+            .applyInArrow(search_tile, "query_id long, vec_id long, score double")
+            .groupBy("query_id", "vec_id")
+            .agg(F.max("score").alias("score"))
         )
-        ranked = top_k(best, ["query_id"], [F.desc("score"), "vec_id"], k)
+        ranked = top_k(merged, ["query_id"], [F.desc("score"), "vec_id"], k)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
 
@@ -152,42 +146,81 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), "embedding").distinct()
 
 
-class _Block:
-    """Vectors in the order of their ids."""
+def _route(
+    vectors: DataFrame, queries: DataFrame, family: HashFamily, shards_per_table: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each vector with its `bucket` in each table, and each query with its `buckets` by `shard`."""
 
-    def __init__(self, table: pa.Table):
-        table = table.sort_by("vec_id")
-        self.ids = table["vec_id"].to_numpy()
-        flat = table["embedding"].combine_chunks().flatten().to_numpy()
-        values = flat.astype(np.float64).reshape(len(table), -1)
-        # Scaling by a power of two changes no cosine, and keeps the squares in range.
-        self.values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
-        self.norms = np.sqrt((self.values * self.values).sum(axis=1))
-        self.units = self.values / self.norms[:, None]
+    @F.arrow_udf("array<struct<shard:long,buckets:array<long>>>")
+    def own_buckets(embeddings: pa.Array) -> pa.Array:
+        return _by_shard(family.keys(_unit_rows(embeddings)), family, shards_per_table)
 
+    @F.arrow_udf(own_buckets.returnType)
+    def probed_buckets(embeddings: pa.Array) -> pa.Array:
+        units = np.array_split(_unit_rows(embeddings), ceil(len(embeddings) / _QUERIES_AT_A_TIME))
+        probes = map(family.probes, units)
+        return pa.concat_arrays([_by_shard(keys, family, shards_per_table) for keys in probes])
 
-def _every_row(asking: np.ndarray, _shard: np.ndarray) -> Iterator[slice]:
-    return (slice(None) for _ in asking)
+    entries = vectors.select("*", F.inline_outer(own_buckets("embedding")))
+    visits = materialize(queries.withColumn("visits", probed_buckets("embedding")))
+    return (
+        entries.select("vec_id", "embedding", "shard", F.col("buckets")[0].alias("bucket")),
+        visits.select("vec_id", "embedding", F.inline("visits")),
+    )
+
+
+def _by_shard(keys: np.ndarray, family: HashFamily, shards_per_table: int) -> pa.Array:
+    """Group each row of bucket keys by the shards that hold them."""
+    shards = family.shards_of(keys, shards_per_table)
+    order = shards.argsort(axis=1)
+    shards, keys = np.take_along_axis(shards, order, 1), np.take_along_axis(keys, order, 1)
+    is_first = np.diff(shards, axis=1, prepend=-1) != 0
+    buckets = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), keys.size), keys.ravel())
+    groups = pa.StructArray.from_arrays([shards[is_first], buckets], ["shard", "buckets"])
+    return pa.ListArray.from_arrays(np.append(0, is_first.sum(axis=1).cumsum()), groups)
+
+
+def _scaled_rows(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors and their norms. A power of two keeps the squares in range and changes no cosine."""
+    values = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
+    values = np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
+    return values, np.sqrt((values * values).sum(axis=1))
+
+
+def _unit_rows(embeddings: pa.Array) -> np.ndarray:
+    values, norms = _scaled_rows(embeddings)
+    return values / norms[:, None]
+
+
+class _Vectors:
+    """The rows of a table in the order of their ids."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table.sort_by("vec_id")
+        self.ids = self.table["vec_id"].to_numpy()
+        self.values, self.norms = _scaled_rows(self.table["embedding"].combine_chunks())
+        self.units = self.values / self.norms[:, None]
 
 
-def _nearest_in_tile(block: pa.Table, shard: pa.Table, k: int, find: _Finder) -> pa.Table:
-    """The best score of each query id and vector id that may be among the query's `k` nearest."""
-    best: dict[tuple[int, int], float] = {}
-    if len(block) and len(shard):
-        queries, rows = _Block(block), _Block(shard)
-        places = np.arange(len(shard))
-        # The query's own id and repeated ones may take up places.
-        depth = k + 1 + np.count_nonzero(np.diff(rows.ids) == 0)
-        for query, candidates in enumerate(find(queries.units, rows.units)):
-            rough = rows.units[candidates] @ queries.units[query]
-            close = places[candidates]
+def _nearest_in_tile(asking: pa.Table, held: pa.Table, k: int) -> pa.Table:
+    """Each query's candidates in this tile that may be among its `k` nearest, with their scores."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if len(asking) and len(held):
+        queries, rows = _Vectors(asking), _Vectors(held)
+        by_bucket = rows.table["bucket"].to_numpy().argsort()
+        buckets = rows.table["bucket"].to_numpy()[by_bucket]
+        # Repeated ids may take up places.
+        depth = k + np.count_nonzero(np.diff(rows.ids) == 0)
+        for query, probes in enumerate(queries.table["buckets"].to_numpy()):
+            ranges = buckets.searchsorted(probes), buckets.searchsorted(probes, "right")
+            close = by_bucket[joined_ranges(*ranges)]
+            close = close[rows.ids[close] != queries.ids[query]]
             if len(close) > depth:
+                rough = rows.units.take(close, axis=0) @ queries.units[query]
                 close = close[rough >= np.partition(rough, -depth)[-depth] - _ROUNDING]
             dots = (rows.values[close] * queries.values[query]).sum(axis=1)
             scores = dots / (rows.norms[close] * queries.norms[query])
-            for place in np.argsort(-scores, kind="stable")[:depth]:
-                pair = queries.ids[query], rows.ids[close[place]]
-                if pair[0] != pair[1]:
-                    best[pair] = max(scores[place], best.get(pair, -np.inf))
-    query_ids, vec_ids = np.array(list(best), np.int64).reshape(-1, 2).T
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": np.array([*best.values()])})
+            best = np.lexsort((close, -scores))[:depth]
+            query_ids = queries.ids[query].repeat(len(best))
+            found.append((query_ids, rows.ids[close[best]], scores[best]))
+    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])

@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from reelmood.llm.multiprobe import HashFamily, HashTables
+from reelmood.llm.multiprobe import HashFamily
 from reelmood.llm.neighbours import VectorIndex, measure_recall, nearest_neighbours
 from reelmood.llm.queries import search_embeddings
 from tests.llm.support import read_rows, with_clashing_columns
@@ -34,7 +34,7 @@ def clustered():
 
 @pytest.fixture(scope="module")
 def index(spark, clustered):
-    return VectorIndex.of(frame(spark, enumerate(clustered.tolist()), VECTORS), 8 * 32 * 800)
+    return VectorIndex.of(frame(spark, enumerate(clustered.tolist()), VECTORS), 8 * 32 * 300)
 
 
 def test_clustered_vectors_are_found_in_a_small_part_of_the_table(index, clustered):
@@ -42,8 +42,8 @@ def test_clustered_vectors_are_found_in_a_small_part_of_the_table(index, cluster
     truth = index.search_exactly(queries, 5)
     assert_same_rows(truth, brute_force(clustered, range(0, 3000, 3), 5))
     assert measure_recall(index.search(queries, 5, family), truth) >= 0.95
-    tables = HashTables(family, units(clustered))
-    visited = [len(tables.candidates(probes)) for probes in family.probes(units(clustered)[:100])]
+    keys = family.keys(units(clustered))
+    visited = [np.isin(keys, probes).sum() for probes in family.probes(units(clustered)[:100])]
     assert np.mean(visited) < 0.05 * len(clustered)
 
 
