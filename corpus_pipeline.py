@@ -1,9 +1,10 @@
 """From raw documents to a deduplicated, mixed and tokenized training corpus.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns of `documents`.
+last return the columns of `documents`. As a script, it takes a data folder and a new output folder.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from reelmood.llm.queries import in_training_mix, with_language, with_round_trip
 from reelmood.llm.substrings import remove_repeats
 from reelmood.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from reelmood.scratch import measure_result
+from reelmood.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = measure_result(spark, partial(stage, spark, docs, sf_dir)).frame
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("out", help="new folder for the tokenized corpus")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
