@@ -9,8 +9,9 @@ token before it. Reading those back from the end gives the ids without replaying
 import json
 import re
 from array import array
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import lru_cache
+from itertools import chain
 from math import inf
 from pathlib import Path
 
@@ -20,16 +21,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
-from reelmood.llm.tasks import prepare_python_tasks
-from reelmood.llm.tokenizer_files import SPACED_WORD, has_plain_added_tokens
+from reelmood.llm.columns import computed_once, with_fields
+from reelmood.llm.pieces import WORD_END, byte_level_pieces, segments, split_into_pieces
+from reelmood.llm.tasks import balanced_slices, prepare_python_tasks
+from reelmood.llm.tokenizer_files import has_plain_added_tokens
 from reelmood.llm.words import text_or_empty
 
-# Entries in each of a worker's caches of words, pieces and token pairs.
-_CACHE_ENTRIES = 2**18
-# Characters whose words are held in memory at a time.
-_STRETCH = 2**20
+# What a worker may spend on remembering pieces and token pairs, and what one of each costs.
+_MEMORY_BYTES = 128 * 1024**2
+_PIECE_BYTES, _PAIR_BYTES = 120, 50
+# The characters after which a long text is cut.
+_SEGMENT = 2**19
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -46,12 +49,11 @@ def encode_texts(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoded = list(map(_encoder(definition).encode, texts.to_pylist()))
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        return _encoder(definition).encode(texts.to_pylist())
 
     prepare_python_tasks(docs.sparkSession)
-    return docs.withColumn(output, encode(text_or_empty(text)))
+    encoded, ids = computed_once(docs, "ids", encode(text_or_empty(text)))
+    return encoded.withColumn(output, F.col(ids)).drop(ids)
 
 
 def decode_tokens(
@@ -65,15 +67,30 @@ def decode_tokens(
 
     @F.arrow_udf("string")
     def decode(sequences: pa.Array) -> pa.Array:
-        known_ids, spellings = _spellings(definition)
-        tokens = spellings.take(pc.index_in(sequences.values, known_ids)).fill_null(b"")
-        spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
-        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+        return _decode(definition, sequences)
 
     prepare_python_tasks(docs.sparkSession)
     return docs.withColumn(output, decode(ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Path | str, text: str = "text") -> DataFrame:
+    """Both steps in one pass through Python, which adds `token_ids` and their `decoded_text`.
+
+    It also adds `token_bytes`, the ids as training files hold them: 32 bits each, little-endian.
+    """
+    definition = _read_definition(tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, token_bytes binary, decoded_text string")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = _encoder(definition).encode(texts.to_pylist())
+        packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
+        columns = [ids, pa.array(packed, pa.binary()), _decode(definition, ids)]
+        return pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded_text"])
+
+    prepare_python_tasks(docs.sparkSession)
+    return with_fields(docs, round_trip(text_or_empty(text)))
+
+
 class PrefixEncoder:
     """Encodes texts with one vocabulary. Tokens are strings in the byte-level alphabet."""
 
@@ -92,23 +109,17 @@ class PrefixEncoder:
         self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        # The library's own splitter, since what counts as a letter depends on the Unicode version.
-        self._split = ByteLevel(add_prefix_space=False).pre_tokenize_str
-
-        cached = lru_cache(_CACHE_ENTRIES)
-        self._known_pair = cached(self.compatible)
-        self._known_piece = cached(self._encode_piece)
-        self._known_word = cached(self._encode_word)
-
-    def encode(self, text: str) -> array:
-        ids = array("i")
-        for part in self._special.split(text):
-            if part in self._special_ids:
-                ids.append(self._special_ids[part])
-            else:
-                for words in _words_in_stretches(part):
-                    ids.frombytes(b"".join(map(self._known_word, words)))
-        return ids
+        self._symbols = {byte: symbol for symbol, byte in _byte_alphabet().items()}
+        self._forget()
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each text. Long ones are worked through in segments, to bound the memory."""
+        parts = list(map(self._parts, texts))
+        flat = list(chain.from_iterable(parts))
+        batches = balanced_slices(np.array(list(map(len, flat)), np.int64), 4 * _SEGMENT)
+        encoded = [self._encode_parts(flat[batch]) for batch in batches]
+        joined = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return _regroup(joined, np.cumsum([0, *map(len, parts)]))
 
     def compatible(self, left: str, right: str) -> bool:
         """Whether the text of two tokens is encoded as these two.
@@ -142,31 +153,68 @@ class PrefixEncoder:
                 self._ranks[left, right] = rank
                 self._origins[left + right] = (rank, left, right)
 
-    def _encode_word(self, word: str) -> bytes:
-        return b"".join([self._known_piece(piece) for piece, _ in self._split(word)])
+    def _parts(self, text: str) -> list[str]:
+        between = self._special.split(text)
+        return [part for stretch in between for part in segments(stretch, WORD_END, _SEGMENT)]
+
+    def _encode_parts(self, parts: list[str]) -> pa.ListArray:
+        """A piece is worked out once, however often it occurs."""
+        if self._remembered_bytes > _MEMORY_BYTES:
+            self._forget()
+        pieces = split_into_pieces(parts, byte_level_pieces, whole=self._special_ids)
+        coded = pieces.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        packed = [self._known_pieces.get(piece) or self._remember(piece) for piece in distinct]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        ends = np.cumsum([0, *map(len, packed)], dtype=np.int32) // ids.itemsize
+        return _regroup(pa.ListArray.from_arrays(ends, ids).take(coded.indices), pieces.offsets)
+
+    def _forget(self) -> None:
+        self._known_pieces = {
+            token.encode(): array("i", [number]).tobytes()
+            for token, number in self._special_ids.items()
+        }
+        self._known_pairs: dict[str, dict[str, bool]] = defaultdict(dict)
+        self._remembered_bytes = 0
+
+    def _remember(self, piece: bytes) -> bytes:
+        ids = self._encode_piece(piece.decode("latin-1").translate(self._symbols)).tobytes()
+        self._known_pieces[piece] = ids
+        self._remembered_bytes += _PIECE_BYTES + len(piece) + len(ids)
+        return ids
 
-    def _encode_piece(self, piece: str) -> bytes:
+    def _encode_piece(self, piece: str) -> array:
         last_token = [""] * len(piece)
         for end, token in self._tokens_by_suffix.iter(piece):
             if not last_token[end]:
                 before = end - len(token)
-                if before < 0 or self._known_pair(last_token[before], token):
+                if before < 0 or self._may_follow(last_token[before], token):
                     last_token[end] = token
 
         ids, end = array("i"), len(piece) - 1
         while end >= 0:
             ids.append(self._ids[last_token[end]])
             end -= len(last_token[end])
-        return ids[::-1].tobytes()
+        return ids[::-1]
+
+    def _may_follow(self, left: str, right: str) -> bool:
+        followers = self._known_pairs[left]
+        if right not in followers:
+            followers[right] = self.compatible(left, right)
+            self._remembered_bytes += _PAIR_BYTES
+        return followers[right]
+
+
+def _regroup(sequences: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
+    """Join the sequences from each of `firsts` up to the next."""
+    return pa.ListArray.from_arrays(sequences.offsets.take(firsts), sequences.values)
 
 
-def _words_in_stretches(text: str) -> Iterator[list[str]]:
-    start = 0
-    while start < len(text):
-        last_word = SPACED_WORD.match(text, start + _STRETCH)
-        stop = last_word.end() if last_word else len(text)
-        yield SPACED_WORD.findall(text, start, stop)
-        start = stop
+def _decode(definition: str, sequences: pa.ListArray) -> pa.Array:
+    known_ids, spellings = _spellings(definition)
+    tokens = spellings.take(pc.index_in(sequences.values, known_ids)).fill_null(b"")
+    spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
+    return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
 
 
 def _read_definition(tokenizer: Path | str) -> str:

@@ -4,14 +4,10 @@ Each runs over a whole table and reports on every row. Where an operator's outpu
 corpus, the report holds its digest.
 """
 
-from hashlib import sha256
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmood.llm.bpe import decode_tokens, encode_texts
+from reelmood.llm.bpe import encode_and_decode
 from reelmood.llm.html_extraction import extract_main_text
 from reelmood.llm.jaccard import similarity_classes
 from reelmood.llm.language import fit_language_model, identify_languages
@@ -138,11 +134,10 @@ def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_round_trip(docs: DataFrame) -> DataFrame:
     """Add `token_ids`, `n_tokens`, and the digests `ids_sha256` and `decoded_sha256`."""
-    tokenizer = tokenizer_file(ENCODING_TOKENIZER)
-    return decode_tokens(encode_texts(docs, tokenizer), tokenizer).withColumns(
+    return encode_and_decode(docs, tokenizer_file(ENCODING_TOKENIZER)).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.arrow_udf(_digest_ids, "string")("token_ids"),
+            "ids_sha256": F.sha2("token_bytes", 256),
             "decoded_sha256": F.sha2("decoded_text", 256),
         }
     )
@@ -170,10 +165,3 @@ def _held_out() -> Column:
 
 def _text_bytes() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long")
-
-
-def _digest_ids(sequences: pa.Array) -> pa.Array:
-    """The SHA-256 of each sequence, as little-endian unsigned 32-bit integers."""
-    ids = sequences.values.to_numpy().astype("<u4")
-    ends = pairwise(sequences.offsets.to_pylist())
-    return pa.array([sha256(ids[start:stop]).hexdigest() for start, stop in ends], pa.string())

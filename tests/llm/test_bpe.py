@@ -21,7 +21,7 @@ from tests.llm.support import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, records, sample_data
+from tests.support import assert_same_rows, frame, physical_plan, records, sample_data
 
 
 @pytest.fixture(scope="module")
@@ -39,10 +39,11 @@ def encoder(file):
     return bpe.PrefixEncoder(json.loads(file.read_text(encoding="utf-8")))
 
 
-@settings(max_examples=500, deadline=None, database=None)
-@given(st.text() | st.text("aelst '.=0\n\xa0"))
-def test_any_text_gets_the_ids_of_the_library(encoder, library, text):
-    assert list(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.text() | st.text("relvst '.=0\n\xa0") | st.text("'l s"), max_size=4))
+def test_any_batch_gets_the_ids_of_the_library(encoder, library, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(texts).to_pylist() == expected
 
 
 def test_two_tokens_are_compatible_if_they_encode_their_own_text(encoder, library):
@@ -52,11 +53,12 @@ def test_two_tokens_are_compatible_if_they_encode_their_own_text(encoder, librar
         assert encoder.compatible(left, right) == (encoded == [left, right])
 
 
-def test_where_a_long_text_is_cut_does_not_matter(encoder, library, monkeypatch):
+def test_cutting_a_long_text_and_forgetting_change_nothing(encoder, library, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMORY_BYTES", 0)
     text = " ".join(filter(None, AWKWARD_TEXTS))
-    for stretch in range(1, 12):
-        monkeypatch.setattr(bpe, "_STRETCH", stretch)
-        assert list(encoder.encode(text)) == library.encode(text).ids
+    for length in range(1, 12):
+        monkeypatch.setattr(bpe, "_SEGMENT", length)
+        assert encoder.encode([text]).to_pylist() == [library.encode(text).ids]
 
 
 def test_awkward_long_and_repeated_rows_make_the_round_trip(spark, file, library):
@@ -77,6 +79,13 @@ def test_ids_that_no_text_gives_decode_as_in_the_library(spark, file, library):
         assert row["decoded_text"] == library.decode(valid, skip_special_tokens=False)
 
 
+def test_a_text_is_encoded_once_however_its_ids_are_used(spark, file):
+    docs = spark.range(3).selectExpr("string(id) AS text")
+    used_thrice = bpe.decode_tokens(bpe.encode_texts(docs, file), file).where("size(token_ids) > 0")
+    assert physical_plan(used_thrice).count("encode(") == 1
+    assert physical_plan(encode_documents(spark, sample_data("sf0.001"))).count("round_trip(") == 1
+
+
 def test_another_kind_of_tokenizer_is_refused(spark):
     with pytest.raises(ValueError, match="not a plain byte-level BPE"):
         bpe.encode_texts(frame(spark, [], DOCS), tokenizer_file(COUNTING_TOKENIZER))
