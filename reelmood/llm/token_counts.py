@@ -20,19 +20,19 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from reelmood.llm import pieces
 from reelmood.llm.tasks import balanced_slices, prepare_python_tasks
-from reelmood.llm.tokenizer_files import SPACED_WORD, has_plain_added_tokens
+from reelmood.llm.tokenizer_files import has_plain_added_tokens
 from reelmood.llm.words import text_or_empty
 
 # What a worker may spend on remembering counts, and what a word costs besides its characters.
 _MEMORY_BYTES = 96 * 1024**2
 _ENTRY_BYTES = 100
 
-_WHOLE_TEXT = re.compile(".+", re.DOTALL)
-# SentencePiece puts a space before whatever it encodes, so a cut drops the one between two words.
-_BARE_WORD = re.compile(r"(.+?)(?:(?<![\s▁]) (?=\w)|\Z)", re.DOTALL)
+_NOWHERE = re.compile("(?!)")
+_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 
-# Steps of a tokenizer that do not look from the end of a word into the white space after it.
+# Steps of a tokenizer that do not look past the end of a word.
 _WORDWISE_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "NFD"},
@@ -41,7 +41,6 @@ _WORDWISE_NORMALIZERS = (
 )
 _WORDWISE_SPLITTERS = (
     {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
     {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
     {
         "type": "Split",
@@ -79,11 +78,16 @@ def count_tokens(
 
 @dataclass
 class TokenCounter:
-    """Counts with the batch encoder `lengths_of`. `word` matches up to the next safe boundary."""
+    """Counts with the batch encoder `lengths_of`, which is given `prefix` + text, in pieces.
+
+    `boundary` finds some safe boundaries in one text, and `rule` marks many in a batch.
+    """
 
     lengths_of: Callable[[list[str]], Iterator[int]]
-    word: re.Pattern
-    _known: dict[str, int] = field(default_factory=dict)
+    boundary: re.Pattern = _NOWHERE
+    rule: pieces.PieceRule = lambda _codes, begins_text: begins_text
+    prefix: str = ""
+    _known: dict[bytes, int] = field(default_factory=dict)
     _known_bytes: int = 0
 
     def count(self, texts: list[str], batch_bytes: int) -> np.ndarray:
@@ -91,7 +95,7 @@ class TokenCounter:
         segments = [
             (row, segment)
             for row, text in enumerate(texts)
-            for segment in self._segments(text, batch_bytes // 4)
+            for segment in pieces.segments(self.prefix + text, self.boundary, batch_bytes // 4)
         ]
         sizes = np.array([len(segment.encode()) for _, segment in segments], np.int64)
         counts = np.zeros(len(texts), np.int64)
@@ -100,24 +104,21 @@ class TokenCounter:
             np.add.at(counts, list(rows), self._count_batch(parts))
         return counts
 
-    def _segments(self, text: str, length: int) -> Iterator[str]:
-        start = 0
-        while start < len(text):
-            last_word = self.word.match(text, start + length)
-            if last_word is None:
-                yield text[start:]
-                return
-            yield text[start : last_word.end(self.word.groups)]
-            start = last_word.end()
-
-    def _count_batch(self, segments: tuple[str, ...]) -> list[int]:
+    def _count_batch(self, segments: tuple[str, ...]) -> np.ndarray:
         if self._known_bytes > _MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        split = list(map(self.word.findall, segments))
-        new_words = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new_words, self.lengths_of(new_words)))
+        split = pieces.split_into_pieces(segments, self.rule)
+        coded = split.values.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        lengths = np.array([self._known.get(word, -1) for word in distinct], np.int64)
+
+        is_new = lengths < 0
+        new_words = distinct[is_new]
+        lengths[is_new] = list(self.lengths_of([word.decode() for word in new_words]))
+        self._known.update(zip(new_words, lengths[is_new].tolist()))
         self._known_bytes += sum(map(len, new_words)) + _ENTRY_BYTES * len(new_words)
-        return [sum(map(self._known.__getitem__, words)) for words in split]
+        so_far = np.append(0, lengths[coded.indices.to_numpy()].cumsum())
+        return np.diff(so_far[split.offsets.to_numpy()])
 
 
 @lru_cache(1)
@@ -132,10 +133,22 @@ def _load_json(content: bytes) -> TokenCounter:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return TokenCounter(
-        lambda texts: map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)),
-        SPACED_WORD if _encodes_word_by_word(json.loads(content)) else _WHOLE_TEXT,
-    )
+
+    def lengths_of(texts: list[str]) -> Iterator[int]:
+        return map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+
+    if not _encodes_word_by_word(json.loads(content)):
+        return TokenCounter(lengths_of)
+    return TokenCounter(lengths_of, pieces.WORD_END, _after_words)
+
+
+def _after_words(codes: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+    """Where white space follows a word, or a stop or comma a letter that normalizes to letters."""
+    kinds = pieces.kinds_of(codes)
+    is_white, is_plain = kinds == pieces.WHITE_SPACE, (kinds == pieces.LETTER) & (codes < 256)
+    is_stop = (codes == ord(".")) | (codes == ord(","))
+    ends_word = (~is_white[:-1] & is_white[1:]) | (is_plain[:-1] & is_stop[1:])
+    return begins_text | np.append(False, ends_word)
 
 
 def _encodes_word_by_word(config: dict) -> bool:
@@ -145,6 +158,7 @@ def _encodes_word_by_word(config: dict) -> bool:
     first, *later = splitter.get("pretokenizers") or [splitter]
     return (
         has_plain_added_tokens(config)
+        and not any(re.search("[.,]", token["content"]) for token in config["added_tokens"])
         and all(step in _WORDWISE_NORMALIZERS for step in normalizers)
         and any(known.items() <= first.items() for known in _WORDWISE_SPLITTERS)
         and all(step["type"] == "ByteLevel" for step in later)
@@ -153,12 +167,20 @@ def _encodes_word_by_word(config: dict) -> bool:
 
 def _load_sentencepiece(content: bytes) -> TokenCounter:
     model = SentencePieceProcessor(model_proto=content)
-    pieces = model.id_to_piece(list(range(model.get_piece_size())))
-    spans_words = any("▁" in piece.lstrip("▁") for piece in pieces)
-    return TokenCounter(
-        lambda texts: map(len, model.encode(texts, num_threads=1)),
-        _BARE_WORD if model.normalize("a") == "▁a" and not spans_words else _WHOLE_TEXT,
-    )
+    tokens = model.id_to_piece(list(range(model.get_piece_size())))
+    if model.normalize("a") != "▁a" or any("▁" in token.lstrip("▁") for token in tokens):
+        return TokenCounter(lambda texts: map(len, model.encode(texts, num_threads=1)))
+
+    # The model puts a space before whatever it encodes, so each piece is given without its own.
+    def lengths_of(texts: list[str]) -> Iterator[int]:
+        return map(len, model.encode([text[1:] for text in texts], num_threads=1))
+
+    return TokenCounter(lengths_of, _LONE_SPACE, _at_lone_spaces, prefix=" ")
+
+
+def _at_lone_spaces(codes: np.ndarray, begins_text: np.ndarray) -> np.ndarray:
+    is_visible = (pieces.kinds_of(codes) != pieces.WHITE_SPACE) & (codes != ord("▁"))
+    return begins_text | (np.roll(is_visible, 1) & (codes == ord(" ")) & np.roll(is_visible, -1))
 
 
 _LOADERS = {".json": _load_json, ".model": _load_sentencepiece}

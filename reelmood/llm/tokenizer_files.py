@@ -1,15 +1,8 @@
-"""Finding tokenizer files, and the places where their tokenizers allow a text to be cut."""
+"""Finding and inspecting tokenizer files."""
 
 import os
-import re
 from pathlib import Path
 
-# Unicode's White_Space characters, which is what `\s` means in a tokenizer's patterns.
-_WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-
-# A word with the white space before it, or the white space that ends a text.
-SPACED_WORD = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]+|[{_WHITE_SPACE}]+")
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in `folder`, which is by default the one that TOKENIZER_DIR names."""

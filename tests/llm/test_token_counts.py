@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from reelmood.llm.pieces import WORD_END
 from reelmood.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER, count_document_tokens
 from reelmood.llm.tasks import balanced_slices
 from reelmood.llm.token_counts import TokenCounter, count_tokens, load_counter
-from reelmood.llm.tokenizer_files import SPACED_WORD, tokenizer_file
+from reelmood.llm.tokenizer_files import tokenizer_file
 from tests.llm.support import (
     AWKWARD_TEXTS,
     DOCS,
@@ -45,7 +46,7 @@ def counters(file):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text() | st.text("ab1  \n\xa0'.▁\u0301Σ"), max_size=4), st.integers(1, 40))
+@given(st.lists(st.text() | st.text("ab1  \n\xa0'.!İ▁\u0301Σ"), max_size=4), st.integers(1, 40))
 def test_cuts_never_change_a_count(counters, texts, batch_bytes):
     counter, count_whole = counters
     assert counter.count(texts, batch_bytes).tolist() == list(map(count_whole, texts))
@@ -71,10 +72,10 @@ def test_a_long_text_is_encoded_in_batches_of_about_equal_bytes():
 
     def lengths_of(texts):
         sizes.append(sum(map(len, texts)))
-        return [1] * len(texts)
+        return [len(text.split()) for text in texts]
 
     text = " ".join(f"{n:07}" for n in range(100_000))
-    assert TokenCounter(lengths_of, SPACED_WORD).count([text], 40_000).tolist() == [100_000]
+    assert TokenCounter(lengths_of, WORD_END).count([text], 40_000).tolist() == [100_000]
     assert len(sizes) == 20 and max(sizes) < 52_000
 
 
