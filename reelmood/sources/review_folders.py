@@ -1,6 +1,6 @@
 """Folders of review files, listed and read by the executors.
 
-Spark's own file sources hold a whole listing in the driver and give no row for an empty file. Here
+Spark's own file sources hold a whole listing in one process and give no row for an empty file. Here
 the listing is a table. Files are reached through PyArrow, so the tree may be on a shared mount, on
 HDFS or in any object store that PyArrow supports.
 """
