@@ -31,7 +31,7 @@ QUERY_STRIDE = 50
 
 # The domain of each source. Sources that are not listed are web text.
 DOMAINS = {
-    "reference": ("src1", "src2"),
+    "wikis": ("src1", "src2"),
     "books": ("src3", "src4", "src5"),
     "news": ("src6", "src7", "src8", "src9"),
 }
@@ -40,7 +40,7 @@ TRAINING_MIX = Recipe(
         ("web",): 55,
         ("news",): 18,
         ("books",): 15,
-        ("reference",): 12,
+        ("wikis",): 12,
         (ANY, "en"): 4,
         ("web", ANY, "src0"): 4,
     },
