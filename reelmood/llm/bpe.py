@@ -10,7 +10,7 @@ import json
 import re
 from array import array
 from collections import defaultdict
-from functools import lru_cache
+from collections.abc import Iterator
 from itertools import chain
 from math import inf
 from pathlib import Path
@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 
 from reelmood.llm.columns import computed_once, with_fields
 from reelmood.llm.pieces import WORD_END, byte_level_pieces, segments, split_into_pieces
-from reelmood.llm.tasks import balanced_slices, prepare_python_tasks
+from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, returning_memory
 from reelmood.llm.tokenizer_files import has_plain_added_tokens
 from reelmood.llm.words import text_or_empty
 
-# What a worker may spend on remembering pieces and token pairs, and what one of each costs.
-_MEMORY_BYTES = 128 * 1024**2
+# What a task may spend on remembering pieces and token pairs, and what one of each costs.
+_MEMORY_BYTES = 32 * 1024**2
 _PIECE_BYTES, _PAIR_BYTES = 120, 50
 # The characters after which a long text is cut.
-_SEGMENT = 2**19
+_SEGMENT = 2**18
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -48,8 +48,8 @@ def encode_texts(
     definition = _read_definition(tokenizer)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _encoder(definition).encode(texts.to_pylist())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _encode_batches(definition, batches)
 
     prepare_python_tasks(docs.sparkSession)
     encoded, ids = computed_once(docs, "ids", encode(text_or_empty(text)))
@@ -66,8 +66,8 @@ def decode_tokens(
     definition = _read_definition(tokenizer)
 
     @F.arrow_udf("string")
-    def decode(sequences: pa.Array) -> pa.Array:
-        return _decode(definition, sequences)
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(Decoder(json.loads(definition)).decode, batches)
 
     prepare_python_tasks(docs.sparkSession)
     return docs.withColumn(output, decode(ids))
@@ -81,11 +81,12 @@ def encode_and_decode(docs: DataFrame, tokenizer: Path | str, text: str = "text"
     definition = _read_definition(tokenizer)
 
     @F.arrow_udf("token_ids array<int>, token_bytes binary, decoded_text string")
-    def round_trip(texts: pa.Array) -> pa.Array:
-        ids = _encoder(definition).encode(texts.to_pylist())
-        packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
-        columns = [ids, pa.array(packed, pa.binary()), _decode(definition, ids)]
-        return pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded_text"])
+    def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(json.loads(definition))
+        for ids in _encode_batches(definition, batches):
+            packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
+            columns = [ids, pa.array(packed, pa.binary()), decoder.decode(ids)]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded_text"])
 
     prepare_python_tasks(docs.sparkSession)
     return with_fields(docs, round_trip(text_or_empty(text)))
@@ -169,6 +170,7 @@ class PrefixEncoder:
         ends = np.cumsum([0, *map(len, packed)], dtype=np.int32) // ids.itemsize
         return _regroup(pa.ListArray.from_arrays(ends, ids).take(coded.indices), pieces.offsets)
 
+    @returning_memory()
     def _forget(self) -> None:
         self._known_pieces = {
             token.encode(): array("i", [number]).tobytes()
@@ -205,18 +207,37 @@ class PrefixEncoder:
         return followers[right]
 
 
+class Decoder:
+    """Spells out ids with one vocabulary."""
+
+    def __init__(self, config: dict):
+        alphabet = _byte_alphabet()
+        special = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
+        spellings = special | {
+            number: bytes(alphabet[symbol] for symbol in token)
+            for token, number in config["model"]["vocab"].items()
+            if number not in special
+        }
+        self._ids, self._spellings = pa.array(spellings, pa.int32()), pa.array(spellings.values())
+
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        tokens = self._spellings.take(pc.index_in(sequences.values, self._ids)).fill_null(b"")
+        spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
+        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+
+
+def _encode_batches(definition: str, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    """Encode with an encoder that lasts as long as the task."""
+    texts = (batch.to_pylist() for batch in batches)
+    with returning_memory():
+        yield from map(PrefixEncoder(json.loads(definition)).encode, texts)
+
+
 def _regroup(sequences: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
     """Join the sequences from each of `firsts` up to the next."""
     return pa.ListArray.from_arrays(sequences.offsets.take(firsts), sequences.values)
 
 
-def _decode(definition: str, sequences: pa.ListArray) -> pa.Array:
-    known_ids, spellings = _spellings(definition)
-    tokens = spellings.take(pc.index_in(sequences.values, known_ids)).fill_null(b"")
-    spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
-    return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
-
-
 def _read_definition(tokenizer: Path | str) -> str:
     """The file's content, which travels with the tasks so that executors need no copy of it."""
     definition = Path(tokenizer).read_text(encoding="utf-8")
@@ -240,21 +261,3 @@ def _byte_alphabet() -> dict[str, int]:
     others = sorted(set(range(256)).difference(_PRINTABLE_BYTES))
     renamed = {chr(0x100 + place): byte for place, byte in enumerate(others)}
     return {chr(byte): byte for byte in _PRINTABLE_BYTES} | renamed
-
-
-@lru_cache(1)
-def _encoder(definition: str) -> PrefixEncoder:
-    return PrefixEncoder(json.loads(definition))
-
-
-@lru_cache(1)
-def _spellings(definition: str) -> tuple[pa.Array, pa.Array]:
-    """All ids, and the bytes of each."""
-    config, alphabet = json.loads(definition), _byte_alphabet()
-    special = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-    spellings = special | {
-        number: bytes(alphabet[symbol] for symbol in token)
-        for token, number in config["model"]["vocab"].items()
-        if number not in special
-    }
-    return pa.array(list(spellings), pa.int32()), pa.array(list(spellings.values()))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.llm.columns import with_fields
-from reelmood.llm.tasks import prepare_python_tasks
+from reelmood.llm.tasks import prepare_python_tasks, returning_memory
 from reelmood.llm.words import text_or_empty
 from reelmood.operators.ordering import top_k
 from reelmood.scratch import broadcast_if_small, materialize
@@ -87,7 +87,7 @@ def fit_language_model(
     idf = _inverse_frequencies(examples)
 
     def fit(table: pa.Table) -> pa.Table:
-        return _fit_language(table.sort_by("draw"), idf, n_centroids)
+        return _fit_language(table, idf, n_centroids)
 
     fits = examples.groupBy("lang").applyInArrow(fit, _FIT).toArrow().sort_by("lang")
     languages = [
@@ -194,20 +194,25 @@ def _unit_weights(features: np.ndarray, counts: np.ndarray, idf: np.ndarray) ->
 
 
 class _Examples:
-    """Sparse unit vectors, end to end."""
+    """Sparse unit vectors, in the order in which they were drawn, and their texts' lengths."""
 
     def __init__(self, table: pa.Table, idf: np.ndarray):
-        features, counts = table["features"].to_numpy(), table["counts"].to_numpy()
-        self.n = len(table)
-        self._features = np.concatenate(features)
-        self._weights = np.concatenate([_unit_weights(*row, idf) for row in zip(features, counts)])
-        self._rows = np.repeat(np.arange(self.n), list(map(len, features)))
-
-    def total(self, members: np.ndarray) -> np.ndarray:
-        return np.bincount(self._features, self._weights * members[self._rows], _N_FEATURES)
+        order = table["draw"].to_numpy().argsort()
+        self.n, self.lengths = len(table), table["length"].to_numpy()[order]
+        self._vectors = []
+        for row in order.tolist():
+            features, counts = (table[x][row].values.to_numpy() for x in ("features", "counts"))
+            self._vectors.append((features, _unit_weights(features, counts, idf)))
+
+    def total(self, shares: np.ndarray) -> np.ndarray:
+        total = np.zeros(_N_FEATURES)
+        for row in np.flatnonzero(shares):
+            features, weights = self._vectors[row]
+            total[features] += shares[row] * weights
+        return total
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, self._weights * vector.take(self._features), self.n)
+        return np.array([weights @ vector.take(features) for features, weights in self._vectors])
 
     def centroid(self, members: np.ndarray) -> np.ndarray:
         total = self.total(members)
@@ -233,12 +238,13 @@ class _Examples:
         return (dots - members) / np.sqrt(np.maximum(squared_norms, 1))
 
 
+@returning_memory()
 def _fit_language(table: pa.Table, idf: np.ndarray, n_centroids: int) -> pa.Table:
-    examples, lengths = _Examples(table, idf), table["length"].to_numpy()
+    examples = _Examples(table, idf)
     clusters = _cluster(examples, n_centroids)
     centroids = np.array([examples.centroid(members) for members in clusters], np.float32)
     cosines = np.max([examples.cosine_with_others(members) for members in clusters], axis=0)
-    language = _fit_usual_cosine(table["lang"][0].as_py(), lengths, np.maximum(cosines, 0))
+    language = _fit_usual_cosine(table["lang"][0].as_py(), examples.lengths, np.maximum(cosines, 0))
     return pa.table(
         {
             "lang": [language.name],

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmood.functions.arrays import bind
 from reelmood.llm.columns import look_up
-from reelmood.llm.tasks import balanced_slices, prepare_python_tasks
+from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, returning_memory
 from reelmood.llm.words import SPACE, SPACES, WORD, HashedWords, window_hashes
 from reelmood.scratch import measure
 
@@ -136,6 +136,7 @@ def _block_entries(batch: pa.RecordBatch, block: int, n_buckets: int) -> Iterato
     yield pack(_SETTLED, _scatter(settled), doc_id=settled, anchor=anchors[group[shared]])
 
 
+@returning_memory()
 def _probe_anchors(bucket: pa.Table) -> pa.Table:
     """Both sides of every hit of a window on a block of an earlier document."""
     blocks, probes, settled = (_unpack(bucket, kind, *_HIT) for kind in (_ANCHOR, _PROBE, _SETTLED))
@@ -179,6 +180,7 @@ def _window_entries(
     yield pack(_SETTLED, _scatter(spans["doc_id"]), **spans, stop=windows["start"][last] + width)
 
 
+@returning_memory()
 def _later_windows(bucket: pa.Table, width: int) -> pa.Table:
     """The windows that an earlier document has too."""
     windows = _unpack(bucket, _PROBE, "doc_id", "text_key", "start", "fingerprint", "check")

@@ -1,24 +1,29 @@
 """What the operators that run Python inside Spark's tasks have in common."""
 
+import ctypes
 import io
 import threading
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 import reelmood
 from reelmood.scratch import shared_folder
 from reelmood.sources.filesystem import FileSystem
 
-BATCH_BYTES = 4 * 1024**2
+# Working on a batch of text takes some thirty times its size.
+BATCH_BYTES = 1024**2
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_trim_heap = getattr(ctypes.pythonapi, "malloc_trim", None)
 _supplied_contexts = WeakSet()
 _supplying = threading.Lock()
 
@@ -51,6 +56,21 @@ def _store_archive(spark: SparkSession, package: Path) -> str:
     return path
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand back to the system what a block, or a decorated function, has freed.
+
+    A worker serves one task after another, and Arrow, NumPy and Python each keep their own spare
+    memory. Without this it would hold the peaks of all three at once.
+    """
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+        if _trim_heap:
+            _trim_heap(0)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> GroupedData:
     """Group into partitions that are not coalesced by bytes, for work that outgrows its bytes."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
