@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from reelmood.functions.arrays import array_sum
 from reelmood.functions.statistics import MEAN_DECIMALS
 from reelmood.models.bag_forest import BagForest, ForestSettings
-from reelmood.models.parallel import side_by_side
 from reelmood.models.vocabulary import MODEL_KEY, N_FOLDS, counts_per_fold
+from reelmood.parallel import side_by_side
 from reelmood.scratch import Measured, materialize, measure_result
 
 MIN_PERCENT_GRID = (0, 1)

@@ -10,8 +10,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.models.parallel import side_by_side
 from reelmood.models.storage import ModelFolder
+from reelmood.parallel import side_by_side
 
 DEFAULT_SEED = 7
 EXAMPLES_PER_TASK = 200_000

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from reelmood.models.bayes import BayesModel
 from reelmood.models.forests import DEFAULT_SEED, GenreForests
-from reelmood.models.parallel import side_by_side
 from reelmood.models.vocabulary import MODEL_KEY, N_FOLDS, held_out_rows, training_rows
 from reelmood.operators.facts import with_genre
+from reelmood.parallel import side_by_side
 from reelmood.reporting import LOGGER
 from reelmood.schemas import REVIEW_KEY
 from reelmood.scratch import Measured, materialize

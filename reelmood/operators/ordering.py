@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmood.parallel import side_by_side
 from reelmood.scratch import measure
 
 Order = Sequence[Column | str]
@@ -81,6 +82,6 @@ def zip_by_position(
     name: str = "pair_no",
 ) -> DataFrame:
     """Pair the n-th rows of both sides in each group. A side that has run out is null."""
-    return number_rows(left, keys, left_order, name).join(
-        number_rows(right, keys, right_order, name), [*keys, name], "full"
-    )
+    sides = {"left": (left, keys, left_order), "right": (right, keys, right_order)}
+    numbered = side_by_side(left.sparkSession, lambda side: number_rows(*sides[side], name), sides)
+    return numbered["left"].join(numbered["right"], [*keys, name], "full")

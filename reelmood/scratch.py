@@ -10,7 +10,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, NumericType, StructType
 
 from reelmood.sources.filesystem import FileSystem, TemporaryFolder
 
@@ -164,10 +164,22 @@ class _Size:
 
 
 def _row_bytes(schema: StructType) -> Column:
-    """Estimate a row's size: one word per field, plus the text of variable-length values."""
+    """Estimate a row's size: one word per field, plus the content of variable-length values."""
     variable = [
-        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        F.zeroifnull(_content_bytes(F.col(field.name), field.dataType))
         for field in schema
-        if not isinstance(field.dataType, (NumericType, BooleanType))
+        if not _is_fixed(field.dataType)
     ]
     return sum(variable, F.lit(8 * (len(schema) + 1)).cast("long"))
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType) and _is_fixed(kind.elementType):
+        return 8 * F.array_size(value)
+    if isinstance(kind, MapType) and _is_fixed(kind.keyType) and _is_fixed(kind.valueType):
+        return 16 * F.array_size(F.map_keys(value))
+    return F.octet_length(value.cast("string"))
+
+
+def _is_fixed(kind: DataType) -> bool:
+    return isinstance(kind, (NumericType, BooleanType))
