@@ -128,10 +128,15 @@ def _block_entries(batch: pa.RecordBatch, block: int, n_buckets: int) -> Iterato
     anchors, buckets = hashes.astype(np.int32), hashes >> np.uint64(32)
 
     pack = partial(_pack, _BLOCK_ENTRIES, n_buckets)
-    indexed = np.unique(group[words.place_in_text(at) % block == 0])
+    is_block = words.place_in_text(at) % block == 0
+    indexed = np.unique(group[is_block])
     yield pack(_ANCHOR, buckets[indexed], doc_id=first[indexed], anchor=anchors[indexed])
     yield pack(_PROBE, buckets, doc_id=last, anchor=anchors)
-    shared = (first < last)[group]
+
+    # Extending a run of hits at its ends and at every block reaches all that each of them would.
+    shared = np.flatnonzero((first < last)[group])
+    starts_run, ends_run = _runs(words, at[shared])
+    shared = shared[starts_run | ends_run | is_block[shared]]
     settled = holders[shared]
     yield pack(_SETTLED, _scatter(settled), doc_id=settled, anchor=anchors[group[shared]])
 
@@ -173,9 +178,7 @@ def _window_entries(
     unsettled = {name: values[~later] for name, values in windows.items()}
     yield pack(_PROBE, more[~later] >> np.uint64(32), **unsettled)
 
-    # A gap between texts keeps a run from passing from one into the next.
-    spaced = at + words.text_of_word[at]
-    first, last = (np.flatnonzero(later)[end] for end in _runs(spaced[later]))
+    first, last = (np.flatnonzero(later)[end] for end in _runs(words, at[later]))
     spans = {name: windows[name][first] for name in ("doc_id", "text_key", "start")}
     yield pack(_SETTLED, _scatter(spans["doc_id"]), **spans, stop=windows["start"][last] + width)
 
@@ -236,9 +239,10 @@ def _per_group(pick: np.ufunc, values: np.ndarray, group: np.ndarray) -> np.ndar
     return picked
 
 
-def _runs(rising: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Masks of the first and of the last number in each run of consecutive ones."""
-    return np.diff(rising, prepend=-2) != 1, np.diff(rising, append=-2) != 1
+def _runs(words: HashedWords, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of these words start, and which end, a run of consecutive ones in one text."""
+    spaced = at + words.text_of_word[at]
+    return np.diff(spaced, prepend=-2) != 1, np.diff(spaced, append=-2) != 1
 
 
 def _scatter(doc_ids: np.ndarray) -> np.ndarray:

@@ -89,8 +89,9 @@ def test_awkward_rows_long_texts_and_a_passage_in_many_documents(spark):
 
 def test_a_batch_probes_with_a_common_passage_only_once():
     batch = pa.record_batch({"doc_id": range(1000), "text": [prose(60, 0)] * 1000})
-    anchors, probes, _ = substrings._block_entries(batch, block=25, n_buckets=8)
+    anchors, probes, settled = substrings._block_entries(batch, block=25, n_buckets=8)
     assert (len(anchors["anchor"].flatten()), len(probes["anchor"].flatten())) == (2, 36)
+    assert len(settled["anchor"].flatten()) == 3 * 1000
 
 
 def test_the_query_equals_its_sql(spark):
