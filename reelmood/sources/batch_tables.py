@@ -8,6 +8,7 @@ storage's retention rules to expire.
 
 import uuid
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -62,16 +63,49 @@ class BatchTable(StoredTable):
 
 
 class AppendTable(BatchTable):
-    """A table that only grows. Earlier batches are never touched."""
+    """A table that only grows, by batches numbered from 0 without gaps.
+
+    Each full run of `merge_every` batches is copied into one batch of an inner table like this one.
+    So the folders that a reader opens grow only with the logarithm of the number of batches.
+    """
+
+    merge_every = 16
 
     def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
         """Store `rows` as batch `batch_no` unless it is there already; return it as stored."""
+        if batch_no and not self.has(batch_no - 1):
+            raise ValueError(f"{self.path} lacks the batch before {batch_no}")
         if not self.has(batch_no):
             self._write(rows, batch_no)
-        return self._read(self.batches(batch_no)).drop("batch")
+        unmerged, step = self._unmerged(), self.merge_every
+        for last in unmerged[step - 1 :: step]:
+            run = self._rows_of(range(last + 1 - step, last + 1))
+            self._merged().append(run.hint("rebalance"), last // step)
+        return self._rows_of([batch_no])
+
+    def next_batch_no(self) -> int:
+        return self._unmerged().stop
 
     def read(self) -> DataFrame:
-        return self._read(self.batches()).drop("batch")
+        return self._read_before(self.next_batch_no())
+
+    def _read_before(self, stop: int) -> DataFrame:
+        """The first `stop` batches, each once even if the writer merges some meanwhile."""
+        n_runs = min(self._merged().next_batch_no(), stop // self.merge_every)
+        rows = self._rows_of(range(n_runs * self.merge_every, stop))
+        return rows.union(self._merged()._read_before(n_runs)) if n_runs else rows
+
+    def _merged(self) -> "AppendTable":
+        return AppendTable(self.spark, f"{self.path}/merged", self.schema)
+
+    def _unmerged(self) -> range:
+        if not self.has(0):
+            return range(0)
+        start = self._merged().next_batch_no() * self.merge_every
+        return range(start, next(number for number in count(start) if not self.has(number)))
+
+    def _rows_of(self, numbers: Sequence[int]) -> DataFrame:
+        return self._read([batch for n in numbers for batch in self.batches(n)]).drop("batch")
 
 
 class PartitionedLog(BatchTable):

@@ -102,6 +102,21 @@ def test_an_append_is_all_or_nothing_and_happens_once(spark, out):
         assert table.read().count() == 4
 
 
+def test_appended_batches_are_merged_and_each_row_is_read_once(spark, out, monkeypatch):
+    table = AppendTable(spark, out, PAIR)
+    for batch_no in (0, 1, 2, 3, 4, 5, 5, 6):
+        # The first batches are left unmerged, as after stops between storing and merging.
+        monkeypatch.setattr(AppendTable, "merge_every", 2 if batch_no > 3 else 99)
+        added = table.append(frame(spark, [("a", batch_no)], PAIR), batch_no)
+        assert_same_rows(added, [("a", batch_no)])
+        assert_same_rows(table.read(), [("a", n) for n in range(batch_no + 1)])
+    opened = {file.split("/out/")[-1].split("/attempt=")[0] for file in table.read().inputFiles()}
+    assert opened == {"merged/merged/batch=0", "merged/batch=2", "batch=6"}
+    assert table.next_batch_no() == 7
+    with pytest.raises(ValueError, match="lacks the batch before 8"):
+        table.append(frame(spark, [], PAIR), 8)
+
+
 def test_a_log_merges_its_batches_and_loses_no_row(spark, out):
     log = PartitionedLog(spark, out, "value int, part bigint")
     for batch_no in (0, 1, 2, 3, 3, 4, 5):
