@@ -2,7 +2,7 @@
 
 Both sides are reduced to one row per entity and query or profile before they meet, and an entity
 that only one side has is left out. A batch of queries is broadcast while it is small, so the
-profiles are only scanned. A larger one is shuffled, and adaptive execution splits hot entities.
+profiles are only scanned. A larger one is shuffled, with its hot entities salted.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,10 +15,11 @@ from reelmood.functions.gaussian import closeness, with_overlap
 from reelmood.functions.histograms import histogram_jaccard, single_value_jaccard
 from reelmood.functions.statistics import highest_first
 from reelmood.operators.facts import attach_labels, flatten_mentions, trim_entities
+from reelmood.operators.joins import salted_join
 from reelmood.operators.ordering import first_per_group, number_rows
 from reelmood.operators.queries import fold_queries, query_distributions
 from reelmood.schemas import ORIENTATIONS, REVIEW_KEY
-from reelmood.scratch import broadcast_if_small, measure
+from reelmood.scratch import Measured, measure
 
 PROFILE = ("orientation", "genre")
 MATCH_KEY = ("query_id", *PROFILE, "entity")
@@ -36,9 +37,9 @@ GAUSSIAN = Metric("avg_sent", closeness)
 JACCARD = Metric("sent_hist", single_value_jaccard)
 
 
-def match_folded(queries: DataFrame, profiles: DataFrame, metric: Metric) -> DataFrame:
+def match_folded(queries: Measured, profiles: DataFrame, metric: Metric) -> DataFrame:
     """Pair rows of (entity, query_sent) with the entries of that entity, and add `similarity`."""
-    matches = profiles.join(queries, "entity")
+    matches = _pair_by_entity(queries, profiles)
     return matches.withColumn("similarity", metric.score(metric.column, "query_sent"))
 
 
@@ -46,7 +47,7 @@ def match_gaussian(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Match folded queries, and rank each query's matches in a profile by their weight."""
     queries = measure(fold_queries(mentions))
     measures = ("tfidf", "avg_sent", "query_sent", "similarity")
-    matches = match_folded(queries.for_join(), profiles, GAUSSIAN).select(*MATCH_KEY, *measures)
+    matches = match_folded(queries, profiles, GAUSSIAN).select(*MATCH_KEY, *measures)
 
     # A query has no more matches in one profile than it has entities.
     largest_query = queries.frame.groupBy("query_id").count().agg(F.max("count")).first()[0]
@@ -57,13 +58,13 @@ def match_gaussian(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def match_jaccard(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Match folded queries by the overlap of their one value with each entry's histogram."""
-    matches = match_folded(broadcast_if_small(fold_queries(mentions)), profiles, JACCARD)
+    matches = match_folded(measure(fold_queries(mentions)), profiles, JACCARD)
     return matches.select(*MATCH_KEY, "tfidf", "query_sent", "similarity")
 
 
 def match_gaussian_unfolded(mentions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Match by the overlap of two normal distributions, fitted to all mentions on either side."""
-    pairs = profiles.join(broadcast_if_small(query_distributions(mentions)), "entity")
+    pairs = _pair_by_entity(measure(query_distributions(mentions)), profiles)
     entry, query = ("avg_sent", "std_sent"), ("query_avg", "query_std")
     return with_overlap(pairs.select(*MATCH_KEY, *entry, *query), entry, query)
 
@@ -73,10 +74,10 @@ def match_jaccard_unfolded(mentions: DataFrame, profiles: DataFrame) -> DataFram
 
     `n_profile` is given if the profiles have `num_sents`, which stored ones do not.
     """
-    queries = broadcast_if_small(query_distributions(mentions, histogram=True))
+    queries = measure(query_distributions(mentions, histogram=True))
     sizes = [F.col("num_sents").alias("n_profile")] if "num_sents" in profiles.columns else []
     similarity = histogram_jaccard("sent_hist", "query_hist").alias("similarity")
-    return profiles.join(queries, "entity").select(*MATCH_KEY, "n_query", *sizes, similarity)
+    return _pair_by_entity(queries, profiles).select(*MATCH_KEY, "n_query", *sizes, similarity)
 
 
 def compare_orientations(
@@ -92,7 +93,7 @@ def compare_orientations(
         return F.any_value(own, ignoreNulls=True).alias(side)
 
     entries = profiles.groupBy("genre", "entity").agg(*map(entry, ORIENTATIONS))
-    return entries.join(broadcast_if_small(fold_queries(mentions)), "entity").select(
+    return _pair_by_entity(measure(fold_queries(mentions)), entries).select(
         "query_id",
         "genre",
         "entity",
@@ -110,7 +111,7 @@ def profile_scores(
     """Per query and profile, the `n_shared` entities and the `score`, their weighted similarity."""
     weights = profiles.select(*PROFILE, "entity", "tfidf", metric.column)
     return (
-        match_folded(broadcast_if_small(queries), weights, metric)
+        match_folded(measure(queries), weights, metric)
         .groupBy(*keys, *PROFILE)
         .agg(
             F.count("*").alias("n_shared"),
@@ -154,5 +155,12 @@ def evaluate_matching(reviews: DataFrame, labels: DataFrame, profiles: DataFrame
     )
 
 
+def _pair_by_entity(queries: Measured, entries: DataFrame) -> DataFrame:
+    """An entity has one entry in each profile at most, but any number of queries."""
+    if queries.size.is_small:
+        return entries.join(queries.for_join(), "entity")
+    return salted_join(queries.frame, entries, ["entity"], queries.frame.columns)
+
+
 def _best_first() -> list[Column | str]:
     return [highest_first("score"), *PROFILE]

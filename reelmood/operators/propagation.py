@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.operators.facts import profile_facts
+from reelmood.operators.joins import join_measured
 from reelmood.schemas import BAG_KEY, CORPUS, REVIEW_KEY, UNKNOWN_GENRE
 from reelmood.scratch import Measured, materialize, measure
 
@@ -26,7 +27,7 @@ def propagate_genres(facts: DataFrame, iterations: int = 5) -> DataFrame:
     seeds, links = _graph(facts, _label_vectors(review_genres, genres, width), width)
 
     def to_reviews(entities: Measured) -> DataFrame:
-        linked = links.join(entities.for_join(), _ENTITY)
+        linked = join_measured(links, entities, _ENTITY, _REVIEW)
         return linked.groupBy(*_REVIEW).agg(_sum_vectors(width, "weight"))
 
     def there_and_back(reviews: Measured) -> DataFrame:
@@ -80,9 +81,8 @@ def _graph(facts: DataFrame, labels: Measured, width: int) -> tuple[Measured, Da
     )
     reached = unlabelled.reduced_to(unlabelled.frame.select(*_ENTITY).distinct())
     entities = measure(
-        facts.select(*_REVIEW, "entity")
+        join_measured(facts.select(*_REVIEW, "entity"), reached, _ENTITY, _REVIEW, "left_semi")
         .distinct()
-        .join(reached.for_join(), _ENTITY, "left_semi")
         .join(labels.for_join(), _REVIEW)
         .groupBy(*_ENTITY)
         .agg(_sum_vectors(width), F.count("*").alias("n_reviews"))
@@ -90,7 +90,7 @@ def _graph(facts: DataFrame, labels: Measured, width: int) -> tuple[Measured, Da
     sizes = unlabelled.frame.groupBy(*_REVIEW).agg(F.count("*").alias("n_entities"))
     weight = 1 / F.col("n_reviews") / F.col("n_entities")
     links = (
-        unlabelled.frame.join(entities.for_join(), _ENTITY)
+        join_measured(unlabelled.frame, entities, _ENTITY, _REVIEW)
         .join(unlabelled.reduced_to(sizes).for_join(), _REVIEW)
         .select(*_REVIEW, "entity", weight.alias("weight"))
     )

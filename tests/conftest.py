@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from reelmood import scratch
+from reelmood.operators import joins
 from reelmood.session import local_session
 from tests.awkward_data import awkward_tables
 from tests.support import write_tables
@@ -49,3 +51,18 @@ def configure(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def only_salt_splits(configure, monkeypatch):
+    """Keys of over 40 rows are hot, only their list is broadcast, and Spark splits none itself."""
+    configure(
+        {
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 16,
+        }
+    )
+    monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "broadcast_if_small", lambda hot: hot.hint("broadcast"))
+    monkeypatch.setattr(joins, "TASK_BYTES", 40 * joins.ROW_BYTES)

@@ -133,6 +133,11 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task(result: DataFrame) -> int:
+    """The most rows that one task of a result's last stage gives."""
+    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().sparkPlan().toString()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmood import scratch
 from reelmood.functions.mentions import mention
-from reelmood.operators import folding, lexicon, ordering
+from reelmood.operators import folding, joins, lexicon, ordering
 from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.matching import GAUSSIAN, match_folded
 from reelmood.operators.profiles import weighted_entries
@@ -19,6 +19,7 @@ from tests.support import (
     assert_scalable,
     expected_rows,
     final_plan,
+    largest_task,
     physical_plan,
     rows_of,
     sample_data,
@@ -31,6 +32,7 @@ QUERIES = named_queries()
 SIZE_DEPENDENT = [
     "annotate_queries",
     "build_genre_profiles",
+    "compare_orientations",
     "entity_polarity_contrast",
     "entity_sentiment_stats",
     "explain_genre_predictions",
@@ -39,6 +41,7 @@ SIZE_DEPENDENT = [
     "genre_tfidf_vectors",
     "incremental_failure_log",
     "lexicon_top_entities",
+    "match_jaccard_unfolded",
     "match_queries_gaussian",
     "propagate_genre_labels",
     "scan_review_files",
@@ -56,6 +59,7 @@ def nothing_is_small(configure, monkeypatch):
     )
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", -1)
+    monkeypatch.setattr(joins, "TASK_BYTES", 2 * joins.ROW_BYTES)
     monkeypatch.setattr(folding, "RUN_BITS", 2)
     monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", 0)
 
@@ -124,14 +128,15 @@ def test_a_hot_review_id_is_split_among_tasks(spark, awkward_dir, skew_is_notice
     assert "skew=true" in final_plan(facts)
 
 
-def test_an_entity_in_every_query_is_split_among_tasks(spark, awkward_dir, skew_is_noticed):
+def test_an_entity_in_every_query_is_split_among_tasks(spark, awkward_dir, only_salt_splits):
     queries = spark.range(30_000, numPartitions=8).select(
         F.xxhash64("id").alias("query_id"),
         F.when(F.col("id") % 3 == 0, "movie").otherwise(F.col("id").cast("string")).alias("entity"),
         F.sin("id").alias("query_sent"),
     )
     entries = weighted_entries(inputs.training_facts(spark, awkward_dir))
-    assert "skew=true" in final_plan(match_folded(queries, entries, GAUSSIAN))
+    matches = match_folded(scratch.measure(queries), entries, GAUSSIAN)
+    assert matches.count() >= max(10_000, 8 * largest_task(matches))
 
 
 def test_profiles_aggregate_before_the_shuffle_and_read_only_what_they_need(spark, awkward_dir):
