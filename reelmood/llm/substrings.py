@@ -10,12 +10,12 @@ blocks. So the search has three steps:
 3. Windows that an earlier document has as well are chained into maximal repeats.
 
 Anchors have short fingerprints, as a false hit only costs an extension. Extensions have 96 bits and
-more. Both travel as arrays, one row for each batch of texts and bucket of fingerprints. A batch
-settles among its own documents what it can and sends each fingerprint for one document only, so a
-passage that most documents share does not make its bucket large.
+more. Both meet in buckets of fingerprints. A batch of texts settles among its own documents what it
+can and sends each fingerprint for one document only, so a passage that most documents share does
+not make its bucket large.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from math import ceil
 
@@ -24,27 +24,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from reelmood.functions.arrays import bind
+from reelmood.llm.buckets import Buckets, Entries, unpack
 from reelmood.llm.columns import look_up
-from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, returning_memory
+from reelmood.llm.tasks import prepare_python_tasks
 from reelmood.llm.words import SPACE, SPACES, WORD, HashedWords, window_hashes
 from reelmood.scratch import measure
 
 # The kinds of entries: blocks to index, windows to look up, and what a batch has settled itself.
 _ANCHOR, _PROBE, _SETTLED = range(3)
 
-
-def _entries(**columns: pa.DataType) -> pa.Schema:
-    arrays = {name: pa.list_(kind) for name, kind in columns.items()}
-    return pa.schema({"bucket": pa.int32(), "kind": pa.int8(), **arrays})
-
-
 _HIT = {"doc_id": pa.int64(), "anchor": pa.int32()}
 _SPAN = {"doc_id": pa.int64(), "text_key": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
-_BLOCK_ENTRIES = _entries(**_HIT)
-_WINDOW_ENTRIES = _entries(**_SPAN, fingerprint=pa.int64(), check=pa.int32())
+_WINDOW = {**_SPAN, "fingerprint": pa.int64(), "check": pa.int32()}
 
 
 def remove_repeats(
@@ -86,38 +79,17 @@ def find_repeats(
     n_buckets = max(n_partitions, ceil(n_bytes / bucket_bytes))
     block = (min_words + 1) // 2
 
-    blocks = partial(_block_entries, block=block, n_buckets=n_buckets)
-    hits = _meet_in_buckets(texts, blocks, _BLOCK_ENTRIES, _probe_anchors, _HIT)
+    blocks = partial(_block_entries, block=block)
+    hits = Buckets(n_buckets, _HIT).meet(texts, blocks, _probe_anchors, _HIT)
     anchors = measure(hits.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
 
     hit_texts = texts.join(anchors.for_join(), "doc_id").withColumn("text_key", F.xxhash64("text"))
-    windows = partial(_window_entries, block=block, width=min_words, n_buckets=n_buckets)
+    windows = partial(_window_entries, block=block, width=min_words)
     later = partial(_later_windows, width=min_words)
-    return _chain(_meet_in_buckets(hit_texts, windows, _WINDOW_ENTRIES, later, _SPAN))
-
-
-def _meet_in_buckets(
-    texts: DataFrame,
-    entries_of: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
-    entries: pa.Schema,
-    resolve: Callable[[pa.Table], pa.Table],
-    result: dict[str, pa.DataType],
-) -> DataFrame:
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in balanced_slices(pc.binary_length(batch["text"]).to_numpy()):
-                yield from entries_of(batch[part])
-
-    def gather(bucket: pa.Table) -> pa.Table:
-        return resolve(bucket)
-
-    # Where an entry goes depends on its batch, so a task that is run again must form the same ones.
-    ordered = texts.sortWithinPartitions("doc_id", "text")
-    buckets = ordered.mapInArrow(spread, from_arrow_schema(entries)).groupBy("bucket")
-    return buckets.applyInArrow(gather, from_arrow_schema(pa.schema(result)))
+    return _chain(Buckets(n_buckets, _WINDOW).meet(hit_texts, windows, later, _SPAN))
 
 
-def _block_entries(batch: pa.RecordBatch, block: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _block_entries(batch: pa.RecordBatch, block: int) -> Iterator[Entries]:
     """A batch's blocks with their first holders, and its rolling windows with their last."""
     words = HashedWords.of(batch["text"])
     at = words.window_starts(block)
@@ -125,26 +97,24 @@ def _block_entries(batch: pa.RecordBatch, block: int, n_buckets: int) -> Iterato
     coded = pa.array(window_hashes(words.hashes, block)[at]).dictionary_encode()
     hashes, group = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     first, last = (_per_group(pick, holders, group) for pick in (np.minimum, np.maximum))
-    anchors, buckets = hashes.astype(np.int32), hashes >> np.uint64(32)
+    anchors, keys = hashes.astype(np.int32), hashes >> np.uint64(32)
 
-    pack = partial(_pack, _BLOCK_ENTRIES, n_buckets)
     is_block = words.place_in_text(at) % block == 0
     indexed = np.unique(group[is_block])
-    yield pack(_ANCHOR, buckets[indexed], doc_id=first[indexed], anchor=anchors[indexed])
-    yield pack(_PROBE, buckets, doc_id=last, anchor=anchors)
+    yield Entries(_ANCHOR, keys[indexed], {"doc_id": first[indexed], "anchor": anchors[indexed]})
+    yield Entries(_PROBE, keys, {"doc_id": last, "anchor": anchors})
 
     # Extending a run of hits at its ends and at every block reaches all that each of them would.
     shared = np.flatnonzero((first < last)[group])
     starts_run, ends_run = _runs(words, at[shared])
     shared = shared[starts_run | ends_run | is_block[shared]]
-    settled = holders[shared]
-    yield pack(_SETTLED, _scatter(settled), doc_id=settled, anchor=anchors[group[shared]])
+    settled = {"doc_id": holders[shared], "anchor": anchors[group[shared]]}
+    yield Entries(_SETTLED, _scatter(settled["doc_id"]), settled)
 
 
-@returning_memory()
 def _probe_anchors(bucket: pa.Table) -> pa.Table:
     """Both sides of every hit of a window on a block of an earlier document."""
-    blocks, probes, settled = (_unpack(bucket, kind, *_HIT) for kind in (_ANCHOR, _PROBE, _SETTLED))
+    blocks, probes, settled = (unpack(bucket, kind, *_HIT) for kind in (_ANCHOR, _PROBE, _SETTLED))
     # A lookup finds the first of equal anchors, which is then the one of the smallest document.
     blocks = blocks.sort_by("doc_id")
     found = pc.index_in(probes["anchor"], blocks["anchor"].combine_chunks())
@@ -153,9 +123,7 @@ def _probe_anchors(bucket: pa.Table) -> pa.Table:
     return pa.concat_tables([owners, probes.filter(is_hit), settled])
 
 
-def _window_entries(
-    batch: pa.RecordBatch, block: int, width: int, n_buckets: int
-) -> Iterator[pa.RecordBatch]:
+def _window_entries(batch: pa.RecordBatch, block: int, width: int) -> Iterator[Entries]:
     """The windows of full width that hold a hit."""
     words = HashedWords.of(batch["text"])
     anchors = pa.array(window_hashes(words.hashes, block).astype(np.int32))
@@ -174,23 +142,22 @@ def _window_entries(
     }
     later = _has_earlier_holder(windows["fingerprint"], windows["check"], windows["doc_id"])
 
-    pack = partial(_pack, _WINDOW_ENTRIES, n_buckets)
     unsettled = {name: values[~later] for name, values in windows.items()}
-    yield pack(_PROBE, more[~later] >> np.uint64(32), **unsettled)
+    yield Entries(_PROBE, more[~later] >> np.uint64(32), unsettled)
 
     first, last = (np.flatnonzero(later)[end] for end in _runs(words, at[later]))
     spans = {name: windows[name][first] for name in ("doc_id", "text_key", "start")}
-    yield pack(_SETTLED, _scatter(spans["doc_id"]), **spans, stop=windows["start"][last] + width)
+    spans["stop"] = windows["start"][last] + width
+    yield Entries(_SETTLED, _scatter(spans["doc_id"]), spans)
 
 
-@returning_memory()
 def _later_windows(bucket: pa.Table, width: int) -> pa.Table:
     """The windows that an earlier document has too."""
-    windows = _unpack(bucket, _PROBE, "doc_id", "text_key", "start", "fingerprint", "check")
+    windows = unpack(bucket, _PROBE, "doc_id", "text_key", "start", "fingerprint", "check")
     compared = (windows[name].to_numpy() for name in ("fingerprint", "check", "doc_id"))
     later = windows.select(["doc_id", "text_key", "start"]).filter(_has_earlier_holder(*compared))
     spans = later.append_column("stop", pa.array(later["start"].to_numpy() + width))
-    return pa.concat_tables([spans, _unpack(bucket, _SETTLED, *_SPAN)])
+    return pa.concat_tables([spans, unpack(bucket, _SETTLED, *_SPAN)])
 
 
 def _chain(spans: DataFrame) -> DataFrame:
@@ -248,23 +215,3 @@ def _runs(words: HashedWords, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _scatter(doc_ids: np.ndarray) -> np.ndarray:
     """Settled entries only pass through, so they go by document, whatever the ids' stride."""
     return doc_ids % (2**31 - 1)
-
-
-def _pack(
-    schema: pa.Schema, n_buckets: int, kind: int, keys: np.ndarray, **columns: np.ndarray
-) -> pa.RecordBatch:
-    """One row of arrays for each bucket. Entries keep their order, in which they compress well."""
-    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
-    order = np.argsort(buckets, kind="stable")
-    buckets = buckets[order].astype(np.int32)
-    starts = np.flatnonzero(np.diff(buckets, prepend=-1))
-    offsets = np.append(starts, len(order)).astype(np.int32)
-    rows = {field.name: pa.nulls(len(starts), field.type) for field in schema}
-    rows |= {"bucket": buckets[starts], "kind": np.full(len(starts), kind, np.int8)}
-    rows |= {name: pa.ListArray.from_arrays(offsets, x[order]) for name, x in columns.items()}
-    return pa.record_batch(rows, schema=schema)
-
-
-def _unpack(bucket: pa.Table, kind: int, *columns: str) -> pa.Table:
-    rows = bucket.filter(pc.equal(bucket["kind"], kind))
-    return pa.table({name: rows[name].combine_chunks().flatten() for name in columns})

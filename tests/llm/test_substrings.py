@@ -5,7 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from reelmood.llm import substrings
+from reelmood.llm import buckets, substrings
 from reelmood.llm.queries import remove_repeated_passages
 from reelmood.llm.substrings import remove_repeats
 from reelmood.plans.catalog import sql_for
@@ -53,6 +53,26 @@ def test_chance_repeats_in_a_tiny_vocabulary(spark, width, vocabulary):
     assert 10 < sum(row["n_removed"] > 0 for row in found) < len(rows)
 
 
+@pytest.mark.parametrize("fan_out", [5, 12])
+def test_repeats_are_the_same_when_entries_take_several_shuffles(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(buckets, "MAX_FAN_OUT", fan_out)
+    draw = random.Random(fan_out)
+    rows = [(n, " ".join(draw.choices("abc", k=draw.randrange(40)))) for n in range(-20, 100)]
+    docs = frame(spark, rows, DOCS).repartition(6)
+    found = assert_like_brute_force(docs, rows, 7, bucket_bytes=70)
+    assert 10 < sum(row["n_removed"] > 0 for row in found) < len(rows)
+
+
+def test_a_batch_makes_few_rows_among_millions_of_buckets():
+    many = buckets.Buckets(12_000_000, substrings._HIT)
+    batch = pa.record_batch({"doc_id": [0], "text": [prose(150_000, 0)]})
+    _, probes, _ = substrings._block_entries(batch, block=25)
+    assert many._range_widths() == [3465, 1]
+    sent = [many._pack(probes, 3465, sender) for sender in (1, 2)]
+    assert len(sent[0]) <= 3465 and len(sent[0]["target"].flatten()) == len(probes.keys)
+    assert set(sent[0]["bucket"].to_pylist()).isdisjoint(sent[1]["bucket"].to_pylist())
+
+
 def test_fifty_words_are_found_at_every_alignment_and_forty_nine_stay(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     rows = []
@@ -89,9 +109,8 @@ def test_awkward_rows_long_texts_and_a_passage_in_many_documents(spark):
 
 def test_a_batch_probes_with_a_common_passage_only_once():
     batch = pa.record_batch({"doc_id": range(1000), "text": [prose(60, 0)] * 1000})
-    anchors, probes, settled = substrings._block_entries(batch, block=25, n_buckets=8)
-    assert (len(anchors["anchor"].flatten()), len(probes["anchor"].flatten())) == (2, 36)
-    assert len(settled["anchor"].flatten()) == 3 * 1000
+    anchors, probes, settled = substrings._block_entries(batch, block=25)
+    assert (len(anchors.keys), len(probes.keys), len(settled.keys)) == (2, 36, 3 * 1000)
 
 
 def test_the_query_equals_its_sql(spark):
