@@ -5,7 +5,8 @@ from itertools import cycle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.scratch import Measured, broadcast_if_small, measure
+from reelmood.operators.joins import join_measured
+from reelmood.scratch import Measured, measure
 
 
 def connected_components(edges: DataFrame) -> Measured:
@@ -25,19 +26,21 @@ def connected_components(edges: DataFrame) -> Measured:
 
 def _large_star(links: Measured) -> DataFrame:
     """Hand each node's larger neighbours to its smallest one."""
-    moved = links.frame.join(_lowest_roots(links, "root"), "root", "left")
+    moved = _with_lowest_root(links, "root", "left")
     return _tidy(moved.select("node", F.coalesce("lowest", "root")))
 
 
 def _small_star(links: Measured) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
-    moved = links.frame.join(_lowest_roots(links, "node"), "node")
+    moved = _with_lowest_root(links, "node", "inner")
     return _tidy(moved.select(F.explode(F.array("node", "root")), "lowest"))
 
 
-def _lowest_roots(links: Measured, key: str) -> DataFrame:
-    per_node = links.frame.groupBy(F.col("node").alias(key))
-    return broadcast_if_small(per_node.agg(F.min("root").alias("lowest")))
+def _with_lowest_root(links: Measured, end: str, how: str) -> DataFrame:
+    """Add the `lowest` root that one end of each link has. A hub's links go to many tasks."""
+    per_node = links.frame.groupBy(F.col("node").alias(end))
+    lowest = measure(per_node.agg(F.min("root").alias("lowest")))
+    return join_measured(links.frame, lowest, [end], ["node", "root"], how)
 
 
 def _tidy(pairs: DataFrame) -> DataFrame:

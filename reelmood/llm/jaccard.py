@@ -29,7 +29,8 @@ from reelmood.llm.components import connected_components
 from reelmood.llm.lsh_forest import Forest, Similarity, spare_bits
 from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, spread_by
 from reelmood.llm.words import WORD
-from reelmood.scratch import broadcast_if_small, materialize, measure
+from reelmood.operators.joins import join_measured, salted_join
+from reelmood.scratch import Measured, broadcast_if_small, materialize, measure
 
 BLOCK_BYTES = 2 * 1024**2
 
@@ -104,25 +105,25 @@ class _Join:
     def classes(self, core_from: float) -> DataFrame:
         """`core_from` is the Jaccard index with its family's head that puts a text in the core."""
         candidates = self._with_cores(core_from)
-        cores = candidates.where(F.col("core").isNotNull())
-        sizes = broadcast_if_small(cores.groupBy("core").agg(F.sum("n_copies").alias("n_docs")))
+        cores = candidates.select("doc_id", "core", "n_copies").dropna()
+        sizes = measure(cores.groupBy("core").agg(F.sum("n_copies").alias("n_docs")))
         found = materialize(
             self.search(candidates, _sum_up_links, "node long, root long, n_links long").union(
-                cores.join(sizes, "core").selectExpr("doc_id", "core", "n_docs - n_copies")
+                _attach(cores, sizes, "core").selectExpr("doc_id", "core", "n_docs - n_copies")
             )
         )
         roots = connected_components(found.select("node", "root")).frame
-        linked = broadcast_if_small(
+        linked = measure(
             found.select("node", "n_links")
             .unionByName(roots, allowMissingColumns=True)
             .groupBy(F.col("node").alias("copy_of"))
             .agg(F.min("root").alias("root"), F.sum("n_links").alias("n_links"))
         )
         n_links = F.zeroifnull(F.col("n_copies") - 1) + F.zeroifnull("n_links")
+        members = _attach(self._members, self._originals, "digest", how="left")
+        members = members.withColumn("copy_of", F.coalesce("copy_of", "doc_id"))
         return (
-            self._members.join(self._originals.for_join(), "digest", "left")
-            .withColumn("copy_of", F.coalesce("copy_of", "doc_id"))
-            .join(linked, "copy_of", "left")
+            _attach(members, linked, "copy_of", how="left")
             .withColumns({"class_id": F.coalesce("root", "copy_of"), "n_links": n_links})
             .select("doc_id", "class_id", "n_links", "copy_of", "digest", "n_rows")
         )
@@ -162,7 +163,7 @@ class _Join:
             .where(F.col("first") < F.col("last"))
         )
         sharing = (
-            nodes.join(broadcast_if_small(shared.drop("last")), "node")
+            _attach(nodes, measure(shared.drop("last")), "node")
             .groupBy("doc_id", "digest", "n_copies")
             .agg(F.collect_set("node").alias("nodes"), F.min("first").alias("family"))
         )
@@ -179,10 +180,13 @@ class _Join:
         def jaccard(texts: pa.Array, heads: pa.Array) -> pa.Array:
             return pa.array(similarity.jaccard_of_pairs(texts, heads), pa.float64())
 
+        families = broadcast_if_small(self.candidates.select("family").distinct())
         heads = self.candidates.selectExpr("doc_id AS family", "text AS head", "weight AS size")
+        heads = heads.join(families, "family", "left_semi")
+        weight = F.col("weight")
+        pairs = salted_join(self.candidates, heads, ["family"], ["doc_id"], content_bytes=weight)
         # A much longer head is not worth sending; such a text is left to the tiles like any other.
-        pairs = self.candidates.join(heads, "family").where(F.col("size") <= 2 * F.col("weight"))
-        close = pairs.where(jaccard("text", "head") >= core_from)
+        close = pairs.where(F.col("size") <= 2 * weight).where(jaccard("text", "head") >= core_from)
         cores = broadcast_if_small(close.select("doc_id", F.col("family").alias("core")))
         return self.candidates.join(cores, "doc_id", "left")
 
@@ -197,23 +201,27 @@ class _Join:
         weights = grouped.groupBy("group").agg(F.sum("weight").alias("group_weight"))
         part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("group_weight") / self._block_bytes))
         placed = (
-            grouped.join(broadcast_if_small(weights), "group")
+            _attach(grouped, measure(weights), "group")
             .withColumn("block", F.xxhash64("group", part))
             .select("doc_id", "group", "block", F.explode("nodes").alias("node"))
         )
         present = placed.groupBy("node", "group", "block").count()
         blocks = measure(present.withColumnsRenamed({"group": "met", "block": "other"}))
         groups = blocks.reduced_to(blocks.frame.select("node", "met").distinct())
+        is_own_core = (F.col("met") == F.col("group")) & F.col("group.is_core")
         return (
-            placed.join(groups.for_join(), "node")
-            .where((F.col("met") != F.col("group")) | ~F.col("group.is_core"))
-            .join(blocks.for_join(), ["node", "met"])
+            _attach(_attach(placed, groups, "node").where(~is_own_core), blocks, "node", "met")
             .where((F.col("other") != F.col("block")) | (F.col("count") > 1))
             .groupBy("doc_id", "block")
             .agg(F.collect_set("other").alias("meets"))
         )
 
 
+def _attach(texts: DataFrame, table: Measured, *keys: str, how: str = "inner") -> DataFrame:
+    """Join by keys that any number of documents may share."""
+    return join_measured(texts, table, keys, ["doc_id"], how)
+
+
 def _digest() -> Column:
     """128 bits that identify a text, or null if it has no word."""
     return F.when(F.col("text").rlike(WORD), F.unhex(F.substring(F.sha2("text", 256), 1, 32)))

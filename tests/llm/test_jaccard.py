@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -106,6 +107,14 @@ def test_a_large_group_of_close_copies_is_counted_without_comparing_pairs(spark,
     assert n_tiled == [0]
 
 
+def test_hot_copies_and_families_are_salted_without_a_change(spark, rows, only_salt_splits):
+    rows = rows + [(1000 + n, prose(40, "copied") if n % 3 else None) for n in range(150)]
+    links = [link[:2] for link in all_links(rows)]
+    roots, n_links = smallest_connected(dict(rows), links), Counter(np.ravel(links).tolist())
+    classes = similarity_classes(frame(spark, rows, DOCS), block_bytes=50_000).drop("copy_of")
+    assert_same_rows(classes, [(n, roots[n], n_links[n]) for n, _ in rows])
+
+
 def test_prefixes_collide_as_often_as_the_recall_bound_assumes():
     similarity = Similarity()
     texts = [" ".join(words(prose(104, n))[:length]) for n in range(600) for length in (104, 84)]
