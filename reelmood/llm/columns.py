@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmood.operators.joins import join_measured
 from reelmood.scratch import Measured
 
 
@@ -23,14 +24,27 @@ def look_up(
 ) -> tuple[DataFrame, str]:
     """Join the matching row of `table` as one struct column, and tell that column's name.
 
-    `keys` maps columns of `table` to expressions over `rows`. The table is broadcast while it is
-    small. Beyond that both sides are plain shuffles, whose hot keys adaptive execution splits.
+    `keys` maps columns of `table` to expressions that identify one of `rows`. The table is
+    broadcast while it is small, and shuffled beyond that.
     """
     name = unused_name(rows, "found")
     side = table.view(table.frame.select(F.struct("*").alias(name))).for_join()
     return rows.join(side, [key == F.col(name)[field] for field, key in keys.items()], how), name
 
 
+def look_up_group(
+    rows: DataFrame, table: Measured, field: str, key: Column, identity: Column, content: str
+) -> tuple[DataFrame, str]:
+    """Like `look_up`, by one `key` that any share of the rows may have.
+
+    If the table is shuffled, a key with many bytes in the column `content` is salted by `identity`.
+    """
+    name, group, salt = (unused_name(rows, wanted) for wanted in ("found", "group", "salt"))
+    side = table.view(table.frame.select(F.col(field).alias(group), F.struct("*").alias(name)))
+    keyed, n_bytes = rows.withColumn(group, key), F.octet_length(content)
+    return join_measured(keyed, side, [group], [identity], "left", n_bytes, salt).drop(group), name
+
+
 def computed_once(rows: DataFrame, name: str, value: Column) -> tuple[DataFrame, str]:
     """Add `value` as a working column that the optimizer cannot inline, and tell its name.
 

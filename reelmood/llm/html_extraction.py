@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmood.llm.columns import look_up
+from reelmood.llm.columns import look_up_group
 from reelmood.llm.html_tree import parse_page
 from reelmood.llm.tasks import prepare_python_tasks
 from reelmood.llm.words import text_or_empty
@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     prepare_python_tasks(pages.sparkSession)
     wrappers = measure(induce_wrappers(pages) if wrappers is None else wrappers)
-    wrapped, found = look_up(pages, wrappers, host=host_of("url"))
+    identity = F.xxhash64("url", "html")
+    wrapped, found = look_up_group(pages, wrappers, "host", host_of("url"), identity, "html")
     text = extract(text_or_empty("html"), F.col(found).wrapper)
     return wrapped.withColumn("text", text).drop(found)
 

@@ -15,7 +15,8 @@ from math import isfinite
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmood.llm.columns import look_up
+from reelmood.llm.columns import look_up_group
+from reelmood.operators.joins import join_measured
 from reelmood.scratch import Measured, materialize, measure
 
 ANY = "*"
@@ -78,7 +79,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: str = "n_tokens") -> Da
     )
     plan = measure(leaves.frame.join(_prefix_ends(points, leaves, recipe.seed), "path", "left"))
 
-    planned, found = look_up(docs, plan, "inner", path=recipe.leaf())
+    planned, found = look_up_group(docs, plan, "path", recipe.leaf(), identity, "text")
     leaf = F.col(found)
     in_prefix = _order_key(identity, leaf.epochs, recipe.seed) < leaf.end_key
     uses = leaf.epochs + F.when(in_prefix, 1).otherwise(0)
@@ -146,7 +147,7 @@ def _prefix_ends(points: DataFrame, leaves: Measured, seed: int) -> DataFrame:
     key = _order_key(F.col("identity"), F.col("epochs"), seed)
     stretch = F.floor(key / 2.0**_ORDER_BITS * F.sqrt("n_docs"))
     ordered = (
-        points.join(leaves.for_join(), "path")
+        join_measured(points, leaves, ["path"], ["identity"])
         .where(F.col("rest") > 0)
         .select("path", "tokens", "rest", key.alias("key"), stretch.alias("stretch"))
     )

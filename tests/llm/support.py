@@ -40,7 +40,7 @@ AWKWARD_TEXTS = (
 # Names that operators use for their own working columns, and names that need quoting.
 CLASHING_NAMES = (
     "_found __found _words _windows _lines _range _fields _ids key size path tokens rank draw "
-    "digest block node spans host wrapper count position a.b"
+    "_group _salt digest block node spans host wrapper count position a.b"
 ).split()
 
 

@@ -16,7 +16,7 @@ from tests.llm.support import (
     read_rows,
     with_clashing_columns,
 )
-from tests.support import assert_same_rows, frame, records, sample_data
+from tests.support import assert_same_rows, frame, largest_task, records, sample_data
 
 LEGAL = prose(300, "legal")
 
@@ -132,6 +132,16 @@ def test_a_hot_host_nulls_and_repeated_rows(spark):
     assert row["text"] == "\n".join(article(777))
 
 
+def test_a_hot_host_is_dealt_to_many_tasks_when_wrappers_are_shuffled(spark, only_salt_splits):
+    rows = [(n, f"https://hot.example/{n}", unmarked_page(n)) for n in range(200)]
+    found = extract_main_text(with_clashing_columns(frame(spark, rows, TABLES["pages"])))
+    assert largest_task(found) < 50
+    pages = records(found)
+    assert keeps_clashing_columns(pages)
+    expected = [(n, "\n".join(article(n))) for n in range(200)]
+    assert_same_rows([(page["page_id"], page["text"]) for page in pages], expected)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_the_query_returns_the_articles_of_the_sample(spark, scale):
     expected = []
