@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from reelmood.llm.multiprobe import HashFamily, tune_family
 from reelmood.llm.tasks import joined_ranges, prepare_python_tasks, spread_by
+from reelmood.operators.joins import join_measured
 from reelmood.operators.ordering import top_k
-from reelmood.scratch import broadcast_if_small, materialize
+from reelmood.scratch import broadcast_if_small, materialize, measure
 
 # Scores from a matrix product may be off by this much, so closer ones are computed again.
 _ROUNDING = 1e-9
@@ -94,11 +95,28 @@ class VectorIndex:
     def _stored_queries(self, queries: DataFrame) -> DataFrame:
         return materialize(_usable(queries).where(F.size("embedding") == self.dimension))
 
+    def _contenders(self, k: int) -> DataFrame:
+        """All rows but those that equal vectors outrank for every possible query.
+
+        Ties go to the smaller id, and one of the copies may be the query itself. So the first k + 1
+        copies of a vector give exactly the results that all of them would, at no quadratic cost.
+        """
+        keyed = self.vectors.withColumn("key", F.xxhash64("embedding"))
+        crowded = measure(keyed.groupBy("key").count().where(F.col("count") > k + 1))
+        if not crowded.n_rows:
+            return self.vectors
+        copies, others = (
+            join_measured(keyed, crowded, ["key"], ["vec_id"], how).drop("key")
+            for how in ("left_semi", "left_anti")
+        )
+        firsts = top_k(copies, ["embedding"], ["vec_id"], k + 1).drop("rank")
+        return others.unionByName(materialize(firsts))
+
     def _search(self, queries: DataFrame, k: int, family: HashFamily) -> DataFrame:
         if k < 1:
             raise ValueError("k is at least 1")
         shards_per_table = 1 + self.n_vectors // self.tile_rows
-        entries, visits = _route(self.vectors, queries, family, shards_per_table)
+        entries, visits = _route(self._contenders(k), queries, family, shards_per_table)
 
         def n_cuts(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("shard").agg(F.ceil(F.count("*") / self.tile_rows).alias(name))

@@ -83,6 +83,15 @@ def test_copies_of_one_vector_rank_by_id(spark, clustered):
     assert_same_rows(found, [(6, 1, 0, 1.0), (6, 2, 3, 1.0), (6, 3, 9, 1.0)])
 
 
+def test_a_crowd_of_copies_costs_no_more_than_a_few_and_changes_no_result(spark):
+    # A copy along an axis makes the ties between copies exact in the brute-force search too.
+    vectors = np.random.default_rng(2).integers(1, 1000, (300, 6)).astype(float)
+    vectors[::3] = [1, 0, 0, 0, 0, 0]
+    index = VectorIndex.of(frame(spark, enumerate(vectors.tolist()), VECTORS))
+    assert index._contenders(5).count() == 200 + 6
+    assert_same_rows(index.search_exactly(index.vectors, 5), brute_force(vectors, range(300), 5))
+
+
 def test_the_query_reaches_its_recall_with_exact_scores(spark):
     data = sample_data("sf0.1")
     rows = sorted(read_rows(data, "embeddings"), key=lambda row: row["vec_id"])
