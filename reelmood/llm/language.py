@@ -29,6 +29,7 @@ MAX_NGRAM = 4
 
 _FEATURE_BITS = 17
 _N_FEATURES = 2**_FEATURE_BITS
+_CENTROID_BYTES = 4 * _N_FEATURES
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _GAP = ord(" ")
 # Characters whose n-grams are held in memory at a time.
@@ -75,16 +76,24 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_examples: int = 1000, n_centroids: int = 4, seed: int = 0
+    docs: DataFrame,
+    max_examples: int = 1000,
+    n_centroids: int = 4,
+    seed: int = 0,
+    max_model_bytes: int = 512 * 1024**2,
 ) -> LanguageModel:
     """Learn up to `n_centroids` centroids for each `lang` from the whole texts of its examples.
 
     A language has at most `max_examples` examples, chosen by hash, and is clustered in a task of
-    its own. Rows with a null `lang` or without a letter are no examples.
+    its own. Rows with a null `lang` or without a letter are no examples. Every executor gets the
+    model, so it is refused before the fit if it could outgrow `max_model_bytes`.
     """
     prepare_python_tasks(docs.sparkSession)
     examples = materialize(_sample(docs, max_examples, seed).mapInArrow(_describe, _EXAMPLE))
-    idf = _inverse_frequencies(examples)
+    n_examples, n_languages = examples.agg(F.count("*"), F.count_distinct("lang")).first()
+    if n_languages * n_centroids * _CENTROID_BYTES > max_model_bytes:
+        raise ValueError(f"{n_languages} languages need fewer centroids or more max_model_bytes")
+    idf = _inverse_frequencies(examples, n_examples)
 
     def fit(table: pa.Table) -> pa.Table:
         return _fit_language(table, idf, n_centroids)
@@ -143,11 +152,11 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(described).filter(np.array(lengths) > 0)
 
 
-def _inverse_frequencies(examples: DataFrame) -> np.ndarray:
+def _inverse_frequencies(examples: DataFrame, n_examples: int) -> np.ndarray:
     found = examples.select(F.explode("features").alias("feature")).groupBy("feature").count()
     features, counts = found.toArrow().columns
     holders = np.bincount(features.to_numpy(), counts.to_numpy(), _N_FEATURES)
-    return (1 + np.log((1 + examples.count()) / (1 + holders))).astype(np.float32)
+    return (1 + np.log((1 + n_examples) / (1 + holders))).astype(np.float32)
 
 
 @cache

@@ -52,6 +52,12 @@ def test_a_label_with_two_scripts_gets_a_centroid_for_each(spark, model):
     assert set(n_centroids) == {"one", "two"} and n_centroids["two"] > 1
 
 
+def test_a_model_too_large_to_send_is_refused(spark):
+    docs = frame(spark, [(n, "some words", f"lang{n}") for n in range(257)], f"{DOCS}, lang string")
+    with pytest.raises(ValueError, match="257 languages"):
+        fit_language_model(docs)
+
+
 def test_foreign_texts_are_rejected_and_short_familiar_ones_are_not(spark, model):
     foreign = [invented_language(x, 200, 0) for x in ("xy qua fij wch yh", "αβ γδ εζ")]
     found = verdicts(spark, model, [*foreign, "kalo", "dos vut"])
