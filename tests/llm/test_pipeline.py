@@ -1,12 +1,15 @@
 """The stages on planted cases, and every query on empty tables and without broadcasts."""
 
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 
 import corpus_pipeline
 from reelmood import scratch
 from reelmood.llm import queries
 from reelmood.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from reelmood.operators import joins
 from tests.llm.support import (
     AWKWARD_TEXTS,
     TABLES,
@@ -90,6 +93,21 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     assert not any(side_by_side(lambda query: query(spark, data).collect(), QUERIES).values())
 
 
+def test_results_are_the_same_when_shuffle_output_is_lost(spark):
+    def run_all():
+        return side_by_side(lambda query: query(spark, sample_data("sf0.001")).toArrow(), QUERIES)
+
+    usual, outputs = run_all(), spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    with ThreadPoolExecutor(1) as pool:
+        disturbed = pool.submit(run_all)
+        # This is how Spark registers a lost executor. It gives a stage four tries.
+        for _ in range(3):
+            time.sleep(2)
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    for query, result in disturbed.result().items():
+        assert_same_rows(result, usual[query])
+
+
 def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(
     spark, monkeypatch, configure
 ):
@@ -99,6 +117,7 @@ def test_results_are_the_same_when_no_table_is_small_enough_to_broadcast(
 
     usual = run_all()
     monkeypatch.setattr(scratch, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "TASK_BYTES", 30 * joins.ROW_BYTES)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "5"})
     for query, result in run_all().items():
         assert_same_rows(result, usual[query])
