@@ -9,8 +9,8 @@ token before it. Reading those back from the end gives the ids without replaying
 import json
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 from math import inf
 from pathlib import Path
@@ -28,11 +28,14 @@ from reelmood.llm.tasks import balanced_slices, prepare_python_tasks, returning_
 from reelmood.llm.tokenizer_files import has_plain_added_tokens
 from reelmood.llm.words import text_or_empty
 
-# What a task may spend on remembering pieces and token pairs, and what one of each costs.
-_MEMORY_BYTES = 32 * 1024**2
-_PIECE_BYTES, _PAIR_BYTES = 120, 50
+_IDS = pa.list_(pa.int32())
+# What a task may spend on remembering pieces, and in how many arrays.
+_MEMORY_BYTES = 12 * 1024**2
+_MAX_CHUNKS = 128
+# The token pairs that a task remembers. A prime, as a pair's number modulo this is its slot.
+_PAIR_SLOTS = 2**19 - 1
 # The characters after which a long text is cut.
-_SEGMENT = 2**18
+_SEGMENT = 2**16
 # The bytes that a byte-level vocabulary writes as themselves. The others count up from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -45,11 +48,11 @@ def encode_texts(
     Nothing is added, padded or cut off. The string of a special token becomes that token. A null
     or empty text has no ids. Rows are independent, so repeated rows simply stay repeated.
     """
-    definition = _read_definition(tokenizer)
+    vocabulary = Vocabulary.read(tokenizer)
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return _encode_batches(definition, batches)
+        return _encode_batches(vocabulary, batches)
 
     prepare_python_tasks(docs.sparkSession)
     encoded, ids = computed_once(docs, "ids", encode(text_or_empty(text)))
@@ -63,11 +66,11 @@ def decode_tokens(
 
     Null and unknown ids spell nothing, as does a null array. Broken UTF-8 becomes U+FFFD.
     """
-    definition = _read_definition(tokenizer)
+    vocabulary = Vocabulary.read(tokenizer)
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(Decoder(json.loads(definition)).decode, batches)
+        return map(vocabulary.decode, batches)
 
     prepare_python_tasks(docs.sparkSession)
     return docs.withColumn(output, decode(ids))
@@ -78,40 +81,73 @@ def encode_and_decode(docs: DataFrame, tokenizer: Path | str, text: str = "text"
 
     It also adds `token_bytes`, the ids as training files hold them: 32 bits each, little-endian.
     """
-    definition = _read_definition(tokenizer)
+    vocabulary = Vocabulary.read(tokenizer)
 
     @F.arrow_udf("token_ids array<int>, token_bytes binary, decoded_text string")
     def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(json.loads(definition))
-        for ids in _encode_batches(definition, batches):
+        for ids in _encode_batches(vocabulary, batches):
             packed = [row.astype("<u4").tobytes() for row in ids.to_numpy(zero_copy_only=False)]
-            columns = [ids, pa.array(packed, pa.binary()), decoder.decode(ids)]
+            columns = [ids, pa.array(packed, pa.binary()), vocabulary.decode(ids)]
             yield pa.StructArray.from_arrays(columns, ["token_ids", "token_bytes", "decoded_text"])
 
     prepare_python_tasks(docs.sparkSession)
     return with_fields(docs, round_trip(text_or_empty(text)))
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer as flat arrays. It travels with the tasks, so executors need no file."""
+
+    ids: pa.Array
+    # The bytes of each of `ids`.
+    spellings: pa.Array
+    # One row for each merge, in order: the ids of its two halves and of the token it makes.
+    merges: np.ndarray
+    special_ids: dict[str, int]
+
+    @classmethod
+    def read(cls, tokenizer: Path | str) -> "Vocabulary":
+        config = json.loads(Path(tokenizer).read_text(encoding="utf-8"))
+        if not _is_plain_byte_level(config):
+            raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
+        ids, alphabet = config["model"]["vocab"], _byte_alphabet()
+        special = {token["content"]: token["id"] for token in config["added_tokens"]}
+        spellings = {
+            number: bytes(alphabet[symbol] for symbol in token)
+            for token, number in ids.items()
+            if token not in special
+        } | {number: token.encode() for token, number in special.items()}
+        pairs = (x.split(" ") if isinstance(x, str) else x for x in config["model"]["merges"])
+        merges = np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32)
+        return cls(pa.array(spellings, pa.int32()), pa.array(spellings.values()), merges, special)
+
+    def decode(self, sequences: pa.ListArray) -> pa.Array:
+        tokens = self.spellings.take(pc.index_in(sequences.values, self.ids)).fill_null(b"")
+        spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
+        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
+
+
 class PrefixEncoder:
-    """Encodes texts with one vocabulary. Tokens are strings in the byte-level alphabet."""
-
-    def __init__(self, config: dict):
-        self._ids = config["model"]["vocab"]
-        self._ranks: dict[tuple[str, str], int] = {}
-        # For each token that can occur: the rank of the merge that makes it, and its two halves.
-        self._origins = {symbol: (-1, "", "") for symbol in _byte_alphabet()}
-        self._learn_merges(config["model"]["merges"])
-
-        self._tokens_by_suffix = ahocorasick.Automaton()
-        for token in self._origins:
-            self._tokens_by_suffix.add_word(token, token)
+    """Encodes texts with one vocabulary."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        spellings = dict(zip(vocabulary.ids.to_pylist(), vocabulary.spellings.to_pylist()))
+        self._n_ids = max(spellings) + 1
+        self._lengths = [len(spellings.get(token, b"")) for token in range(self._n_ids)]
+        self._pair_ranks: dict[int, int] = {}
+        # For each token: the rank of the merge that makes it, and its two halves. Bytes have none.
+        self._ranks, self._heads, self._tails = (array("i", [-1]) * self._n_ids for _ in range(3))
+
+        self._tokens_by_suffix = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for token in self._learn_merges(vocabulary.merges):
+            self._tokens_by_suffix.add_word(spellings[token].decode("latin-1"), token)
         self._tokens_by_suffix.make_automaton()
 
-        self._special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
+        self._special_ids = vocabulary.special_ids
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._symbols = {byte: symbol for symbol, byte in _byte_alphabet().items()}
-        self._forget()
+        self._known_pairs, self._verdicts = array("q", [-1]) * _PAIR_SLOTS, bytearray(_PAIR_SLOTS)
+        self._forget_pieces()
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. Long ones are worked through in segments, to bound the memory."""
@@ -119,40 +155,42 @@ class PrefixEncoder:
         flat = list(chain.from_iterable(parts))
         batches = balanced_slices(np.array(list(map(len, flat)), np.int64), 4 * _SEGMENT)
         encoded = [self._encode_parts(flat[batch]) for batch in batches]
-        joined = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        joined = pa.chunked_array(encoded, _IDS).combine_chunks()
         return _regroup(joined, np.cumsum([0, *map(len, parts)]))
 
-    def compatible(self, left: str, right: str) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether the text of two tokens is encoded as these two.
 
         The merges on either side of the seam are undone, latest first. At no point may the tokens
         that meet there have had a merge of their own that comes before the one just undone.
         """
         undone = inf
-        while self._ranks.get((left, right), inf) >= undone:
-            left_rank, _, left_tail = self._origins[left]
-            right_rank, right_head, _ = self._origins[right]
+        while self._pair_ranks.get(left * self._n_ids + right, inf) >= undone:
+            left_rank, right_rank = self._ranks[left], self._ranks[right]
             if left_rank > right_rank:
-                undone, left = left_rank, left_tail
+                undone, left = left_rank, self._tails[left]
             elif right_rank >= 0:
                 # Of two merges with one rank, the one further left is made first.
-                undone, right = right_rank + 1, right_head
+                undone, right = right_rank + 1, self._heads[right]
             else:
                 return True
         return False
 
-    def _learn_merges(self, merges: list) -> None:
-        """Register the merges that can ever apply: those whose halves can stand side by side."""
+    def _learn_merges(self, merges: np.ndarray) -> set[int]:
+        """Register the merges whose halves can stand side by side. Gives the tokens that occur."""
+        possible = {token for token, length in enumerate(self._lengths) if length == 1}
         wanted_earlier = set()
         for rank, merge in enumerate(merges):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if missing := {half for half in (left, right) if half not in self._origins}:
+            left, right, token = merge.tolist()
+            if missing := {left, right} - possible:
                 wanted_earlier |= missing
             elif self.compatible(left, right):
-                if left + right in wanted_earlier:
-                    raise ValueError(f"token {left + right!r} is merged before it is made")
-                self._ranks[left, right] = rank
-                self._origins[left + right] = (rank, left, right)
+                if token in wanted_earlier:
+                    raise ValueError(f"token {token} is merged before it is made")
+                self._pair_ranks[left * self._n_ids + right] = rank
+                self._ranks[token], self._heads[token], self._tails[token] = rank, left, right
+                possible.add(token)
+        return possible
 
     def _parts(self, text: str) -> list[str]:
         between = self._special.split(text)
@@ -160,77 +198,61 @@ class PrefixEncoder:
 
     def _encode_parts(self, parts: list[str]) -> pa.ListArray:
         """A piece is worked out once, however often it occurs."""
-        if self._remembered_bytes > _MEMORY_BYTES:
-            self._forget()
         pieces = split_into_pieces(parts, byte_level_pieces, whole=self._special_ids)
         coded = pieces.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._known_pieces.get(piece) or self._remember(piece) for piece in distinct]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        ends = np.cumsum([0, *map(len, packed)], dtype=np.int32) // ids.itemsize
-        return _regroup(pa.ListArray.from_arrays(ends, ids).take(coded.indices), pieces.offsets)
-
-    @returning_memory()
-    def _forget(self) -> None:
-        self._known_pieces = {
-            token.encode(): array("i", [number]).tobytes()
-            for token, number in self._special_ids.items()
-        }
-        self._known_pairs: dict[str, dict[str, bool]] = defaultdict(dict)
-        self._remembered_bytes = 0
-
-    def _remember(self, piece: bytes) -> bytes:
-        ids = self._encode_piece(piece.decode("latin-1").translate(self._symbols)).tobytes()
-        self._known_pieces[piece] = ids
-        self._remembered_bytes += _PIECE_BYTES + len(piece) + len(ids)
-        return ids
-
-    def _encode_piece(self, piece: str) -> array:
-        last_token = [""] * len(piece)
-        for end, token in self._tokens_by_suffix.iter(piece):
-            if not last_token[end]:
-                before = end - len(token)
-                if before < 0 or self._may_follow(last_token[before], token):
-                    last_token[end] = token
-
-        ids, end = array("i"), len(piece) - 1
+        return _regroup(self._encode_distinct(coded.dictionary).take(coded.indices), pieces.offsets)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
+        """Recall the ids of known pieces, and work out and remember those of the others."""
+        if self._known.get_total_buffer_size() > _MEMORY_BYTES:
+            self._forget_pieces()
+        places = pc.index_in(self._known["piece"], pieces)
+        recalled, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), old)
+        unknown = pieces.take(new)
+        found = pa.array(map(self._encode_piece, unknown.to_numpy(zero_copy_only=False)), _IDS)
+        self._known = pa.concat_tables([self._known, pa.table({"piece": unknown, "ids": found})])
+        if self._known["ids"].num_chunks > _MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
+        return pa.concat_arrays([*recalled.chunks, found]).take(np.append(old, new).argsort())
+
+    def _forget_pieces(self) -> None:
+        pieces = pa.array(list(self._special_ids), pa.large_binary())
+        ids = pa.array([[token] for token in self._special_ids.values()], _IDS)
+        self._known = pa.table({"piece": pieces, "ids": ids})
+
+    def _encode_piece(self, piece: bytes) -> list[int]:
+        lengths, known_pairs, verdicts = self._lengths, self._known_pairs, self._verdicts
+        last_token, settled = [], -1
+        for end, token in self._tokens_by_suffix.iter(piece.decode("latin-1")):
+            if end == settled:
+                continue
+            if (before := end - lengths[token]) >= 0:
+                pair = last_token[before] * self._n_ids + token
+                slot = pair % _PAIR_SLOTS
+                if known_pairs[slot] != pair:
+                    known_pairs[slot] = pair
+                    verdicts[slot] = self.compatible(last_token[before], token)
+                if not verdicts[slot]:
+                    continue
+            last_token.append(token)
+            settled = end
+
+        ids, end = [], len(piece) - 1
         while end >= 0:
-            ids.append(self._ids[last_token[end]])
-            end -= len(last_token[end])
+            ids.append(last_token[end])
+            end -= lengths[last_token[end]]
         return ids[::-1]
 
-    def _may_follow(self, left: str, right: str) -> bool:
-        followers = self._known_pairs[left]
-        if right not in followers:
-            followers[right] = self.compatible(left, right)
-            self._remembered_bytes += _PAIR_BYTES
-        return followers[right]
-
-
-class Decoder:
-    """Spells out ids with one vocabulary."""
-
-    def __init__(self, config: dict):
-        alphabet = _byte_alphabet()
-        special = {token["id"]: token["content"].encode() for token in config["added_tokens"]}
-        spellings = special | {
-            number: bytes(alphabet[symbol] for symbol in token)
-            for token, number in config["model"]["vocab"].items()
-            if number not in special
-        }
-        self._ids, self._spellings = pa.array(spellings, pa.int32()), pa.array(spellings.values())
-
-    def decode(self, sequences: pa.ListArray) -> pa.Array:
-        tokens = self._spellings.take(pc.index_in(sequences.values, self._ids)).fill_null(b"")
-        spelled = pc.binary_join(pa.ListArray.from_arrays(sequences.offsets, tokens), b"")
-        return pa.array([raw.decode(errors="replace") for raw in spelled.to_pylist()], pa.string())
-
 
-def _encode_batches(definition: str, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+def _encode_batches(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
     """Encode with an encoder that lasts as long as the task."""
-    texts = (batch.to_pylist() for batch in batches)
     with returning_memory():
-        yield from map(PrefixEncoder(json.loads(definition)).encode, texts)
+        encoder = PrefixEncoder(vocabulary)
+    for batch in batches:
+        with returning_memory():
+            ids = encoder.encode(batch.to_pylist())
+        yield ids
 
 
 def _regroup(sequences: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListArray:
@@ -238,22 +260,17 @@ def _regroup(sequences: pa.ListArray, firsts: pa.Array | np.ndarray) -> pa.ListA
     return pa.ListArray.from_arrays(sequences.offsets.take(firsts), sequences.values)
 
 
-def _read_definition(tokenizer: Path | str) -> str:
-    """The file's content, which travels with the tasks so that executors need no copy of it."""
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    config = json.loads(definition)
+def _is_plain_byte_level(config: dict) -> bool:
     model, splitter = config["model"], config["pre_tokenizer"] or {}
     variants = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if not (
+    return (
         (model["type"], splitter.get("type"), config["normalizer"]) == ("BPE", "ByteLevel", None)
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, variants))
         and model["vocab"].keys() >= _byte_alphabet().keys()
         and has_plain_added_tokens(config)
-    ):
-        raise ValueError(f"{tokenizer} is not a plain byte-level BPE tokenizer")
-    return definition
+    )
 
 
 def _byte_alphabet() -> dict[str, int]:

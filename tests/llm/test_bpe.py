@@ -1,6 +1,5 @@
 """BPE by prefixes against the tokenizers library."""
 
-import json
 import struct
 from hashlib import sha256
 from itertools import product
@@ -36,7 +35,7 @@ def library(file):
 
 @pytest.fixture(scope="module")
 def encoder(file):
-    return bpe.PrefixEncoder(json.loads(file.read_text(encoding="utf-8")))
+    return bpe.PrefixEncoder(bpe.Vocabulary.read(file))
 
 
 @settings(max_examples=1000, deadline=None, database=None)
@@ -47,9 +46,9 @@ def test_any_batch_gets_the_ids_of_the_library(encoder, library, texts):
 
 
 def test_two_tokens_are_compatible_if_they_encode_their_own_text(encoder, library):
-    tokens = [library.id_to_token(n) for n in (*range(64, 90), *range(256, 400), 7252, 24794)]
+    tokens = {n: library.id_to_token(n) for n in (*range(64, 90), *range(256, 400), 7252, 24794)}
     for left, right in product(tokens, repeat=2):
-        encoded = [token.value for token in library.model.tokenize(left + right)]
+        encoded = [token.id for token in library.model.tokenize(tokens[left] + tokens[right])]
         assert encoder.compatible(left, right) == (encoded == [left, right])
 
 
