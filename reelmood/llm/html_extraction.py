@@ -1,5 +1,8 @@
 """The main text of web pages, through a wrapper induced for each host."""
 
+import json
+import pickle
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -10,32 +13,77 @@ from reelmood.llm.columns import look_up_group
 from reelmood.llm.html_tree import parse_page
 from reelmood.llm.tasks import prepare_python_tasks
 from reelmood.llm.words import text_or_empty
-from reelmood.llm.wrappers import Slot, induce_wrapper, main_blocks
-from reelmood.operators.ordering import top_k
-from reelmood.scratch import measure
-
+from reelmood.llm.wrappers import (
+    COPY_NEW_SHARE,
+    Draft,
+    Slot,
+    block_sizes,
+    finish_draft,
+    layout_of,
+    main_blocks,
+    merge_drafts,
+    outline_of,
+    page_draft,
+)
+from reelmood.operators.joins import join_measured
+from reelmood.scratch import materialize, measure
+
+# A host is drafted in parts of about this weight. A page weighs its outline and the overhead.
+_PART_BYTES = 1024**2
+_PAGE_OVERHEAD = 4096
+# The drafts that one task merges.
+_FAN_IN = 32
+
+_OUTLINES = pa.schema(
+    {
+        "host": pa.string(),
+        "page": pa.int64(),
+        "title": pa.string(),
+        "layout": pa.string(),
+        "outline": pa.string(),
+        "sizes": pa.map_(pa.int64(), pa.int64()),
+        "n_chars": pa.int64(),
+    }
+)
+_DRAFTS = "host string, part long, draft binary"
 _WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string()})
 
 
-def induce_wrappers(pages: DataFrame, max_examples: int = 24, seed: int = 0) -> DataFrame:
+def induce_wrappers(pages: DataFrame) -> DataFrame:
     """Each `host` that has two or more different articles, with its `wrapper` as JSON.
 
-    A wrapper is fitted on at most `max_examples` whole pages, chosen by hash. Every task cuts a
-    host down to that many before the shuffle, so a host of any size makes a small group.
+    All pages of a host are counted, and copies of one article count once. A large host is dealt
+    into parts by hash, whose drafts are merged level by level, so no task gets all of its pages.
     """
-
-    def induce(examples: pa.Table) -> pa.Table:
-        wrapper = induce_wrapper(parse_page(x.as_py()) for x in examples.sort_by("rank")["html"])
-        rows = [{"host": examples["host"][0], "wrapper": wrapper.to_json()}] if wrapper else []
-        return pa.Table.from_pylist(rows, _WRAPPERS)
-
     prepare_python_tasks(pages.sparkSession)
-    draw = F.xxhash64("url", "html", F.lit(seed))
-    hosted = pages.where((host_of("url") != "") & (F.col("html") != "")).select(
-        host_of("url").alias("host"), draw.alias("draw"), text_or_empty("html").alias("html")
+    outlines = _different_articles(_outlines(pages))
+    weight = F.sum(F.octet_length("outline") + _PAGE_OVERHEAD)
+    hosts = measure(outlines.groupBy("host").agg(F.ceil(weight / _PART_BYTES).alias("n_parts")))
+    own = (
+        _blocks(outlines)
+        .groupBy("host", "block")
+        .agg(F.min("page").alias("page"), F.count("*").alias("n_pages"))
+        .where(F.col("n_pages") == 1)
+        .groupBy("host", "page")
+        .agg(F.collect_list("block").alias("own"))
     )
-    examples = top_k(hosted, ["host"], ["draw"], max_examples)
-    return examples.groupBy("host").applyInArrow(induce, "host string, wrapper string")
+    drafts = (
+        join_measured(outlines, hosts, ["host"], ["page"], content_bytes=F.octet_length("outline"))
+        .join(own.hint("merge"), ["host", "page"], "left")
+        .select("host", F.pmod("page", "n_parts").alias("part"), "page", "layout", "outline", "own")
+        .groupBy("host", "part")
+        .applyInArrow(_draft_part, _DRAFTS)
+    )
+    n_parts = hosts.frame.agg(F.max("n_parts")).first()[0] or 0
+    while n_parts > _FAN_IN:
+        drafts = (
+            drafts.selectExpr("host", f"part div {_FAN_IN} AS part", "part AS place", "draft")
+            .groupBy("host", "part")
+            .applyInArrow(_merge_parts, _DRAFTS)
+        )
+        n_parts = -(-n_parts // _FAN_IN)
+    by_host = drafts.withColumnRenamed("part", "place").groupBy("host")
+    return by_host.applyInArrow(_finish_host, "host string, wrapper string")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -69,6 +117,79 @@ def host_of(url: Column | str) -> Column:
     return F.regexp_extract(F.lower(F.coalesce(url, F.lit(""))), pattern, 1)
 
 
+def _outlines(pages: DataFrame) -> DataFrame:
+    """The outline of every page with a host, under a hash of the `page`."""
+    hosted = pages.where((host_of("url") != "") & (F.col("html") != "")).select(
+        host_of("url").alias("host"),
+        F.xxhash64("url", "html").alias("page"),
+        text_or_empty("html").alias("html"),
+    )
+    outlines = hosted.mapInArrow(
+        _outline_pages,
+        "host string, page long, title string, layout string, outline string, "
+        "sizes map<long, long>, n_chars long",
+    )
+    return materialize(outlines.withColumn("title", F.xxhash64("title")))
+
+
+def _outline_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.to_pylist()
+        for row in rows:
+            title, root = parse_page(row.pop("html"))
+            sizes, outline = block_sizes(root), json.dumps(outline_of(root), separators=(",", ":"))
+            row.update(title=title, layout=layout_of(root), outline=outline)
+            row.update(sizes=list(sizes.items()), n_chars=sum(sizes.values()))
+        yield pa.RecordBatch.from_pylist(rows, _OUTLINES)
+
+
+def _blocks(outlines: DataFrame) -> DataFrame:
+    return outlines.select("host", "title", "page", F.explode("sizes").alias("block", "size"))
+
+
+def _different_articles(outlines: DataFrame) -> DataFrame:
+    """Leave out copies, whose article would look constant: same title and mostly the same text."""
+    new = (
+        _blocks(outlines)
+        .groupBy("host", "title", "block", "size")
+        .agg(F.min("page").alias("page"))
+        .groupBy("host", "page")
+        .agg(F.sum("size").alias("new_chars"))
+    )
+    return materialize(
+        outlines.dropDuplicates(["host", "page"])
+        .join(new.hint("merge"), ["host", "page"])
+        .where(F.col("new_chars") > COPY_NEW_SHARE * F.col("n_chars"))
+    )
+
+
+def _draft_part(pages: pa.Table) -> pa.Table:
+    drafts = (
+        page_draft(page["layout"], json.loads(page["outline"]), set(page["own"] or ()))
+        for page in pages.sort_by("page").to_pylist()
+    )
+    return _draft_row(pages, merge_drafts(drafts))
+
+
+def _merge_parts(parts: pa.Table) -> pa.Table:
+    return _draft_row(parts, _merged(parts))
+
+
+def _finish_host(parts: pa.Table) -> pa.Table:
+    wrapper = finish_draft(_merged(parts))
+    rows = [{"host": parts["host"][0], "wrapper": wrapper.to_json()}] if wrapper else []
+    return pa.Table.from_pylist(rows, _WRAPPERS)
+
+
+def _merged(parts: pa.Table) -> Draft:
+    return merge_drafts(pickle.loads(draft.as_py()) for draft in parts.sort_by("place")["draft"])
+
+
+def _draft_row(group: pa.Table, draft: Draft) -> pa.Table:
+    keys = group.select(["host", "part"])[:1]
+    return keys.append_column("draft", pa.array([pickle.dumps(draft)], pa.binary()))
+
+
 @lru_cache(256)
 def _load_wrapper(definition: str | None) -> Slot | None:
     return Slot.from_json(definition) if definition else None

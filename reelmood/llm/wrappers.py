@@ -1,28 +1,59 @@
 """Wrappers: what the pages of one host have in common, learned by aligning their trees.
 
-Pages are merged one by one into a tree of slots, by Yang's simple tree matching. A slot whose text
-recurs from page to page is template. Of the slots that vary, the one with the most prose holds the
+Pages are merged into a tree of slots for each layout, by Yang's simple tree matching. Such drafts
+hold counts that add up, so those of different pages can be merged in turn. A slot whose text recurs
+from page to page is template. Of the slots that vary, the one with the most prose holds the
 article. A host without a wrapper is treated as if all of its slots varied.
 """
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from zlib import crc32
 
-from reelmood.llm.html_tree import Node, Page, leaves
+from xxhash import xxh3_64_intdigest
+
+from reelmood.llm.html_tree import TEXT, Node, Page, leaves
+
+# A page is a copy if no more than this share of its text is new among the pages with its title.
+COPY_NEW_SHARE = 0.2
 
 # Lists of children with more pairs than this are aligned in one pass, which is not optimal.
 _MAX_ALIGNED_PAIRS = 2_500
-# Pages with more leaves are extracted like all others, but would only bloat a wrapper.
-_MAX_EXAMPLE_LEAVES = 1_000
 # A paragraph amid varying ones is template only if nearly all of this many pages have it.
 _MIN_PAGES_FOR_PARAGRAPH = 5
+_NEARLY_ALL = 0.9
+# A text is typical of a varying slot if this share of the slot's pages have it there.
+_TYPICAL_SHARE = 0.05
 # Elements that structure an article and do not set one part of a page off from another.
 _INSIDE_PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_IN_ANY_LAYOUT = _INSIDE_PROSE | {"caption", "figcaption", "table", "td", "th", "tr"}
+
+_Pairs = list[tuple["Slot", "Node | Slot"]]
+
+
+@dataclass
+class Tally:
+    """What the pages have in a slot. Text that no other page of the host has is only added up."""
 
-_Pairs = list[tuple["Slot", Node]]
+    n_pages: int = 0
+    prose_chars: float = 0
+    own_chars: float = 0
+    longest: int = 0
+    in_article: bool = False
+    # The pages that have each other block, by its checksum and length.
+    shared: Counter[tuple[int, int]] = field(default_factory=Counter)
+    # The leaves that consist of such blocks alone.
+    shared_leaves: set[tuple[tuple[int, int], ...]] = field(default_factory=set)
+
+    def add(self, other: "Tally") -> None:
+        self.n_pages += other.n_pages
+        self.prose_chars += other.prose_chars
+        self.own_chars += other.own_chars
+        self.longest = max(self.longest, other.longest)
+        self.in_article |= other.in_article
+        self.shared.update(other.shared)
+        self.shared_leaves |= other.shared_leaves
 
 
 @dataclass(eq=False)
@@ -35,9 +66,15 @@ class Slot:
     varying_chars: float = 0.0
     # For a slot that is template, the longest text seen in it; otherwise 0.
     template_chars: int = 0
-    # Blocks by which the slot can be recognised, and those that are template amid varying text.
+    # Blocks by which the slot can be recognised, which in a template slot are all that recur, and
+    # those that are template amid varying text.
     familiar: set[int] = field(default_factory=set)
     constant: set[int] = field(default_factory=set)
+    n_pages: int = 0
+    # At the root of a host's wrapper, those of its layouts, each labelled with its layout.
+    layouts: list["Slot"] = field(default_factory=list)
+    # Only the leaves of a draft have one.
+    tally: Tally | None = None
 
     def to_json(self) -> str:
         def plain(value: Slot | set) -> dict | list:
@@ -56,34 +93,97 @@ class Slot:
         return json.loads(text, object_hook=slot)
 
 
+# The slots of each layout, counted but not yet judged.
+Draft = dict[str, Slot]
+
+
 def induce_wrapper(pages: Iterable[Page]) -> Slot | None:
     """The wrapper of some pages, or None if they hold fewer than two different articles."""
-    examples = _different_articles(pages)
-    if len(examples) < 2:
-        return None
-    wrapper = Slot(examples[0].label)
-    fillings: dict[Slot, list[Node]] = defaultdict(list)
-    article_chars = Counter()
-    for root in examples:
-        slot_of = _absorb(wrapper, root)
-        for leaf, above in leaves(root):
-            fillings[slot_of[leaf]].append(leaf)
-            slot_of[leaf].familiar.add(_checksum(leaf.blocks[0]))
-            if any(node.is_article for node in above):
-                article_chars[slot_of[leaf]] += leaf.n_chars
-    for slot, filling in fillings.items():
-        _judge(slot, filling)
-    _forget_rare_slots(wrapper, fillings)
-    # If no part of a declared article varies, the pages are versions of one text after all.
-    return wrapper if any(not slot.template_chars for slot in article_chars or fillings) else None
+    roots = list(_different_articles(pages))
+    n_pages = Counter(block for root in roots for block in block_sizes(root))
+    own = {block for block, n in n_pages.items() if n == 1}
+    drafts = (page_draft(layout_of(root), outline_of(root), own) for root in roots)
+    return finish_draft(merge_drafts(drafts))
+
+
+def block_sizes(root: Node) -> dict[int, int]:
+    """The length of each different block of a page, by its checksum."""
+    return {_checksum(block): len(block) for leaf, _ in leaves(root) for block in leaf.blocks}
+
+
+def layout_of(root: Node) -> str:
+    """A name for the different paths to a page's text, whatever its length, lists and tables."""
+    paths = (
+        "/".join(node.label for node in above if node.tag not in _IN_ANY_LAYOUT)
+        for _, above in leaves(root)
+    )
+    return f"{_checksum(' '.join(dict.fromkeys(paths))):x}"
+
+
+def outline_of(node: Node, in_article: bool = False) -> list:
+    """A page's tree as nested lists, with checksums and lengths in place of its text."""
+    if node.blocks:
+        return [TEXT, list(block_sizes(node).items()), node.n_chars, node.link_chars, in_article]
+    in_article |= node.is_article
+    return [node.label, *(outline_of(child, in_article) for child in node.children)]
+
+
+def page_draft(layout: str, outline: list, own: set[int]) -> Draft:
+    """The draft of one page. `own` has the blocks that are on no other page of the host."""
+
+    def slot(label: str, *parts) -> Slot:
+        if label != TEXT:
+            return Slot(label, [slot(*child) for child in parts])
+        blocks, n_chars, link_chars, in_article = parts
+        shared = tuple((block, size) for block, size in blocks if block not in own)
+        own_chars = sum(size for block, size in blocks if block in own)
+        tally = Tally(1, n_chars - link_chars, own_chars, n_chars, in_article, Counter(shared))
+        if not own_chars:
+            tally.shared_leaves.add(shared)
+        return Slot(label, familiar={blocks[0][0]} - own, tally=tally)
+
+    return {layout: slot(*outline)}
+
+
+def merge_drafts(drafts: Iterable[Draft]) -> Draft:
+    """The draft of all pages that the given ones were made from."""
+    merged = {}
+    for draft in drafts:
+        for layout, root in draft.items():
+            if layout not in merged:
+                merged[layout] = Slot(layout)
+            _absorb(merged[layout], root)
+    return merged
+
+
+def finish_draft(draft: Draft) -> Slot | None:
+    """Turn a draft into a wrapper; None if it holds fewer than two different articles.
+
+    A layout with enough pages is also judged by itself, so that a rare one is not outvoted by a
+    common one that uses the same elements for something else.
+    """
+    wrapper = Slot("body")
+    places = {root: _absorb(wrapper, root) for _, root in sorted(draft.items())}
+    if len(places) > 1:
+        wrapper.layouts = [x for x in places if _judge_tree(x, places[x], _MIN_PAGES_FOR_PARAGRAPH)]
+    if not _judge_tree(wrapper, {}, 2):
+        wrapper.children = []
+    return wrapper if wrapper.children or wrapper.layouts else None
 
 
 def main_blocks(root: Node, wrapper: Slot | None) -> list[str]:
-    """The text blocks of a page's article, in page order."""
+    """The text blocks of a page's article, in page order.
+
+    The slots tell where the article is. Inside it, only text that itself recurs is left out.
+    """
+    if wrapper and wrapper.layouts:
+        layout = layout_of(root)
+        wrapper = next((own for own in wrapper.layouts if own.label == layout), wrapper)
     slot_of = {node: slot for slot, node in match_trees(wrapper, root)[1]} if wrapper else {}
+    places = dict(leaves(root))
     varying = {
-        leaf: above for leaf, above in leaves(root) if not _is_template(leaf, slot_of.get(leaf))
-    }
+        leaf: above for leaf, above in places.items() if not _is_template(leaf, slot_of.get(leaf))
+    } or {leaf: above for leaf, above in places.items() if not _recurs(leaf, slot_of[leaf])}
     if not varying:
         return []
 
@@ -96,22 +196,29 @@ def main_blocks(root: Node, wrapper: Slot | None) -> list[str]:
         return prose * (4 if articles else 1) * (4 if with_headline else 1)
 
     core = max(varying, key=weight)
+    n_articles = slot_of[core].n_pages if core in slot_of else 0
+    needed = min(_MIN_PAGES_FOR_PARAGRAPH, _NEARLY_ALL * n_articles)
+    content = {
+        leaf: above
+        for leaf, above in places.items()
+        if leaf in varying or slot_of[leaf].n_pages < needed or not _recurs(leaf, slot_of[leaf])
+    }
     return [
         block
-        for leaf in _article_around(core, varying)
-        if leaf is core or leaf.has_headline or not _is_link_list(leaf, varying[leaf])
+        for leaf in _article_around(core, content)
+        if leaf is core or leaf.has_headline or not _is_link_list(leaf, places[leaf])
         for block in leaf.blocks
         if leaf not in slot_of or _checksum(block) not in slot_of[leaf].constant
     ]
 
 
-def match_trees(slot: Slot, node: Node) -> tuple[int, _Pairs]:
+def match_trees(slot: Slot, node: Node | Slot) -> tuple[int, _Pairs]:
     """The best mapping of two trees that keeps labels, parents and order, with its score.
 
     Every pair scores one. Familiar text scores more, which tells apart siblings that look alike.
     """
     score, pairs = 1, [(slot, node)]
-    if node.blocks and _checksum(node.blocks[0]) in slot.familiar:
+    if slot.familiar and not slot.familiar.isdisjoint(_marks(node)):
         score += 2
     if slot.children and node.children:
         wide = len(slot.children) * len(node.children) > _MAX_ALIGNED_PAIRS
@@ -151,54 +258,88 @@ def _align_in_one_pass(slots: list[Slot], nodes: list[Node]) -> Iterable[tuple[i
     return (match_trees(free[node.label].pop(), node) for node in nodes if free[node.label])
 
 
-def _different_articles(pages: Iterable[Page]) -> list[Node]:
+def _marks(node: Node | Slot) -> set[int]:
+    """The checksums by which a leaf is recognised."""
+    return node.familiar if isinstance(node, Slot) else set(map(_checksum, node.blocks[:1]))
+
+
+def _different_articles(pages: Iterable[Page]) -> Iterator[Node]:
     """Leave out copies, whose article would look constant: same title and mostly the same text."""
-    kept: list[tuple[Page, set[str]]] = []
+    seen = defaultdict(set)
     for page in pages:
-        texts = [leaf.blocks for leaf, _ in leaves(page.root)]
-        own = set().union(*texts)
-        shared = (own & blocks for earlier, blocks in kept if earlier.title == page.title)
-        is_copy = any(sum(map(len, blocks)) >= 0.8 * sum(map(len, own)) for blocks in shared)
-        if 0 < len(texts) <= _MAX_EXAMPLE_LEAVES and not is_copy:
-            kept.append((page, own))
-    return [page.root for page, _ in kept]
+        sizes = block_sizes(page.root)
+        new_chars = sum(size for block, size in sizes.items() if block not in seen[page.title])
+        seen[page.title].update(sizes)
+        if new_chars > COPY_NEW_SHARE * sum(sizes.values()):
+            yield page.root
 
 
-def _absorb(wrapper: Slot, root: Node) -> dict[Node, Slot]:
-    """Give each node a slot. One without a match gets a new slot, behind that of its sibling."""
+def _absorb(wrapper: Slot, root: Slot) -> dict[Slot, Slot]:
+    """Count each node in a slot. One without a match gets a new slot, behind its sibling's."""
     slot_of = {node: slot for slot, node in match_trees(wrapper, root)[1]}
-    waiting = [root]
-    while waiting:
-        parent = waiting.pop()
-        slots, at = slot_of[parent].children, 0
+    for parent in _subtrees(root):
+        slot = slot_of[parent]
+        if parent.tally:
+            slot.tally = slot.tally or Tally()
+            slot.tally.add(parent.tally)
+            slot.familiar |= parent.familiar
+        behind, last = defaultdict(list), None
         for node in parent.children:
-            if node not in slot_of:
+            if node in slot_of:
+                last = slot_of[node]
+            else:
                 slot_of[node] = Slot(node.label)
-                slots.insert(at, slot_of[node])
-            at = slots.index(slot_of[node]) + 1
-        waiting += parent.children
+                behind[last].append(slot_of[node])
+        if behind:
+            slot.children = behind[None] + [x for old in slot.children for x in (old, *behind[old])]
     return slot_of
 
 
-def _judge(slot: Slot, filling: list[Node]) -> None:
-    """Decide from the leaves that different pages have in a slot what in it is template."""
-    n_pages = Counter(block for leaf in filling for block in set(leaf.blocks))
-    unique = sum(len(block) for block, n in n_pages.items() if n == 1)
-    unique_share = unique / sum(len(block) * n for block, n in n_pages.items())
-    slot.familiar &= {_checksum(block) for block, n in n_pages.items() if n > 1}
-    if unique_share < 0.5 and not all(any(n_pages[b] == 1 for b in x.blocks) for x in filling):
-        slot.template_chars = max(leaf.n_chars for leaf in filling)
+def _subtrees(tree: Node | Slot) -> Iterator[Node | Slot]:
+    yield tree
+    for child in tree.children:
+        yield from _subtrees(child)
+
+
+def _judge_tree(root: Slot, on_host: dict[Slot, Slot], min_pages: int) -> bool:
+    """Replace the tallies of a tree by verdicts. Tells whether it can serve as a wrapper."""
+    filled = [slot for slot in _subtrees(root) if slot.tally]
+    article = [slot for slot in filled if slot.tally.in_article]
+    for slot in filled:
+        _judge(slot, on_host.get(slot, slot).tally)
+    _forget_rare_slots(root)
+    # If no part of a declared article varies, the pages are versions of one text after all.
+    varies = any(not slot.template_chars for slot in article or filled)
+    return varies and any(slot.n_pages >= min_pages for slot in filled)
+
+
+def _judge(slot: Slot, on_host: Tally) -> None:
+    """Decide what in a slot is template. `on_host` counts the same place over all layouts."""
+    tally, slot.tally = slot.tally, None
+    slot.n_pages = tally.n_pages
+    recurring = {block: n for block, n in tally.shared.items() if on_host.shared[block] > 1}
+    n_chars = tally.own_chars + sum(size * n for (_, size), n in tally.shared.items())
+    unique_share = 1 - sum(size * n for (_, size), n in recurring.items()) / n_chars
+    for counts in (tally, on_host):
+        needed = max(_MIN_PAGES_FOR_PARAGRAPH, _NEARLY_ALL * counts.n_pages)
+        slot.constant |= {block[0] for block in recurring if counts.shared[block] >= needed}
+    if unique_share < 0.5 and any(all(b in recurring for b in x) for x in tally.shared_leaves):
+        slot.template_chars = tally.longest
+        slot.familiar = {block for block, _ in recurring}
         return
-    prose = sum(leaf.n_chars - leaf.link_chars for leaf in filling) / len(filling)
-    slot.varying_chars = round(prose * unique_share, 1)
-    needed = max(_MIN_PAGES_FOR_PARAGRAPH, 0.9 * len(filling))
-    slot.constant = {_checksum(block) for block, n in n_pages.items() if n >= needed}
+    slot.varying_chars = round(tally.prose_chars / tally.n_pages * unique_share, 1)
+    typical = _TYPICAL_SHARE * tally.n_pages
+    slot.familiar &= {block for (block, _), n in recurring.items() if n >= typical}
+
+
+def _forget_rare_slots(slot: Slot) -> bool:
+    """Drop the slots that say nothing of a second page. Tells whether to keep `slot` itself."""
+    slot.children = [child for child in slot.children if _forget_rare_slots(child)]
+    return bool(slot.children or slot.familiar or slot.constant) or slot.n_pages > 1
 
 
-def _forget_rare_slots(slot: Slot, fillings: dict[Slot, list[Node]]) -> bool:
-    """Drop the slots that only one page has filled. Tells whether to keep `slot` itself."""
-    slot.children = [child for child in slot.children if _forget_rare_slots(child, fillings)]
-    return bool(slot.children) or len(fillings.get(slot, ())) > 1
+def _recurs(leaf: Node, slot: Slot) -> bool:
+    return slot.familiar.issuperset(map(_checksum, leaf.blocks))
 
 
 def _is_template(leaf: Node, slot: Slot | None) -> bool:
@@ -245,4 +386,5 @@ def _containers(above: tuple[Node, ...]) -> set[Node]:
 
 
 def _checksum(block: str) -> int:
-    return crc32(block.encode())
+    """63 bits, which keep the blocks of a large host apart and fit a signed long."""
+    return xxh3_64_intdigest(block.encode()) >> 1

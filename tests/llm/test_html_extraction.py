@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from reelmood.llm import html_extraction
 from reelmood.llm.html_extraction import extract_main_text, host_of, induce_wrappers
 from reelmood.llm.html_tree import parse_page
 from reelmood.llm.queries import extract_articles
@@ -103,6 +104,17 @@ def test_copies_of_one_article_do_not_become_template():
     assert induce_wrapper([parse_page(unmarked_page(1))] * 8) is None
 
 
+@pytest.mark.parametrize("n_alike, kept", [(2, ["Salt and pepper"]), (12, [])])
+def test_a_leaf_in_the_article_is_dropped_only_if_its_own_text_recurs(n_alike, kept):
+    def page(n, item):
+        return f"<title>{n}</title><article>{marked_up(n)}<ul><li>{item}</ul></article>"
+
+    pages = [page(n, "Salt and pepper" * (n < n_alike)) for n in range(12)]
+    wrapper = induce_wrapper(map(parse_page, pages))
+    assert blocks(page(50, "Two eggs"), wrapper) == [*article(50), "Two eggs"]
+    assert blocks(pages[0], wrapper) == [*article(0), *kept]
+
+
 def test_a_very_long_and_wide_page_is_extracted_whole():
     def page(n, length):
         return "<article>" + "".join(f"<div>{n} {row}</div>" for row in range(length))
@@ -132,6 +144,31 @@ def test_a_hot_host_nulls_and_repeated_rows(spark):
     assert row["text"] == "\n".join(article(777))
 
 
+def test_rare_layouts_of_a_large_host_are_learned(spark):
+    def page(n):
+        if n in range(0, 12, 2):
+            return unmarked_page(n)
+        if n in (1, 3):
+            return f"<title>{n}</title><center>{LEGAL}</center><section>{marked_up(n)}</section>"
+        # The common layout has its article where the first one has its small print.
+        return f"<title>{n}</title><div><div>{marked_up(n)}</div></div><div>Imprint</div>"
+
+    rows = [(n, f"https://hot.example/{n}", page(n)) for n in range(600)]
+    found = extract_main_text(frame(spark, rows, TABLES["pages"]))
+    expected = [(n, "\n".join(article(n))) for n in range(600)]
+    assert_same_rows(found.select("page_id", "text"), expected)
+
+
+def test_merged_drafts_count_each_article_once(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "_PART_BYTES", 16 * 1024)
+    monkeypatch.setattr(html_extraction, "_FAN_IN", 3)
+    pages = [unmarked_page(2 * (n % 50)) for n in range(70)]
+    rows = [(n, f"https://hot.example/{n}", page) for n, page in enumerate(pages)]
+    (row,) = records(induce_wrappers(frame(spark, rows, TABLES["pages"])))
+    assert row["wrapper"] == induce_wrapper(map(parse_page, pages)).to_json()
+    assert set(re.findall(r'"n_pages":(\d+)', row["wrapper"])) == {"50"}
+
+
 def test_a_hot_host_is_dealt_to_many_tasks_when_wrappers_are_shuffled(spark, only_salt_splits):
     rows = [(n, f"https://hot.example/{n}", unmarked_page(n)) for n in range(200)]
     found = extract_main_text(with_clashing_columns(frame(spark, rows, TABLES["pages"])))
