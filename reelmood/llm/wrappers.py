@@ -8,9 +8,12 @@ article. A host without a wrapper is treated as if all of its slots varied.
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
+from itertools import groupby
 
+import numpy as np
 from xxhash import xxh3_64_intdigest
 
 from reelmood.llm.html_tree import TEXT, Node, Page, leaves
@@ -18,8 +21,8 @@ from reelmood.llm.html_tree import TEXT, Node, Page, leaves
 # A page is a copy if no more than this share of its text is new among the pages with its title.
 COPY_NEW_SHARE = 0.2
 
-# Lists of children with more pairs than this are aligned in one pass, which is not optimal.
-_MAX_ALIGNED_PAIRS = 2_500
+# A run of like siblings with text of their own gets this many slots. The last one counts the rest.
+_RUN_SLOTS = 16
 # A paragraph amid varying ones is template only if nearly all of this many pages have it.
 _MIN_PAGES_FOR_PARAGRAPH = 5
 _NEARLY_ALL = 0.9
@@ -133,7 +136,7 @@ def page_draft(layout: str, outline: list, own: set[int]) -> Draft:
 
     def slot(label: str, *parts) -> Slot:
         if label != TEXT:
-            return Slot(label, [slot(*child) for child in parts])
+            return Slot(label, _fold_runs([slot(*child) for child in parts]))
         blocks, n_chars, link_chars, in_article = parts
         shared = tuple((block, size) for block, size in blocks if block not in own)
         own_chars = sum(size for block, size in blocks if block in own)
@@ -212,50 +215,86 @@ def main_blocks(root: Node, wrapper: Slot | None) -> list[str]:
     ]
 
 
-def match_trees(slot: Slot, node: Node | Slot) -> tuple[int, _Pairs]:
+def match_trees(slot: Slot, node: Node | Slot, by_text: bool = True) -> tuple[int, _Pairs]:
     """The best mapping of two trees that keeps labels, parents and order, with its score.
 
     Every pair scores one. Familiar text scores more, which tells apart siblings that look alike.
     """
     score, pairs = 1, [(slot, node)]
-    if slot.familiar and not slot.familiar.isdisjoint(_marks(node)):
+    if by_text and slot.familiar and not slot.familiar.isdisjoint(_marks(node)):
         score += 2
     if slot.children and node.children:
-        wide = len(slot.children) * len(node.children) > _MAX_ALIGNED_PAIRS
-        for more, below in (_align_in_one_pass if wide else _align)(slot.children, node.children):
+        for more, below in _align(slot.children, node.children, by_text):
             score += more
             pairs += below
     return score, pairs
 
 
-def _align(slots: list[Slot], nodes: list[Node]) -> Iterable[tuple[int, _Pairs]]:
-    """The heaviest common subsequence of two lists of subtrees; on a tie, the earliest."""
-    best = [[0] * (len(nodes) + 1) for _ in range(len(slots) + 1)]
-    matches = {}
-    for i in reversed(range(len(slots))):
-        for j in reversed(range(len(nodes))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1])
-            if slots[i].label == nodes[j].label:
-                match = match_trees(slots[i], nodes[j])
-                if match[0] + best[i + 1][j + 1] >= best[i][j]:
-                    best[i][j], matches[i, j] = match[0] + best[i + 1][j + 1], match
+def _align(slots: list[Slot], nodes: list, by_text: bool) -> Iterator[tuple[int, _Pairs]]:
+    """The heaviest common subsequence of two lists of subtrees; on a tie, the earliest.
+
+    The table is filled a row at a time, and only two bits of each cell are kept.
+    """
+    if len(slots) == len(nodes) == 1:
+        if slots[0].label == nodes[0].label:
+            yield match_trees(slots[0], nodes[0], by_text)
+        return
+    match = cache(match_trees)
+    best, steps = np.zeros(len(nodes) + 1, np.int64), []
+    for scores in _score_rows(slots[::-1], nodes, by_text, match):
+        paired, skipped = scores + best[1:], best[:-1].copy()
+        best[:-1] = np.maximum.accumulate(np.maximum(paired, skipped)[::-1])[::-1]
+        choices = [(scores > 0) & (paired == best[:-1]), skipped == best[:-1]]
+        steps.append(np.packbits(choices, axis=1, bitorder="little"))
     i = j = 0
-    while best[i][j]:
-        if (i, j) in matches:
-            yield matches[i, j]
+    while i < len(slots) and j < len(nodes):
+        pairs_up, skips_slot = (byte >> j % 8 & 1 for byte in steps[~i][:, j // 8].tolist())
+        if pairs_up:
+            yield match(slots[i], nodes[j], by_text)
             i, j = i + 1, j + 1
-        elif best[i + 1][j] == best[i][j]:
+        elif skips_slot:
             i += 1
         else:
             j += 1
 
 
-def _align_in_one_pass(slots: list[Slot], nodes: list[Node]) -> Iterable[tuple[int, _Pairs]]:
-    """Pair the n-th slot and the n-th node of each label."""
-    free = defaultdict(list)
-    for slot in reversed(slots):
-        free[slot.label].append(slot)
-    return (match_trees(free[node.label].pop(), node) for node in nodes if free[node.label])
+def _score_rows(
+    slots: list[Slot], nodes: list, by_text: bool, match: Callable
+) -> Iterator[np.ndarray]:
+    """Each slot's score with every node, which is 0 where their labels differ.
+
+    Subtrees without a familiar text in common score by their shapes alone, and nodes of one shape
+    with the same familiar texts score alike. So one pair of each kind is matched.
+    """
+    familiar = {mark for slot in slots if by_text for x in _subtrees(slot) for mark in x.familiar}
+    first_of_shape, firsts, kinds = {}, [], defaultdict(list)
+    for at, node in enumerate(nodes):
+        firsts.append(first_of_shape.setdefault(_shape(node), at))
+        if familiar:
+            marks = (frozenset(_marks(x) & familiar) for x in _subtrees(node))
+            kinds[firsts[-1], *marks].append(at)
+    holders, kind_places = defaultdict(list), list(map(np.array, kinds.values()))
+    for kind, (_, *marks) in enumerate(kinds):
+        for mark in frozenset().union(*marks):
+            holders[mark].append(kind)
+    examples = list(first_of_shape.values())
+    shape_numbers, by_shape = np.searchsorted(examples, firsts), {}
+
+    def score(slot: Slot, at: int, by_text: bool) -> int:
+        return match(slot, nodes[at], by_text)[0] if slot.label == nodes[at].label else 0
+
+    for slot in slots:
+        if (shape := _shape(slot)) not in by_shape:
+            by_shape[shape] = np.array([score(slot, at, False) for at in examples])
+        scores = by_shape[shape][shape_numbers]
+        held = (mark for x in _subtrees(slot) for mark in x.familiar & holders.keys())
+        for kind in {kind for mark in held for kind in holders[mark]}:
+            scores[kind_places[kind]] = score(slot, kind_places[kind][0], True)
+        yield scores
+
+
+def _shape(tree: Node | Slot) -> tuple:
+    return tree.label, *map(_shape, tree.children)
 
 
 def _marks(node: Node | Slot) -> set[int]:
@@ -274,6 +313,32 @@ def _different_articles(pages: Iterable[Page]) -> Iterator[Node]:
             yield page.root
 
 
+def _fold_runs(slots: list[Slot]) -> list[Slot]:
+    """Collapse long runs of one page's like siblings, so that they do not widen the wrapper.
+
+    A sibling with any text that another page has may be template, and keeps a slot to itself.
+    """
+    if len(slots) <= _RUN_SLOTS:
+        return slots
+
+    def kind(slot: Slot) -> Slot | tuple:
+        return slot if any(x.tally and x.tally.shared for x in _subtrees(slot)) else _shape(slot)
+
+    folded = []
+    for _, alike in groupby(slots, kind):
+        run = list(alike)
+        folded += run[:_RUN_SLOTS]
+        for last, *rest in zip(*map(_subtrees, run[_RUN_SLOTS - 1 :])):
+            if tally := last.tally:
+                for slot in rest:
+                    tally.add(slot.tally)
+                # However long the run is, it weighs as one page.
+                tally.prose_chars /= tally.n_pages
+                tally.own_chars /= tally.n_pages
+                tally.n_pages = 1
+    return folded
+
+
 def _absorb(wrapper: Slot, root: Slot) -> dict[Slot, Slot]:
     """Count each node in a slot. One without a match gets a new slot, behind its sibling's."""
     slot_of = {node: slot for slot, node in match_trees(wrapper, root)[1]}

@@ -1,6 +1,7 @@
 """Parsing, tree matching and wrappers. All pages here are made up."""
 
 import html
+import random
 import re
 
 import pytest
@@ -123,6 +124,46 @@ def test_a_very_long_and_wide_page_is_extracted_whole():
     assert blocks(page(9, 20_000), wrapper) == [f"9 {row}" for row in range(20_000)]
 
 
+def noticed_page(n, length):
+    """An article of `<div>` paragraphs that a constant notice closes, and its paragraphs."""
+    paragraphs = [prose(8, (n, row)) for row in range(length)]
+    body = "".join(f"<div>{text}</div>" for text in (*paragraphs, prose(8, "notice")))
+    return f"<title>{n}</title><article>{body}</article>", paragraphs
+
+
+@pytest.mark.parametrize("lengths", [[8] * 6, [8, 8, 900, 900], [1200, 1500, 5000]], ids=str)
+def test_a_template_sibling_is_found_on_pages_of_every_length(lengths):
+    pages = [noticed_page(n, length)[0] for n, length in enumerate(lengths)]
+    wrapper = induce_wrapper(map(parse_page, pages))
+    for length in (5, 300, 3000):
+        page, paragraphs = noticed_page(99, length)
+        assert blocks(page, wrapper) == paragraphs
+    assert len(wrapper.children[0].children) < 20
+
+
+def test_wide_lists_get_the_best_score():
+    dice = random.Random(3)
+
+    def tree(label, *widths):
+        if not widths:
+            return Slot(label, familiar=set(dice.sample(range(30), dice.randrange(3))))
+        width = dice.randint(*widths[0])
+        return Slot(label, [tree(dice.choice("ab"), *widths[1:]) for _ in range(width)])
+
+    def best_score(slot, node):
+        row = [0] * (len(node.children) + 1)
+        for child in slot.children:
+            above, row = row, [0]
+            for j, other in enumerate(node.children):
+                paired = best_score(child, other) if child.label == other.label else 0
+                row.append(max(row[j], above[j + 1], above[j] + paired))
+        return 1 + 2 * bool(slot.familiar & node.familiar) + row[-1]
+
+    for width in (1, 2, 5, 20, 70):
+        slot, node = (tree("body", (width, width + 9), (0, 3), (1, 2)) for _ in range(2))
+        assert match_trees(slot, node)[0] == best_score(slot, node)
+
+
 def test_hosts(spark):
     urls = ["HTTPS://www.Shop.example:8080/a?b", "http://user@shop.example#top", "shop.example/a"]
     table = frame(spark, [(url,) for url in (*urls, None, "/relative")], "url string")
