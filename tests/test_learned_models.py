@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import LDAModel
 from pyspark.sql import functions as F
 
 from reelmood.models.orientation import predict_orientation
@@ -126,6 +127,19 @@ def test_the_theme_query_separates_two_planted_themes(spark, tmp_path):
         assert {name.split()[0] for name in row["theme_entities"]} == {GENRES[row["review_id"] % 2]}
 
 
+def test_theme_starts_are_compared_on_all_reviews(spark, monkeypatch):
+    n_compared = []
+
+    def count_and_score(model, documents, score=LDAModel.logLikelihood):
+        n_compared.append(documents.count())
+        return score(model, documents)
+
+    monkeypatch.setattr(LDAModel, "logLikelihood", count_and_score)
+    rows = [("train", "pos", n, [(f"entity {n % 7}", 0.0)]) for n in range(1200)]
+    Themes.fit(frame(spark, rows, "annotated_reviews"), 2, iterations=1, n_starts=2)
+    assert n_compared == [1200, 1200]
+
+
 def test_every_entity_reaches_the_theme_model_however_many_there_are(spark):
     rows = [
         ("train", "pos", n, [("movie", 0.0), *((f"once {n} {x}", 0.0) for x in range(50))])
