@@ -115,7 +115,7 @@ class Forest:
 
         The prefix is shortened until fewer than 1 - recall links are expected to be missing, going
         by those found so far and one more at the threshold. So a text with many weak links searches
-        more widely than one with none.
+        this forest more widely than one with none. Texts outside the forest are never reached.
         """
         rule, unseen = self._similarity, eligible.copy()
         partners, indexes = np.empty(0, np.int64), np.empty(0)
