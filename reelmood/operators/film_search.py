@@ -1,127 +1,233 @@
 """The films that a query most likely talks about, by cosine of TF-IDF vectors.
 
-Common entities link nearly every query to nearly every film, so the pairs are never listed.
+Common entities link nearly every query to nearly every film, so pairs are never shuffled. Films and
+queries are dealt into blocks, and a tile of one block of each is searched inside a task:
 
 1. Each entity's heaviest films give every query a few seeds. Their k-th best exact cosine is a bar
-   that the query's true k best all reach.
+   that the query's k best in the tile all reach.
 2. Entities are ordered from rare to common. A vector's tail at an entity is its length from there
-   on. By Cauchy-Schwarz, a cosine is at most the product of the two tails at the rarest shared
-   entity. So an entity only links the pairs whose tails there reach the bar, which common ones,
-   having the shortest tails, seldom do.
+   on. By Cauchy-Schwarz, the entities from there on add at most the product of the two tails to a
+   cosine. They are passed over once that is below a share of the bar, as it mostly is for common
+   ones. A pair is a candidate if its rarer entities make up the rest of the bar.
 3. Those candidates, however many, are scored exactly. No film that belongs in the result is missed.
+
+Only each query's k best leave a tile, to be ranked with those of its other tiles.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelmood.functions.arrays import collect_sorted
 from reelmood.functions.statistics import SCORE_DECIMALS, highest_first
 from reelmood.operators.ordering import top_k
 from reelmood.operators.profiles import film_idf
-from reelmood.scratch import Measured, materialize, measure
+from reelmood.scratch import Measured, broadcast_if_small, measure
+
+# Executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The films of a common entity are dealt to tasks in parts of this size.
-FILMS_PER_SALT = 2_000
+# Films are dealt to tasks in blocks of this size, or in smaller ones if their vectors are long.
+FILMS_PER_SALT = 100_000
+TERMS_PER_BLOCK = 4_000_000
 
+# Fewer queries than this are not worth another copy of the films.
+_LEAST_QUERIES = 2_000
 _SEEDS_PER_RESULT = 3
-# Tails are grouped in bands that shrink by this factor; the last band takes everything below.
-_BAND_RATIO = 2**0.5
-_LAST_BAND = 20
+# The share of the bar that the entities passed over may add. It affects only the speed.
+_PASSED_SHARE = 0.6
+# How many products of weights a task works on at once.
+_STEP = 2**17
 
 
 class FilmSearch:
-    """Unit vectors of all films, and of the queries in rows of (query_id, entity)."""
+    """Vectors of all films, and of the queries in rows of (query_id, entity)."""
 
     def __init__(self, film_stats: Measured, names: DataFrame):
-        n_salts = F.ceil(F.col("df") / FILMS_PER_SALT).cast("int")
-        idf = film_idf(film_stats).where(F.col("idf") > 0).withColumn("n_salts", n_salts)
+        idf = film_idf(film_stats).where(F.col("idf") > 0).orderBy("idf", "entity")
+        term = F.monotonically_increasing_id().alias("term")
+        terms = broadcast_if_small(idf.select("entity", "idf", term))
         tfidf = F.col("num_sents") * F.col("idf")
-        film_terms = film_stats.frame.join(idf, "entity").withColumn("weight", tfidf)
-        query_terms = names.distinct().join(idf, "entity").withColumn("weight", F.col("idf"))
-        self._films, self._film_sizes = _unit_vectors(film_terms, "film")
-        self._queries, self._query_sizes = _unit_vectors(query_terms, "query")
+        self._films = _vectors(film_stats.frame.join(terms, "entity"), "film_id", tfidf)
+        self._queries = _vectors(names.distinct().join(terms, "entity"), "query_id", F.col("idf"))
 
     def nearest(self, k: int = 5) -> DataFrame:
         """Up to `k` films per query with their `rank` and exact `cosine`."""
-        cosines = self._cosines(self.candidates(k))
+        cosines = self._search(k, best_only=True)
         best = top_k(cosines, ["query_id"], [highest_first("cosine"), "film_id"], k)
         return best.select("query_id", "film_id", "rank", "cosine")
 
     def candidates(self, k: int) -> DataFrame:
-        """The pairs of query and film that the bound cannot rule out.
-
-        Joining on the band as well keeps a query away from films whose tails are too short for it.
-        """
-        needed = F.col("needed")
-        probes = (
-            self._queries.frame.join(self._bars(k).for_join(), "query_id")
-            .withColumn("needed", (F.col("bar") - 2 * 10**-SCORE_DECIMALS) / F.col("query_tail"))
-            .where(needed <= 1)
-            .withColumn("band", F.explode(F.sequence(F.lit(0), _band(needed))))
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
-        )
-        postings = self._films.frame.withColumns(
-            {"band": _band(F.col("film_tail")), "salt": F.pmod(F.hash("film_id"), "n_salts")}
+        """The pairs of query and film that the bound cannot rule out."""
+        return self._search(k, best_only=False).select("query_id", "film_id")
+
+    def _search(self, k: int, best_only: bool) -> DataFrame:
+        def search_tile(queries: pa.Table, films: pa.Table) -> pa.Table:
+            id_types = {"query_id": queries["id"].type, "film_id": films["id"].type}
+            schema = pa.schema({**id_types, "cosine": pa.float64()})
+            found = _Tile(queries, films).search(k, best_only) if queries and films else ()
+            return pa.Table.from_batches([pa.record_batch(part, schema) for part in found], schema)
+
+        films, queries = self._films, self._queries
+        n_salts = max(_n_blocks(films), math.ceil(films.n_rows / FILMS_PER_SALT))
+        cores_per_salt = films.frame.sparkSession.sparkContext.defaultParallelism // n_salts
+        n_groups = max(_n_blocks(queries), min(cores_per_salt, queries.n_rows // _LEAST_QUERIES))
+        query_id, film_id = (dict(side.frame.dtypes)["id"] for side in (queries, films))
+        return (
+            _deal(queries.frame, "group", n_groups, "salt", n_salts)
+            .cogroup(_deal(films.frame, "salt", n_salts, "group", n_groups))
+            .applyInArrow(search_tile, f"query_id {query_id}, film_id {film_id}, cosine double")
         )
-        reached = probes.join(postings, ["entity", "band", "salt"])
-        return reached.where(F.col("film_tail") >= needed).select("query_id", "film_id").distinct()
 
-    def _bars(self, k: int) -> Measured:
-        """Each query's k-th best cosine among its seeds; 0 if it has fewer."""
-        heaviest = top_k(self._films.frame, ["entity"], [F.desc("film_weight"), "film_id"], k)
-        partial = (
-            self._queries.frame.join(self._films.reduced_to(heaviest).for_join(), "entity")
-            .groupBy("query_id", "film_id")
-            .agg(F.sum(_contribution()).alias("at_least"))
-        )
-        seeds = top_k(partial, ["query_id"], [F.desc("at_least"), "film_id"], _SEEDS_PER_RESULT * k)
-        leaders = top_k(self._cosines(seeds), ["query_id"], [F.desc("cosine")], k)
-        bar = F.max(F.when(F.col("rank") == k, F.col("cosine")).otherwise(0.0))
-        return measure(leaders.groupBy("query_id").agg(bar.alias("bar")))
 
-    def _cosines(self, pairs: DataFrame) -> DataFrame:
-        """A pair walks its shorter vector, so neither a huge query nor a huge film multiplies."""
-        pairs = materialize(
-            pairs.join(self._film_sizes.for_join(), "film_id")
-            .join(self._query_sizes.for_join(), "query_id")
-            .select("query_id", "film_id", F.expr("film_terms < query_terms").alias("short_film"))
-        )
-        films = self._films.for_join().select("film_id", "entity", "film_weight")
-        queries = self._queries.for_join().select("query_id", "entity", "query_weight")
-        from_film = pairs.where("short_film").join(films, "film_id")
-        from_query = pairs.where("not short_film").join(queries, "query_id")
-        return (
-            from_film.join(queries, ["query_id", "entity"])
-            .unionByName(from_query.join(films, ["film_id", "entity"]))
-            .groupBy("query_id", "film_id")
-            .agg(F.sum(_contribution()).alias("cosine"))
-        )
+def _vectors(terms: DataFrame, key: str, weight: Column) -> Measured:
+    """One row per film or query: its `id`, and its `terms` and `weights` from common to rare."""
+    entries = (
+        terms.select(F.col(key).alias("id"), "term", weight.alias("weight"))
+        .where(F.col("id").isNotNull())
+        .repartition("id")
+        .groupBy("id")
+        .agg(collect_sorted("term", "weight").alias("entries"))
+    )
+    return measure(entries.selectExpr("id", "entries.term AS terms", "entries.weight AS weights"))
+
+
+def _n_blocks(vectors: Measured) -> int:
+    n_terms = vectors.frame.agg(F.sum(F.size("terms"))).first()[0] or 1
+    return math.ceil(n_terms / TERMS_PER_BLOCK)
 
 
-def _unit_vectors(terms: DataFrame, side: str) -> tuple[Measured, Measured]:
-    """The terms of films or queries, scaled to length 1 and with tails, and each vector's size.
-
-    Equally rare entities share a tail, so the window has one row per distinct IDF, not per term.
-    """
-    key = f"{side}_id"
-    raw = measure(terms.select(key, "entity", "idf", "n_salts", "weight"))
-    levels = raw.frame.groupBy(key, "idf").agg(F.sum(F.pow("weight", 2)).alias("square"))
-    vector = Window.partitionBy(key)
-    lengths = levels.select(
-        key,
-        "idf",
-        F.sqrt(F.sum("square").over(vector)).alias("norm"),
-        F.sqrt(F.sum("square").over(vector.orderBy("idf"))).alias("tail"),
+def _deal(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+    """Put each vector into one block of its own side, once for every block of the other side."""
+    return (
+        vectors.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+        # With spare partitions, few tiles have to share a task.
+        .repartition(4 * n_own * n_other, "salt", "group")
+        .groupBy("salt", "group")
     )
-    scaled = ((F.col(name) / F.col("norm")).alias(f"{side}_{name}") for name in ("weight", "tail"))
-    units = raw.frame.join(raw.reduced_to(lengths).for_join(), [key, "idf"])
-    sizes = raw.frame.groupBy(key).agg(F.count("*").alias(f"{side}_terms"))
-    return measure(units.select(key, "entity", "n_salts", *scaled)), raw.reduced_to(sizes)
 
 
-def _band(tail: Column) -> Column:
-    steps = -F.log(_BAND_RATIO, F.greatest(tail, F.lit(_BAND_RATIO**-_LAST_BAND)))
-    return F.greatest(F.floor(steps), F.lit(0)).cast("int")
+class _Block:
+    """Unit vectors laid end to end, with their terms numbered by place in a sorted `vocabulary`."""
+
+    def __init__(self, rows: pa.Table, vocabulary: pa.Array):
+        self.ids = rows["id"].to_numpy()
+        self.sizes = pc.list_value_length(rows["terms"]).to_numpy()
+        self.starts = np.append(0, np.cumsum(self.sizes))
+        self.owners = np.repeat(np.arange(len(rows)), self.sizes)
+        self.terms = pc.index_in(pc.list_flatten(rows["terms"]), vocabulary).to_numpy()
+        weights = pc.list_flatten(rows["weights"]).to_numpy()
+        self.weights = weights / np.sqrt(np.bincount(self.owners, weights**2))[self.owners]
+        self._keys = self.owners << 32 | self.terms
+
+    def tails(self) -> np.ndarray:
+        """Each entry's tail, raised by more than the rounding error of the running sum."""
+        squares = np.append(0, np.cumsum(self.weights**2))
+        error = np.spacing(squares[-1]) * (self.sizes + 1)
+        return np.sqrt(squares[1:] - (squares[self.starts[:-1]] - error)[self.owners])
+
+    def dot(self, own: np.ndarray, other: "_Block", partners: np.ndarray) -> np.ndarray:
+        """The cosines of vectors with their partners, in which each of their terms is looked up."""
+        cosines = np.empty(len(own))
+        for step in _steps(self.sizes[own]):
+            sizes = self.sizes[own[step]]
+            at = _ranges(self.starts[own[step]], sizes)
+            keys = np.repeat(partners[step] << 32, sizes) | self.terms[at]
+            found = np.searchsorted(other._keys[:-1], keys)
+            products = self.weights[at] * other.weights[found] * (other._keys[found] == keys)
+            cosines[step] = np.add.reduceat(products, np.cumsum(sizes) - sizes)
+        return cosines
+
+
+class _Tile:
+    """A block of queries, and a block of films listed per term by weight and by tail."""
+
+    def __init__(self, queries: pa.Table, films: pa.Table):
+        terms = (pc.list_flatten(side["terms"]).unique() for side in (queries, films))
+        vocabulary = pa.chunked_array(terms).unique().sort()
+        self.queries, self.films = _Block(queries, vocabulary), _Block(films, vocabulary)
+        self.n_films = np.bincount(self.films.terms, minlength=len(vocabulary))
+        self.firsts = np.cumsum(self.n_films) - self.n_films
+
+    def search(self, k: int, best_only: bool) -> Iterator[list[np.ndarray]]:
+        """Query ids, film ids and cosines of all candidates, or of each query's `k` best."""
+        queries, films = self.queries, self.films
+        bars = self._bars(k) - 2 * 10**-SCORE_DECIMALS
+        needed = np.clip(_PASSED_SHARE * bars[queries.owners] / queries.tails(), 0, 2)
+        keys = _largest_first(films.terms, films.tails())
+        by_tail = np.argsort(keys)
+        ends = np.searchsorted(keys[by_tail], _largest_first(queries.terms, needed), "right")
+        for query, film, partial in self._walk(by_tail, ends - self.firsts[queries.terms]):
+            possible = partial >= (1 - _PASSED_SHARE) * bars[query]
+            query, film = query[possible], film[possible]
+            cosines = self._cosines(query, film)
+            kept = np.arange(len(query))
+            if best_only:
+                kept = kept[cosines >= bars[query]]
+                # Rounded as by `highest_first`, which ranks the tiles' results.
+                rounded = np.rint(cosines[kept] * 10**SCORE_DECIMALS * (1 + sys.float_info.epsilon))
+                kept = kept[_places(query[kept], -rounded, films.ids[film[kept]]) < k]
+            yield [queries.ids[query[kept]], films.ids[film[kept]], cosines[kept]]
+
+    def _bars(self, k: int) -> np.ndarray:
+        """Each query's k-th best cosine among its seeds; 0 if it has fewer."""
+        bars = np.zeros(len(self.queries.ids))
+        by_weight = np.argsort(_largest_first(self.films.terms, self.films.weights))
+        depths = np.minimum(self.n_films[self.queries.terms], k)
+        for query, film, partial in self._walk(by_weight, depths):
+            seeds = _places(query, -partial) < _SEEDS_PER_RESULT * k
+            query, cosines = query[seeds], self._cosines(query[seeds], film[seeds])
+            last = _places(query, -cosines) == k - 1
+            bars[query[last]] = cosines[last]
+        return bars
+
+    def _walk(self, order: np.ndarray, depths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Queries, films and partial cosines, from the first `depths` films of each query term."""
+        queries, films, weights = self.queries, self.films.owners[order], self.films.weights[order]
+        for step in _steps(np.add.reduceat(depths, queries.starts[:-1])):
+            own = slice(queries.starts[step.start], queries.starts[step.stop])
+            at = _ranges(self.firsts[queries.terms[own]], depths[own])
+            met = np.repeat(queries.owners[own] << 32, depths[own]) | films[at]
+            pairs, pair = np.unique(met, return_inverse=True)
+            products = np.repeat(queries.weights[own], depths[own]) * weights[at]
+            yield pairs >> 32, pairs & (2**32 - 1), np.bincount(pair, products)
+
+    def _cosines(self, query: np.ndarray, film: np.ndarray) -> np.ndarray:
+        """A pair walks its shorter vector, so neither a huge query nor a huge film multiplies."""
+        short_film = self.films.sizes[film] < self.queries.sizes[query]
+        cosines = np.empty(len(query))
+        cosines[short_film] = self.films.dot(film[short_film], self.queries, query[short_film])
+        cosines[~short_film] = self.queries.dot(query[~short_film], self.films, film[~short_film])
+        return cosines
+
+
+def _largest_first(terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A key that sorts by term, and then by descending value from 0 to 2."""
+    return 4.0 * terms - values
+
+
+def _places(groups: np.ndarray, *order_by: np.ndarray) -> np.ndarray:
+    """Each row's place in its group, from 0. The groups come in ascending order."""
+    places = np.empty(len(groups), int)
+    order = np.lexsort((*reversed(order_by), groups))
+    places[order] = np.arange(len(groups)) - np.searchsorted(groups, groups)
+    return places
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
 
 
-def _contribution() -> Column:
-    return F.col("query_weight") * F.col("film_weight")
+def _steps(costs: np.ndarray) -> Iterator[slice]:
+    """Cut a sequence into runs that cost about `_STEP`."""
+    starts = np.flatnonzero(np.diff((np.cumsum(costs) - costs) // _STEP, prepend=-1))
+    return (slice(start, stop) for start, stop in pairwise([*starts, len(costs)]))

@@ -19,7 +19,15 @@ from reelmood.plans.features.queries import hashed_tfidf
 from reelmood.scratch import measure
 from reelmood.sources.tables import read_table
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, sample_data, write_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    sample_data,
+    watched_writes,
+    write_tables,
+)
 
 ALL_COSINES = """-- uses: film_entities, query_mentions
     WITH films AS (
@@ -153,3 +161,17 @@ def test_film_candidates_grow_linearly_though_common_entities_link_most_pairs(sp
         return search.candidates(5).count()
 
     assert 5 * 2000 <= n_candidates(2000) <= 11 * n_candidates(200)
+
+
+@pytest.mark.parametrize("terms_per_block", [100, 10_000])
+def test_film_search_stores_no_pairs_where_all_films_tie(spark, monkeypatch, terms_per_block):
+    monkeypatch.setattr(film_search, "TERMS_PER_BLOCK", terms_per_block)
+    films = [(film, f"entity {film % 2}", 1) for film in range(300)]
+    names = [(query, f"entity {query % 2}") for query in range(200)]
+    stats = measure(frame(spark, films, "film_id int, entity string, num_sents long"))
+    n_stored = []
+    with watched_writes(lambda step: n_stored.append(step.count())):
+        found = FilmSearch(stats, frame(spark, names, "query_id long, entity string")).nearest(3)
+    expected = [(query, query % 2 + 2 * n, n + 1, 1.0) for query in range(200) for n in range(3)]
+    assert_same_rows(found, expected)
+    assert max(n_stored) <= len(films)
