@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmood.models.orientation import predict_orientation
 from reelmood.models.review_forest import classify_held_out_reviews
+from reelmood.models.theme_likelihood import log_likelihood
 from reelmood.models.themes import Themes
 from reelmood.plans.catalog import with_shared_tables
 from reelmood.plans.exploration.queries import cluster_sentiment_shapes, discover_review_themes
@@ -130,16 +131,30 @@ def test_the_theme_query_separates_two_planted_themes(spark, tmp_path):
 def test_theme_starts_are_compared_on_all_reviews(spark, monkeypatch):
     n_compared = []
 
-    def count_and_score(model, documents, score=LDAModel.logLikelihood):
+    def count_and_score(model, documents, score=log_likelihood):
         n_compared.append(documents.count())
         return score(model, documents)
 
-    monkeypatch.setattr(LDAModel, "logLikelihood", count_and_score)
+    monkeypatch.setattr("reelmood.models.themes.log_likelihood", count_and_score)
     rows = [("train", "pos", n, [(f"entity {n % 7}", 0.0)]) for n in range(1200)]
     Themes.fit(frame(spark, rows, "annotated_reviews"), 2, iterations=1, n_starts=2)
     assert n_compared == [1200, 1200]
 
 
+def test_theme_likelihood_equals_mllibs_without_its_pass_over_all_buckets(spark, monkeypatch):
+    dice = random.Random(9)
+    rows = [
+        ("train", "pos", n, [(x, 0.0) for x in typical_entities(dice, dice.choice(GENRES))])
+        for n in range(200)
+    ]
+    reviews = frame(spark, [*rows, ("test", "pos", -1, None)], "annotated_reviews")
+    with monkeypatch.context() as patch:
+        patch.delattr(LDAModel, "logLikelihood")
+        themes = Themes.fit(reviews, 3, iterations=3, n_starts=1)
+    expected = themes.model.logLikelihood(themes.documents)
+    assert log_likelihood(themes.model, themes.documents) == pytest.approx(expected, rel=1e-6)
+
+
 def test_every_entity_reaches_the_theme_model_however_many_there_are(spark):
     rows = [
         ("train", "pos", n, [("movie", 0.0), *((f"once {n} {x}", 0.0) for x in range(50))])
