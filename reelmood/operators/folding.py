@@ -4,17 +4,23 @@ The fold starts with a group's first value and goes on with `(so_far + next) / 2
 order, yet it can be split: a run of n values whose own fold is `folded` turns an earlier result
 `so_far` into `so_far / 2^n + (folded - first / 2^n)`. Groups are therefore cut into short runs that
 are folded in parallel, and only the runs' summaries are brought together.
+
+A table of values can be many times the size of the files it comes from, so the tasks are counted by
+its rows: more rows make more tasks, not larger ones.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
+from reelmood.scratch import measure
 
 # A run holds at most 2^RUN_BITS rows.
 RUN_BITS = 18
+VALUES_PER_TASK = 400_000
 
 
 def fold_in_order(
@@ -23,11 +29,17 @@ def fold_in_order(
     order_by: Sequence[str],
     value: str = "sentiment",
     repeats: str | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Fold each group's values in ascending `order_by` order, giving `n_values` and `value`.
 
-    `repeats` names a column that says how many times in a row a value counts.
+    `repeats` names a column that says how many times in a row a value counts. A caller that
+    knows `n_rows` saves the values from being stored and counted.
     """
+    if n_rows is None:
+        stored = measure(values)
+        values, n_rows = stored.frame, stored.n_rows
+    tasks = fold_tasks(values, n_rows)
     # A hash in front of the keys lets the sorts compare numbers instead of long, similar strings.
     group = ["key_hash", *keys]
     single_rows = values.select(
@@ -39,13 +51,22 @@ def fold_in_order(
     )
     # Ids are drawn after the sort, so a task that runs again cuts the very same runs.
     cut_into_runs = (
-        single_rows.repartitionByRange(*group, "place")
+        single_rows.repartitionByRange(*tasks, *group, "place")
         .sortWithinPartitions(*group, "place")
         .withColumn("run", F.shiftright(F.monotonically_increasing_id(), RUN_BITS))
         .withColumn("folded", F.col("first"))
     )
-    runs = _chain(cut_into_runs, [*group, "run"], "place")
-    return _chain(runs, group, "run").select(*keys, "n_values", F.col("folded").alias(value))
+    runs = _chain(cut_into_runs.repartition(*tasks, "key_hash", "run"), [*group, "run"], "place")
+    whole = _chain(runs.repartition(*tasks, "key_hash"), group, "run")
+    return whole.select(*keys, "n_values", F.col("folded").alias(value))
+
+
+def fold_tasks(rows: DataFrame, n_values: int) -> list[int]:
+    """The number of partitions to pass to a shuffle, or none if the values are few anyway."""
+    if n_values <= VALUES_PER_TASK:
+        return []
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return [max(cores, math.ceil(n_values / VALUES_PER_TASK))]
 
 
 def _chain(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

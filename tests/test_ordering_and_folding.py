@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.mentions import fold_mentions, plain_average, sort_mentions
 from reelmood.operators import folding
+from reelmood.operators.facts import fold_by_genre
 from reelmood.operators.ordering import number_rows, zip_by_position
 from reelmood.schemas import MENTIONS_TYPE
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, largest_task
 
 
 @pytest.fixture(params=[1, 11])
@@ -83,6 +84,35 @@ def test_counted_repeats_fold_like_repeated_rows(spark):
     assert_same_rows(folded, [("k", 6, sequential_fold([1, 1, 4, 4, 4, 7]))])
 
 
+def test_more_values_are_folded_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(folding, "VALUES_PER_TASK", 200)
+    groups = skewed_groups() | {f"lone{number}": [1.0] for number in range(2000)}
+    folded = folding.fold_in_order(shuffled_rows(spark, groups), ["key"], ["place"])
+    expected = [(key, len(values), sequential_fold(values)) for key, values in groups.items()]
+    assert_same_rows(folded, expected, tolerance=1e-14)
+    assert largest_task(folded) <= 200
+
+
+def test_the_genre_fold_counts_its_tasks_by_the_unnested_values(spark, monkeypatch):
+    monkeypatch.setattr(folding, "VALUES_PER_TASK", 500)
+    entities, genres = [f"entity {number}" for number in range(1000)], ["Farce", "Quiz", "Quiz"]
+    rows = [("train", "pos", 1, [(x, value) for x in entities]) for value in (4.0, 1.0, 4.0, 2.0)]
+    labels = frame(
+        spark,
+        [("train", "pos", 1, 7, genres)],
+        "split string, orientation string, review_id long, film_id int, genres array<string>",
+    )
+    folded = fold_by_genre(frame(spark, rows, "annotated_reviews"), labels)
+    values = {genre: sorted([4, 1, 4, 2] * genres.count(genre)) for genre in genres}
+    expected = [
+        ("train", "pos", genre, entity, len(values[genre]), sequential_fold(values[genre]))
+        for genre in values
+        for entity in entities
+    ]
+    assert_same_rows(folded, expected)
+    assert largest_task(folded) <= 125
+
+
 def test_a_review_is_sorted_stably_and_folded_per_entity(spark):
     mentions = [("b", 2.0), ("a", 1.0), ("a ", 9.0), ("a", 7.0), ("a", 4.0)]
     reviews = frame(spark, [(1, mentions), (2, []), (3, None)], f"id int, m {MENTIONS_TYPE}")
