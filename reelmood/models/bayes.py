@@ -7,9 +7,11 @@ holds the entity. The model is thus two sparse tables, fitted by aggregation and
 It gives the same numbers as MLlib's `NaiveBayes`, for any number of models in one pass.
 """
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +30,8 @@ from reelmood.schemas import ORIENTATIONS
 from reelmood.scratch import Measured, materialize, measure
 
 FLOORS = ("min_tf", "min_df")
+# A single model is broadcast if it has no more lifts than this, which take 12 bytes each.
+MAX_BROADCAST_LIFTS = 2**23
 
 
 @dataclass(frozen=True)
@@ -169,6 +173,24 @@ class BayesModel:
             *keys, *self.by, "n_entities", F.transform("classes", scored).alias("scores")
         )
 
+    def score_in_turn(self, bags: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        """`score` in parts to be stored one by one, for stored bags that name their model in `by`.
+
+        A shuffled join sends an entity's lifts along with every bag that holds it. So models that
+        are too large to be broadcast together are broadcast one after the other.
+        """
+        if self.vocabulary.size.is_small or not self.classes.n_rows:
+            yield self.score(bags, keys)
+            return
+        fits = (F.count("*") <= VOCABULARY_SIZE) & (F.sum(F.size("lifts")) <= MAX_BROADCAST_LIFTS)
+        sizes = self.vocabulary.frame.groupBy(*self.by).agg(fits.alias("fits"))
+        models = self.classes.frame.select(*self.by).distinct().join(sizes, list(self.by), "left")
+        for model in models.collect():
+            own = reduce(and_, (F.col(name) == model[name] for name in self.by))
+            entities = self.vocabulary.frame.where(own)
+            vocabulary = self.vocabulary.view(F.broadcast(entities) if model.fits else entities)
+            yield replace(self, vocabulary=vocabulary).score(bags.where(own), keys)
+
     def predict(
         self, bags: DataFrame, keys: Sequence[str], k: int = 1, rank_by: str = "evidence"
     ) -> DataFrame:

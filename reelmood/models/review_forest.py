@@ -7,6 +7,7 @@ otherwise its own rare entities would give its genres away and the forest would
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from reelmood.models.vocabulary import MODEL_KEY, N_FOLDS, held_out_rows, traini
 from reelmood.operators.facts import with_genre
 from reelmood.parallel import side_by_side
 from reelmood.reporting import LOGGER
-from reelmood.schemas import REVIEW_KEY
+from reelmood.schemas import CORPUS, REVIEW_KEY
 from reelmood.scratch import Measured, materialize
 
 # Impurities and depths to choose from.
@@ -26,6 +27,8 @@ TREE_SHAPES = (("gini", 5), ("gini", 8), ("entropy", 5), ("entropy", 8))
 
 # Evidence is taken relative to the review's best genre. Anything below this is equally hopeless.
 _LOWEST_EVIDENCE = -100.0
+# With the id in front, sorting by review compares numbers instead of equal strings.
+_REVIEW = ("review_id", *CORPUS)
 
 
 def classify_held_out_reviews(
@@ -38,19 +41,14 @@ def classify_held_out_reviews(
 
     The trees' shape is the one of `shapes` that does best on a fold of the training reviews.
     """
-    facts = with_genre(facts)
-    review = list(REVIEW_KEY)
-    model = _fit_per_fold(training_rows(facts))
+    filed = _entities_by_genre(with_genre(facts))
+    model = _fit_per_fold(training_rows(filed))
     of_all_reviews = model.classes.frame.where(F.col("fold") == N_FOLDS).groupBy(*MODEL_KEY)
     names = F.sort_array(F.collect_list("genre")).alias("names")
     classes = model.classes.view(of_all_reviews.agg(names))
 
-    truth = facts.select(*review, "genre").distinct().groupBy(*review)
-    reviews = materialize(
-        _evidence_vectors(facts, model, classes).join(
-            truth.agg(F.collect_list("genre").alias("genres")), review
-        )
-    )
+    truth = filed.groupBy(*_REVIEW).agg(F.collect_list("genre").alias("genres"))
+    reviews = materialize(_evidence_vectors(filed, model, classes).join(truth, list(_REVIEW)))
     training, genres = training_rows(reviews), dict(classes.frame.collect())
     hit = F.array_contains("genres", F.col("predicted_genre")).alias("hit")
 
@@ -81,12 +79,18 @@ def classify_held_out_reviews(
     return predictions.select(*MODEL_KEY, "review_id", n_genres, "predicted_genre", hit)
 
 
+def _entities_by_genre(facts: DataFrame) -> DataFrame:
+    """The distinct `entities` of each review and genre. Nothing else has to read the facts."""
+    named = F.collect_set("entity")
+    entities = F.when(F.bool_or(F.isnull("entity")), F.array_append(named, None)).otherwise(named)
+    return materialize(facts.groupBy(*_REVIEW, "genre").agg(entities.alias("entities")))
+
+
 def _fit_per_fold(training: DataFrame) -> BayesModel:
     """One model without each fold, and one more, numbered `N_FOLDS`, with all reviews."""
     outside = F.array(*(F.count_if(_own_fold() != number) for number in range(N_FOLDS + 1)))
     counts = materialize(
-        training.select(*MODEL_KEY, "review_id", "genre", "entity")
-        .distinct()
+        training.select(*MODEL_KEY, "review_id", "genre", F.explode("entities").alias("entity"))
         .groupBy(*MODEL_KEY, "genre", "entity")
         .agg(outside.alias("outside"))
     )
@@ -94,11 +98,17 @@ def _fit_per_fold(training: DataFrame) -> BayesModel:
     return BayesModel.fit(per_model.where("tf > 0"), [*MODEL_KEY, "fold"])
 
 
-def _evidence_vectors(facts: DataFrame, model: BayesModel, classes: Measured) -> DataFrame:
+def _evidence_vectors(filed: DataFrame, model: BayesModel, classes: Measured) -> DataFrame:
     """Each review's evidence for every genre, in one order whichever fold's model gave it."""
     fold = F.when(F.col("split") == "train", _own_fold()).otherwise(N_FOLDS)
-    keys = ["split", "review_id"]
-    scores = model.score(model.entity_sets(facts.withColumn("fold", fold), keys), keys)
+    pooled = F.array_distinct(F.flatten(F.collect_set("entities"))).alias("entities")
+    reviews = materialize(filed.groupBy(*_REVIEW).agg(pooled).withColumn("fold", fold))
+    bags = reviews.select(*_REVIEW, "fold", F.explode("entities").alias("entity"))
+    parts = model.score_in_turn(bags, ["split", "review_id"])
+    return reduce(DataFrame.unionByName, (materialize(_vectors(part, classes)) for part in parts))
+
+
+def _vectors(scores: DataFrame, classes: Measured) -> DataFrame:
     evidence = scores.select(
         *REVIEW_KEY,
         F.map_from_arrays("scores.genre", "scores.evidence").alias("evidence"),

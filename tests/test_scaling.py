@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from reelmood import scratch
 from reelmood.functions.mentions import mention
+from reelmood.models.bayes import BayesModel
+from reelmood.models.review_forest import classify_held_out_reviews
 from reelmood.operators import folding, joins, lexicon, ordering
 from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.matching import GAUSSIAN, match_folded
@@ -117,6 +119,22 @@ def test_a_large_input_is_scanned_once(spark, awkward_dir, configure, name, scan
     assert len(re.findall(f"FileScan parquet .*{scan}", "\n".join(steps))) == 1
 
 
+def test_the_review_forest_scans_the_facts_once(spark, awkward_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1000})
+    steps = []
+    with watched_writes(lambda step: steps.append(physical_plan(step))):
+        classify_held_out_reviews(inputs.facts(spark, awkward_dir), 2, [("gini", 2)])
+    assert len(re.findall("FileScan parquet .*genre_mentions", "\n".join(steps))) == 1
+
+
+def test_large_models_score_in_turn_without_shuffling_lifts(spark, awkward_dir, nothing_is_small):
+    facts, keys = inputs.facts(spark, awkward_dir), ["split", "review_id"]
+    model = BayesModel.from_facts(facts)
+    first, second = model.score_in_turn(facts, keys)
+    assert all(re.search("BroadcastHashJoin .*entity", physical_plan(x)) for x in (first, second))
+    assert_same_rows(first.union(second), model.score(facts, keys))
+
+
 def test_a_hot_review_id_is_split_among_tasks(spark, awkward_dir, skew_is_noticed):
     reviews = spark.range(30_000, numPartitions=8).select(
         F.lit("train").alias("split"),
