evaluate_profile_matching: score reviews in blocks of bounded size

Symptom: Matching many reviews against the profiles needed ever more memory in a task, and spilled on large inputs.
Evidence: On 0.05 GB the join by entity made 8.9 million pairs, of which its tasks held and shuffled 6.9 million partial scores, up to 260 MB in one task, because a common entity brings nearly every review to one task.
Fix: profile_scores deals whole queries into as many blocks as they need and sends each block the entries of its entities, so pairs are added up where they are made. A block that a very long query overfills is still joined by entity.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 988 -> 768 s, shuffle 3.33 -> 2.44 GB, spill 1.22 -> 0.00 GB, read 0.59 -> 0.70 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 763 -> 302 MB; at 6 GB of input CPU 4450 -> 3154 s, shuffle 20.61 -> 14.27 GB, spill 8.42 -> 3.88 GB, read 3.20 -> 3.89 GB, longest task 155 -> 21 s, peak JVM execution memory of a task 2835 -> 1141 MB; with hot keys, at 1 GB of input CPU 955 -> 911 s, shuffle 3.14 -> 2.26 GB, spill 1.21 -> 0.00 GB, read 0.56 -> 0.67 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 763 -> 268 MB.

@@ -3,8 +3,12 @@
 Both sides are reduced to one row per entity and query or profile before they meet, and an entity
 that only one side has is left out. A batch of queries is broadcast while it is small, so the
 profiles are only scanned. A larger one is shuffled, with its hot entities salted.
+
+Scores add up many more pairs than either side has rows. So many queries are dealt into blocks, and
+each block is sent the entries of its own entities: its pairs are made and added up in one task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -19,11 +23,15 @@ from reelmood.operators.joins import salted_join
 from reelmood.operators.ordering import first_per_group, number_rows
 from reelmood.operators.queries import fold_queries, query_distributions
 from reelmood.schemas import ORIENTATIONS, REVIEW_KEY
-from reelmood.scratch import Measured, measure
+from reelmood.scratch import Measured, materialize, measure
 
 PROFILE = ("orientation", "genre")
 MATCH_KEY = ("query_id", *PROFILE, "entity")
 
+# The most that an average block has. Its task holds the rows, and a score per query and profile.
+BLOCK_ROWS = 100_000
+BLOCK_QUERIES = 2_500
+
 
 class Metric(NamedTuple):
     """How a query's one folded value is scored against one column of a profile entry."""
@@ -37,9 +45,17 @@ GAUSSIAN = Metric("avg_sent", closeness)
 JACCARD = Metric("sent_hist", single_value_jaccard)
 
 
-def match_folded(queries: Measured, profiles: DataFrame, metric: Metric) -> DataFrame:
-    """Pair rows of (entity, query_sent) with the entries of that entity, and add `similarity`."""
-    matches = _pair_by_entity(queries, profiles)
+def match_folded(
+    queries: Measured, profiles: DataFrame, metric: Metric, n_blocks: int | None = None
+) -> DataFrame:
+    """Pair rows of (entity, query_sent) with the entries of that entity, and add `similarity`.
+
+    With `n_blocks`, the rows have a `block` from 0, and all pairs of a block are made by one task.
+    """
+    if n_blocks is None:
+        matches = _pair_by_entity(queries, profiles)
+    else:
+        matches = _pair_in_blocks(queries, profiles, n_blocks)
     return matches.withColumn("similarity", metric.score(metric.column, "query_sent"))
 
 
@@ -108,16 +124,31 @@ def profile_scores(
     keys: Sequence[str] = ("query_id",),
     metric: Metric = GAUSSIAN,
 ) -> DataFrame:
-    """Per query and profile, the `n_shared` entities and the `score`, their weighted similarity."""
-    weights = profiles.select(*PROFILE, "entity", "tfidf", metric.column)
-    return (
-        match_folded(measure(queries), weights, metric)
-        .groupBy(*keys, *PROFILE)
-        .agg(
+    """Per query and profile, the `n_shared` entities and the `score`, their weighted similarity.
+
+    A block that a very long query overfills is paired by entity instead, which spreads that query
+    over all tasks.
+    """
+
+    def add_up(matches: DataFrame, *within: str) -> DataFrame:
+        scores = matches.groupBy(*keys, *PROFILE, *within).agg(
             F.count("*").alias("n_shared"),
             F.sum(F.col("tfidf") * F.col("similarity")).alias("score"),
         )
-    )
+        return scores.drop(*within)
+
+    weights = profiles.select(*PROFILE, "entity", "tfidf", metric.column)
+    stored = measure(queries)
+    n_blocks = _count_blocks(stored, keys)
+    if n_blocks == 1:
+        return add_up(match_folded(stored, weights, metric))
+
+    dealt = stored.frame.withColumn("block", F.pmod(F.xxhash64(*keys), n_blocks).cast("int"))
+    overfull = dealt.groupBy("block").count().where(F.col("count") > 2 * BLOCK_ROWS).collect()
+    fits = ~F.col("block").isin([row.block for row in overfull])
+    blocks, rest = stored.view(dealt.where(fits)), stored.view(dealt.where(~fits))
+    scores = add_up(match_folded(blocks, weights, metric, n_blocks), "block")
+    return scores.unionByName(add_up(match_folded(rest, weights, metric))) if overfull else scores
 
 
 def rank_profiles(scores: DataFrame) -> DataFrame:
@@ -162,5 +193,23 @@ def _pair_by_entity(queries: Measured, entries: DataFrame) -> DataFrame:
     return salted_join(queries.frame, entries, ["entity"], queries.frame.columns)
 
 
+def _pair_in_blocks(queries: Measured, entries: DataFrame, n_blocks: int) -> DataFrame:
+    """An entry goes to a block once, however many of the block's queries have its entity."""
+    wanted = materialize(queries.frame.select("entity", "block").distinct())
+    copies = _pair_by_entity(queries.view(wanted), entries).repartitionById(n_blocks, "block")
+    blocks = queries.frame.repartitionById(n_blocks, "block")
+    return copies.join(blocks.hint("shuffle_hash"), ["entity", "block"])
+
+
+def _count_blocks(queries: Measured, keys: Sequence[str]) -> int:
+    """1 if the queries fit a single block, else as many as they need and one per core at least."""
+    if queries.n_rows <= BLOCK_QUERIES:
+        return 1
+    n_queries = queries.frame.agg(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    needed = math.ceil(max(queries.n_rows / BLOCK_ROWS, n_queries / BLOCK_QUERIES))
+    cores = queries.frame.sparkSession.sparkContext.defaultParallelism
+    return max(needed, cores) if needed > 1 else 1
+
+
 def _best_first() -> list[Column | str]:
     return [highest_first("score"), *PROFILE]

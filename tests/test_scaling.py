@@ -10,7 +10,7 @@ from reelmood import scratch
 from reelmood.functions.mentions import mention
 from reelmood.models.bayes import BayesModel
 from reelmood.models.review_forest import classify_held_out_reviews
-from reelmood.operators import folding, joins, lexicon, ordering
+from reelmood.operators import folding, joins, lexicon, matching, ordering
 from reelmood.operators.facts import attach_labels, to_facts
 from reelmood.operators.matching import GAUSSIAN, match_folded
 from reelmood.operators.profiles import weighted_entries
@@ -37,6 +37,7 @@ SIZE_DEPENDENT = [
     "compare_orientations",
     "entity_polarity_contrast",
     "entity_sentiment_stats",
+    "evaluate_profile_matching",
     "explain_genre_predictions",
     "film_profiles",
     "fold_genre_mentions",
@@ -46,6 +47,7 @@ SIZE_DEPENDENT = [
     "match_jaccard_unfolded",
     "match_queries_gaussian",
     "propagate_genre_labels",
+    "rank_genres_by_jaccard",
     "scan_review_files",
     "upsert_annotated_reviews",
 ]
@@ -64,6 +66,7 @@ def nothing_is_small(configure, monkeypatch):
     monkeypatch.setattr(joins, "TASK_BYTES", 2 * joins.ROW_BYTES)
     monkeypatch.setattr(folding, "RUN_BITS", 2)
     monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", 0)
+    monkeypatch.setattr(matching, "BLOCK_QUERIES", 2)
 
 
 @pytest.fixture
