@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmood.operators.ordering import first_per_group
+from reelmood.sources.bucketed import read_bucketed, write_bucketed
 from reelmood.sources.tables import StoredTable, empty_table
 
 _MARKER = "_done_"
@@ -50,9 +51,12 @@ class BatchTable(StoredTable):
 
     def _write(self, rows: DataFrame, batch_no: int, label: str = "") -> None:
         folder = f"{self.path}/batch={batch_no}/attempt={uuid.uuid4()}"
-        rows.select(*self._columns).write.partitionBy(*self._partition_by).parquet(folder)
+        self._write_files(rows.select(*self._columns), folder)
         self._files.write_text(f"{folder}/{_MARKER}{quote(label, safe='')}", "")
 
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        rows.write.partitionBy(*self._partition_by).parquet(folder)
+
     def _read(self, batches: Sequence[Batch]) -> DataFrame:
         """The rows of some batches, with their number in the column `batch`."""
         schema = f"{self.schema}, batch bigint"
@@ -163,6 +167,26 @@ class SnapshotTable(BatchTable):
         return self._read(self.batches()[-1:]).drop("batch")
 
 
+class BucketedSnapshotTable(SnapshotTable):
+    """A snapshot table in buckets by `keys`. A change that joins it on them does not shuffle it."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self.keys = keys
+
+    def apply(self, change: Callable[[DataFrame], DataFrame], label: str = "") -> DataFrame:
+        return super().apply(lambda _: change(self._read_buckets()), label)
+
+    def _read_buckets(self) -> DataFrame:
+        versions = self.batches()
+        if not versions:
+            return self.read()
+        return read_bucketed(self.spark, versions[-1].folder, self.schema, self.keys)
+
+    def _write_files(self, rows: DataFrame, folder: str) -> None:
+        write_bucketed(rows, folder, self.keys)
+
+
 class UpsertTable(BatchTable):
     """A table with one row per key, for frequent small changes.
 

@@ -6,7 +6,13 @@ from pyspark.sql import SparkSession
 
 from reelmood import schemas
 from reelmood.schemas import BAG_KEY, CORPUS, ENTRY_KEY
-from reelmood.sources.batch_tables import AppendTable, PartitionedLog, SnapshotTable, UpsertTable
+from reelmood.sources.batch_tables import (
+    AppendTable,
+    BucketedSnapshotTable,
+    PartitionedLog,
+    SnapshotTable,
+    UpsertTable,
+)
 from reelmood.sources.stages import RestartableStage, Stage
 
 
@@ -63,7 +69,9 @@ class Workspace:
         self.answers = stage("answers", schemas.ANSWERS)
         self.resumed_annotations = appended("resumed_annotations", schemas.ANNOTATED_FILES)
         self.merged_annotations = versioned("merged_annotations", schemas.MERGED_REVIEWS)
-        self.entity_stats = versioned("entity_stats", schemas.MERGED_STATS)
+        self.entity_stats = BucketedSnapshotTable(
+            spark, f"{root}/entity_stats", schemas.MERGED_STATS, ENTRY_KEY
+        )
         self.genre_vectors = stage("genre_vectors", schemas.GENRE_VECTORS)
 
         # Kept current by streams.

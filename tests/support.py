@@ -145,14 +145,17 @@ def physical_plan(result: DataFrame) -> str:
 @contextmanager
 def watched_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
     """Show `watch` every table that is about to be stored, scratch tables included."""
-    write = DataFrameWriter.parquet
 
-    def watch_and_write(writer: DataFrameWriter, *args, **options) -> None:
-        watch(writer._df)
-        write(writer, *args, **options)
+    def watched(write: Callable) -> Callable:
+        def watch_and_write(writer: DataFrameWriter, *args, **options) -> None:
+            watch(writer._df)
+            write(writer, *args, **options)
+
+        return watch_and_write
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", watch_and_write)
+        for method in ("parquet", "saveAsTable"):
+            patch.setattr(DataFrameWriter, method, watched(getattr(DataFrameWriter, method)))
         yield
 
 
