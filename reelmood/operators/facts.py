fold_genre_mentions: fold each range of reviews where it lies

Symptom: The fold across a genre's reviews shuffled 545 MB for 12 MB of input.
Evidence: All 4.5 million unnested values went through two shuffles, 208 MB to sort them and 175 MB to group them into runs.
Fix: Whole reviews are dealt to tasks by ranges of ids, cut by their number of values, and are unnested and folded there. Only each range's results are shuffled and chained. A range that one id crowds still has its values sorted over many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 649 s, shuffle 5.06 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.65 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 3662 -> 2655 s, shuffle 29.40 -> 10.92 GB, spill 0.00 -> 0.00 GB, read 2.89 -> 3.98 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 878 -> 822 s, shuffle 5.25 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import size_or_zero
 from reelmood.functions.mentions import fold_mentions
-from reelmood.operators.folding import fold_in_order, fold_tasks
+from reelmood.operators.folding import deal_in_stretches, fold_in_order, fold_tasks
 from reelmood.operators.ordering import first_per_group, top_k
 from reelmood.schemas import CORPUS, ENTRY_KEY, REVIEW_KEY
 from reelmood.scratch import materialize, measure
@@ -62,16 +62,24 @@ def profile_facts(facts: DataFrame) -> DataFrame:
 def fold_by_genre(reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """Fold each entity inside every review, then across a genre's reviews by id and value.
 
-    The values are counted, and their reviews dealt to tasks, before the lists are unnested. Equal
-    values of one review id go by row, so that copies of a review do not pile up in one range.
+    Reviews are dealt to tasks by ranges of ids before their lists are unnested. Single values are
+    shuffled only where one id has too many for a task. Equal ones then go by row, so that copies of
+    a review do not pile up in one range.
     """
     folded = reviews.withColumn("mentions", fold_mentions("mentions"))
     row_no = F.monotonically_increasing_id()
     labelled = materialize(attach_labels(folded, labels).withColumn("row_no", row_no))
     per_row = size_or_zero("mentions").cast("long") * size_or_zero("genres")
     n_values = labelled.agg(F.sum(per_row)).first()[0] or 0
-    values = to_facts(labelled.repartition(*fold_tasks(labelled, n_values), "row_no"), "row_no")
-    return fold_in_order(values, ENTRY_KEY, ["review_id", "sentiment", "row_no"], n_rows=n_values)
+    dealt, crowded = deal_in_stretches(labelled, "review_id", per_row)
+    spread = crowded.repartition(*fold_tasks(labelled, n_values), "row_no")
+    return fold_in_order(
+        to_facts(spread, "stretch", "row_no"),
+        ENTRY_KEY,
+        ["review_id", "sentiment", "row_no"],
+        n_rows=n_values,
+        dealt=to_facts(dealt, "stretch", "row_no"),
+    )
 
 
 def most_positive(facts: DataFrame, k: int = 20) -> DataFrame:

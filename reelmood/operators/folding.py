@@ -7,20 +7,53 @@ are folded in parallel, and only the runs' summaries are brought together.
 
 A table of values can be many times the size of the files it comes from, so the tasks are counted by
 its rows: more rows make more tasks, not larger ones.
+
+Values that come in lists need no shuffle of their own. The lists are dealt to the tasks in
+stretches of the order, and what a group has in one stretch is one run.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmood.functions.arrays import collect_sorted
 from reelmood.scratch import measure
 
-# A run holds at most 2^RUN_BITS rows.
+# A run of sorted values holds at most 2^RUN_BITS rows.
 RUN_BITS = 18
 VALUES_PER_TASK = 400_000
+# The share of a task that a stretch is cut to. The rest is room for rows that tie in the order.
+STRETCH_FILL = 0.8
+
+
+def deal_in_stretches(rows: DataFrame, order: str, n_values: Column) -> tuple[DataFrame, DataFrame]:
+    """Give stored rows a `stretch`: a range of the number `order`, cut by the rows' `n_values`.
+
+    Returns the stretches that are dealt to one task each, and those too crowded for that because
+    many values tie in `order`, which is never null. Only each stretch's start is collected.
+    """
+    sizes = rows.groupBy(F.col(order).cast("double").alias("place")).agg(F.sum(n_values).alias("n"))
+    step = STRETCH_FILL * VALUES_PER_TASK
+    so_far = F.sum("n").over(Window.partitionBy("range").orderBy("place"))
+    starts = sorted(
+        sizes.repartitionByRange("place")
+        .withColumn("range", F.spark_partition_id())
+        .withColumn("is_start", F.ceil(so_far / step) > F.ceil((so_far - F.col("n")) / step))
+        .where("is_start")
+        .select("place", "n")
+        .collect()
+    )
+    # Bucketizer needs one bound even without values. The stretches are its buckets from 1.
+    bounds = [start.place for start in starts] or [0.0]
+    cut = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol=order, outputCol="stretch")
+    numbered = cut.transform(rows).withColumn("stretch", F.col("stretch").cast("int"))
+    crowded = [number for number, start in enumerate(starts, 1) if start.n + step > VALUES_PER_TASK]
+    is_crowded = F.col("stretch").isin(crowded)
+    dealt = numbered.where(~is_crowded).repartitionById(len(bounds), "stretch")
+    return dealt, numbered.where(is_crowded)
 
 
 def fold_in_order(
@@ -30,34 +63,50 @@ def fold_in_order(
     value: str = "sentiment",
     repeats: str | None = None,
     n_rows: int | None = None,
+    dealt: DataFrame | None = None,
 ) -> DataFrame:
     """Fold each group's values in ascending `order_by` order, giving `n_values` and `value`.
 
     `repeats` names a column that says how many times in a row a value counts. A caller that
     knows `n_rows` saves the values from being stored and counted.
+
+    `dealt` are further values, from rows that `deal_in_stretches` has dealt, and are folded where
+    they lie. `values` then come from the crowded rows; both have `stretch` and count in `n_rows`.
     """
     if n_rows is None:
         stored = measure(values)
         values, n_rows = stored.frame, stored.n_rows
     tasks = fold_tasks(values, n_rows)
     # A hash in front of the keys lets the sorts compare numbers instead of long, similar strings.
-    group = ["key_hash", *keys]
-    single_rows = values.select(
-        F.xxhash64(*keys).alias("key_hash"),
-        *keys,
-        F.struct(*order_by).alias("place"),
-        (F.col(repeats) if repeats else F.lit(1)).cast("long").alias("n_values"),
-        F.col(value).cast("double").alias("first"),
-    )
+    key_hash, group = F.xxhash64(*keys).alias("key_hash"), ["key_hash", *keys]
+    stretch = [] if dealt is None else ["stretch"]
+
+    def single_rows(rows: DataFrame) -> DataFrame:
+        return rows.select(
+            key_hash,
+            *keys,
+            *stretch,
+            F.struct(*order_by).alias("place"),
+            (F.col(repeats) if repeats else F.lit(1)).cast("long").alias("n_values"),
+            F.col(value).cast("double").alias("first"),
+        )
+
     # Ids are drawn after the sort, so a task that runs again cuts the very same runs.
     cut_into_runs = (
-        single_rows.repartitionByRange(*tasks, *group, "place")
+        single_rows(values)
+        .repartitionByRange(*tasks, *group, "place")
         .sortWithinPartitions(*group, "place")
         .withColumn("run", F.shiftright(F.monotonically_increasing_id(), RUN_BITS))
         .withColumn("folded", F.col("first"))
+        .repartition(*tasks, "key_hash", "run")
     )
-    runs = _chain(cut_into_runs.repartition(*tasks, "key_hash", "run"), [*group, "run"], "place")
-    whole = _chain(runs.repartition(*tasks, "key_hash"), group, "run")
+    runs = _chain(cut_into_runs, [*group, *stretch, "run"], "place")
+    if dealt is not None:
+        in_place = single_rows(dealt).withColumn("folded", F.col("first"))
+        own_runs = _chain(in_place, [*group, "stretch"], "place")
+        runs = runs.unionByName(own_runs, allowMissingColumns=True)
+    gathered = runs.drop("key_hash").repartition(*tasks, *keys).select(key_hash, "*")
+    whole = _chain(gathered, group, *stretch, "run")
     return whole.select(*keys, "n_values", F.col("folded").alias(value))
 
 
@@ -69,20 +118,26 @@ def fold_tasks(rows: DataFrame, n_values: int) -> list[int]:
     return [max(cores, math.ceil(n_values / VALUES_PER_TASK))]
 
 
-def _chain(runs: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Join each group's runs, in order, into one run."""
+def _chain(runs: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
+    """Join each group's runs, in order, into one run.
+
+    Where the runs are cut does not matter: a null value starts the fold afresh, so a run that holds
+    one has no `first`, and an infinite result does not fade however long the next run is.
+    """
 
     def continue_with(so_far: Column, run: Column) -> Column:
         fade = F.pow(0.5, run["n_values"])
-        return F.coalesce(so_far * fade + (run["folded"] - run["first"] * fade), run["folded"])
+        faded = F.nanvl(so_far * fade, so_far)
+        return F.coalesce(faded + (run["folded"] - run["first"] * fade), run["folded"])
 
     grouped = runs.groupBy(*keys).agg(
-        collect_sorted(order, "n_values", "first", "folded").alias("runs"),
+        collect_sorted(*order, "n_values", "first", "folded").alias("runs"),
         F.sum("n_values").alias("n_total"),
+        F.every(F.col("first").isNotNull()).alias("unbroken"),
     )
     return grouped.select(
         *keys,
         F.col("n_total").alias("n_values"),
-        F.col("runs")[0]["first"].alias("first"),
+        F.when(F.col("unbroken"), F.col("runs")[0]["first"]).alias("first"),
         F.aggregate("runs", F.lit(None).cast("double"), continue_with).alias("folded"),
     )

@@ -1,5 +1,6 @@
 """Numbering and folding give the sequential result however the rows are split among tasks."""
 
+import math
 import random
 from functools import reduce
 
@@ -11,7 +12,7 @@ from reelmood.operators import folding
 from reelmood.operators.facts import fold_by_genre
 from reelmood.operators.ordering import number_rows, zip_by_position
 from reelmood.schemas import MENTIONS_TYPE
-from tests.support import assert_same_rows, frame, largest_task
+from tests.support import assert_same_rows, final_plan, frame, largest_task
 
 
 @pytest.fixture(params=[1, 11])
@@ -113,6 +114,68 @@ def test_the_genre_fold_counts_its_tasks_by_the_unnested_values(spark, monkeypat
     assert largest_task(folded) <= 125
 
 
+def labels_of(spark, review_ids, genres):
+    return frame(
+        spark,
+        [("train", "pos", review_id, 7, genres) for review_id in review_ids],
+        "split string, orientation string, review_id long, film_id int, genres array<string>",
+    )
+
+
+def test_the_genre_fold_shuffles_only_runs_once_the_lists_are_unnested(spark):
+    rows = [("train", "pos", number, [("plot", float(number))]) for number in range(50)]
+    reviews = frame(spark, rows, "annotated_reviews")
+    folded = fold_by_genre(reviews, labels_of(spark, range(50), ["Farce"]))
+    assert final_plan(folded).split("Generate")[0].count("Exchange") == 1
+    assert_same_rows(folded, [("train", "pos", "Farce", "plot", 50, sequential_fold(range(50)))])
+
+
+def test_stretches_are_cut_by_values_and_a_hot_id_is_set_aside(spark, partitions, monkeypatch):
+    monkeypatch.setattr(folding, "VALUES_PER_TASK", 100)
+    sizes = [(number**3, 1 if number < 100 else 15) for number in range(-50, 150)]
+    rows = frame(spark, sizes + [(8, 5)] * 60, "id long, n long")
+    dealt, crowded = folding.deal_in_stretches(rows, "id", F.col("n"))
+    assert max(task[1] for task in dealt.groupBy(F.spark_partition_id()).sum("n").collect()) <= 100
+    assert crowded.select("stretch").distinct().count() == 1
+    assert_same_rows(dealt.union(crowded).drop("stretch"), rows)
+
+
+@pytest.mark.parametrize("values_per_task", [60, folding.VALUES_PER_TASK])
+def test_the_genre_fold_keeps_its_order_on_odd_reviews(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(folding, "VALUES_PER_TASK", values_per_task)
+    dice, labelled = random.Random(5), [-4, *range(20), 2**62, 2**62 + 1]
+    rows = [
+        ("train", "pos", review_id, [(entity, dice.randint(-9, 9) / 8) for entity in (None, "")])
+        for review_id in [*labelled, 3, *[17] * 15, 99, None]
+    ]
+    empty = [("train", "pos", 5, []), ("train", "pos", 6, None), (None, "pos", 7, [("", 1.0)])]
+    genres = ["Farce", "Quiz", "Quiz", None]
+    reviews = frame(spark, rows + empty, "annotated_reviews")
+    # Null entities and genres give no rows, while the empty entity is one like any other.
+    placed, expected = [(row[2], dict(row[3])[""]) for row in rows if row[2] in labelled], []
+    for genre in ("Farce", "Quiz"):
+        values = [value for _, value in sorted(placed * genres.count(genre))]
+        expected.append(("train", "pos", genre, "", len(values), sequential_fold(values)))
+    folded = fold_by_genre(reviews, labels_of(spark, labelled, genres))
+    assert_same_rows(folded, expected, tolerance=1e-14)
+
+
+@pytest.mark.parametrize("values_per_task", [1500, folding.VALUES_PER_TASK])
+def test_null_and_infinite_values_fold_alike_in_any_stretches(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(folding, "VALUES_PER_TASK", values_per_task)
+    values = {
+        "restarts": {0: 64.0, 2000: 8.0, 2001: None, 2002: 1.0, 2003: 2.0},
+        "ends in null": {0: 1.0, 2000: None},
+        "infinite": dict.fromkeys(range(2400), 1.0) | {0: math.inf},
+    }
+    rows = [("train", "pos", no, [(x, value)]) for x in values for no, value in values[x].items()]
+    reviews = frame(spark, rows, "annotated_reviews")
+    assert_same_rows(
+        fold_by_genre(reviews, labels_of(spark, range(2400), ["NA"])).select("entity", "sentiment"),
+        [("restarts", 1.5), ("ends in null", None), ("infinite", math.inf)],
+    )
+
+
 def test_a_review_is_sorted_stably_and_folded_per_entity(spark):
     mentions = [("b", 2.0), ("a", 1.0), ("a ", 9.0), ("a", 7.0), ("a", 4.0)]
     reviews = frame(spark, [(1, mentions), (2, []), (3, None)], f"id int, m {MENTIONS_TYPE}")
